@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from skillmill.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_SMALL_FILE_BYTES = 1 << 20
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -32,9 +34,13 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def open_file(uri: str) -> BinaryIO:
-    """Open a file for reading at any offset."""
+    """Open a file for reading at any offset. A small one is fetched in a single request."""
     system, path = locate(uri)
-    return system.open_input_file(path)
+    file = system.open_input_file(path)
+    if file.size() > _SMALL_FILE_BYTES:
+        return file
+    with file:
+        return io.BytesIO(file.read())
 
 
 def exists(uri: str) -> bool:

@@ -7,12 +7,17 @@ of these, so the document is parsed inside an envelope whose last key proves tha
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from skillmill.functions.evaluation import bind
 
+# Random, so that no document can close the envelope itself.
+_LAST_KEY = secrets.token_hex(6)
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,16 +32,16 @@ def parse_object(text: Column | str, fields: str) -> Column:
     except that any value fits a string field. Documents that fit the schema are parsed once.
     """
     declared = StructType.fromDDL(fields)
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_LAST_KEY}":true}}'))
 
     def opened(value_type: DataType | None) -> Column:
-        layout = StructType().add("closed", BooleanType()).add("misfit", StringType())
+        layout = StructType().add(_LAST_KEY, BooleanType()).add("misfit", StringType())
         if value_type is not None:
             layout.add("values", ArrayType(value_type))
         return F.from_json(envelope, layout, _STANDARD_JSON)
 
     def only_value(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+        return F.when(parsed[_LAST_KEY] & (F.size(parsed["values"]) == 1), parsed["values"][0])
 
     entry_by_entry = F.when(
         opened(None)["misfit"].isNull(),

@@ -21,12 +21,14 @@ ship_with_tasks(__name__)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
-_CODE = r"script(?=[\s/>]).*?(?:</script\s*>|\Z)|style(?=[\s/>]).*?(?:</style\s*>|\Z)"
+_WHOLE = r"{0}(?=[\s/>]).*?(?:</{0}\s*>|\Z)".format
+_CODE = f"{_WHOLE('script')}|{_WHOLE('style')}"
+_TAGLESS = f"{_COMMENT}|{_CODE}|{_WHOLE('title')}|{_WHOLE('textarea')}"
 _DECLARATION = r"[!?/][^>]*+>?"
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _MARKUP = re.compile(rf"<(?:{_COMMENT}|{_CODE}|/?[a-z]{_ATTRIBUTES}>?|{_DECLARATION})", _FLAGS)
 _TAG = re.compile(
-    rf"<(?:{_COMMENT}|{_CODE}|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>|[a-z].*|{_DECLARATION})", _FLAGS
+    rf"<(?:{_TAGLESS}|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>|[a-z].*|{_DECLARATION})", _FLAGS
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 
@@ -104,7 +106,7 @@ def _text(markup: str) -> str:
 def _scan(page: str, picks: dict[str, Pick]) -> dict[str, list[str]]:
     found = {name: [] for name in picks}
     clues = (pick.css_class or pick.element_id or "" for pick in picks.values())
-    has_clue = re.compile("|".join(map(re.escape, clues))).search
+    has_clue = re.compile("|".join(map(re.escape, ["&#", *clues]))).search
     open_tags = []
     reading = []  # picked elements that are still open: depth, pick, place in found, text offset
 

@@ -35,18 +35,28 @@ def row_bytes(rows: DataFrame) -> Column:
     return size
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys too frequent for one task, with the number of ``_slices`` each needs; or None.
+class HotKeys:
+    """The keys of ``rows`` that are too frequent for one task, null included; false if none is.
 
     A hot key holds more than one part in ``SLICES_PER_TASK * tasks`` of the rows. Fewer keys than
-    that can do so however large ``rows`` is, which is why the result is safe to broadcast.
+    that can do so however large ``rows`` is, which is why their hashes are safe to broadcast.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = F.sum("_rows") / (SLICES_PER_TASK * task_count(rows.sparkSession))
-    slice_rows = counts.select(F.greatest(fair_share, F.lit(MIN_SLICE_ROWS))).scalar()
-    sliced = counts.select(*keys, F.ceil(F.col("_rows") / slice_rows).alias("_slices"))
-    hot, found = materialize_counted(sliced.where(F.col("_slices") > 1))
-    return F.broadcast(hot) if found else None
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        counts = rows.groupBy(self._hash.alias("_key")).agg(F.count("*").alias("rows"))
+        fair_share = F.sum("rows") / (SLICES_PER_TASK * task_count(rows.sparkSession))
+        slice_rows = counts.select(F.greatest(fair_share, F.lit(MIN_SLICE_ROWS))).scalar()
+        sliced = counts.select("_key", F.ceil(F.col("rows") / slice_rows).alias("_slices"))
+        self._hot, self._found = materialize_counted(sliced.where(F.col("_slices") > 1))
+
+    def __bool__(self) -> bool:
+        return self._found > 0
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slices``: over how many tasks to deal the row's key; null unless it is hot."""
+        keyed = rows.withColumn("_key", self._hash)
+        return keyed.join(F.broadcast(self._hot), "_key", "left").drop("_key")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -55,14 +65,14 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     Only the ``table`` rows of hot keys are copied. The salt is a hash of the whole row, so a task
     that runs again deals its rows out the same way; ``rows`` should carry an id to tell them apart.
     """
-    hot = hot_keys(rows, on)
-    if hot is None:
+    hot = HotKeys(rows, on)
+    if not hot:
         return rows.join(table, list(on), how)
     slices = F.col("_slices")
     salt = F.when(slices.isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), slices))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(slices - 1, F.lit(0))))
-    left = rows.join(hot, list(on), "left").withColumn("_salt", salt).drop("_slices")
-    right = table.join(hot, list(on), "left").withColumn("_salt", every_salt).drop("_slices")
+    left = hot.with_slices(rows).withColumn("_salt", salt).drop("_slices")
+    right = hot.with_slices(table).withColumn("_salt", every_salt).drop("_slices")
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skillmill.operators.joins import hot_keys, lookup_join
+from skillmill.operators.joins import HotKeys, lookup_join
 from skillmill.runtime import materialize
 
 
@@ -88,28 +88,26 @@ def with_running(
         }
 
     rows = materialize(rows)
-    hot = hot_keys(rows, keys)
-    if hot is None:
+    hot = HotKeys(rows, keys)
+    if not hot:
         return rows.withColumns(within(*keys))
 
-    sliced = _ordered_slices(rows.join(hot, list(keys), "left_semi"), [*keys, *order])
+    marked = hot.with_slices(rows)
+    sliced = _ordered_slices(marked.where("_slices IS NOT NULL").drop("_slices"), [*keys, *order])
     totals = sliced.groupBy(*keys, "_slice").agg(
         *(m.aggregate(m.value).alias(name) for name, m in measures.items())
     )
-    carried_per_slice = totals.select(
-        *keys,
-        "_slice",
-        *(
-            m.aggregate(name).over(_other_rows(keys, ["_slice"], m.later)).alias(f"_{name}")
-            for name, m in measures.items()
-        ),
-    )
+    from_other_slices = [
+        m.aggregate(name).over(_other_rows(keys, ["_slice"], m.later)).alias(name)
+        for name, m in measures.items()
+    ]
+    carried = totals.select(*keys, "_slice", F.struct(*from_other_slices).alias("_carried"))
     completed = [
-        _COMBINE[measures[name].aggregate](in_slice, F.col(f"_{name}")).alias(name)
+        _COMBINE[measures[name].aggregate](in_slice, F.col("_carried")[name]).alias(name)
         for name, in_slice in within(*keys, "_slice").items()
     ]
-    busy = lookup_join(sliced, carried_per_slice, [*keys, "_slice"])
-    calm = rows.join(hot, list(keys), "left_anti").withColumns(within(*keys))
+    busy = lookup_join(sliced, carried, [*keys, "_slice"])
+    calm = marked.where("_slices IS NULL").drop("_slices").withColumns(within(*keys))
     return busy.select(*rows.columns, *completed).unionByName(calm)
 
 

@@ -61,21 +61,25 @@ def trade_vacancies(spark: SparkSession, data_dir: str, prefix: str, *columns: s
     return vacancies_of(vacancies, trade_companies(spark, data_dir, prefix))
 
 
-def clean_employer_names(spark: SparkSession, data_dir: str, anchored: bool = False) -> DataFrame:
-    """Each company name in the vacancies with its cleaned form and its number of vacancies.
-
-    With ``anchored``, legal forms are removed only where they start a word.
-    """
-    names = read_vacancies(spark, data_dir).where(F.col("company_name").isNotNull())
-    return names.groupBy("company_name").agg(
+def count_by_name(vacancies: DataFrame, anchored: bool = False) -> DataFrame:
+    """Each distinct company name with its ``employer`` and its number of ``vacancies``."""
+    named = vacancies.where(F.col("company_name").isNotNull())
+    return named.groupBy("company_name").agg(
         employer_name(anchored=anchored).alias("employer"), F.count("*").alias("vacancies")
     )
 
 
-def employer_vacancy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_by_employer(vacancies: DataFrame) -> DataFrame:
     """The number of ``vacancies`` of each ``employer``; each spelling is cleaned only once."""
-    names = clean_employer_names(spark, data_dir)
-    return names.groupBy("employer").agg(F.sum("vacancies").alias("vacancies"))
+    return count_by_name(vacancies).groupBy("employer").agg(F.sum("vacancies").alias("vacancies"))
+
+
+def clean_employer_names(spark: SparkSession, data_dir: str, anchored: bool = False) -> DataFrame:
+    """Each company name in the vacancies with its cleaned form and its number of vacancies.
+
+    With ``anchored``, legal forms are removed only where they start a word.
+    """
+    return count_by_name(read_vacancies(spark, data_dir), anchored)
 
 
 def flag_telecom_vacancies(
@@ -112,7 +116,7 @@ def unmatched_employers(
     )
     why = F.when(F.col("in_trade").isNull(), "no_main_code").otherwise("other_activity")
     return (
-        employer_vacancy_counts(spark, data_dir)
+        count_by_employer(read_vacancies(spark, data_dir))
         .join(registered.withColumn("reason", why), "employer", "left")
         .fillna({"in_trade": False, "reason": "not_in_registry"})
         .where(~F.col("in_trade"))
@@ -138,7 +142,7 @@ def fuzzy_name_match(spark: SparkSession, data_dir: str, prefix: str = TELECOM_P
     long_enough = F.length("employer") >= MIN_FUZZY_LENGTH
     registered = employer_names(trade_companies(spark, data_dir, prefix))
     registered = materialize(registered.where(long_enough).distinct())
-    written = employer_vacancy_counts(spark, data_dir).where(long_enough)
+    written = count_by_employer(read_vacancies(spark, data_dir)).where(long_enough)
     unmatched = materialize(
         written.join(registered, "employer", "left_anti").select(
             "employer", F.lower("employer").alias("written")

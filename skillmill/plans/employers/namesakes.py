@@ -9,7 +9,7 @@ from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.functions.names import short_name
 from skillmill.operators.components import connected_components
 from skillmill.operators.joins import lookup_join
-from skillmill.plans.employers.matching import employer_vacancy_counts
+from skillmill.plans.employers.matching import count_by_employer, read_vacancies
 from skillmill.plans.registry.records import with_main_code
 from skillmill.runtime import materialize
 from skillmill.sources.tables import read_table
@@ -28,7 +28,7 @@ def ambiguous_registry_names(
         .agg(F.count("*").alias("companies"), F.count_if("in_trade").alias("telecom_companies"))
         .where("companies >= 2 AND telecom_companies >= 1")
     )
-    vacancies = employer_vacancy_counts(spark, data_dir).withColumnRenamed("employer", "short_name")
+    vacancies = count_by_employer(read_vacancies(spark, data_dir)).toDF("short_name", "vacancies")
     return shared.join(vacancies, "short_name", "left").fillna({"vacancies": 0})
 
 

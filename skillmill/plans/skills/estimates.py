@@ -12,12 +12,13 @@ from skillmill.functions.names import employer_name
 from skillmill.functions.skills import mentions, skill_set
 from skillmill.operators.ordering import latest_per_key
 from skillmill.plans.captures.vacancies import accepted, parse_api_details
-from skillmill.runtime import task_count
+from skillmill.runtime import materialize_measured, task_count
 from skillmill.sources.captures import CAPTURE_ORDER
 from skillmill.sources.tables import read_table
 
 HLL_PRECISION = 14  # 2**14 registers: a standard error of 0.8%, and next to none for small counts
 QUANTILE_ACCURACY = 2_000  # a rank error of at most 1/2000
+SKETCH_ERROR_FACTOR = 6  # a sketch that tracks m items is off by less than 6/m of all it has seen
 ROUBLES = "RUR"
 
 
@@ -48,31 +49,29 @@ def approx_frequent_skills(
 ) -> DataFrame:
     """The skills with at least ``share`` of all mentions, counted to within ``error`` of the total.
 
-    None with less than ``share - error`` is reported. A frequent-items sketch of m entries is off
-    by at most 3.5/m of the total; it is sized for half of ``error`` and cut in the middle of the
-    open range. Sketches are merged in two steps, so no task receives one from every input split.
+    None with less than ``share - error`` is reported. Input splits are dealt into groups with one
+    frequent-items sketch each, and the groups' estimates are added up, as are their errors. The
+    sketches are sized for half of ``error``, and the cut lies in the middle of the open range.
     """
-    threshold = share - error / 2
-    tracked, reported = math.ceil(7 / error), math.ceil(1 / (share - error))
+    tracked = math.ceil(SKETCH_ERROR_FACTOR / (error / 2))
     stored = read_table(spark, data_dir, "stored_vacancies")
     split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    first_merge = F.pmod(split, task_count(spark))
-    sketches = (
-        stored.select(first_merge.alias("merge"), "key_skills")
-        .select("merge", F.explode(mentions()).alias("skill"))
-        .groupBy("merge")
+    sketched = (
+        stored.select(F.pmod(split, task_count(spark)).alias("sketch"), "key_skills")
+        .select("sketch", F.explode(mentions()).alias("skill"))
+        .groupBy("sketch")
         .agg(
-            F.expr(f"approx_top_k_accumulate(skill, {tracked})").alias("sketch"),
-            F.count("*").alias("total"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-            F.sum("total").alias("total"),
+            F.expr(f"approx_top_k(skill, {tracked}, {tracked})").alias("leading"),
+            F.count("*").alias("seen"),
         )
     )
-    leading = F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(reported, tracked)})"))
-    estimates = sketches.select("total", leading.alias("skill", "mentions"))
-    return estimates.where(F.col("mentions") >= F.col("total") * threshold).drop("total")
+    sketched, measured = materialize_measured(sketched, total=F.sum("seen"))
+    return (
+        sketched.select(F.inline("leading").alias("skill", "estimate"))
+        .groupBy("skill")
+        .agg(F.sum("estimate").alias("mentions"))
+        .where(F.col("mentions") >= (measured["total"] or 0) * (share - error / 2))
+    )
 
 
 def starting_pay(captures: DataFrame) -> DataFrame:

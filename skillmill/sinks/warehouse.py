@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skillmill import filesystem
 from skillmill.runtime import scratch_folder
 
 log = logging.getLogger(__name__)
 
+_LAYOUT_FILE = "_LAYOUT.json"
 _DROPPED_MARK = "_DROPPED"
 
 
@@ -42,32 +45,29 @@ class Warehouse:
         return "/".join([self.folder, *parts])
 
     def exists(self, name: str) -> bool:
-        """Whether the table exists, attaching it first if only its folder is known."""
+        """Whether the table exists, attaching it first if the catalog has forgotten it."""
         if self.spark.catalog.tableExists(self._table(name)):
             return True
         home = self._home(name)
-        if all(entry.base_name[0] in "._" for entry in filesystem.list_folder(home)):
+        if not filesystem.exists(f"{home}/{_LAYOUT_FILE}"):
             return False
-        self.spark.catalog.createTable(self._table(name), home, "parquet")
-        if any(column.isPartition for column in self.spark.catalog.listColumns(self._table(name))):
+        with filesystem.open_file(f"{home}/{_LAYOUT_FILE}") as file:
+            layout = json.load(file)
+        self._declare(name, StructType.fromJson(layout["schema"]), layout["partition_by"], home)
+        if layout["partition_by"]:
             self.spark.catalog.recoverPartitions(self._table(name))
         return True
 
-    def create(self, name: str, fields: str, partition_by: str | None = None) -> None:
-        """Create an empty table with ``fields`` (DDL). An existing table keeps its rows."""
-        statement = f"CREATE TABLE IF NOT EXISTS {self._table(name)} ({fields}) USING parquet"
-        if partition_by:
-            statement += f" PARTITIONED BY ({_identifier(partition_by)})"
-        if self.spark.catalog.tableExists(self._table(name)):
+    def create(self, name: str, fields: str | StructType, partition_by: str | None = None) -> None:
+        """Create an empty table with ``fields``. An existing table keeps its rows."""
+        if self.exists(name):
             return
-        if not filesystem.exists(self.path("tables", name)):
-            self.spark.sql(statement)
-            return
-        system, home = filesystem.locate(self._home(name))
-        system.create_dir(home)
-        self.spark.sql(f"{statement} LOCATION {_literal(self._home(name))}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self._table(name))
+        schema = StructType.fromDDL(fields) if isinstance(fields, str) else fields
+        home = self._home(name)
+        self._declare(name, schema, partition_by, None if home.endswith(f"/{name}") else home)
+        with filesystem.publishing(f"{home}/{_LAYOUT_FILE}") as file:
+            layout = {"schema": schema.jsonValue(), "partition_by": partition_by}
+            file.write(json.dumps(layout).encode())
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now, including what a streaming query has just written."""
@@ -84,7 +84,7 @@ class Warehouse:
 
         Columns are matched by name, and those that ``rows`` lack are null.
         """
-        self.create(name, _fields(rows), partition_by)
+        self.create(name, rows.schema, partition_by)
         layout = self.spark.table(self._table(name)).schema
         if unknown := set(rows.columns) - set(layout.names):
             raise ValueError(f"table {name} has no columns {sorted(unknown)}")
@@ -101,7 +101,7 @@ class Warehouse:
 
     def put_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch as a partition of its own, so that a replay cannot double it."""
-        self.create(name, f"{_fields(rows)}, batch_id bigint", partition_by="batch_id")
+        self.create(name, StructType([*rows.schema]).add("batch_id", "long"), "batch_id")
         target = f"{self._table(name)} PARTITION (batch_id = {int(batch_id)})"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
@@ -114,6 +114,17 @@ class Warehouse:
                 with filesystem.publishing(f"{home}/{_DROPPED_MARK}"):
                     log.warning("dropped external table %s; its files stay in %s", name, home)
 
+    def _declare(
+        self, name: str, schema: StructType, partition_by: str | None, location: str | None
+    ) -> None:
+        fields = ", ".join(f"{_identifier(f.name)} {f.dataType.simpleString()}" for f in schema)
+        statement = f"CREATE TABLE IF NOT EXISTS {self._table(name)} ({fields}) USING parquet"
+        if partition_by:
+            statement += f" PARTITIONED BY ({_identifier(partition_by)})"
+        if location:
+            statement += f" LOCATION {_literal(location)}"
+        self.spark.sql(statement)
+
     def _table(self, name: str) -> str:
         return f"{_identifier(self.database)}.{_identifier(name)}"
 
@@ -123,10 +134,6 @@ class Warehouse:
         return next(home for home in homes if not filesystem.exists(f"{home}/{_DROPPED_MARK}"))
 
 
-def _fields(rows: DataFrame) -> str:
-    return ", ".join(f"{_identifier(name)} {kind}" for name, kind in rows.dtypes)
-
-
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -56,6 +56,8 @@ def archive_entries(
     try:
         archive = zipfile.ZipFile(source)
     except DAMAGE as error:
+        if isinstance(error.__context__, OSError):
+            raise error.__context__ from None
         yield Entry(state="bad_zip", detail=str(error))
         return
     directory = archive.infolist()
