@@ -25,7 +25,7 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """The jobs by name: the public functions that need nothing but ``spark`` and ``data_dir``."""
+    """The jobs by name: public functions, readers aside, that need only spark and data_dir."""
     found = {}
     for package in (plans, streaming, learning):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -92,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _is_job(name: str, function: Callable) -> bool:
     required = [p for p in inspect.signature(function).parameters if p not in _options(function)]
-    return not name.startswith("_") and required == ["spark", "data_dir"]
+    return not name.startswith(("_", "read_")) and required == ["spark", "data_dir"]
 
 
 def _options(function: Callable) -> dict[str, Any]:

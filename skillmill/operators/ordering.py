@@ -101,12 +101,14 @@ def with_running(
         m.aggregate(name).over(_other_rows(keys, ["_slice"], m.later)).alias(name)
         for name, m in measures.items()
     ]
-    carried = totals.select(*keys, "_slice", F.struct(*from_other_slices).alias("_carried"))
+    # Joined on a struct, in which null keys compare equal.
+    share = F.struct(*keys, "_slice").alias("_share")
+    carried = totals.select(share, F.struct(*from_other_slices).alias("_carried"))
     completed = [
         _COMBINE[measures[name].aggregate](in_slice, F.col("_carried")[name]).alias(name)
         for name, in_slice in within(*keys, "_slice").items()
     ]
-    busy = lookup_join(sliced, carried, [*keys, "_slice"])
+    busy = lookup_join(sliced.select("*", share), carried, "_share")
     calm = marked.where("_slices IS NULL").drop("_slices").withColumns(within(*keys))
     return busy.select(*rows.columns, *completed).unionByName(calm)
 

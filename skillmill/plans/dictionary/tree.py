@@ -13,7 +13,7 @@ from skillmill.runtime import materialize
 from skillmill.sources.tables import read_table
 
 
-def stored_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dictionary with one row per code."""
     return read_table(spark, data_dir, "activity_codes").dropDuplicates(["code"])
 
@@ -26,7 +26,7 @@ def code_ancestors(dictionary: DataFrame) -> DataFrame:
 
 def activity_code_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code with each of its ancestors, itself included, and the number of links to it."""
-    dictionary = stored_dictionary(spark, data_dir)
+    dictionary = read_dictionary(spark, data_dir)
     names = dictionary.select("code", "name").toDF("ancestor", "ancestor_name")
     named = lookup_join(code_ancestors(dictionary), names, "ancestor")
     return named.select("code", "ancestor", "distance", "ancestor_name")
@@ -38,7 +38,7 @@ def activity_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Companies that have had the same set of codes count at the same nodes. The registry is therefore
     reduced to those sets first, and only the sets are expanded along the tree.
     """
-    ancestors = Lookup(code_ancestors(stored_dictionary(spark, data_dir)), "code")
+    ancestors = Lookup(code_ancestors(read_dictionary(spark, data_dir)), "code")
     records = coded_records(read_table(spark, data_dir, "registry_records"))
     usage = records.groupBy(F.col("okved").alias("code"), "inn").agg(F.count("*").alias("records"))
     usage = ancestors.join(materialize(usage), "left_semi")
@@ -77,7 +77,7 @@ def resolve_activity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     entry = F.struct(
         F.col("code").alias("dictionary_code"), "section", F.col("name").alias("activity_name")
     )
-    entries = stored_dictionary(spark, data_dir).select("code", entry.alias("entry"))
+    entries = read_dictionary(spark, data_dir).select("code", entry.alias("entry"))
     starts = materialize(in_use).withColumn("code", F.explode_outer(leading_parts("okved")))
     longest = (
         lookup_join(starts, entries, "code", "left")

@@ -11,7 +11,7 @@ from skillmill.operators.edit_distance import within_two_edits
 from skillmill.operators.joins import lookup_join
 from skillmill.operators.ordering import latest_per_key
 from skillmill.plans.employers.matching import MIN_FUZZY_LENGTH, clean_employer_names
-from skillmill.plans.registry.versions import VERSION_ORDER, company_versions, current_versions
+from skillmill.plans.registry.versions import VERSION_ORDER, current_versions, read_versions
 from skillmill.runtime import materialize
 from skillmill.sources.tables import read_table
 
@@ -102,7 +102,7 @@ def resolve_employers_to_companies(spark: SparkSession, data_dir: str) -> DataFr
     decides first. ``method`` is 'name', 'former_name', 'verdict', 'typo' or 'unresolved', and
     ``confidence`` is the trust in that method divided among the ``candidates`` that remain.
     """
-    bearers = name_bearers(company_versions(spark, data_dir))
+    bearers = name_bearers(read_versions(spark, data_dir))
     employers = materialize(
         clean_employer_names(spark, data_dir).select(
             "company_name",

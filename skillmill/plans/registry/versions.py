@@ -44,7 +44,7 @@ def delivered_versions(archives: DataFrame) -> Unpacked:
     return Unpacked(versions.select(*COMPANY_COLUMNS, *VERSION_ORDER), broken)
 
 
-def company_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of all companies, from the dump and the deliveries."""
     dump = dump_versions(read_table(spark, data_dir, "registry_records"))
     delivered = delivered_versions(read_table(spark, data_dir, "registry_archives")).records
@@ -128,7 +128,7 @@ def company_activity_history(
 ) -> DataFrame:
     """Store each company's main activity codes as periods without gaps or overlaps."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.replace(HISTORY_TABLE, activity_periods(company_versions(spark, data_dir)))
+    warehouse.replace(HISTORY_TABLE, activity_periods(read_versions(spark, data_dir)))
     return warehouse.read(HISTORY_TABLE)
 
 
@@ -143,7 +143,7 @@ def telecom_membership_changes(
     version = F.struct("name", "okved")
     place_in_dump = F.when(F.col("archive_id").isNull(), F.col("record_no"))
     ends = (
-        company_versions(spark, data_dir)
+        read_versions(spark, data_dir)
         .groupBy("inn")
         .agg(
             F.max_by(version, place_in_dump).alias("old"),

@@ -10,7 +10,7 @@ from skillmill.functions.names import short_name
 from skillmill.functions.text import leading_parts
 from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.operators.mentions import Ties, count_mentions, merge_counts, rank_skills, top_skills
-from skillmill.plans.dictionary.tree import stored_dictionary
+from skillmill.plans.dictionary.tree import read_dictionary
 from skillmill.plans.employers.matching import (
     read_vacancies,
     trade_companies,
@@ -82,7 +82,7 @@ def top_skills_by_telecom_subcode(
     spark: SparkSession, data_dir: str, prefix: str = TELECOM_PREFIX, top: int = 10
 ) -> DataFrame:
     """The most wanted skills under each dictionary code of the trade, at every level."""
-    dictionary = stored_dictionary(spark, data_dir).where(F.col("code").startswith(prefix))
+    dictionary = read_dictionary(spark, data_dir).where(F.col("code").startswith(prefix))
     codes = Lookup(dictionary.select("code", F.col("name").alias("activity_name")), "code")
     starts = trade_companies(spark, data_dir, prefix).select(
         "record_id", short_name().alias("employer"), F.explode(leading_parts("okved")).alias("code")

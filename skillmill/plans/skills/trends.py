@@ -18,7 +18,7 @@ from skillmill.plans.employers.matching import (
     trade_vacancies,
     with_employer,
 )
-from skillmill.plans.registry.versions import company_versions, effective_versions
+from skillmill.plans.registry.versions import effective_versions, read_versions
 from skillmill.runtime import materialize, materialize_measured
 
 
@@ -95,7 +95,7 @@ def telecom_skills_as_of(
 ) -> DataFrame:
     """Count the trade's skills by the registry as it stood when each vacancy was fetched."""
     stored = with_employer(read_vacancies(spark, data_dir, "fetched_at", "key_skills"))
-    periods = trade_periods(company_versions(spark, data_dir), prefix)
+    periods = trade_periods(read_versions(spark, data_dir), prefix)
     lists = vacancies_within(stored.drop("company_name"), periods).select(mentions().alias("all"))
     all_then_distinct = F.posexplode(F.concat("all", F.array_distinct("all")))
     is_mention = F.col("place") < F.size("all")
