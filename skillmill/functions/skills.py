@@ -10,7 +10,8 @@ from skillmill.functions.text import WORD_CHARACTERS, fold_unicode
 SEPARATOR = ", "
 
 # '+' and '#' tell skills apart, as in C, C++ and C#.
-SKILL_CHARACTERS = WORD_CHARACTERS + "+#"
+SKILL_SUFFIXES = ("+", "#")
+SKILL_CHARACTERS = WORD_CHARACTERS + "".join(SKILL_SUFFIXES)
 
 
 def skills_to_text(skills: Column | str = "key_skills") -> Column:

@@ -12,12 +12,13 @@ from skillmill.functions.evaluation import once
 from skillmill.functions.skills import SKILL_CHARACTERS, skill_set, skills_and_total
 from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.operators.ordering import top_per_group
-from skillmill.plans.skills.wording import skill_demand
+from skillmill.plans.skills.wording import known_skill_finder, skill_demand
 from skillmill.runtime import materialize, spread
 from skillmill.sources.tables import read_table
 
 TRAINING_ENDS = date(2023, 10, 1)
 
+MIN_CUE_VACANCIES = 2
 PRIOR_VACANCIES = 3
 MIN_CONFIDENCE = 0.1
 
@@ -25,8 +26,8 @@ MIN_CONFIDENCE = 0.1
 class SkillSuggester:
     """Rules "a vacancy with this cue lists that skill", combined as independent evidence.
 
-    Cues are the words of the title, and those words of the description that occur in the name of
-    some skill. The rest of a description says little and would multiply the training work.
+    Cues are the words of the title and the known skills that the description names. The rest of a
+    description says little and would multiply the training work.
     """
 
     def __init__(self, training: DataFrame, suggestions: int = 5):
@@ -34,14 +35,13 @@ class SkillSuggester:
         demand = materialize(skill_demand(training))
         most_wanted = demand.orderBy(F.desc("vacancies"), "skill").take(suggestions)
         self._fallback = [row.skill for row in most_wanted]
-        names = demand.select(F.explode(_terms("skill")).alias("cue"))
-        titles = training.select(F.explode(_title_terms()).alias("cue"))
-        self._vocabulary = Lookup(names.union(titles).distinct(), "cue")
+        self._finder = known_skill_finder(demand, MIN_CUE_VACANCIES)
         self._rules = Lookup(self._learn_rules(training), "cue")
 
     def suggest(self, vacancies: DataFrame) -> DataFrame:
         """(row_id, listed, suggested); the most wanted skills fill up where cues are lacking."""
-        votes = self._rules.join(_with_cues(vacancies).select("row_id", "cue"))
+        texts = materialize(self._cues(vacancies, F.size(skill_set()).alias("listed")))
+        votes = self._rules.join(texts.select("row_id", F.explode("cues").alias("cue")))
         scores = votes.groupBy("row_id", "skill").agg(F.sum("evidence").alias("score"))
         best = (
             top_per_group(scores, ["row_id"], [F.desc("score"), "skill"], self._suggestions)
@@ -50,16 +50,23 @@ class SkillSuggester:
         )
         fallback = F.lit(self._fallback).cast("array<string>")
         filled = F.array_union(F.coalesce("best", F.array()), fallback)
-        rows = vacancies.select("row_id", F.size(skill_set()).alias("listed"))
-        return rows.join(best, "row_id", "left").select(
+        return texts.join(best, "row_id", "left").select(
             "row_id", "listed", F.slice(filled, 1, self._suggestions).alias("suggested")
         )
 
+    def _cues(self, vacancies: DataFrame, beside: Column) -> DataFrame:
+        title = F.lower(F.coalesce("position", F.lit("")))
+        terms = F.array_distinct(F.regexp_extract_all(title, F.lit(f"[{SKILL_CHARACTERS}]+"), 0))
+        cues = F.concat(F.transform(terms, lambda term: F.concat(F.lit("title: "), term)), "named")
+        searched = self._finder.find(vacancies, "row_id", "job_description", "named")
+        hashed = F.transform(cues, lambda cue: F.xxhash64(cue))
+        return searched.select("row_id", hashed.alias("cues"), beside)
+
     def _learn_rules(self, training: DataFrame) -> DataFrame:
         """Evidence is kept in whole thousandths, so equal texts get equal sums in any order."""
-        examples = _with_cues(training.withColumn("skills", once(skills_and_total())))
         together = materialize(
-            self._vocabulary.join(examples.select("row_id", "cue", "skills"), "left_semi")
+            self._cues(training, once(skills_and_total()).alias("skills"))
+            .select(F.explode("cues").alias("cue"), "skills")
             .select("cue", F.explode("skills").alias("skill"))
             .groupBy("cue", "skill")
             .count()
@@ -82,16 +89,3 @@ def predict_missing_skills(
     is_training = (utc_day("fetched_at") < training_ends) & (F.size(skill_set()) > 0)
     texts = spread(texts)
     return SkillSuggester(texts.where(is_training)).suggest(texts.where(~is_training))
-
-
-def _terms(text: str) -> Column:
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(f"[{SKILL_CHARACTERS}]+"), 0))
-
-
-def _title_terms() -> Column:
-    return F.transform(_terms("position"), lambda term: F.concat(F.lit("title:"), term))
-
-
-def _with_cues(vacancies: DataFrame) -> DataFrame:
-    return vacancies.withColumn("cue", F.explode(F.concat(_title_terms(), _terms("job_description"))))

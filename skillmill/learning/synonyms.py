@@ -11,7 +11,7 @@ from skillmill.functions.text import fold_unicode
 from skillmill.operators.components import connected_components
 from skillmill.operators.joins import Lookup, keep_members, lookup_join
 from skillmill.operators.ordering import latest_per_key, rank_counts
-from skillmill.plans.skills.network import skill_graph
+from skillmill.plans.skills.network import both_ways, cooccurrences
 from skillmill.plans.skills.wording import keyed_spellings, merge_spellings
 from skillmill.runtime import materialize
 from skillmill.sources.tables import read_table
@@ -82,7 +82,8 @@ def learn_skill_synonyms(
     spellings = keyed_spellings(stored)
     skills = materialize(merge_spellings(spellings))
     proposed = materialize(related_wordings(skills.where(F.col("mentions") >= min_mentions)))
-    compared = context_similarity(proposed, spellings, skill_graph(stored))
+    graph = both_ways(cooccurrences(stored), "skill_a", "skill_b")
+    compared = context_similarity(proposed, spellings, graph)
     confirmed = compared.where(F.col("similarity") >= min_similarity)
     links = materialize(latest_per_key(confirmed, ["variant"], ["similarity", "base"]))
 

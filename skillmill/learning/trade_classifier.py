@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.operators.joins import lookup_join
 from skillmill.plans.employers.profiles import employer_skills
-from skillmill.runtime import materialize, materialize_measured
+from skillmill.runtime import materialize
 
 FOLDS = 10
 PRIOR_WEIGHT = 20
@@ -36,22 +36,22 @@ def score_employers(demand: DataFrame, folds: int = FOLDS) -> DataFrame:
         F.pmod(F.xxhash64("employer"), folds).cast("int").alias("fold"),
         F.ceil(_UNIT * F.col("vacancies") / F.sqrt("size")).alias("mass"),
     )
-
-    def outside(held_out: int, value: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(fold != held_out, value)))
-
-    rates = [(outside(f, in_trade) + _UNIT) / (outside(f, mass) + 2 * _UNIT) for f in range(folds)]
-    named = {f"fold_{number}": rate for number, rate in enumerate(rates)}
-    evidence, measured = materialize_measured(evidence, **named)
-    base_rate = F.lit([measured[name] for name in named])[fold]
-
-    def other_folds(value: Column) -> Column:
-        return (F.sum(F.sum(value)).over(Window.partitionBy("skill")) - F.sum(value)) / _UNIT
-
-    rate = (other_folds(in_trade) + PRIOR_WEIGHT * base_rate) / (other_folds(mass) + PRIOR_WEIGHT)
-    weights = evidence.groupBy("skill", "fold").agg(
-        (_log_odds(rate) - _log_odds(base_rate)).alias("weight")
-    )
+    evidence = materialize(evidence)
+    sums = [F.sum(in_trade).alias("in_trade"), F.sum(mass).alias("mass")]
+    tally = materialize(evidence.groupBy("skill", "fold").agg(*sums))
+    per_fold = tally.groupBy("fold").sum("in_trade", "mass").collect()
+
+    def rate_outside(held_out: int) -> float:
+        others = [totals for totals in per_fold if totals.fold != held_out]
+        return (sum(t[1] for t in others) + _UNIT) / (sum(t[2] for t in others) + 2 * _UNIT)
+
+    def other_folds(column: str) -> Column:
+        return (F.sum(column).over(Window.partitionBy("skill")) - F.col(column)) / _UNIT
+
+    base_rate = F.lit([rate_outside(number) for number in range(folds)])[fold]
+    prior = PRIOR_WEIGHT * base_rate
+    rate = (other_folds("in_trade") + prior) / (other_folds("mass") + PRIOR_WEIGHT)
+    weights = tally.select("skill", "fold", (_log_odds(rate) - _log_odds(base_rate)).alias("weight"))
     log_odds = _log_odds(base_rate) + F.sum(mass * F.col("weight")) / _UNIT
     return (
         lookup_join(evidence, weights, ["skill", "fold"])

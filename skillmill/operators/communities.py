@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skillmill.operators.components import connected_components
 from skillmill.operators.joins import Lookup, lookup_join
-from skillmill.runtime import materialize_measured, stash_counted
+from skillmill.runtime import materialize_measured, stash
 
 MIN_GAIN = 0.001
 
@@ -31,7 +31,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> Data
 
     best, best_modularity = split, -math.inf
     while True:
-        split, _ = stash_counted(split)
+        split = stash(split)
         moved, measured = materialize_measured(_best_moves(edges, split, total), fit=F.sum("fit"))
         gain = (measured["fit"] or 0.0) - best_modularity
         if gain > 0:

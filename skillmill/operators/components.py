@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillmill.operators.joins import Lookup, lookup_join
-from skillmill.runtime import materialize, ship_with_tasks, stash_counted
+from skillmill.runtime import materialize, materialize_counted, ship_with_tasks, stash
 
 ship_with_tasks(__name__)
 
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         for end in "ab":
             merged = merge.join(stars.withColumnRenamed(end, "node"))
             stars = merged.drop("node").withColumnRenamed("component", end)
-        edges, left = stash_counted(stars.where("a != b").select("a", "b").distinct())
+        edges, left = materialize_counted(stars.where("a != b").select("a", "b").distinct(), stash)
         if not left:
             break
 

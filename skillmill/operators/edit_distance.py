@@ -2,65 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillmill.operators.joins import lookup_join
-from skillmill.runtime import materialize, spread
+from skillmill.operators.joins import Lookup, lookup_join
+from skillmill.runtime import materialize_counted, spread
 
 MAX_EDITS = 2
-LONG_TEXT = 48
+SEGMENTS_BY_LEVEL = (5, 12, 48)
+CROWD = 256
 
 
-def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
+def within_two_edits(left: DataFrame, right: DataFrame, crowd: int = CROWD) -> DataFrame:
     """All pairs from two one-column tables of text within two edits, with their ``distance``.
 
-    Texts meet on signatures that any such pair is bound to share, so none is missed and unrelated
-    texts are never compared, not even those with a long common part:
+    Cut a text into segments, and two edits can spoil only two of them. So texts are compared only
+    if they agree on a signature: all that is left when some two segments are taken out.
 
-    * deleting at most two characters from each gives the same text;
-    * long texts would have too many deletions, but two edits leave one of their thirds untouched.
+    Where more than ``crowd`` texts share a signature, as names with a long common part do, they are
+    not compared there. They go on to a level with finer segments, which tells them apart.
     """
-    (left_name,), (right_name,) = left.columns, right.columns
-    probes = _signatures(left, shifts=MAX_EDITS).toDF(left_name, "signature")
-    index = _signatures(right, shifts=0).toDF(right_name, "signature")
-    distance = F.levenshtein(left_name, right_name, MAX_EDITS).alias("distance")
-    compared = lookup_join(probes, index, "signature").select(left_name, right_name, distance)
+    names = [*left.columns, *right.columns]
+    sides, found = [left, right], []
+    for segments in SEGMENTS_BY_LEVEL:
+        counted = (materialize_counted(side.dropna().distinct()) for side in sides)
+        (fewer, _), (more, _) = sorted(counted, key=lambda side: side[1])
+        probes, index = _signatures(fewer, segments, slack=1), _signatures(more, segments, slack=0)
+        shared_by = index.groupBy("signature").count()
+        is_last = segments == SEGMENTS_BY_LEVEL[-1]
+        crowded = None if is_last else Lookup(shared_by.where(F.col("count") > crowd), "signature")
+        if is_last or crowded.is_empty:
+            found.append(lookup_join(probes, index, "signature"))
+            break
+        calm = [crowded.join(side, "left_anti") for side in (probes, index)]
+        found.append(lookup_join(*calm, "signature"))
+        sides = [crowded.join(side, "left_semi").drop("signature") for side in (probes, index)]
+
+    distance = F.levenshtein(*names, MAX_EDITS).alias("distance")
+    compared = reduce(DataFrame.unionByName, found).select(*names, distance)
     return compared.where(F.col("distance") >= 0).distinct()
 
 
-def _signatures(texts: DataFrame, shifts: int) -> DataFrame:
-    distinct = texts.toDF("text").dropna().distinct()
-    texts = spread(materialize(distinct)).withColumn("size", F.length("text"))
-    short = texts.where(F.col("size") <= LONG_TEXT + MAX_EDITS)
-    return _deletions(short).union(_thirds(texts.where(F.col("size") > LONG_TEXT), shifts))
+def _signatures(texts: DataFrame, segments: int, slack: int) -> DataFrame:
+    """The signatures of any partner whose two spoiled segments each grew by up to ``slack``."""
+    (text,) = texts.columns
+    first, second, size = F.col("_first"), F.col("_second"), F.col("_size")
+    growth = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
 
+    def start(segment: Column) -> Column:
+        return (segment * size / segments).cast("int")
 
-def _deletions(texts: DataFrame) -> DataFrame:
-    """Leave out the characters at two places; a place beyond the end leaves out nothing."""
-    size, first, second = F.col("size"), F.col("first"), F.col("second")
-    remainder = F.concat(
-        F.substring("text", 1, first - 1),
-        F.substring("text", first + 1, second - first - 1),
-        F.substring("text", second + 1, size),
-    )
-    return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(1), size + 1)))
-        .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(size, first) + 1)))
-        .select("text", F.xxhash64(remainder))
+    middle = start(second) - start(first + 1)
+    signature = F.xxhash64(
+        size,
+        first,
+        second,
+        F.left(text, start(first)),
+        F.substring(text, start(first + 1) + F.col("_first_grew") + 1, middle),
+        F.right(text, size - start(second + 1)),
     )
-
-
-def _thirds(texts: DataFrame, shifts: int) -> DataFrame:
-    """The thirds of a partner whose length and offsets differ by up to ``shifts`` characters."""
-    slack = F.explode(F.sequence(F.lit(-shifts), F.lit(shifts)))
-    partner_size, third = F.col("size") + F.col("growth"), F.col("third")
-    width = F.floor(partner_size / 3).cast("int")
-    piece = F.substring("text", third * width + F.col("shift") + 1, width)
     return (
-        texts.withColumn("growth", slack)
-        .withColumn("shift", slack)
-        .withColumn("third", F.explode(F.sequence(F.lit(0), F.lit(2))))
-        .where(F.abs("shift") <= third)
-        .select("text", F.xxhash64(partner_size, third, piece))
+        spread(texts)
+        .withColumn("_first_grew", growth)
+        .withColumn("_second_grew", growth)
+        .withColumn("_size", F.length(text) - F.col("_first_grew") - F.col("_second_grew"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), F.lit(segments - 2))))
+        .withColumn("_second", F.explode(F.sequence(first + 1, F.lit(segments - 1))))
+        .select(text, signature.alias("signature"))
     )

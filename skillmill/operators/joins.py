@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from skillmill.runtime import materialize_counted, materialize_measured, task_count
+from skillmill.runtime import materialize_measured, task_count
 
 SLICES_PER_TASK = 4
 MIN_SLICE_ROWS = 1_000
+_BUCKETS_PER_SLICE = 64
 _FIELD_BYTES = 16
 
 
@@ -38,25 +39,30 @@ def row_bytes(rows: DataFrame) -> Column:
 class HotKeys:
     """The keys of ``rows`` that are too frequent for one task, null included; false if none is.
 
-    A hot key holds more than one part in ``SLICES_PER_TASK * tasks`` of the rows. Fewer keys than
-    that can do so however large ``rows`` is, which is why their hashes are safe to broadcast.
+    Keys are counted in a fixed number of hash buckets, so counting costs little more than a scan.
+    A bucket is hot if it holds more than one part in ``SLICES_PER_TASK * tasks`` of the rows. Fewer
+    buckets than that can do so however large ``rows`` is, which makes them safe to broadcast.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        counts = rows.groupBy(self._hash.alias("_key")).agg(F.count("*").alias("rows"))
-        fair_share = F.sum("rows") / (SLICES_PER_TASK * task_count(rows.sparkSession))
-        slice_rows = counts.select(F.greatest(fair_share, F.lit(MIN_SLICE_ROWS))).scalar()
-        sliced = counts.select("_key", F.ceil(F.col("rows") / slice_rows).alias("_slices"))
-        self._hot, self._found = materialize_counted(sliced.where(F.col("_slices") > 1))
+        slices = SLICES_PER_TASK * task_count(rows.sparkSession)
+        typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+        self._bucket = F.pmod(F.xxhash64(*typed_keys), _BUCKETS_PER_SLICE * slices)
+        counts = rows.groupBy(self._bucket.alias("_bucket")).count()
+        counts, seen = materialize_measured(counts, rows=F.sum("count"), most=F.max("count"))
+        slice_rows = max((seen["rows"] or 0) / slices, MIN_SLICE_ROWS)
+        self._any = (seen["most"] or 0) > slice_rows
+        self._hot = counts.where(F.col("count") > slice_rows).select(
+            "_bucket", F.ceil(F.col("count") / slice_rows).alias("_slices")
+        )
 
     def __bool__(self) -> bool:
-        return self._found > 0
+        return self._any
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add ``_slices``: over how many tasks to deal the row's key; null unless it is hot."""
-        keyed = rows.withColumn("_key", self._hash)
-        return keyed.join(F.broadcast(self._hot), "_key", "left").drop("_key")
+        bucketed = rows.withColumn("_bucket", self._bucket)
+        return bucketed.join(F.broadcast(self._hot), "_bucket", "left").drop("_bucket")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -86,6 +92,7 @@ class Lookup:
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
         self.on = [on] if isinstance(on, str) else list(on)
         self.table, measured = materialize_measured(table, size=F.sum(row_bytes(table)))
+        self.is_empty = measured["size"] is None
         self.is_small = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
 
     def narrowed(self, *columns: Column | str) -> Lookup:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmill.operators.joins import Lookup
-from skillmill.runtime import materialize_measured, task_count
+from skillmill.runtime import materialize_measured, stash, task_count
 
 EDGES_PER_SLICE = 10_000
-STEPS_PER_CHECKPOINT = 5
+
+_STATE = ["slices", "strength", "neighbours", "score", "residual", "direction"]
 
 
 def weighted_pagerank(
@@ -21,79 +20,81 @@ def weighted_pagerank(
     tolerance: float = 0.001,
     edges_per_slice: int = EDGES_PER_SLICE,
 ) -> DataFrame:
-    """Each ``node`` with its number of ``neighbours`` and a ``score`` within ``tolerance``.
+    """Add to each ``node`` its number of ``neighbours`` and a ``score`` within ``tolerance``.
 
     ``edges`` are (node, neighbour, weight), given in both directions. They are partitioned once,
-    those of a hub in several slices, and only the scores travel afterwards.
+    those of a hub in several slices, and only per-node values travel afterwards.
 
-    Scores are iterated on the scale where each node gets ``1 - damping`` for free. If one more
-    step would move none by more than ``tolerance`` of that, each is within ``tolerance`` of its
-    limit. What unconnected nodes hand out to everyone only rescales the result.
+    On an undirected graph the fixed point solves a symmetric linear system, so conjugate gradients
+    reach it in far fewer passes than power iteration. Scores are on the scale where each node gets
+    ``1 - damping`` for free: once no residual exceeds ``tolerance`` of that, no score is further
+    than ``tolerance`` from its limit. What unconnected nodes hand out only rescales the result.
     """
+
+    def dot(a: str, b: str) -> Column:
+        return F.sum(F.col(a) * F.col(b) / F.col("strength"))
+
     degrees = edges.groupBy("node").agg(
         F.count("*").alias("neighbours"),
         F.sum("weight").alias("strength"),
         F.ceil(F.count("*") / edges_per_slice).alias("slices"),
     )
     degrees = Lookup(degrees, "node")
+    free = F.lit(1 - damping)
+    state = degrees.table.withColumns({"score": F.lit(0.0), "residual": free, "direction": free})
     routes = _routes(edges, degrees).persist()
     try:
-        mean_strength = degrees.table.select(F.avg("strength")).scalar()
-        guess = 1 - damping + damping * F.col("strength") / mean_strength
-        state = degrees.table.select("node", "slices", guess.alias("next"), guess.alias("score"))
-        residual = math.inf
-        while residual > tolerance * (1 - damping):
-            for _ in range(STEPS_PER_CHECKPOINT):
-                state = _step(routes, state, damping)
-            state, measured = materialize_measured(state, residual=F.max("residual"))
-            residual = measured["residual"] or 0.0
+        while True:
+            state, sums = materialize_measured(
+                _with_effect(state, routes, damping),
+                stash,
+                worst=F.max(F.abs("residual")),
+                error=dot("residual", "residual"),
+                along=dot("direction", "effect"),
+                effect=dot("effect", "effect"),
+            )
+            if (sums["worst"] or 0.0) <= tolerance * (1 - damping):
+                break
+            step = sums["error"] / sums["along"]
+            error_left = max(step * sums["effect"] / sums["along"] - 1, 0.0)
+            residual = F.col("residual") - step * F.col("effect")
+            state = state.withColumns(
+                {
+                    "score": F.col("score") + step * F.col("direction"),
+                    "residual": residual,
+                    "direction": residual + error_left * F.col("direction"),
+                }
+            )
     finally:
         routes.unpersist()
 
-    scored = (
-        nodes.join(degrees.table.select("node", "neighbours"), "node", "left")
-        .join(state.select("node", "score"), "node", "left")
-        .fillna({"neighbours": 0, "score": 1 - damping})
-    )
-    scored, measured = materialize_measured(scored, total=F.sum("score"))
-    return scored.withColumn("score", F.col("score") / (measured["total"] or 1.0))
+    scored = nodes.join(state.select("node", "neighbours", "score"), "node", "left")
+    scored = scored.fillna({"neighbours": 0, "score": 1 - damping})
+    scored, sums = materialize_measured(scored, total=F.sum("score"))
+    return scored.withColumn("score", F.col("score") / (sums["total"] or 1.0))
 
 
 def _routes(edges: DataFrame, degrees: Lookup) -> DataFrame:
-    """The share of a node's score that each edge passes on, and a shareless loop per node.
-
-    The loop brings a node its own state, so a step needs no second join.
-    """
-    outward = degrees.join(edges).select(
-        "node",
-        F.pmod(F.xxhash64("neighbour"), "slices").alias("slice"),
-        "neighbour",
-        (F.col("weight") / F.col("strength")).alias("share"),
+    """For each slice of a node's edges, the ``targets`` and the share of its value each gets."""
+    target = F.struct("neighbour", (F.col("weight") / F.col("strength")).alias("share"))
+    return (
+        degrees.join(edges)
+        .select("node", F.pmod(F.xxhash64("neighbour"), "slices").alias("slice"), target.alias("to"))
+        .repartition(task_count(edges.sparkSession), "node", "slice")
+        .groupBy("node", "slice")
+        .agg(F.collect_list("to").alias("targets"))
     )
-    loops = degrees.table.select("node", F.lit(0), F.col("node").alias("neighbour"), F.lit(None))
-    return outward.union(loops).repartition(task_count(edges.sparkSession), "node", "slice")
-
 
-def _step(routes: DataFrame, state: DataFrame, damping: float) -> DataFrame:
-    """One power step with momentum (second-order Richardson iteration).
-
-    An undirected graph has real eigenvalues, so this cuts the worst-case error by 0.56 per step at
-    the usual damping, where the plain step manages 0.85.
-    """
 
-    def own(column: str) -> Column:
-        return F.max(F.when(F.col("share").isNull(), F.col(column)))
-
-    momentum = 2 / (1 + math.sqrt(1 - damping**2))
-    plain = 1 - damping + damping * F.sum(F.col("share") * F.col("next"))
-    per_slice = state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return (
-        routes.join(per_slice.hint("shuffle_hash"), ["node", "slice"])
-        .groupBy(F.col("neighbour").alias("node"))
-        .agg(
-            own("slices").alias("slices"),
-            (momentum * plain + (1 - momentum) * own("score")).alias("next"),
-            own("next").alias("score"),
-            F.abs(plain - own("next")).alias("residual"),
-        )
+def _with_effect(state: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
+    """Add ``effect``: by how much a unit step along ``direction`` lowers each node's residual."""
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    senders = state.select("node", "direction", every_slice).hint("shuffle_hash")
+    sent = routes.join(senders, ["node", "slice"]).select("direction", F.inline("targets"))
+    received = sent.groupBy(F.col("neighbour").alias("node")).agg(
+        F.sum(F.col("share") * F.col("direction")).alias("inflow")
+    )
+    effect = F.col("direction") - damping * F.col("inflow")
+    return state.join(received.hint("shuffle_hash"), "node").select(
+        "node", *_STATE, effect.alias("effect")
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skillmill.operators.joins import keep_members, lookup_join
 from skillmill.operators.ordering import top_per_group
@@ -49,8 +50,9 @@ def most_similar_sets(
         .agg(F.collect_list("item").alias("items"))
     )
 
-    audited = materialize(wanted.orderBy(F.xxhash64("owner"), "owner").limit(AUDITED_SETS))
-    attainable = _total(_best(_exact_pairs(memberships, sizes, audited), k))
+    audited = sets.where("wanted").orderBy(F.xxhash64("owner"), "owner").limit(AUDITED_SETS)
+    audited = materialize(audited)
+    attainable = _total(_best(_audit_pairs(sets, audited.toArrow(), k), k))
     found, used = None, 0
     for orderings in ORDERINGS_PER_PASS:
         seeds = range(used, used := used + orderings)
@@ -88,6 +90,23 @@ def _exact_pairs(memberships: DataFrame, sizes: DataFrame, owners: DataFrame) ->
     return shared.select("owner", "other", (F.col("shared") / either).alias("similarity"))
 
 
+def _audit_pairs(sets: DataFrame, audited: pa.Table, k: int) -> DataFrame:
+    """The best partners of the few ``audited`` sets in every block, and so among all sets."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for offset in range(0, len(batch), BLOCK_SETS):
+                block = [*audited.cast(batch.schema).to_batches(), batch.slice(offset, BLOCK_SETS)]
+                yield _best_in_block(pa.concat_batches(block), k)
+
+    return sets.withColumn("wanted", F.lit(False)).mapInArrow(compare, _pair_fields(sets))
+
+
+def _pair_fields(sets: DataFrame) -> str:
+    owner = dict(sets.dtypes)["owner"]
+    return f"owner {owner}, other {owner}, similarity double"
+
+
 def _block_pairs(sets: DataFrame, population: int, seeds: range, k: int, size: int) -> DataFrame:
     """The best partners that each wanted set has in its block, for one ordering per seed."""
 
@@ -105,15 +124,14 @@ def _block_pairs(sets: DataFrame, population: int, seeds: range, k: int, size: i
                 for offset in range(0, length, size):
                     yield _best_in_block(ordering.slice(offset, size), k)
 
-    owner = dict(sets.dtypes)["owner"]
-    signed = f"owner {owner}, wanted boolean, items array<bigint>, seed bigint, signature binary"
+    signed = StructType([*sets.schema]).add("seed", "long").add("signature", "binary")
     tasks = max(1, min(task_count(sets.sparkSession), population * len(seeds) // size))
     return (
         sets.mapInArrow(sign, signed)
         .repartitionByRange(tasks, "seed", "signature", "owner")
         .sortWithinPartitions("seed", "signature", "owner")
         .drop("signature")
-        .mapInArrow(compare, f"owner {owner}, other {owner}, similarity double")
+        .mapInArrow(compare, _pair_fields(sets))
     )
 
 
@@ -129,6 +147,8 @@ def _signatures(sets: pa.ListArray, seed: int) -> pa.Array:
 
 
 def _best_in_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Compare the block's wanted sets with all of it. Of an owner's rows, the first counts."""
+    block = block.take(np.unique(block["owner"].dictionary_encode().indices, return_index=True)[1])
     wanted = block["wanted"].to_numpy(zero_copy_only=False)
     sizes = block["items"].value_lengths().to_numpy()
     holders = np.repeat(np.arange(len(block)), sizes)

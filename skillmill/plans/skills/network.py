@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.functions.evaluation import once
 from skillmill.functions.skills import skill_set, skills_to_text
 from skillmill.operators.communities import modularity_communities
+from skillmill.operators.itemsets import frequent_sets
 from skillmill.operators.joins import Lookup, lookup_join
+from skillmill.operators.ordering import number_rows
 from skillmill.operators.pagerank import weighted_pagerank
 from skillmill.plans.employers.matching import trade_vacancies
 from skillmill.plans.skills.wording import skill_demand
@@ -46,21 +49,34 @@ def cooccurrences(vacancies: DataFrame) -> DataFrame:
     )
 
 
-def skill_graph(vacancies: DataFrame) -> DataFrame:
-    """The co-occurrences as edges (node, neighbour, weight), each in both directions."""
-    pairs = materialize(cooccurrences(vacancies))
-    both_ways = F.stack(F.lit(2), "skill_a", "skill_b", "skill_b", "skill_a")
-    return pairs.select(both_ways.alias("node", "neighbour"), F.col("vacancies").alias("weight"))
+def both_ways(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Pairs with their ``vacancies`` as edges (node, neighbour, weight) in both directions."""
+    ends = F.stack(F.lit(2), a, b, b, a).alias("node", "neighbour")
+    return pairs.select(ends, F.col("vacancies").alias("weight"))
+
+
+def skill_graph(vacancies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The skills (skill, vacancies, node), numbered so that loops carry no text, and their edges."""
+    skills = Lookup(number_rows(materialize(skill_demand(vacancies)), ["skill"], "node"), "skill")
+    pairs = _describe_ends(cooccurrences(vacancies), skills.narrowed("node"), "node")
+    numbered = materialize(pairs.select("node_a", "node_b", "vacancies"))
+    return skills.table, both_ways(numbered, "node_a", "node_b")
+
+
+def _describe_ends(pairs: DataFrame, skills: Lookup, column: str) -> DataFrame:
+    """Look up ``column`` for both skills of each pair. A shuffle join reads the pairs twice."""
+    pairs = pairs if skills.is_small else materialize(pairs)
+    for end in "ab":
+        joined = skills.join(pairs.withColumnRenamed(f"skill_{end}", "skill"))
+        pairs = joined.withColumnsRenamed({"skill": f"skill_{end}", column: f"{column}_{end}"})
+    return pairs
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two skills share a vacancy, also as a share of the vacancies with either."""
     stored = read_table(spark, data_dir, "stored_vacancies")
     demand = Lookup(skill_demand(stored).toDF("skill", "demand"), "skill")
-    pairs = cooccurrences(stored) if demand.is_small else materialize(cooccurrences(stored))
-    for end in "ab":
-        joined = demand.join(pairs.withColumnRenamed(f"skill_{end}", "skill"))
-        pairs = joined.withColumnsRenamed({"skill": f"skill_{end}", "demand": f"demand_{end}"})
+    pairs = _describe_ends(cooccurrences(stored), demand, "demand")
     both = F.col("vacancies")
     jaccard = both / (F.col("demand_a") + F.col("demand_b") - both)
     return pairs.select("skill_a", "skill_b", "vacancies", jaccard.alias("jaccard"))
@@ -75,33 +91,27 @@ def frequent_skill_sets(
 ) -> DataFrame:
     """Every set of two or more skills that enough of the trade's vacancies have in full."""
     matching = trade_vacancies(spark, data_dir, prefix, "key_skills")
-    baskets, total = materialize_counted(matching.select(skill_set().alias("items")))
-    needed = max(min_vacancies, -(-total * min_percent // 100), 1)
-    if needed > total:
-        return spark.createDataFrame([], "skills string, size int, vacancies bigint")
-    # FP-Growth takes the ceiling of its share; half a vacancy less keeps that exact in floats.
-    miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=task_count(spark))
-    sets = miner.fit(baskets).freqItemsets.where(F.size("items") > 1)
+    baskets, total = materialize_counted(matching.select("row_id", skill_set().alias("skills")))
+    needed = max(min_vacancies, math.ceil(total * min_percent / 100))
+    sets = frequent_sets(baskets, needed).where(F.size("items") > 1)
     return sets.select(
-        skills_to_text(F.sort_array("items")).alias("skills"),
+        skills_to_text("items").alias("skills"),
         F.size("items").alias("size"),
-        F.col("freq").alias("vacancies"),
+        F.col("baskets").alias("vacancies"),
     )
 
 
 def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's weighted PageRank in the network of skills asked for together."""
-    stored = read_table(spark, data_dir, "stored_vacancies")
-    nodes = skill_demand(stored).select(F.col("skill").alias("node"))
-    return weighted_pagerank(nodes, skill_graph(stored)).withColumnRenamed("node", "skill")
+    skills, edges = skill_graph(read_table(spark, data_dir, "stored_vacancies"))
+    return weighted_pagerank(skills, edges).select("skill", "neighbours", "score")
 
 
 def skill_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the skills into technology stacks, each named after its most wanted skill."""
-    stored = read_table(spark, data_dir, "stored_vacancies")
-    found = modularity_communities(skill_graph(stored)).withColumnRenamed("node", "skill")
-    skills = skill_demand(stored).join(found, "skill", "left")
-    skills = materialize(skills.withColumn("community", F.coalesce("community", "skill")))
+    skills, edges = skill_graph(read_table(spark, data_dir, "stored_vacancies"))
+    skills = skills.join(modularity_communities(edges), "node", "left")
+    skills = materialize(skills.withColumn("community", F.coalesce("community", "node")))
     stacks = skills.groupBy("community").agg(
         F.min_by("skill", F.struct(-F.col("vacancies"), "skill")).alias("lead"),
         F.count("*").alias("community_size"),

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillmill.functions.skills import SKILL_CHARACTERS, mentions, skill_key, skill_set
-from skillmill.functions.text import WORD_CHARACTERS, regex_literal, words
-from skillmill.operators.joins import Lookup, lookup_join
-from skillmill.runtime import materialize, materialize_measured, spread
+from skillmill.functions.skills import mentions, skill_key, skill_set
+from skillmill.operators.phrases import PhraseFinder
+from skillmill.runtime import materialize, spread
 from skillmill.sources.tables import read_table
 
 MIN_KNOWN_VACANCIES = 5
@@ -41,32 +40,9 @@ def merge_skill_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_spellings(keyed_spellings(read_table(spark, data_dir, "stored_vacancies")))
 
 
-def named_but_unlisted(vacancies: DataFrame, known: DataFrame) -> DataFrame:
-    """(row_id, skill) for each ``known`` skill in a row's description but not in its skill list.
-
-    A description that names a skill has all the skill's words as whole words. So each skill is
-    filed under its rarest word (a skill without words under its first character), descriptions
-    look up their own words, and only the skills found that way are searched for in the text.
-    """
-    known, found = materialize_measured(
-        known.select("skill", words("skill").alias("words")),
-        wordless=F.count_if(F.size("words") == 0),
-    )
-    clues = F.array_distinct(words("job_description"))
-    if found["wordless"]:
-        symbols = F.regexp_extract_all("job_description", F.lit(f"[^{WORD_CHARACTERS}]"), 0)
-        clues = F.concat(clues, F.array_distinct(symbols))
-    index = Lookup(_file_under_rarest_word(known), "clue")
-
-    texts = vacancies.select("row_id", "job_description", skill_set().alias("listed"))
-    if index.is_small:
-        candidates = index.join(texts.withColumn("clue", F.explode(clues)))
-    else:
-        hits = index.join(texts.select("row_id", F.explode(clues).alias("clue")))
-        per_row = hits.groupBy("row_id").agg(F.collect_list("skill").alias("skills"))
-        candidates = texts.join(per_row, "row_id").withColumn("skill", F.explode("skills"))
-    unlisted = ~F.array_contains("listed", F.col("skill"))
-    return candidates.where(unlisted & _names_skill()).select("row_id", "skill")
+def known_skill_finder(demand: DataFrame, min_vacancies: int = MIN_KNOWN_VACANCIES) -> PhraseFinder:
+    """A finder for the skills in ``demand`` that at least ``min_vacancies`` list."""
+    return PhraseFinder(demand.where(F.col("vacancies") >= min_vacancies).select("skill"))
 
 
 def unlisted_skill_mentions(
@@ -74,22 +50,7 @@ def unlisted_skill_mentions(
 ) -> DataFrame:
     """Known skills that a vacancy's description names but its skill list leaves out."""
     stored = read_table(spark, data_dir, "stored_vacancies")
-    known = skill_demand(stored).where(F.col("vacancies") >= min_vacancies)
+    finder = known_skill_finder(skill_demand(stored), min_vacancies)
     texts = spread(stored.select("row_id", "job_description", "key_skills"))
-    return named_but_unlisted(texts, known)
-
-
-def _file_under_rarest_word(known: DataFrame) -> DataFrame:
-    choices = known.select("skill", F.explode_outer("words").alias("word")).select(
-        "skill", F.coalesce("word", F.substring("skill", 1, 1)).alias("clue")
-    )
-    rated = lookup_join(choices, choices.groupBy("clue").count(), "clue")
-    rarest = F.min_by("clue", F.struct("count", -F.length("clue"), "clue"))
-    return rated.groupBy("skill").agg(rarest.alias("clue"))
-
-
-def _names_skill() -> Column:
-    pattern = F.concat(
-        F.lit(f"(?<![{WORD_CHARACTERS}])"), regex_literal("skill"), F.lit(f"(?![{SKILL_CHARACTERS}])")
-    )
-    return F.contains("job_description", "skill") & F.regexp_like("job_description", pattern)
+    searched = finder.find(texts, "row_id", "job_description", "named")
+    return searched.select("row_id", F.explode(F.array_except("named", skill_set())).alias("skill"))

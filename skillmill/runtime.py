@@ -8,7 +8,7 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark import cloudpickle
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from skillmill.errors import ConfigurationError
 
+Store = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -64,28 +66,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate the aggregates in ``measures`` in the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *(m.alias(name) for name, m in measures.items())))
-    return stored, seen.get
+def stash(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for the state of a loop.
 
+    A checkpoint inherits the size estimate of its plan, and in a loop that joins its own result
+    that number grows until planning stalls. A table is estimated afresh from its files.
+    """
+    folder = scratch_folder(rows.sparkSession, "stash")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
-    stored, measured = materialize_measured(rows, rows_stored=F.count("*"))
-    return stored, measured["rows_stored"]
 
+def materialize_measured(
+    rows: DataFrame, store: Store = materialize, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows`` and evaluate the aggregates in ``measures`` in the same pass."""
+    seen = Observation()
+    stored = store(rows.observe(seen, *(m.alias(name) for name, m in measures.items())))
+    return stored, seen.get
 
-def stash_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize_counted``, but as a Parquet table, for the state of a loop.
 
-    A checkpoint inherits the size estimate of its plan, and in a loop that joins its own result
-    that number grows until planning stalls. A table is estimated afresh from its files.
-    """
-    folder, seen = scratch_folder(rows.sparkSession, "stash"), Observation()
-    rows.observe(seen, F.count("*").alias("rows")).write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), seen.get["rows"]
+def materialize_counted(rows: DataFrame, store: Store = materialize) -> tuple[DataFrame, int]:
+    """Store ``rows`` and count them in the same pass."""
+    stored, measured = materialize_measured(rows, store, rows=F.count("*"))
+    return stored, measured["rows"]
 
 
 def task_count(spark: SparkSession) -> int:

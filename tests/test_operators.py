@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from skillmill.operators.batches import ascending_batches, concat_parts, concat_rows
 from skillmill.operators.components import connected_components
-from skillmill.operators.edit_distance import LONG_TEXT, within_two_edits
+from skillmill.operators.edit_distance import within_two_edits
 from skillmill.operators.hierarchy import ancestor_lines
 from skillmill.operators.joins import HotKeys, Lookup
 from skillmill.operators.ordering import Running, number_rows, with_running
 from skillmill.operators.pagerank import weighted_pagerank
+from skillmill.operators.phrases import PhraseFinder
 from skillmill.operators.similar_sets import most_similar_sets
 from tests.support import plain
 from tests.support.tables import assert_rows, rows_of
@@ -112,7 +113,8 @@ def test_ancestors_have_no_depth_limit(spark):
     assert_rows(ancestor_lines(ring), expected)
 
 
-def test_edit_join_finds_every_pair_at_any_length(spark):
+@pytest.mark.parametrize("crowd", [0, 1, 256])
+def test_edit_join_finds_every_pair_at_any_length(spark, crowd):
     draw = random.Random(3)
 
     def edited(word):
@@ -121,7 +123,7 @@ def test_edit_join_finds_every_pair_at_any_length(spark):
             word = word[:place] + draw.choice(["", "я", "😀"]) + word[place + draw.randrange(2) :]
         return word
 
-    sizes = [*range(8), *range(LONG_TEXT - 3, LONG_TEXT + 6), 150]
+    sizes = [*range(8), *range(45, 54), 150]
     originals = ["".join(draw.choices("abя", k=size)) for size in sizes]
     left, right = ({edited(word) for word in originals * copies} for copies in (12, 3))
     expected = [
@@ -130,7 +132,26 @@ def test_edit_join_finds_every_pair_at_any_length(spark):
         if abs(len(a) - len(b)) <= 2 and (distance := plain.edit_distance(a, b)) <= 2
     ]
     frames = [spark.createDataFrame(zip(w), f"{n} string") for n, w in [("a", left), ("b", right)]]
-    assert_rows(within_two_edits(*frames), expected)
+    assert_rows(within_two_edits(*frames, crowd), expected)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1m"], ids=["joined", "broadcast"])
+def test_phrases_are_found_only_at_word_boundaries(spark, cluster_like, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    cases = {
+        "C++, xC and C#": ["C++"],
+        "Cx then <b>C</b>": ["C"],
+        "ASP.NET, ++": ["++"],
+        "a b c .NET": [".NET", "a b", "a b c", "b c"],
+        "a  b, яC, C٣, \N{MATHEMATICAL SCRIPT CAPITAL A}C": [],
+        "😀C_": ["C"],
+        None: [],
+    }
+    phrases = ["C", "C++", "++", ".NET", "a b", "b c", "a b c", ""]
+    finder = PhraseFinder(spark.createDataFrame(zip(phrases), "skill string"))
+    texts = spark.createDataFrame(enumerate(cases), "id int, text string")
+    found = finder.find(texts, "id", "text", "named")
+    assert_rows(found.select("text", F.sort_array("named")), cases.items())
 
 
 def test_pagerank_of_a_star_whose_hub_is_sliced(spark):
