@@ -136,11 +136,11 @@ def _scan(page: str, picks: dict[str, Pick]) -> dict[str, list[str]]:
         if tag in _ENDED_BY_START:
             close(*_ENDED_BY_START[tag], match.start())
         if has_clue(written):
-            attributes = _attributes(written)
+            attributes, around = _attributes(written), [entry[1] for entry in reading]
             for name, pick in picks.items():
                 if (found[name] and not pick.every) or not _fits(pick, tag, attributes):
                     continue
-                if pick.inside and all(entry[1] != pick.inside for entry in reading):
+                if pick.inside and pick.inside not in around:
                     continue
                 if not pick.attribute and tag not in _VOID:
                     reading.append((len(open_tags), name, len(found[name]), match.end()))

@@ -54,7 +54,7 @@ def forecast_skill_demand(
         .agg(
             F.sum(past).alias("seen"),
             F.try_divide(F.sum(past), F.lit(rows)).alias("level"),
-            F.try_divide(F.sum(past * (step - centre)), F.lit(leverage)).alias("slope"),
+            F.try_divide(F.sum(past * step) - centre * F.sum(past), F.lit(leverage)).alias("slope"),
             F.array(
                 *(F.max(F.when(step == ahead, count / F.col("size"))) for ahead in range(months))
             ).alias("actual"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,15 @@ from skillmill.functions.skills import SKILL_CHARACTERS, skill_set, skills_and_t
 from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.operators.ordering import top_per_group
 from skillmill.plans.skills.wording import known_skill_finder, skill_demand
-from skillmill.runtime import materialize, spread
+from skillmill.runtime import materialize, materialize_measured, spread
 from skillmill.sources.tables import read_table
 
 TRAINING_ENDS = date(2023, 10, 1)
 
+# A skill is a cue if it is listed this often and makes up this share of all listings.
 MIN_CUE_VACANCIES = 2
+MIN_CUE_SHARE = 1e-5
+
 PRIOR_VACANCIES = 3
 MIN_CONFIDENCE = 0.1
 
@@ -32,10 +36,11 @@ class SkillSuggester:
 
     def __init__(self, training: DataFrame, suggestions: int = 5):
         self._suggestions = suggestions
-        demand = materialize(skill_demand(training))
+        demand, seen = materialize_measured(skill_demand(training), listings=F.sum("vacancies"))
         most_wanted = demand.orderBy(F.desc("vacancies"), "skill").take(suggestions)
         self._fallback = [row.skill for row in most_wanted]
-        self._finder = known_skill_finder(demand, MIN_CUE_VACANCIES)
+        telling = max(MIN_CUE_VACANCIES, MIN_CUE_SHARE * (seen["listings"] or 0))
+        self._finder = known_skill_finder(demand, math.ceil(telling))
         self._rules = Lookup(self._learn_rules(training), "cue")
 
     def suggest(self, vacancies: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from skillmill.runtime import materialize
 FOLDS = 10
 PRIOR_WEIGHT = 20
 
-# Evidence is summed in whole thousandths, so that taking a fold out of a total is exact.
+# Sums are kept in whole thousandths: order cannot change them, and taking a fold out is exact.
 _UNIT = 1_000
 
 
@@ -51,8 +51,9 @@ def score_employers(demand: DataFrame, folds: int = FOLDS) -> DataFrame:
     base_rate = F.lit([rate_outside(number) for number in range(folds)])[fold]
     prior = PRIOR_WEIGHT * base_rate
     rate = (other_folds("in_trade") + prior) / (other_folds("mass") + PRIOR_WEIGHT)
-    weights = tally.select("skill", "fold", (_log_odds(rate) - _log_odds(base_rate)).alias("weight"))
-    log_odds = _log_odds(base_rate) + F.sum(mass * F.col("weight")) / _UNIT
+    shift = F.floor(_UNIT * (_log_odds(rate) - _log_odds(base_rate)) + 0.5)
+    weights = tally.select("skill", "fold", shift.alias("weight"))
+    log_odds = _log_odds(base_rate) + F.sum(mass * F.col("weight")) / _UNIT**2
     return (
         lookup_join(evidence, weights, ["skill", "fold"])
         .groupBy("employer", "telecom", "fold")

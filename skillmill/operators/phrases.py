@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmill.functions.skills import SKILL_CHARACTERS, SKILL_SUFFIXES
 from skillmill.functions.text import WORD_CHARACTERS, regex_literal, words
 from skillmill.operators.joins import Lookup, lookup_join
+from skillmill.runtime import materialize
 
 # Java looks behind by whole code points only if the pattern has one beyond the 16-bit range.
 _AT_WORD_START = f"(?<![{WORD_CHARACTERS}\N{DESERET CAPITAL LETTER LONG I}])"
@@ -25,18 +29,15 @@ class PhraseFinder:
     """
 
     def __init__(self, phrases: DataFrame):
-        vocabulary = Lookup(phrases.toDF("phrase").where("phrase != ''"), "phrase")
-        self._automaton = _automaton(vocabulary.table) if vocabulary.is_small else None
-        self._index = None if vocabulary.is_small else Lookup(_index(vocabulary.table), "clue")
+        self._vocabulary = Lookup(phrases.toDF("phrase").where("phrase != ''"), "phrase")
 
     def find(self, rows: DataFrame, row_id: str, text: str, name: str) -> DataFrame:
         """Add the column ``name``: the distinct phrases in ``text``, in no particular order."""
-        if self._automaton is not None:
+        if self._vocabulary.is_small:
             return rows.withColumn(name, self._scan(text))
 
-        symbols = F.regexp_extract_all(text, F.lit(_GAP), 0)
-        clues = F.array_distinct(F.concat(words(text), _word_pairs(text), symbols))
-        hits = self._index.join(rows.select(row_id, F.explode(clues).alias("clue")))
+        clues = materialize(rows.select(row_id, self._clues(text).alias("clues")))
+        hits = self._index.join(clues.select(row_id, F.explode("clues").alias("clue")))
         suspects = hits.groupBy(row_id).agg(F.collect_list("phrase").alias(name))
 
         def occurs(phrase: Column) -> Column:
@@ -68,29 +69,38 @@ class PhraseFinder:
 
         return named_phrases(text)
 
-
-def _automaton(small_vocabulary: DataFrame):
-    automaton = ahocorasick.Automaton()
-    for phrase in small_vocabulary.toArrow()["phrase"].to_pylist():
-        automaton.add_word(phrase, phrase)
-    automaton.make_automaton()
-    return small_vocabulary.sparkSession.sparkContext.broadcast(automaton)
+    @cached_property
+    def _automaton(self) -> Broadcast:
+        small_vocabulary, automaton = self._vocabulary.table, ahocorasick.Automaton()
+        for phrase in small_vocabulary.toArrow()["phrase"].to_pylist():
+            automaton.add_word(phrase, phrase)
+        automaton.make_automaton()
+        return small_vocabulary.sparkSession.sparkContext.broadcast(automaton)
+
+    @cached_property
+    def _index(self) -> Lookup:
+        """Each phrase under the rarest ``clue`` that any text naming it must have as well.
+
+        That is two of its words if it has several, else its one word, else its first character.
+        """
+        pairs = _word_pairs("phrase")
+        single = F.coalesce(F.get(words("phrase"), 0), F.substring("phrase", 1, 1))
+        clues = F.when(F.size(pairs) > 0, pairs).otherwise(F.array(single))
+        choices = self._vocabulary.table.select("phrase", F.explode(clues).alias("clue"))
+        rated = lookup_join(choices, choices.groupBy("clue").count(), "clue")
+        rarest = F.min_by("clue", F.struct("count", "clue"))
+        return Lookup(rated.groupBy("phrase").agg(F.xxhash64(rarest).alias("clue")), "clue")
+
+    def _clues(self, text: str) -> Column:
+        """The distinct clues of a text. Of its symbols, only those that begin a phrase matter."""
+        wordless = self._vocabulary.table.where(~F.col("phrase").rlike(_WORD))
+        symbols = wordless.agg(F.collect_set(F.substring("phrase", 1, 1))).first()[0]
+        present = F.filter(F.lit(symbols).cast("array<string>"), lambda s: F.contains(text, s))
+        clues = F.concat(words(text), _word_pairs(text), present)
+        return F.array_distinct(F.transform(clues, lambda clue: F.xxhash64(clue)))
 
 
 def _word_pairs(text: str) -> Column:
     """Each two neighbouring words with what stands between them."""
     spans = F.regexp_extract_all(text, F.lit(f"(?=({_WORD}{_GAP}++{_WORD})|){_WORD}"), 1)
     return F.array_remove(spans, "")
-
-
-def _index(vocabulary: DataFrame) -> DataFrame:
-    """File each phrase under the rarest ``clue`` that any text naming it must have as well.
-
-    That is two of its words if it has several, else its one word, else its first character.
-    """
-    pairs = _word_pairs("phrase")
-    single = F.coalesce(F.get(words("phrase"), 0), F.substring("phrase", 1, 1))
-    clues = F.when(F.size(pairs) > 0, pairs).otherwise(F.array(single))
-    choices = vocabulary.select("phrase", F.explode(clues).alias("clue"))
-    rated = lookup_join(choices, choices.groupBy("clue").count(), "clue")
-    return rated.groupBy("phrase").agg(F.min_by("clue", F.struct("count", "clue")).alias("clue"))

@@ -135,6 +135,12 @@ def test_only_real_elements_with_the_whole_token_are_picked(spark):
     assert_maps(spark, lambda page: pick_elements(page, found=Pick("x"))["found"], cases)
 
 
+def test_a_pick_inside_another_sees_only_its_descendants(spark):
+    picks = {"box": Pick("box"), "tags": Pick("tag", every=True, inside="box")}
+    page = "<i class=tag>0</i><p class='box tag'><i class=tag>1<b class=tag>2</b></i><p class=box><i class=tag>3"
+    assert_maps(spark, lambda html: pick_elements(html, **picks)["tags"], {page: ["12", "2"]})
+
+
 def test_markup_text(spark):
     cases = {
         " a<!-- b --><script>c</script>&lt;i&gt;&nbsp;1 < 2 &amp;amp;": f" a<i>{NBSP}1 < 2 &amp;",
