@@ -37,7 +37,7 @@ def jobs() -> dict[str, Job]:
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """Parse a command line."""
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--database", default="skillmill", help="catalog database of the tables")
+    shared.add_argument("--database", help="catalog database of the warehouse's tables")
     shared.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )

@@ -8,10 +8,13 @@ elements wanted and without building a tree.
 from __future__ import annotations
 
 import re
+from collections.abc import Container, Iterable
+from dataclasses import dataclass
+from functools import cache
 from html import unescape
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,17 +22,19 @@ from skillmill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
-_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
-_WHOLE = r"{0}(?=[\s/>]).*?(?:</{0}\s*>|\Z)".format
-_CODE = f"{_WHOLE('script')}|{_WHOLE('style')}"
-_TAGLESS = f"{_COMMENT}|{_CODE}|{_WHOLE('title')}|{_WHOLE('textarea')}"
-_DECLARATION = r"[!?/][^>]*+>?"
-_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
-_MARKUP = re.compile(rf"<(?:{_COMMENT}|{_CODE}|/?[a-z]{_ATTRIBUTES}>?|{_DECLARATION})", _FLAGS)
-_TAG = re.compile(
-    rf"<(?:{_TAGLESS}|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>|[a-z].*|{_DECLARATION})", _FLAGS
+_MARKUP = re.compile(
+    rf"""<(?:
+        (?!(?:script|style|title|textarea)[\s/>]) (/?[a-z]{_ATTRIBUTES})>       # a tag
+      | (?:title|textarea){_ATTRIBUTES}> (.*?) (?:</(?:title|textarea)\s*>|\Z)  # tagless text
+      | script.*?(?:</script\s*>|\Z) | style.*?(?:</style\s*>|\Z)               # code
+      | !--(?:-?>|.*?(?:--!?>|\Z)) | [!?/][^>]*+>?                              # a comment
+      | [a-z].*                                                                 # a cut-off tag
+    )""",
+    _FLAGS,
 )
+_TAG_NAME = re.compile(r"/?[^\s/]*", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 
 # Element categories of the HTML standard's tree construction rules.
@@ -78,13 +83,24 @@ class Pick(NamedTuple):
     attribute: str | None = None
     """Take this attribute, skipping elements without it, rather than the text."""
 
+    def fits(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Whether an element with this tag name and these attributes is one to take."""
+        return (
+            self.tag in (None, tag)
+            and self.element_id in (None, attributes.get("id"))
+            and (self.attribute is None or self.attribute in attributes)
+            and (self.css_class is None or self.css_class in attributes.get("class", "").split())
+        )
+
 
 def pick_elements(html: Column | str, **picks: Pick) -> Column:
     """A struct holding, for each pick, the list of its values in document order."""
+    layout = pa.struct(dict.fromkeys(picks, pa.list_(pa.string())))
 
-    @F.pandas_udf(", ".join(f"`{name}` array<string>" for name in picks))
-    def page_elements(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_scan(page or "", picks) for page in pages], columns=list(picks))
+    @F.arrow_udf(", ".join(f"`{name}` array<string>" for name in picks))
+    def page_elements(pages: pa.Array) -> pa.Array:
+        scanner = _Scanner(picks)
+        return pa.array([scanner.scan(page or "") for page in pages.to_pylist()], layout)
 
     return page_elements(html)
 
@@ -92,75 +108,94 @@ def pick_elements(html: Column | str, **picks: Pick) -> Column:
 def markup_to_text(markup: Column | str) -> Column:
     """The text of a piece of markup: no tags, comments or code, and entities decoded."""
 
-    @F.pandas_udf("string")
-    def markup_text(values: pd.Series) -> pd.Series:
-        return values.map(_text, na_action="ignore")
+    @F.arrow_udf("string")
+    def markup_text(values: pa.Array) -> pa.Array:
+        texts = [value and _text(_split(value)[1]) for value in values.to_pylist()]
+        return pa.array(texts, pa.string())
 
     return markup_text(markup)
 
 
-def _text(markup: str) -> str:
-    return "".join(map(unescape, _MARKUP.split(markup)))
-
-
-def _scan(page: str, picks: dict[str, Pick]) -> dict[str, list[str]]:
-    found = {name: [] for name in picks}
-    clues = (pick.css_class or pick.element_id or "" for pick in picks.values())
-    has_clue = re.compile("|".join(map(re.escape, ["&#", *clues]))).search
-    open_tags = []
-    reading = []  # picked elements that are still open: depth, pick, place in found, text offset
-
-    def close_down_to(depth: int, offset: int) -> None:
-        del open_tags[depth:]
-        while reading and reading[-1][0] >= depth:
-            _, name, place, start = reading.pop()
-            found[name][place] = _text(page[start:offset])
-
-    def close(names: set[str], bounds: set[str], offset: int) -> None:
-        for depth in range(len(open_tags) - 1, -1, -1):
-            if open_tags[depth] in names:
-                return close_down_to(depth, offset)
-            if open_tags[depth] in bounds:
-                return None
-
-    for match in _TAG.finditer(page):
-        slash, tag, written = match.groups()
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if slash:
-            close(*(_ENDED_BY_END.get(tag) or ({tag}, _INLINE_SCOPES)), match.start())
-            continue
-        if tag in _BLOCKS and "p" in open_tags:
-            close({"p"}, _SCOPES, match.start())
+@dataclass(eq=False)
+class _Element:
+    """An open element, linked to the one around it."""
+
+    name: str = ""
+    depth: int = 0
+    parent: _Element | None = None
+
+    def after(self, tag: str) -> tuple[int, _Element]:
+        """The depth down to which ``tag`` closes elements, and the innermost one after it."""
+        if tag.startswith("/"):
+            inner = self._without(*_ENDED_BY_END.get(tag[1:], ({tag[1:]}, _INLINE_SCOPES)))
+            return inner.depth, inner
+        inner = self._without({"p"}, _INLINE_SCOPES) if tag in _BLOCKS else self
         if tag in _ENDED_BY_START:
-            close(*_ENDED_BY_START[tag], match.start())
-        if has_clue(written):
-            attributes, around = _attributes(written), [entry[1] for entry in reading]
-            for name, pick in picks.items():
-                if (found[name] and not pick.every) or not _fits(pick, tag, attributes):
-                    continue
-                if pick.inside and pick.inside not in around:
-                    continue
-                if not pick.attribute and tag not in _VOID:
-                    reading.append((len(open_tags), name, len(found[name]), match.end()))
-                found[name].append(attributes.get(pick.attribute, ""))
-        if tag not in _VOID:
-            open_tags.append(tag)
-    close_down_to(0, len(page))
-    return found
-
-
-def _attributes(written: str) -> dict[str, str]:
-    """Attribute values by lower-case name; of a repeated attribute the first counts."""
-    pairs = reversed(_ATTRIBUTE.findall(written))
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in pairs}
-
-
-def _fits(pick: Pick, tag: str, attributes: dict[str, str]) -> bool:
-    return (
-        pick.tag in (None, tag)
-        and pick.element_id in (None, attributes.get("id"))
-        and (pick.attribute is None or pick.attribute in attributes)
-        and (pick.css_class is None or pick.css_class in attributes.get("class", "").split())
-    )
+            inner = inner._without(*_ENDED_BY_START[tag])
+        opens = tag and tag not in _VOID
+        return inner.depth, _Element(tag, inner.depth + 1, inner) if opens else inner
+
+    def _without(self, names: Container[str], bounds: Container[str]) -> _Element:
+        element = self
+        while element.parent and element.name not in names and element.name not in bounds:
+            element = element.parent
+        return element.parent if element.name in names else self
+
+
+class _Scanner:
+    """Scans one batch. Its pages repeat the same tags in the same places, so those are cached."""
+
+    def __init__(self, picks: dict[str, Pick]):
+        self._picks = picks
+        clues = (pick.css_class or pick.element_id or "" for pick in picks.values())
+        self._has_clue = re.compile("|".join(map(re.escape, ["&#", *clues]))).search
+        self._document = _Element()
+        self._meaning = cache(self._read_tag)
+        self._after = cache(_Element.after)
+
+    def scan(self, page: str) -> dict[str, list[str]]:
+        tags, texts = _split(page)
+        found = {name: [] for name in self._picks}
+        reading = []  # picked elements still open: depth, pick, place in found, place in texts
+        inner = self._document
+        for place, (tag, fitting) in enumerate(map(self._meaning, tags)):
+            depth, inner = self._after(inner, tag)
+            while reading and reading[-1][0] > depth:
+                _, name, slot, start = reading.pop()
+                found[name][slot] = _text(texts[start : 2 * place + 1])
+            for name, pick, value in fitting:
+                around = (outer for level, outer, _, _ in reading if level <= depth)
+                if (pick.every or not found[name]) and (not pick.inside or pick.inside in around):
+                    if not pick.attribute and inner.depth > depth:
+                        reading.append((inner.depth, name, len(found[name]), 2 * place + 1))
+                    found[name].append(value)
+        for _, name, slot, start in reading:
+            found[name][slot] = _text(texts[start:])
+        return found
+
+    def _read_tag(self, written: str | None) -> tuple[str, list[tuple[str, Pick, str]]]:
+        """The tag's name, and the picks that fit it with the attribute that each takes."""
+        tag = _TAG_NAME.match(written or "").group().lower()
+        if not tag or tag.startswith("/") or not self._has_clue(written):
+            return tag, []
+        attributes = {
+            name.lower(): unescape(double or single or bare)
+            for name, double, single, bare in reversed(_ATTRIBUTE.findall(written, len(tag)))
+        }
+        return tag, [
+            (name, pick, attributes.get(pick.attribute, ""))
+            for name, pick in self._picks.items()
+            if pick.fits(tag, attributes)
+        ]
+
+
+def _split(markup: str) -> tuple[list[str | None], list[str | None]]:
+    """The tags, None for other markup, and the texts; those from ``2 * n + 1`` follow tag n."""
+    texts = _MARKUP.split(markup)
+    tags = texts[1::3]
+    del texts[1::3]
+    return tags, texts
+
+
+def _text(pieces: Iterable[str | None]) -> str:
+    return "".join([unescape(piece) if "&" in piece else piece for piece in pieces if piece])

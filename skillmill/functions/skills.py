@@ -26,7 +26,7 @@ def mentions(key_skills: Column | str = "key_skills") -> Column:
 
 def skill_set(key_skills: Column | str = "key_skills") -> Column:
     """The distinct non-empty pieces of a stored skill text; none for null."""
-    return F.array_distinct(F.array_remove(mentions(F.coalesce(key_skills, F.lit(""))), ""))
+    return F.array_except(mentions(F.coalesce(key_skills, F.lit(""))), F.array(F.lit("")))
 
 
 def skills_and_total(key_skills: Column | str = "key_skills") -> Column:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import Column
@@ -43,8 +46,19 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
 
 
+def has_words(text: Column, search: str) -> Column:
+    """Whether every word of ``search`` is a word of ``text``, in any order and any case.
+
+    Only texts that contain the letters of all those words are cut into words to make sure.
+    """
+    wanted = re.findall(r"[^\W_]+", search.lower())
+    may_have = reduce(and_, (text.rlike(f"(?iu){word}") for word in wanted), F.lit(True))
+    missing = F.array_except(F.lit(wanted).cast("array<string>"), F.transform(words(text), F.lower))
+    return may_have & (F.size(missing) == 0)
+
+
 def leading_parts(text: Column | str) -> Column:
-    """Every non-empty text that ``text`` starts with; turns a starts-with join into an equi-join."""
+    """Every non-empty text that ``text`` starts with; makes a starts-with join an equi-join."""
     lengths = F.sequence(F.lit(1), F.length(text))
     return F.when(F.length(text) > 0, F.transform(lengths, lambda n: F.left(text, n)))
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skillmill.functions.names import comparable_name
 from skillmill.functions.text import before_first
-from skillmill.runtime import materialize
+from skillmill.runtime import materialize, side_by_side
 from skillmill.sources.tables import read_table
 
 FOLDS = 4
@@ -61,13 +60,8 @@ def learn_name_match(spark: SparkSession, data_dir: str, folds: int = FOLDS) ->
         .groupBy("fold", "features", F.col("same_company").cast("double").alias("label"))
         .count()
     )
-
-    @inheritable_thread_target(spark)
-    def fit_without(fold: int) -> list[float]:
-        return _fit(combinations.where(F.col("fold") != fold))
-
-    with ThreadPoolExecutor(folds) as pool:
-        models = F.lit(list(pool.map(fit_without, range(folds))))
+    fits = (partial(_fit, combinations.where(F.col("fold") != fold)) for fold in range(folds))
+    models = F.lit(side_by_side(spark, *fits))
 
     terms = F.zip_with(models[F.col("fold")], F.array_append("features", 1.0), lambda w, x: w * x)
     score = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))

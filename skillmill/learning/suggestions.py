@@ -14,7 +14,7 @@ from skillmill.functions.skills import SKILL_CHARACTERS, skill_set, skills_and_t
 from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.operators.ordering import top_per_group
 from skillmill.plans.skills.wording import known_skill_finder, skill_demand
-from skillmill.runtime import materialize, materialize_measured, spread
+from skillmill.runtime import materialize, materialize_measured, spread, task_count
 from skillmill.sources.tables import read_table
 
 TRAINING_ENDS = date(2023, 10, 1)
@@ -44,28 +44,33 @@ class SkillSuggester:
         self._rules = Lookup(self._learn_rules(training), "cue")
 
     def suggest(self, vacancies: DataFrame) -> DataFrame:
-        """(row_id, listed, suggested); the most wanted skills fill up where cues are lacking."""
-        texts = materialize(self._cues(vacancies, F.size(skill_set()).alias("listed")))
-        votes = self._rules.join(texts.select("row_id", F.explode("cues").alias("cue")))
-        scores = votes.groupBy("row_id", "skill").agg(F.sum("evidence").alias("score"))
-        best = (
-            top_per_group(scores, ["row_id"], [F.desc("score"), "skill"], self._suggestions)
-            .groupBy("row_id")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "skill")))["skill"].alias("best"))
+        """(row_id, listed, suggested); the most wanted skills fill up where cues are lacking.
+
+        Rows are partitioned before their cues are expanded, so the many votes need no shuffle.
+        """
+        texts = self._cues(vacancies, F.size(skill_set()).alias("listed"))
+        cues = texts.repartition(task_count(texts.sparkSession), "row_id").select(
+            "row_id", "listed", F.explode_outer("cues").alias("cue")
         )
-        fallback = F.lit(self._fallback).cast("array<string>")
-        filled = F.array_union(F.coalesce("best", F.array()), fallback)
-        return texts.join(best, "row_id", "left").select(
-            "row_id", "listed", F.slice(filled, 1, self._suggestions).alias("suggested")
+        votes = self._rules.join(cues, "left", costly=True)
+        scores = votes.groupBy("row_id", "listed", "skill").agg(F.sum("evidence").alias("score"))
+        best = F.array_compact(F.sort_array(F.collect_list(F.struct("rank", "skill")))["skill"])
+        filled = F.array_union(best, F.lit(self._fallback).cast("array<string>"))
+        return (
+            top_per_group(scores, ["row_id"], [F.desc("score"), "skill"], self._suggestions)
+            .groupBy("row_id", "listed")
+            .agg(F.slice(filled, 1, self._suggestions).alias("suggested"))
         )
 
     def _cues(self, vacancies: DataFrame, beside: Column) -> DataFrame:
         title = F.lower(F.coalesce("position", F.lit("")))
         terms = F.array_distinct(F.regexp_extract_all(title, F.lit(f"[{SKILL_CHARACTERS}]+"), 0))
-        cues = F.concat(F.transform(terms, lambda term: F.concat(F.lit("title: "), term)), "named")
+        cues = F.concat(
+            F.transform(terms, lambda term: F.xxhash64(F.lit("title"), term)),
+            F.transform("named", lambda skill: F.xxhash64(skill)),
+        )
         searched = self._finder.find(vacancies, "row_id", "job_description", "named")
-        hashed = F.transform(cues, lambda cue: F.xxhash64(cue))
-        return searched.select("row_id", hashed.alias("cues"), beside)
+        return searched.withColumn("cues", once(cues)).select("row_id", "cues", beside)
 
     def _learn_rules(self, training: DataFrame) -> DataFrame:
         """Evidence is kept in whole thousandths, so equal texts get equal sums in any order."""

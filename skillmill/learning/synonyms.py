@@ -50,7 +50,8 @@ def context_similarity(pairs: DataFrame, spellings: DataFrame, graph: DataFrame)
     sides = pairs.select(F.explode(F.array("variant", "base")).alias("skill_key"))
     involved = keep_members(spellings, sides, "skill_key")
     contexts = materialize(
-        lookup_join(graph, involved.select(F.col("skill").alias("node"), "skill_key"), "node")
+        Lookup(involved.select(F.col("skill").alias("node"), "skill_key"), "node")
+        .join(graph, costly=True)
         .groupBy("skill_key", "neighbour")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -82,7 +83,7 @@ def learn_skill_synonyms(
     spellings = keyed_spellings(stored)
     skills = materialize(merge_spellings(spellings))
     proposed = materialize(related_wordings(skills.where(F.col("mentions") >= min_mentions)))
-    graph = both_ways(cooccurrences(stored), "skill_a", "skill_b")
+    graph = both_ways(cooccurrences(stored))
     compared = context_similarity(proposed, spellings, graph)
     confirmed = compared.where(F.col("similarity") >= min_similarity)
     links = materialize(latest_per_key(confirmed, ["variant"], ["similarity", "base"]))

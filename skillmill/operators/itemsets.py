@@ -1,4 +1,4 @@
-"""Frequent item sets, counted level by level."""
+"""Count the items that occur together in baskets: every pair, or the frequent sets of any size."""
 
 from __future__ import annotations
 
@@ -7,8 +7,39 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillmill.functions.evaluation import once
 from skillmill.operators.joins import Lookup
-from skillmill.runtime import materialize
+from skillmill.runtime import materialize, task_count
+
+ITEMS_PER_STRIP = 64
+
+
+def pair_counts(baskets: DataFrame) -> DataFrame:
+    """For a one-column table of lists of distinct items, the ``baskets`` with both ``a`` < ``b``.
+
+    Pairs come from within one row's list; rows are never joined to each other. An ordinary list is
+    expanded and counted where it was read, so only counts are shuffled. A long one is cut into
+    strips, which several tasks expand, and equal strips are expanded once.
+    """
+    lists = baskets.select(once(F.sort_array(*baskets.columns)).alias("items"))
+    size = F.size("items")
+    ordinary = lists.where(size.between(2, ITEMS_PER_STRIP)).withColumn("baskets", F.lit(1))
+    strips = (
+        lists.where(size > ITEMS_PER_STRIP)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(ITEMS_PER_STRIP))))
+        .groupBy(F.slice("items", F.col("start"), size).alias("items"))
+        .agg(F.count("*").alias("baskets"))
+        .repartition(task_count(baskets.sparkSession), "items")
+    )
+    firsts = F.posexplode(F.slice("items", 1, ITEMS_PER_STRIP)).alias("place", "a")
+    seconds = F.explode(F.slice("items", F.col("place") + 2, size)).alias("b")
+    return (
+        ordinary.union(strips)
+        .select("*", firsts)
+        .select("a", seconds, "baskets")
+        .groupBy("a", "b")
+        .agg(F.sum("baskets").alias("baskets"))
+    )
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:

@@ -8,14 +8,14 @@ from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from skillmill.runtime import materialize_measured, task_count
+from skillmill.runtime import materialize, materialize_measured, task_count
 
 SLICES_PER_TASK = 4
 MIN_SLICE_ROWS = 1_000
 _BUCKETS_PER_SLICE = 64
-_FIELD_BYTES = 16
+_FIELD_BYTES = 24
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,14 +25,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """A generous measure of the memory that one of ``rows`` takes."""
-    size = F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += 3 * F.zeroifnull(F.octet_length(F.to_json(field.name)))
+def field_bytes(field: StructField) -> Column:
+    """A generous measure of the memory that a row's value of ``field`` takes."""
+    size = F.lit(_FIELD_BYTES).cast("bigint")
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return size + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return size + 3 * F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("bigint")
     return size
 
 
@@ -91,24 +90,35 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
         self.on = [on] if isinstance(on, str) else list(on)
-        self.table, measured = materialize_measured(table, size=F.sum(row_bytes(table)))
-        self.is_empty = measured["size"] is None
-        self.is_small = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
-
-    def narrowed(self, *columns: Column | str) -> Lookup:
-        """The keys with only some of the other columns, which may be small when the whole is not."""
-        table = self.table.select(*self.on, *columns)
-        if not self.is_small:
-            return Lookup(table, self.on)
+        sizes = {field.name: F.sum(field_bytes(field)) for field in table.schema}
+        self.table, self._column_bytes = materialize_measured(table, **sizes)
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self._column_bytes[self.on[0]] is None
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table's measured size is within the broadcast threshold."""
+        size = sum(self._column_bytes[name] or 0 for name in self.table.columns)
+        return size <= broadcast_limit(self.table.sparkSession)
+
+    def narrowed(self, *columns: str) -> Lookup:
+        """The keys with only some other columns, which may be small when the whole is not."""
         part = copy(self)
-        part.table = table
+        part.table = self.table.select(*self.on, *columns)
         return part
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti.
+
+        The shuffle route reads ``rows`` twice, first to find their hot keys. Rows that are
+        ``costly`` to compute are stored for that.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        return salted_join(rows, self.table, self.on, how)
+        return salted_join(materialize(rows) if costly else rows, self.table, self.on, how)
 
 
 def lookup_join(

@@ -19,15 +19,19 @@ def count_mentions(
     by: Sequence[str] = (),
     row_id: str = "row_id",
     order: Sequence[str] | None = None,
+    outer: bool = False,
 ) -> DataFrame:
     """One row per group and skill: its ``mentions`` and where it was ``first_seen``.
 
     Vacancies are ordered by ``row_id``, or by ``order``, which names ``row_id`` among columns with
     few values. The first step groups by those and keeps only numbers, so it is a hash aggregate;
     the comparison of whole positions, which needs a sort, sees only what is left of the data.
+
+    With ``outer``, vacancies without mentions are counted under a null skill, so no group is lost.
     """
+    explode = F.posexplode_outer if outer else F.posexplode
     position = [*(order or [row_id]), "_piece"]
-    pieces = vacancies.select("*", F.posexplode(mentions()).alias("_piece", "skill"))
+    pieces = vacancies.select("*", explode(mentions()).alias("_piece", "skill"))
     reduced = pieces.groupBy(*by, "skill", *(c for c in position if c != row_id)).agg(
         F.count("*").alias("mentions"), F.min(row_id).alias(row_id)
     )

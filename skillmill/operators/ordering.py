@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skillmill.operators.joins import HotKeys, lookup_join
 from skillmill.runtime import materialize
 
+# Spark's generated row ids count up within a partition in their lower 33 bits.
+_ROW_IDS_PER_PARTITION = 1 << 33
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key, nulls counting as least.
@@ -29,18 +33,22 @@ def top_per_group(
 
     Spark applies the limit before the shuffle as well, so a hot group arrives already cut down.
     """
+    candidates = rows if keys else rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= k)
+    return candidates.withColumn(name, place).where(F.col(name) <= k)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
-    """Number all rows from 1 in ``order``: slices are sorted in parallel and then offset."""
+    """Number all rows from 1 in ``order``.
+
+    Slices are sorted in parallel, and each is offset by the sizes of those before it. Only these
+    sizes, one per task, are collected.
+    """
     sliced = _ordered_slices(rows, order)
-    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
-    rows_before = F.sum("rows").over(Window.orderBy("_slice")) - F.col("rows")
-    offset_per_slice = sizes.select("_slice", (rows_before - F.col("first")).alias("_offset"))
-    number = (F.col("_offset") + F.col("_place") + 1).cast("int").alias(name)
-    return sliced.join(F.broadcast(offset_per_slice), "_slice").select(*rows.columns, number)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    in_order = [sizes.get(slice_no, 0) for slice_no in range(max(sizes, default=0))]
+    rows_before = F.lit(np.cumsum([0, *in_order]))[F.col("_slice")]
+    return sliced.select(*rows.columns, (rows_before + F.col("_place") + 1).cast("int").alias(name))
 
 
 def rank_counts(rows: DataFrame, count: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -121,9 +129,10 @@ def _other_rows(group: Sequence[str], order: Sequence[str], later: bool) -> Wind
 
 
 def _ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into one ``_slice`` per task, with a ``_place`` that counts up within each.
+    """Sort into one ``_slice`` per task, with a ``_place`` that counts from 0 within each.
 
     Slice bounds come from sampling, so they are stored before anything depends on them.
     """
-    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    place = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION
+    marks = {"_slice": F.spark_partition_id(), "_place": place}
     return materialize(rows.orderBy(*order).withColumns(marks))

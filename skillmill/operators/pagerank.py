@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmill.operators.joins import Lookup
-from skillmill.runtime import materialize_measured, stash, task_count
+from skillmill.runtime import materialize_measured, task_count
 
 EDGES_PER_SLICE = 10_000
 
@@ -47,7 +47,6 @@ def weighted_pagerank(
         while True:
             state, sums = materialize_measured(
                 _with_effect(state, routes, damping),
-                stash,
                 worst=F.max(F.abs("residual")),
                 error=dot("residual", "residual"),
                 along=dot("direction", "effect"),
@@ -77,24 +76,31 @@ def weighted_pagerank(
 def _routes(edges: DataFrame, degrees: Lookup) -> DataFrame:
     """For each slice of a node's edges, the ``targets`` and the share of its value each gets."""
     target = F.struct("neighbour", (F.col("weight") / F.col("strength")).alias("share"))
+    its_slice = F.pmod(F.xxhash64("neighbour"), "slices")
     return (
         degrees.join(edges)
-        .select("node", F.pmod(F.xxhash64("neighbour"), "slices").alias("slice"), target.alias("to"))
+        .select("node", its_slice.alias("slice"), target.alias("target"))
         .repartition(task_count(edges.sparkSession), "node", "slice")
         .groupBy("node", "slice")
-        .agg(F.collect_list("to").alias("targets"))
+        .agg(F.collect_list("target").alias("targets"))
     )
 
 
 def _with_effect(state: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
-    """Add ``effect``: by how much a unit step along ``direction`` lowers each node's residual."""
+    """Add ``effect``: by how much a unit step along ``direction`` lowers each node's residual.
+
+    A node's own row travels with what it receives, so one aggregation brings them together.
+    """
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     senders = state.select("node", "direction", every_slice).hint("shuffle_hash")
-    sent = routes.join(senders, ["node", "slice"]).select("direction", F.inline("targets"))
-    received = sent.groupBy(F.col("neighbour").alias("node")).agg(
-        F.sum(F.col("share") * F.col("direction")).alias("inflow")
+    sent = (
+        routes.join(senders, ["node", "slice"])
+        .select("direction", F.inline("targets"))
+        .select(F.col("neighbour").alias("node"), (F.col("share") * F.col("direction")).alias("sent"))
     )
-    effect = F.col("direction") - damping * F.col("inflow")
-    return state.join(received.hint("shuffle_hash"), "node").select(
-        "node", *_STATE, effect.alias("effect")
+    effect = F.max("direction") - damping * F.sum("sent")
+    return (
+        state.unionByName(sent, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*(F.max(name).alias(name) for name in _STATE), effect.alias("effect"))
     )

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillmill.operators.joins import lookup_join
 from skillmill.operators.ordering import top_per_group
-from skillmill.plans.captures.following import LatestCaptures
+from skillmill.plans.captures.following import (
+    LatestCaptures,
+    read_latest_details,
+    read_latest_pages,
+    report_skipped,
+)
 from skillmill.plans.captures.searches import (
     api_links,
     html_links,
     latest_result_pages,
     parse_html_searches,
 )
-from skillmill.plans.captures.vacancies import parse_api_details, parse_html_pages
-from skillmill.runtime import materialize
+from skillmill.runtime import materialize, side_by_side
 from skillmill.sinks.reports import report_findings
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.tables import read_table
@@ -102,14 +106,14 @@ def collect_from_pages(
 ) -> DataFrame:
     """Run the web route, in which each captured search page is a run; returns the run summary."""
     searches = read_table(spark, data_dir, "html_search_pages")
-    pages = LatestCaptures(parse_html_pages(read_table(spark, data_dir, "html_vacancy_pages")))
-    links = html_links(parse_html_searches(searches)).drop("origin")
-    links = materialize(links.withColumnRenamed("capture_id", "search_capture_id"))
-    judged = materialize(first_accepted(pages.judge(links), limit))
-    pages.store(judged, warehouse, HTML_TABLE)
-    runs = searches.select(F.col("capture_id").alias("run_id"))
-    by_run = judged.withColumnRenamed("search_capture_id", "run_id")
-    return _summarize_runs(runs, by_run, warehouse, HTML_TABLE, limit)
+    listed, pages = side_by_side(
+        spark,
+        lambda: materialize(parse_html_searches(searches)),
+        lambda: read_latest_pages(spark, data_dir),
+    )
+    run = F.col("capture_id").alias("search_capture_id")
+    judged = first_accepted(pages.judge(html_links(listed).select(run, "link_no", "url")), limit)
+    return _store_runs(searches.select(run), judged, pages, warehouse, HTML_TABLE, limit)
 
 
 def collect_from_api(
@@ -117,25 +121,41 @@ def collect_from_api(
 ) -> DataFrame:
     """Run the API route, in which a run pages through one search; returns the run summary."""
     searches = read_table(spark, data_dir, "api_search_pages")
-    details = LatestCaptures(parse_api_details(read_table(spark, data_dir, "api_vacancy_details")))
-    links = api_links(materialize(latest_result_pages(searches)), "run_id", "page")
-    judged = materialize(paged_candidates(details.judge(links), limit))
-    details.store(judged, warehouse, API_TABLE)
-    return _summarize_runs(searches.select("run_id"), judged, warehouse, API_TABLE, limit)
+    listed, details = side_by_side(
+        spark,
+        lambda: materialize(latest_result_pages(searches)),
+        lambda: read_latest_details(spark, data_dir),
+    )
+    judged = paged_candidates(details.judge(api_links(listed, "run_id", "page")), limit)
+    return _store_runs(searches.select("run_id"), judged, details, warehouse, API_TABLE, limit)
 
 
-def _summarize_runs(
-    runs: DataFrame, judged: DataFrame, warehouse: Warehouse, table: str, limit: int
+def _store_runs(
+    runs: DataFrame,
+    judged: DataFrame,
+    captures: LatestCaptures,
+    warehouse: Warehouse,
+    table: str,
+    limit: int,
 ) -> DataFrame:
-    outcomes = judged.select("run_id", F.col("reason").isNull().alias("kept"))
+    """The append comes last and is one commit, so a route that stops adds no rows to ``table``."""
+    (run,) = runs.columns
+    judged = materialize(judged)
     summary = (
-        outcomes.unionByName(runs, allowMissingColumns=True)
-        .groupBy(F.lit(table).alias("table_name"), "run_id")
+        judged.select(run, F.col("reason").isNull().alias("kept"))
+        .unionByName(runs, allowMissingColumns=True)
+        .groupBy(F.lit(table).alias("table_name"), F.col(run).alias("run_id"))
         .agg(F.count_if("kept").alias("vacancies"))
         .withColumn("fell_short", F.col("vacancies") < limit)
     )
     short = summary.where("fell_short").select("run_id", "vacancies")
-    report_findings(warehouse, f"{table}_short_runs", short, f"runs gave under {limit} vacancies")
+    shortfall = f"runs gave under {limit} vacancies"
+    side_by_side(
+        warehouse.spark,
+        lambda: report_skipped(warehouse, table, judged),
+        lambda: report_findings(warehouse, f"{table}_short_runs", short, shortfall),
+    )
+    warehouse.append(table, captures.vacancies(judged))
     return summary
 
 
@@ -183,8 +203,8 @@ def collect_vacancies_by_mode(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     if mode in _ROUTES:
-        summaries = [collect(spark, data_dir, warehouse, limit) for collect in _ROUTES[mode]]
-        return reduce(DataFrame.unionByName, summaries)
+        routes = (partial(collect, spark, data_dir, warehouse, limit) for collect in _ROUTES[mode])
+        return reduce(DataFrame.unionByName, side_by_side(spark, *routes))
     if mode == "drop":
         warehouse.drop(HTML_TABLE, API_TABLE)
     else:

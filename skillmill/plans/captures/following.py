@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.skills import skills_to_text
 from skillmill.operators.joins import Lookup
 from skillmill.operators.ordering import latest_per_key
-from skillmill.plans.captures.vacancies import VACANCY_COLUMNS
+from skillmill.plans.captures.vacancies import VACANCY_COLUMNS, parse_api_details, parse_html_pages
 from skillmill.sinks.reports import report_findings
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.captures import CAPTURE_ORDER
+from skillmill.sources.tables import read_table
 
 
 class LatestCaptures:
@@ -22,24 +23,35 @@ class LatestCaptures:
     """
 
     def __init__(self, parsed: DataFrame):
+        verdict = F.coalesce("reason", F.lit("accepted")).alias("verdict")
         stored_form = parsed.withColumn("key_skills", skills_to_text())
-        captures = stored_form.select("url", *CAPTURE_ORDER, "reason", *VACANCY_COLUMNS)
+        captures = stored_form.select("url", *CAPTURE_ORDER, verdict, *VACANCY_COLUMNS)
         latest = latest_per_key(captures, ["url"], CAPTURE_ORDER).drop(*CAPTURE_ORDER)
-        self._vacancies = Lookup(latest, "url")
-        self._verdicts = self._vacancies.narrowed(F.struct("reason").alias("verdict"))
+        self._latest = Lookup(latest, "url")
 
     def judge(self, links: DataFrame) -> DataFrame:
         """Add ``reason``: why the link gives no vacancy, or null if it gives one."""
-        reason = F.when(F.col("verdict").isNull(), "no_capture").otherwise(F.col("verdict.reason"))
-        return self._verdicts.join(links, "left").select(*links.columns, reason.alias("reason"))
+        reason = F.nullif(F.coalesce("verdict", F.lit("no_capture")), F.lit("accepted"))
+        judged = self._latest.narrowed("verdict").join(links, "left")
+        return judged.select(*links.columns, reason.alias("reason"))
 
-    def store(self, judged: DataFrame, warehouse: Warehouse, table: str) -> int:
-        """Append the vacancies of the links without a ``reason`` and record the other links.
-
-        The append comes last and is one commit, so a load that stops adds no rows to ``table``.
-        """
-        skipped = judged.where(F.col("reason").isNotNull())
-        report_findings(warehouse, f"{table}_skipped", skipped, "links were skipped")
+    def vacancies(self, judged: DataFrame) -> DataFrame:
+        """The judged links without a ``reason``, each with its vacancy."""
         kept = judged.where(F.col("reason").isNull()).drop("reason")
-        vacancies = self._vacancies.join(kept).select(*kept.columns, *VACANCY_COLUMNS)
-        return warehouse.append(table, vacancies)
+        return self._latest.join(kept).select(*kept.columns, *VACANCY_COLUMNS)
+
+
+def read_latest_details(spark: SparkSession, data_dir: str) -> LatestCaptures:
+    """The latest API detail of each address."""
+    return LatestCaptures(parse_api_details(read_table(spark, data_dir, "api_vacancy_details")))
+
+
+def read_latest_pages(spark: SparkSession, data_dir: str) -> LatestCaptures:
+    """The latest vacancy web page of each address."""
+    return LatestCaptures(parse_html_pages(read_table(spark, data_dir, "html_vacancy_pages")))
+
+
+def report_skipped(warehouse: Warehouse, table: str, judged: DataFrame) -> None:
+    """Record, beside ``table``, the judged links that gave it no vacancy."""
+    skipped = judged.where(F.col("reason").isNotNull())
+    report_findings(warehouse, f"{table}_skipped", skipped, "links were skipped")

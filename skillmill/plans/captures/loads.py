@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillmill.errors import BadLinkError, NoLinksError
-from skillmill.plans.captures.following import LatestCaptures
+from skillmill.plans.captures.following import read_latest_details, report_skipped
 from skillmill.plans.captures.searches import api_links, latest_result_pages, usable_api_searches
-from skillmill.plans.captures.vacancies import parse_api_details
-from skillmill.runtime import materialize, materialize_counted
+from skillmill.runtime import materialize, materialize_counted, side_by_side
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.captures import without_copies
 from skillmill.sources.tables import VACANCY_FIELDS, read_table
@@ -26,16 +25,22 @@ def load_first_page_vacancies(
 ) -> DataFrame:
     """Append every vacancy with skills on the first result page of a search to table vacancies.
 
-    Raises NoLinksError if no search lists any link.
+    Raises NoLinksError if no search lists any link. The append comes last and is one commit, so a
+    load that stops adds no rows.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     first_pages = read_table(spark, data_dir, "api_search_pages").where(F.col("page") == 0)
-    links, listed = materialize_counted(api_links(latest_result_pages(first_pages), "run_id"))
+    (links, listed), details = side_by_side(
+        spark,
+        lambda: materialize_counted(api_links(latest_result_pages(first_pages), "run_id")),
+        lambda: read_latest_details(spark, data_dir),
+    )
     if not listed:
         raise NoLinksError(f"no search captured in {data_dir} lists a link on its first page")
-    details = LatestCaptures(parse_api_details(read_table(spark, data_dir, "api_vacancy_details")))
+    judged = materialize(details.judge(links))
+    report_skipped(warehouse, VACANCY_TABLE, judged)
     warehouse.create(VACANCY_TABLE, VACANCY_TABLE_FIELDS)
-    details.store(materialize(details.judge(links)), warehouse, VACANCY_TABLE)
+    warehouse.append(VACANCY_TABLE, details.vacancies(judged))
     return warehouse.read(VACANCY_TABLE).drop("row_id")
 
 
@@ -49,8 +54,11 @@ def strict_api_batches(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     searches = usable_api_searches(read_table(spark, data_dir, "api_search_pages"))
-    batches = materialize(without_copies(searches.select("capture_id", "urls")))
-    details = LatestCaptures(parse_api_details(read_table(spark, data_dir, "api_vacancy_details")))
+    batches, details = side_by_side(
+        spark,
+        lambda: materialize(without_copies(searches.select("capture_id", "urls"))),
+        lambda: read_latest_details(spark, data_dir),
+    )
 
     links = materialize(
         details.judge(api_links(batches, "capture_id"))
@@ -60,7 +68,9 @@ def strict_api_batches(
     )
     if fail and (bad := links.where("bad").orderBy("capture_id", "item_no").first()):
         raise BadLinkError(f"link {bad.url} of search capture {bad.capture_id}: {bad.reason}")
-    details.store(links.drop("bad", "aborted"), warehouse, STRICT_TABLE)
+    judged = links.drop("bad", "aborted")
+    report_skipped(warehouse, STRICT_TABLE, judged)
+    warehouse.append(STRICT_TABLE, details.vacancies(judged))
 
     counts = links.groupBy("capture_id").agg(
         F.count("*").alias("links"),

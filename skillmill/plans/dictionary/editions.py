@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from skillmill.operators.ordering import latest_per_key
 from skillmill.sinks.reports import report_broken_archives, report_size
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.archives import Unpacked, parse_records, scan_archives, settle
+from skillmill.sources.archives import (
+    Unpacked,
+    parse_records,
+    read_downloads,
+    scan_archives,
+    settle,
+)
 from skillmill.sources.tables import DICTIONARY_FIELDS, read_table
 
 DICTIONARY_TABLE = "okved"
@@ -18,7 +24,7 @@ ENTRY_COLUMNS = ["parent_code", "section", "name", "comment"]
 
 def unpack_editions(archives: DataFrame) -> Unpacked:
     """The dictionary entries of each archive. Only its first member is the dictionary."""
-    entries = scan_archives(archives.select("archive_id", "fetched_at", "content"), "first")
+    entries = scan_archives(archives, "first")
     return settle(parse_records(entries, DICTIONARY_FIELDS).drop("record"))
 
 
@@ -27,7 +33,7 @@ def load_activity_codes(
 ) -> DataFrame:
     """Append the entries of every sound dictionary download to table okved."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    records, broken = unpack_editions(read_table(spark, data_dir, "dictionary_archives"))
+    records, broken = unpack_editions(read_downloads(spark, data_dir, "dictionary_archives"))
     report_broken_archives(warehouse, "broken_dictionary_archives", broken)
     entries = records.select("archive_id", "record_no", "code", *ENTRY_COLUMNS)
     warehouse.append(DICTIONARY_TABLE, entries)
@@ -66,7 +72,7 @@ def merge_dictionary_edition(
     """Bring the stored dictionary up to the newest download; withdrawn codes stay, marked."""
     warehouse = warehouse or Warehouse.scratch(spark)
     old = read_table(spark, data_dir, "activity_codes").distinct()
-    downloads = unpack_editions(read_table(spark, data_dir, "dictionary_archives"))
+    downloads = unpack_editions(read_downloads(spark, data_dir, "dictionary_archives"))
     new = newest_edition(downloads.records)
     warehouse.replace(MERGED_TABLE, compare_editions(old, old if new is None else new))
     return warehouse.read(MERGED_TABLE)

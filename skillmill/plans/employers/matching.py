@@ -6,15 +6,13 @@ The exact rule: a vacancy's *employer* (its company name, cleaned) equals a comp
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.functions.evaluation import once
 from skillmill.functions.names import employer_name, name_key, short_name
-from skillmill.functions.text import before_first, words
+from skillmill.functions.text import before_first, has_words
 from skillmill.operators.edit_distance import within_two_edits
 from skillmill.operators.joins import keep_members, mark_members
 from skillmill.plans.registry.records import filter_registry, with_main_code
@@ -99,9 +97,7 @@ def find_telecom_vacancies(
 ) -> DataFrame:
     """The trade's vacancies whose title has every word of ``search``, in any order and case."""
     vacancies = read_vacancies(spark, data_dir, "position", "job_description", "key_skills")
-    wanted = F.lit(re.findall(r"[^\W_]+", search.lower())).cast("array<string>")
-    title_words = F.transform(words(F.coalesce("position", F.lit(""))), F.lower)
-    titled = vacancies.where(F.size(F.array_except(wanted, title_words)) == 0)
+    titled = vacancies.where(has_words(F.coalesce("position", F.lit("")), search))
     return vacancies_of(titled, trade_companies(spark, data_dir, prefix)).select(*vacancies.columns)
 
 

@@ -39,7 +39,8 @@ def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     companies share adds a million links and not their pairs.
     """
     records = read_table(spark, data_dir, "registry_records").where(F.col("inn") != "")
-    bearers = records.select("inn", short_name().alias("short_name")).where("short_name != ''")
+    named = records.select("record_id", "inn", short_name().alias("short_name"))
+    bearers = named.where("short_name != ''")
     shared_names = (
         bearers.groupBy("short_name")
         .agg(F.min("inn").alias("first_inn"), F.max("inn").alias("last_inn"))

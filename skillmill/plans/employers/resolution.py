@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from skillmill.functions.names import comparable_name, legal_form
 from skillmill.functions.text import before_first
 from skillmill.operators.edit_distance import within_two_edits
-from skillmill.operators.joins import lookup_join
+from skillmill.operators.joins import Lookup, keep_members, lookup_join
 from skillmill.operators.ordering import latest_per_key
 from skillmill.plans.employers.matching import MIN_FUZZY_LENGTH, clean_employer_names
-from skillmill.plans.registry.versions import VERSION_ORDER, current_versions, read_versions
-from skillmill.runtime import materialize
+from skillmill.plans.registry.versions import VERSION_ORDER, read_versions
+from skillmill.runtime import materialize, side_by_side
 from skillmill.sources.tables import read_table
 
 # How far each kind of link between a written and a registered name is trusted.
@@ -20,35 +20,46 @@ SAME_NAME_TRUST = 1.0
 VERDICT_TRUST = 0.95
 TRUST_PER_EDIT = 0.85
 
+ANY_FORM = "any"
+
 
 def name_bearers(versions: DataFrame) -> DataFrame:
-    """One row per company and ``registered`` name or legal ``form`` that it has ever had."""
-    versions = materialize(versions.select("inn", "name", "okved", *VERSION_ORDER))
+    """Each name that a company has had, as ``registered`` and ``form``, and when it was ``seen``."""
     named = versions.where(F.col("name").isNotNull())
-    present = current_versions(named).select("inn", F.col("name").alias("registry_name"), "okved")
-    spellings = named.groupBy("inn", "name").agg(F.max(F.struct(*VERSION_ORDER)).alias("seen"))
-    keyed = lookup_join(spellings, present, "inn").select(
-        comparable_name("name").alias("registered"),
-        legal_form("name").alias("form"),
-        (F.col("name") == F.col("registry_name")).alias("is_current"),
-        "seen",
-        *present.columns,
+    dated = named.select("inn", "name", "okved", F.struct(*VERSION_ORDER).alias("seen"))
+    keys = {"registered": comparable_name("name"), "form": legal_form("name")}
+    return latest_per_key(dated, ["inn", "name"], ["seen"]).withColumns(keys)
+
+
+def written_names(counted: DataFrame) -> DataFrame:
+    """Each company name in the vacancies as ``written`` and ``form``, with its ``vacancies``."""
+    return counted.select(
+        "company_name",
+        "vacancies",
+        comparable_name(before_first("company_name", ",")).alias("written"),
+        legal_form("company_name").alias("form"),
     )
-    return materialize(keyed).where(F.col("registered") != "")
 
 
-def likeliest_bearer(bearers: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key the ``company`` to choose, and the number of ``namesakes`` as good as it.
+def likeliest_bearers(bearers: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``company`` to choose for each ``wanted`` name, with the ``namesakes`` as good as it.
 
-    Those that bear the name now go before those that once did, then the one most recently
-    confirmed. Choosing before the join keeps a common name from multiplying anything.
+    There is a row for each legal form and one for ``ANY_FORM``. Those that bear the name now go
+    before those that once did, then the one most recently confirmed. Choosing before the join
+    keeps a common name from multiplying anything.
     """
-    company = F.struct("inn", "registry_name", "okved", "is_current")
-    tiers = bearers.groupBy(*keys, "is_current").agg(
-        F.max_by(company, "seen").alias("company"), F.count_distinct("inn").alias("namesakes")
+    candidates = materialize(keep_members(bearers, wanted, "registered").drop("okved"))
+    present = latest_per_key(keep_members(bearers, candidates, "inn"), ["inn"], ["seen"])
+    present = present.select("inn", F.col("name").alias("registry_name"), "okved")
+    company = F.max_by(F.struct("inn", "registry_name", "okved", "is_current"), "seen")
+    tiers = (
+        lookup_join(candidates, present, "inn")
+        .withColumn("is_current", F.col("name") == F.col("registry_name"))
+        .withColumn("form", F.explode(F.array_compact(F.array("form", F.lit(ANY_FORM)))))
+        .groupBy("registered", "form", "is_current")
+        .agg(company.withField("namesakes", F.count_distinct("inn")).alias("company"))
     )
-    best = latest_per_key(tiers, keys, ["is_current"])
-    return best.select(*keys, F.col("company").withField("namesakes", F.col("namesakes")))
+    return latest_per_key(tiers, ["registered", "form"], ["is_current"]).drop("is_current")
 
 
 def net_verdicts(labels: DataFrame) -> DataFrame:
@@ -67,12 +78,13 @@ def link_names(written: DataFrame, registered: DataFrame, verdicts: DataFrame) -
     An equal name settles it. Otherwise people's verdicts, the only evidence there is for a brand,
     compete with near spellings that they have not rejected.
     """
-    written, registered = written.distinct(), materialize(registered.distinct())
-    compared = materialize(written.join(registered, F.col("written") == F.col("registered"), "left"))
-    equal = compared.dropna().withColumns({"method": F.lit("name"), "trust": F.lit(SAME_NAME_TRUST)})
-    unknown = compared.where(F.col("registered").isNull()).select("written")
+    registered = materialize(registered.where(F.col("registered") != "").distinct())
+    is_equal = F.col("written") == F.col("registered")
+    compared = materialize(written.distinct().join(registered, is_equal, "left"))
+    same_name = {"method": F.lit("name"), "trust": F.lit(SAME_NAME_TRUST)}
+    equal = compared.where(is_equal).withColumns(same_name)
+    unknown = compared.where("registered IS NULL AND written != ''").select("written")
 
-    verdicts = materialize(verdicts)
     confirmed = (
         verdicts.where("votes > 0")
         .join(unknown, "written", "left_semi")
@@ -102,24 +114,20 @@ def resolve_employers_to_companies(spark: SparkSession, data_dir: str) -> DataFr
     decides first. ``method`` is 'name', 'former_name', 'verdict', 'typo' or 'unresolved', and
     ``confidence`` is the trust in that method divided among the ``candidates`` that remain.
     """
-    bearers = name_bearers(read_versions(spark, data_dir))
-    employers = materialize(
-        clean_employer_names(spark, data_dir).select(
-            "company_name",
-            "vacancies",
-            comparable_name(before_first("company_name", ",")).alias("written"),
-            legal_form("company_name").alias("form"),
-        )
+    bearers, employers, verdicts = side_by_side(
+        spark,
+        lambda: materialize(name_bearers(read_versions(spark, data_dir))),
+        lambda: materialize(written_names(clean_employer_names(spark, data_dir))),
+        lambda: materialize(net_verdicts(read_table(spark, data_dir, "name_match_labels"))),
     )
-    verdicts = net_verdicts(read_table(spark, data_dir, "name_match_labels"))
-    written = employers.select("written").where(F.col("written") != "")
-    links = link_names(written, bearers.select("registered"), verdicts)
-
-    resolved = lookup_join(employers, links, "written", "left")
-    for choice, keys in {"same_form": ["registered", "form"], "any_form": ["registered"]}.items():
-        chosen = likeliest_bearer(bearers, keys).toDF(*keys, choice)
-        resolved = lookup_join(materialize(resolved), chosen, keys, "left")
-    resolved = resolved.withColumn("company", F.coalesce("same_form", "any_form"))
+    links = link_names(employers.select("written"), bearers.select("registered"), verdicts)
+    links = Lookup(links, "written")
+    choices = Lookup(likeliest_bearers(bearers, links.table), ["registered", "form"])
+
+    by_form = choices.join(links.join(employers, "left"), "left", costly=True)
+    by_form = by_form.withColumnRenamed("company", "same_form").withColumn("form", F.lit(ANY_FORM))
+    resolved = choices.join(by_form, "left", costly=True)
+    resolved = resolved.withColumn("company", F.coalesce("same_form", "company"))
 
     renamed = (F.col("method") == "name") & ~F.col("company.is_current")
     method = F.when(renamed, "former_name").otherwise(F.coalesce("method", F.lit("unresolved")))

@@ -6,7 +6,9 @@ stop, run the job again with the finished stages switched off.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,14 @@ from skillmill.plans.captures.loads import VACANCY_TABLE, load_first_page_vacanc
 from skillmill.plans.employers.matching import vacancies_of
 from skillmill.plans.ranking.tables import COMPANY_TABLE, create_tables, import_vacancies
 from skillmill.plans.registry.deliveries import append_companies, land_archives
+from skillmill.runtime import side_by_side
 from skillmill.sinks.ranking_json import RANKING_FILE, write_ranking_json
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.archives import scan_archive_files
+from skillmill.sources.archives import scan_archives
 from skillmill.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 LANDED_TABLE = "landed_archives"
 
 
@@ -49,20 +54,29 @@ def telecom_skill_ranking(
 ) -> DataFrame:
     """Land the registry, load the trade's companies and the vacancies, and rank their skills.
 
-    A failing stage stops the job, and the previous ranking file stays as it was.
+    The registry stages and the vacancy stage run side by side. If one fails, nothing is ranked and
+    the previous ranking file stays as it was.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
+    if stages.filter and not stages.land and not warehouse.exists(LANDED_TABLE):
+        raise MissingStageError("no archives have been landed; switch the landing stage on")
     create_tables(warehouse)
-    if stages.land:
-        archives = read_table(spark, data_dir, "registry_archives")
-        warehouse.replace(LANDED_TABLE, land_archives(archives, warehouse))
-    if stages.filter:
-        if not warehouse.exists(LANDED_TABLE):
-            raise MissingStageError("no archives have been landed; switch the landing stage on")
-        files = warehouse.read(LANDED_TABLE).select("archive_id", "path")
-        append_companies(scan_archive_files(files), warehouse, COMPANY_TABLE, prefix)
-    if stages.vacancies:
-        load_first_page_vacancies(spark, data_dir, warehouse)
+
+    def load_companies() -> None:
+        if stages.land:
+            warehouse.replace(LANDED_TABLE, land_archives(spark, data_dir, warehouse))
+            log.info("stage 'land' is finished")
+        if stages.filter:
+            entries = scan_archives(warehouse.read(LANDED_TABLE))
+            append_companies(entries, warehouse, COMPANY_TABLE, prefix)
+            log.info("stage 'filter' is finished")
+
+    def load_vacancies() -> None:
+        if stages.vacancies:
+            load_first_page_vacancies(spark, data_dir, warehouse)
+            log.info("stage 'vacancies' is finished")
+
+    side_by_side(spark, load_companies, load_vacancies)
     if not stages.rank:
         return spark.createDataFrame([], "skill string, mentions bigint, rank int")
 
@@ -97,11 +111,14 @@ def resume_skill_ranking(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     import_vacancies(read_table(spark, data_dir, "stored_vacancies"), warehouse)
-    telecom_skill_ranking(spark, data_dir, warehouse, prefix, Stages(vacancies=False, rank=False))
-    telecom_skill_ranking(spark, data_dir, warehouse, prefix, Stages(land=False, filter=False))
-    return (
+    sitting = partial(telecom_skill_ranking, spark, data_dir, warehouse, prefix)
+    sitting(Stages(vacancies=False, rank=False))
+    ranking = sitting(Stages(land=False, filter=False))
+    added = (
         matching_vacancies(warehouse)
-        .select("is_new", F.explode(mentions()).alias("skill"))
+        .where("is_new")
+        .select(F.explode(mentions()).alias("skill"))
         .groupBy("skill")
-        .agg(F.count("*").alias("mentions"), F.count_if("is_new").alias("new_mentions"))
+        .agg(F.count("*").alias("new_mentions"))
     )
+    return ranking.drop("rank").join(added, "skill", "left").fillna({"new_mentions": 0})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from skillmill.functions.activity import TELECOM_PREFIX
@@ -9,6 +10,7 @@ from skillmill.plans.captures.loads import VACANCY_TABLE, VACANCY_TABLE_FIELDS
 from skillmill.plans.captures.vacancies import VACANCY_COLUMNS
 from skillmill.plans.employers.matching import trade_companies
 from skillmill.plans.registry.records import COMPANY_COLUMNS
+from skillmill.runtime import side_by_side
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.tables import COMPANY_FIELDS, read_table
 
@@ -43,9 +45,12 @@ def load_tables(
 ) -> None:
     """Append the trade's records from the dump and all stored vacancies. Repeats are kept."""
     create_tables(warehouse)
-    companies = trade_companies(spark, data_dir, prefix)
-    warehouse.append(COMPANY_TABLE, companies.select(*COMPANY_COLUMNS))
-    import_vacancies(read_table(spark, data_dir, "stored_vacancies"), warehouse)
+    companies = trade_companies(spark, data_dir, prefix).select(*COMPANY_COLUMNS)
+    side_by_side(
+        spark,
+        lambda: warehouse.append(COMPANY_TABLE, companies),
+        lambda: import_vacancies(read_table(spark, data_dir, "stored_vacancies"), warehouse),
+    )
 
 
 def reset_and_reload_tables(
@@ -61,7 +66,14 @@ def reset_and_reload_tables(
     def observe(step: int) -> None:
         for table in (COMPANY_TABLE, VACANCY_TABLE):
             rows = warehouse.row_count(table)
-            observed.append((step, table, rows is not None, rows))
+            observed.append(
+                {
+                    "step": step,
+                    "table_name": table,
+                    "table_exists": rows is not None,
+                    "row_count": rows,
+                }
+            )
 
     create_tables(warehouse)
     observe(1)
@@ -77,4 +89,4 @@ def reset_and_reload_tables(
     load_tables(spark, data_dir, warehouse)
     observe(6)
     layout = "step int, table_name string, table_exists boolean, row_count bigint"
-    return spark.createDataFrame(observed, layout)
+    return spark.createDataFrame(pa.Table.from_pylist(observed), layout)

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from skillmill.functions.activity import MAIN_CODE_TYPE, TELECOM_PREFIX, main_code_of, may_hold_code
 from skillmill.plans.registry.records import COMPANY_COLUMNS
-from skillmill.sinks.files import write_files
 from skillmill.sinks.reports import report_broken_archives, report_size
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.archives import (
     archive_verdicts,
     keep_records,
+    land,
     parse_records,
+    read_downloads,
     scan_archive_files,
     scan_archives,
     settle,
 )
-from skillmill.sources.tables import COMPANY_FIELDS, read_table
+from skillmill.sources.tables import COMPANY_FIELDS
 
 RECORD_FIELDS = f"{COMPANY_FIELDS}, data {MAIN_CODE_TYPE}"
 POSITION_COLUMNS = ["archive_id", "member_no", "record_no"]
@@ -58,7 +59,7 @@ def load_telecom_companies(
     A broken archive adds nothing. With ``strict`` it stops the load before anything is written.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    archives = read_table(spark, data_dir, "registry_archives").select("archive_id", "content")
+    archives = read_downloads(spark, data_dir, "registry_archives")
     append_companies(scan_archives(archives), warehouse, TELECOM_TABLE, prefix, strict)
     return warehouse.read(TELECOM_TABLE)
 
@@ -68,7 +69,7 @@ def unpack_registry_archives(
 ) -> DataFrame:
     """Unpack all sound archives into one table, unfiltered, so later jobs need not open zips."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    archives = read_table(spark, data_dir, "registry_archives").select("archive_id", "content")
+    archives = read_downloads(spark, data_dir, "registry_archives")
     object_text = F.from_json("record", "data string")["data"]
     other_text = F.nullif(F.to_json(F.from_json("record", "data variant")["data"]), F.lit("null"))
     data_text = F.when(F.col("data").isNotNull(), object_text).otherwise(other_text)
@@ -80,22 +81,17 @@ def unpack_registry_archives(
     return warehouse.read(UNPACKED_TABLE)
 
 
-def land_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write each download to the landing folder; returns archive_id, path and size_bytes.
-
-    Files are named by archive id, since downloads share file names.
-    """
-    name = F.format_string("%d.zip", "archive_id")
-    folder = warehouse.path(LANDING_FOLDER)
-    return write_files(archives, folder, name, F.col("content"), keep=["archive_id"])
+def land_archives(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Make each download a file of its own; returns where each one is and how large."""
+    downloads = read_downloads(spark, data_dir, "registry_archives")
+    return land(downloads, warehouse.path(LANDING_FOLDER))
 
 
 def land_registry_archives(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land the downloads as files, then read the files to tell complete ones from broken ones."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    landed = land_archives(read_table(spark, data_dir, "registry_archives"), warehouse)
+    landed = land_archives(spark, data_dir, warehouse or Warehouse.scratch(spark))
     entries = scan_archive_files(landed.select("archive_id", "path"), with_records=False)
-    checked = landed.select("archive_id", "size_bytes").join(archive_verdicts(entries), "archive_id")
-    return checked.drop("detail")
+    verdicts = archive_verdicts(entries).drop("detail")
+    return landed.select("archive_id", "size_bytes").join(verdicts, "archive_id")

@@ -11,9 +11,10 @@ from skillmill.operators.batches import ascending_batches
 from skillmill.operators.ordering import Running, latest_per_key, with_running
 from skillmill.plans.registry.deliveries import company_entries
 from skillmill.plans.registry.records import COMPANY_COLUMNS, with_main_code
+from skillmill.runtime import side_by_side
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.archives import Unpacked, scan_archives, settle
+from skillmill.sources.archives import Unpacked, read_downloads, scan_archives, settle
 from skillmill.sources.tables import COMPANY_FIELDS, read_table
 
 # Dump versions have only a record_no, so the nulls before it put them ahead of all deliveries.
@@ -38,8 +39,7 @@ def dump_versions(records: DataFrame) -> DataFrame:
 
 def delivered_versions(archives: DataFrame) -> Unpacked:
     """The records of the sound archives as versions, and the broken archives."""
-    entries = scan_archives(archives.select("archive_id", "fetched_at", "content"))
-    records, broken = settle(company_entries(entries).drop("record", "data"))
+    records, broken = settle(company_entries(scan_archives(archives)).drop("record", "data"))
     versions = records.withColumn("record_no", F.col("record_no").cast("bigint"))
     return Unpacked(versions.select(*COMPANY_COLUMNS, *VERSION_ORDER), broken)
 
@@ -47,7 +47,7 @@ def delivered_versions(archives: DataFrame) -> Unpacked:
 def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of all companies, from the dump and the deliveries."""
     dump = dump_versions(read_table(spark, data_dir, "registry_records"))
-    delivered = delivered_versions(read_table(spark, data_dir, "registry_archives")).records
+    delivered = delivered_versions(read_downloads(spark, data_dir, "registry_archives")).records
     return dump.unionByName(delivered).where(F.col("inn") != "")
 
 
@@ -74,8 +74,11 @@ class CompanyTable:
 
     def merge(self, versions: DataFrame) -> None:
         """Merge versions into the stored table; those without a tax number are set aside."""
-        self._set_aside.merge(versions.where(is_blank("inn")))
-        self._current.merge(versions.where(F.col("inn") != ""))
+        side_by_side(
+            versions.sparkSession,
+            lambda: self._current.merge(versions.where(F.col("inn") != "")),
+            lambda: self._set_aside.merge(versions.where(is_blank("inn"))),
+        )
 
     def compact(self) -> None:
         """Rewrite the table so that reading it is a plain scan."""
@@ -96,7 +99,7 @@ def upsert_registry(
     """Build the company table from the dump and merge the deliveries into it, batch by batch."""
     companies = CompanyTable(warehouse or Warehouse.scratch(spark))
     companies.merge(dump_versions(read_table(spark, data_dir, "registry_records")))
-    archives = read_table(spark, data_dir, "registry_archives")
+    archives = read_downloads(spark, data_dir, "registry_archives")
     for batch in ascending_batches(archives, "archive_id", batches):
         companies.merge(delivered_versions(batch).records)
     companies.compact()

@@ -3,80 +3,60 @@
 from __future__ import annotations
 
 import math
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillmill.functions.activity import TELECOM_PREFIX
-from skillmill.functions.evaluation import once
 from skillmill.functions.skills import skill_set, skills_to_text
 from skillmill.operators.communities import modularity_communities
-from skillmill.operators.itemsets import frequent_sets
+from skillmill.operators.itemsets import frequent_sets, pair_counts
 from skillmill.operators.joins import Lookup, lookup_join
-from skillmill.operators.ordering import number_rows
 from skillmill.operators.pagerank import weighted_pagerank
 from skillmill.plans.employers.matching import trade_vacancies
 from skillmill.plans.skills.wording import skill_demand
-from skillmill.runtime import materialize, materialize_counted, task_count
+from skillmill.runtime import materialize, materialize_counted, materialize_measured
 from skillmill.sources.tables import read_table
 
-SKILLS_PER_STRIP = 64
-
 
 def cooccurrences(vacancies: DataFrame) -> DataFrame:
-    """The number of ``vacancies`` that have both ``skill_a`` and ``skill_b``, the lesser first.
-
-    Pairs come from within one row's list; rows are never joined to each other. Equal lists are
-    counted before they are expanded, and a long list is expanded in strips by several tasks.
-    """
-    size = F.size("skills")
-    strip_starts = F.sequence(F.lit(1), size - 1, F.lit(SKILLS_PER_STRIP))
-    strips = (
-        vacancies.select(once(F.sort_array(skill_set())).alias("skills"))
-        .where(size > 1)
-        .withColumn("start", F.explode(strip_starts))
-        .groupBy(F.slice("skills", F.col("start"), size).alias("skills"))
-        .agg(F.count("*").alias("vacancies"))
-        .repartition(task_count(vacancies.sparkSession), "skills")
-    )
-    firsts = F.posexplode(F.slice("skills", 1, SKILLS_PER_STRIP)).alias("place", "skill_a")
-    seconds = F.explode(F.slice("skills", F.col("place") + 2, size)).alias("skill_b")
-    return (
-        strips.select("*", firsts)
-        .select("skill_a", seconds, "vacancies")
-        .groupBy("skill_a", "skill_b")
-        .agg(F.sum("vacancies").alias("vacancies"))
-    )
+    """The number of ``vacancies`` that have both ``skill_a`` and ``skill_b``, the lesser first."""
+    pairs = pair_counts(vacancies.select(skill_set().alias("skills")))
+    return pairs.toDF("skill_a", "skill_b", "vacancies")
 
 
-def both_ways(pairs: DataFrame, a: str, b: str) -> DataFrame:
-    """Pairs with their ``vacancies`` as edges (node, neighbour, weight) in both directions."""
-    ends = F.stack(F.lit(2), a, b, b, a).alias("node", "neighbour")
-    return pairs.select(ends, F.col("vacancies").alias("weight"))
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Counted pairs as edges (node, neighbour, weight) in both directions."""
+    a, b, weight = pairs.columns
+    return pairs.select(F.stack(F.lit(2), a, b, b, a), weight).toDF("node", "neighbour", "weight")
 
 
 def skill_graph(vacancies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The skills (skill, vacancies, node), numbered so that loops carry no text, and their edges."""
-    skills = Lookup(number_rows(materialize(skill_demand(vacancies)), ["skill"], "node"), "skill")
-    pairs = _describe_ends(cooccurrences(vacancies), skills.narrowed("node"), "node")
-    numbered = materialize(pairs.select("node_a", "node_b", "vacancies"))
-    return skills.table, both_ways(numbered, "node_a", "node_b")
+    """The skills (skill, vacancies, node) and their edges.
 
-
-def _describe_ends(pairs: DataFrame, skills: Lookup, column: str) -> DataFrame:
-    """Look up ``column`` for both skills of each pair. A shuffle join reads the pairs twice."""
-    pairs = pairs if skills.is_small else materialize(pairs)
-    for end in "ab":
-        joined = skills.join(pairs.withColumnRenamed(f"skill_{end}", "skill"))
-        pairs = joined.withColumnsRenamed({"skill": f"skill_{end}", column: f"{column}_{end}"})
-    return pairs
+    A node is a hash of its skill, so edges need no lookup and loops carry no text. Should two
+    skills ever get the same hash, the next seed is tried.
+    """
+    twins = F.count("*").over(Window.partitionBy("node")) - 1
+    for seed in map(F.lit, count()):
+        hashed = skill_demand(vacancies).withColumn("node", F.xxhash64(seed, "skill"))
+        skills, seen = materialize_measured(hashed.withColumn("twins", twins), twins=F.max("twins"))
+        if not seen["twins"]:
+            break
+    nodes = F.transform(skill_set(), lambda skill: F.xxhash64(seed, skill))
+    pairs = materialize(pair_counts(vacancies.select(nodes.alias("nodes"))))
+    return skills.drop("twins"), both_ways(pairs)
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two skills share a vacancy, also as a share of the vacancies with either."""
     stored = read_table(spark, data_dir, "stored_vacancies")
     demand = Lookup(skill_demand(stored).toDF("skill", "demand"), "skill")
-    pairs = _describe_ends(cooccurrences(stored), demand, "demand")
+    pairs = cooccurrences(stored)
+    for end in "ab":
+        joined = demand.join(pairs.withColumnRenamed(f"skill_{end}", "skill"), costly=True)
+        pairs = joined.withColumnsRenamed({"skill": f"skill_{end}", "demand": f"demand_{end}"})
     both = F.col("vacancies")
     jaccard = both / (F.col("demand_a") + F.col("demand_b") - both)
     return pairs.select("skill_a", "skill_b", "vacancies", jaccard.alias("jaccard"))

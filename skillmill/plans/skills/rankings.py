@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.activity import CLASS_LENGTH, TELECOM_PREFIX, activity_class
+from skillmill.functions.evaluation import bind
 from skillmill.functions.names import short_name
 from skillmill.functions.text import leading_parts
 from skillmill.operators.joins import Lookup, lookup_join
@@ -108,16 +109,14 @@ def ranking_json_by_search(
     vacancies = trade_vacancies(spark, data_dir, prefix, *search, "key_skills")
     vacancies = vacancies.fillna({"area": WHOLE_COUNTRY})
     placed = F.struct(-F.col("mentions"), "first_seen", ranking_entry().alias("entry"))
-    entries = (
-        count_mentions(vacancies, search)
+    in_order = F.sort_array(F.collect_list(F.when(F.col("skill").isNotNull(), placed)))
+    documents = (
+        count_mentions(vacancies, search, outer=True)
         .groupBy(*search)
-        .agg(F.sort_array(F.collect_list(placed))["entry"].alias("entries"))
-    )
-    searches = vacancies.select(*search).distinct().join(entries, search, "left")
-    documents = searches.select(
-        *search,
-        F.zeroifnull(F.array_size("entries")).cast("bigint").alias("skills"),
-        ranking_document(F.col("entries")).alias("document"),
+        .agg(
+            F.count("skill").alias("skills"),
+            bind(in_order["entry"], ranking_document).alias("document"),
+        )
     )
     hint = F.regexp_replace("search_text", "[^A-Za-z0-9]+", "-")
     name = F.format_string("area-%d-%.40s-%s.json", "area", hint, F.md5("search_text"))

@@ -64,9 +64,8 @@ def skill_monthly_trend(
 
 def trade_periods(versions: DataFrame, prefix: str) -> DataFrame:
     """When each company bore a short name (``employer``) with a main code under ``prefix``."""
-    effective = effective_versions(versions, "name", "okved")
-    employer = F.when(F.col("okved").startswith(prefix), short_name()).alias("employer")
-    named = effective.select("inn", "valid_from", employer)
+    employer = F.when(F.col("okved").startswith(prefix), short_name())
+    named = effective_versions(versions.withColumn("employer", employer), "employer")
     valid_to = Running(F.min, "valid_from", later=True)
     periods = with_running(named, ["inn"], ["valid_from"], valid_to=valid_to)
     return periods.where(F.col("employer").isNotNull())

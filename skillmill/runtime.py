@@ -1,4 +1,4 @@
-"""The session, the shared scratch folder and fault-tolerant intermediate results."""
+"""The session, the shared scratch folder, fault-tolerant intermediate results and concurrency."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
         temporary = tempfile.mkdtemp(prefix="skillmill-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -92,6 +93,17 @@ def materialize_counted(rows: DataFrame, store: Store = materialize) -> tuple[Da
     return stored, measured["rows"]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so one's last tasks leave no executor idle.
+
+    Returns their results in order. If some fail, the first error is raised once all have ended.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a full-width stage of this session runs."""
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))

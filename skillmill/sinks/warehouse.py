@@ -26,19 +26,21 @@ class Warehouse:
     New tables are managed, so the catalog alone removes their files when they are dropped. A
     session without a metastore forgets its tables when it ends. The next one finds their folders
     and attaches them as external tables; dropping such a table retires its folder and keeps it.
+
+    Unless ``database`` is given, its name follows from the folder, so two warehouses never share it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str = "skillmill"):
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
         self.folder = filesystem.qualify(spark, folder)
-        self.database = database
+        self.database = database or f"skillmill_{uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex}"
         location = _literal(self.path("tables"))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder, for jobs that are given none."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"skillmill_{uuid.uuid4().hex}")
+        return cls(spark, scratch_folder(spark, "warehouse"))
 
     def path(self, *parts: str) -> str:
         """A place for files within the warehouse."""

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterator
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from typing import Any, BinaryIO, Literal, NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +19,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skillmill.errors import BrokenArchiveError
-from skillmill.filesystem import open_file
+from skillmill.filesystem import exists, open_file, qualify
 from skillmill.functions.evaluation import once
 from skillmill.functions.json_objects import parse_object
 from skillmill.operators.joins import Lookup
-from skillmill.runtime import materialize, ship_with_tasks, spread, task_count
+from skillmill.runtime import materialize, scratch_folder, ship_with_tasks, spread, task_count
+from skillmill.sinks.files import write_files
+from skillmill.sources.tables import read_table
 from skillmill.sources.zipped_json import archive_entries, member_ranges
 
 ship_with_tasks(__name__)
 
 Members = Literal["all", "first"]
 
-RANGE_BYTES = 64 << 20
+LARGE_ARCHIVE_BYTES = 4 << 20
+RANGE_BYTES = 16 << 20
 _BATCH_CHARACTERS = 4 << 20
 _VERDICT = ["state", "members", "records", "detail"]
 _ENTRY_FIELDS = (
@@ -47,11 +49,57 @@ class Unpacked(NamedTuple):
     broken: DataFrame
 
 
-def scan_archives(archives: DataFrame, members: Members = "all") -> DataFrame:
-    """The entries of the zips in the binary column ``content``; other columns are carried along."""
-    stop = F.lit(1 if members == "first" else None).cast("int")
-    work = spread(archives).withColumns({"first": F.lit(0), "stop": stop})
-    return _entries(work, "content", io.BytesIO, with_records=True)
+def read_downloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The downloads of an archive table: archive_id, fetched_at and the zip.
+
+    If ``data_dir`` has a folder named ``table``, its files are the zips, given by ``path`` and
+    dated by when they were written. Otherwise the Parquet table holds them as ``content``.
+    """
+    folder = qualify(spark, f"{data_dir}/{table}")
+    if not exists(folder):
+        return read_table(spark, data_dir, table).select("archive_id", "fetched_at", "content")
+    return _list_files(spark, folder).select(
+        F.xxhash64("_metadata.file_name").alias("archive_id"),
+        F.col("modificationTime").alias("fetched_at"),
+        "path",
+        F.col("length").alias("size_bytes"),
+    )
+
+
+def land(downloads: DataFrame, folder: str) -> DataFrame:
+    """The downloads as files, with ``path`` and ``size_bytes``; those in a table go to ``folder``.
+
+    Files are named by archive id, since downloads share file names.
+    """
+    if "path" in downloads.columns:
+        return downloads
+    name = F.format_string("%d.zip", "archive_id")
+    return write_files(downloads, folder, name, F.col("content"), downloads.drop("content").columns)
+
+
+def scan_archives(
+    downloads: DataFrame, members: Members = "all", large_bytes: int = LARGE_ARCHIVE_BYTES
+) -> DataFrame:
+    """The entries of the downloads, with their ``archive_id`` and ``fetched_at``.
+
+    A zip in a table is read by the task that holds its row. One of more than ``large_bytes`` is
+    landed in the scratch folder instead, from where many tasks read it.
+    """
+    if "path" in downloads.columns:
+        return scan_archive_files(downloads.select("archive_id", "fetched_at", "path"), members)
+
+    def in_place(rows: DataFrame, stop: int | None = None) -> DataFrame:
+        work = spread(rows).withColumns({"first": F.lit(0), "stop": F.lit(stop).cast("int")})
+        return _entries(work, "content", io.BytesIO, with_records=True)
+
+    downloads = downloads.select("archive_id", "fetched_at", "content")
+    if members == "first":
+        return in_place(downloads, stop=1)
+    is_large = F.zeroifnull(F.octet_length("content")) > large_bytes
+    if downloads.where(is_large).count() == 0:
+        return in_place(downloads)
+    landed = land(downloads.where(is_large), scratch_folder(downloads.sparkSession, "archives"))
+    return in_place(downloads.where(~is_large)).unionByName(scan_archives(landed))
 
 
 def scan_archive_files(
@@ -66,16 +114,16 @@ def scan_archive_files(
     so one archive of many gigabytes is read by many tasks.
     """
 
-    @F.pandas_udf("array<struct<first: int, stop: int>>")
-    def plan_ranges(paths: pd.Series) -> pd.Series:
-        def ranges(path: str | None) -> list[dict[str, int | None]]:
-            with _opened(open_file, path) as source:
-                runs = [(0, 1)] if members == "first" else member_ranges(source, range_bytes)
-            return [{"first": first, "stop": stop} for first, stop in runs]
+    def runs_of(path: str | None) -> list[tuple[int, int | None]]:
+        with _opened(open_file, path) as source:
+            return [(0, 1)] if members == "first" else member_ranges(source, range_bytes)
 
-        return paths.map(ranges)
+    @F.arrow_udf("array<struct<first: int, stop: int>>")
+    def member_runs(paths: pa.Array) -> pa.Array:
+        run = pa.struct({"first": pa.int32(), "stop": pa.int32()})
+        return pa.array([runs_of(path) for path in paths.to_pylist()], pa.list_(run))
 
-    work = files.select("*", F.inline(plan_ranges("path")))
+    work = files.select("*", F.inline(member_runs("path")))
     dealt = work.repartition(task_count(files.sparkSession), "path", "first")
     return _entries(dealt, "path", open_file, with_records)
 
@@ -130,8 +178,7 @@ def settle(entries: DataFrame, key: str = "archive_id", strict: bool = False) ->
 
 def list_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path, folder or pattern, named in both ``archive`` and ``path``."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(F.col("path").alias("archive"), "path")
+    return _list_files(spark, path).select(F.col("path").alias("archive"), "path")
 
 
 def read_zip_json(
@@ -142,7 +189,11 @@ def read_zip_json(
     return settle(parse_records(entries, fields).drop("record"), "archive", strict=True).records
 
 
-def _opened(opener: Callable[[Any], BinaryIO], source: Any):
+def _list_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path)
+
+
+def _opened(opener: Callable[[Any], BinaryIO], source: Any) -> AbstractContextManager:
     return nullcontext() if source is None else opener(source)
 
 
@@ -167,6 +218,8 @@ def _entries(
                 content, first, stop = (batch[c][row].as_py() for c in (source, "first", "stop"))
                 with _opened(opener, content) as stream:
                     for entry in archive_entries(stream, first, stop, with_records):
+                        if entry.detail and isinstance(content, str):
+                            entry = entry._replace(detail=f"{entry.detail} ({content})")
                         held.append((row, *entry))
                         size += len(entry.record or "")
                         if size >= _BATCH_CHARACTERS:

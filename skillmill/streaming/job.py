@@ -1,4 +1,4 @@
-"""What all streaming jobs share: starting, resuming, back-filling and dropping repeats."""
+"""What all streaming jobs share: starting, resuming and dropping repeats."""
 
 from __future__ import annotations
 
@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skillmill.operators.batches import ascending_batches
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.tables import read_table, stream_table, table_path
+from skillmill.sources.tables import stream_table
 
 # State has no expiry, so it belongs on disk rather than on the executors' heap.
 STATE_SETTINGS = {
@@ -47,7 +46,7 @@ class StreamingJob(ABC):
         """The result over everything that has been processed."""
 
     def start(self, data_dir: str, every: str | None = None) -> StreamingQuery:
-        """Poll ``data_dir`` at the interval ``every``, or without one stop once it is worked off."""
+        """Poll ``data_dir`` at the interval ``every``; without one, stop once it is worked off."""
         writer = self.writer(*(stream_table(self.spark, data_dir, t) for t in self.inputs))
         writer = writer.option("checkpointLocation", self.warehouse.path("progress", self.name))
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -59,25 +58,6 @@ class StreamingJob(ABC):
         self.start(data_dir).awaitTermination()
         return self.result()
 
-    def backfill(self, data_dir: str, instalments: int) -> DataFrame:
-        """Take in stored tables by ranges of their ids, stopping and restarting after each range.
-
-        The rows go through the job's inbox, where later arrivals can then be put as well.
-        """
-        tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
-        ranges = {n: ascending_batches(t, t.columns[0], instalments) for n, t in tables.items()}
-        for instalment in range(instalments):
-            for name, batches in ranges.items():
-                for batch in batches[instalment : instalment + 1]:
-                    batch.write.mode("append").parquet(table_path(self.inbox, name))
-            self.start(self.inbox).awaitTermination()
-        return self.result()
-
-    @property
-    def inbox(self) -> str:
-        """The data folder that ``backfill`` feeds."""
-        return self.warehouse.path("inbox", self.name)
-
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row to arrive for each key, however far apart its repeats come.

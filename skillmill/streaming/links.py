@@ -120,10 +120,10 @@ def _near(stored: DataFrame, touched: DataFrame, days: tuple[int, int]) -> DataF
 
 
 def stream_new_links(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the fetcher's queue, each link once, from the searches captured so far."""
-    return NewLinks(warehouse or Warehouse.scratch(spark)).backfill(data_dir, instalments)
+    return NewLinks(warehouse or Warehouse.scratch(spark)).catch_up(data_dir)
 
 
 def stream_link_fetches(

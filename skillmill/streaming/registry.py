@@ -52,8 +52,6 @@ def stream_registry_archives(
     data_dir: str,
     warehouse: Warehouse | None = None,
     prefix: str = TELECOM_PREFIX,
-    instalments: int = 2,
 ) -> DataFrame:
     """Stream the registry deliveries into the table of companies that are in the trade now."""
-    job = TradeCompanies(warehouse or Warehouse.scratch(spark), prefix)
-    return job.backfill(data_dir, instalments)
+    return TradeCompanies(warehouse or Warehouse.scratch(spark), prefix).catch_up(data_dir)

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.functions.skills import mentions, skill_set, skills_to_text
-from skillmill.operators.joins import Lookup, keep_members
+from skillmill.operators.joins import Lookup
 from skillmill.operators.mentions import ranking_order
 from skillmill.operators.ordering import latest_per_key, rank_counts
 from skillmill.plans.captures.vacancies import accepted, parse_api_details
 from skillmill.plans.employers.matching import employer_names, trade_companies, with_employer
-from skillmill.runtime import materialize
+from skillmill.runtime import materialize, side_by_side
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.ranking_json import RANKING_FILE, write_ranking_json
 from skillmill.sinks.warehouse import Warehouse
@@ -53,8 +53,8 @@ class LiveRanking(StreamingJob):
         return rank_counts(self._totals.read(), "mentions")
 
     def _apply(self, vacancies: DataFrame, batch_id: int) -> None:
-        """The totals are committed first: they need the vacancies as they were before the batch."""
-        matched = self._employers.join(materialize(self._newest(vacancies)), "left")
+        """The totals are committed first: they need the vacancies as they were before."""
+        matched = self._employers.join(self._newest(vacancies), "left", costly=True)
         counted_text = F.when(F.col("counts"), skills_to_text()).alias("key_skills")
         incoming = materialize(matched.select("url", *CAPTURE_ORDER, counted_text))
 
@@ -68,9 +68,12 @@ class LiveRanking(StreamingJob):
         signed = F.stack(F.lit(2), "new.key_skills", F.lit(1), "old.key_skills", F.lit(-1))
         changes = renewed.select(signed.alias("key_skills", "mentions"))
         self._totals.merge(changes.withColumn("skill", F.explode(mentions())), batch_id)
-        self._vacancies.merge(incoming, batch_id)
         path = self.warehouse.path(RANKING_FILE)
-        write_ranking_json(self._totals.read(), path, ranking_order("skill"))
+        side_by_side(
+            self.spark,
+            lambda: self._vacancies.merge(incoming, batch_id),
+            lambda: write_ranking_json(self._totals.read(), path, ranking_order("skill")),
+        )
 
     @staticmethod
     def _newest(captures: DataFrame) -> DataFrame:
@@ -116,12 +119,10 @@ def stream_telecom_skill_ranking(
     data_dir: str,
     warehouse: Warehouse | None = None,
     prefix: str = TELECOM_PREFIX,
-    instalments: int = 2,
 ) -> DataFrame:
     """Stream the captured details into the trade's skill ranking and its JSON file."""
     companies = trade_companies(spark, data_dir, prefix)
-    job = LiveRanking(warehouse or Warehouse.scratch(spark), companies)
-    return job.backfill(data_dir, instalments)
+    return LiveRanking(warehouse or Warehouse.scratch(spark), companies).catch_up(data_dir)
 
 
 def stream_skill_demand_windows(

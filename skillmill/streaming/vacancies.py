@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +18,7 @@ from skillmill.plans.captures.vacancies import (
     parse_both_sources,
     rejected,
 )
-from skillmill.runtime import materialize
+from skillmill.runtime import materialize, side_by_side
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.captures import GONE, OK
 from skillmill.streaming.job import StreamingJob, first_arrivals
@@ -49,11 +51,12 @@ class VacancyCaptures(StreamingJob):
 
     def _store(self, captures: DataFrame, batch_id: int) -> None:
         captures = materialize(captures)
+        batches = {REJECT_TABLE: rejected(captures)}
         for source, table in SOURCE_TABLES.items():
             vacancies = accepted(captures).where(F.col("source") == source)
-            rows = vacancies.select("capture_id", "url", *VACANCY_COLUMNS)
-            self.warehouse.put_batch(table, rows, batch_id)
-        self.warehouse.put_batch(REJECT_TABLE, rejected(captures), batch_id)
+            batches[table] = vacancies.select("capture_id", "url", *VACANCY_COLUMNS)
+        writes = (partial(self.warehouse.put_batch, *batch, batch_id) for batch in batches.items())
+        side_by_side(self.spark, *writes)
 
 
 class VacancyLifetimes(StreamingJob):
@@ -102,14 +105,14 @@ class VacancyLifetimes(StreamingJob):
 
 
 def stream_vacancy_captures(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the captured API details and web pages as a stream, each source into its own table."""
-    return VacancyCaptures(warehouse or Warehouse.scratch(spark)).backfill(data_dir, instalments)
+    return VacancyCaptures(warehouse or Warehouse.scratch(spark)).catch_up(data_dir)
 
 
 def stream_vacancy_lifetimes(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Track when each vacancy was first and last seen open, and when it was found closed."""
-    return VacancyLifetimes(warehouse or Warehouse.scratch(spark)).backfill(data_dir, instalments)
+    return VacancyLifetimes(warehouse or Warehouse.scratch(spark)).catch_up(data_dir)
