@@ -1,4 +1,4 @@
-"""Checks on the fetcher's work: what it missed, and whether its two routes agree."""
+"""Checks on the fetcher's work: what it missed or repeated, and whether its two routes agree."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from skillmill.operators.ordering import latest_per_key
 from skillmill.plans.captures.searches import api_links, latest_result_pages, usable_api_searches
 from skillmill.plans.captures.vacancies import accepted, parse_api_details, parse_html_pages
 from skillmill.runtime import materialize, spread
-from skillmill.sources.captures import CAPTURE_ORDER, is_ok, without_copies
+from skillmill.sources.captures import CAPTURE_ORDER, WHOLE_COUNTRY, is_ok, without_copies
 from skillmill.sources.tables import read_table
 
 _COMPARED = {
@@ -72,6 +72,29 @@ def search_paging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.fillna(0, ["captured_pages", "links", "distinct_links"])
 
 
+def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each API search: the links it listed, how many differ, and how many no other one found.
+
+    The site blocks a fetcher that asks too much, so a search with few links of its own is the
+    first to give up.
+    """
+    search = ["search_text", "area"]
+    captures = usable_api_searches(read_table(spark, data_dir, "api_search_pages"))
+    captures = without_copies(captures.fillna({"area": WHOLE_COUNTRY}))
+    listed = materialize(api_links(captures, *search).groupBy(*search, "url").count())
+    totals = listed.groupBy(*search).agg(
+        F.sum("count").alias("links"), F.count("*").alias("distinct_links")
+    )
+    own = (
+        listed.groupBy("url")
+        .agg(F.count("*").alias("searches"), F.first(F.struct(*search)).alias("search"))
+        .where("searches = 1")
+        .groupBy("search.search_text", "search.area")
+        .agg(F.count("*").alias("own_links"))
+    )
+    return totals.join(own, search, "left").fillna({"own_links": 0})
+
+
 def html_api_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each vacancy's latest web page with its latest API detail, field by field."""
     details = parse_api_details(spread(read_table(spark, data_dir, "api_vacancy_details")))

@@ -23,7 +23,7 @@ REJECT_COLUMNS = ["source", "capture_id", "url", "status", "reason"]
 REJECT_TABLE = "capture_rejects"
 
 DETAIL_FIELDS = (
-    "employer struct<name: string>, name string, description string, "
+    "employer struct<id: string, name: string>, name string, description string, "
     "key_skills array<struct<name: string>>, salary struct<`from`: double, currency: string>"
 )
 
@@ -38,7 +38,7 @@ PAGE_ELEMENTS = {
 
 
 def parse_api_details(captures: DataFrame) -> DataFrame:
-    """Replace ``body`` by the vacancy columns, ``salary`` and ``reason``."""
+    """Replace ``body`` by the vacancy columns, ``employer_id``, ``salary`` and ``reason``."""
     parsed = captures.withColumn("body", once(parse_object(if_ok("body"), DETAIL_FIELDS)))
     names = F.col("body.key_skills.name")
     fields = {
@@ -46,6 +46,7 @@ def parse_api_details(captures: DataFrame) -> DataFrame:
         "position": F.col("body.name"),
         "job_description": F.col("body.description"),
         "key_skills": F.when(F.forall(names, F.isnotnull), names),
+        "employer_id": F.col("body.employer.id"),
         "salary": F.col("body.salary"),
     }
     reason = _first_defect(F.col("body").isNull()).when(F.size("key_skills") == 0, "empty_skills")
@@ -68,8 +69,9 @@ def parse_html_pages(captures: DataFrame) -> DataFrame:
 
 def parse_both_sources(api_details: DataFrame, html_pages: DataFrame) -> DataFrame:
     """The parsed captures of both routes, told apart by ``source``."""
-    api = parse_api_details(api_details).drop("salary").withColumn("source", F.lit("api"))
-    return api.unionByName(parse_html_pages(html_pages).withColumn("source", F.lit("html")))
+    html = parse_html_pages(html_pages).withColumn("source", F.lit("html"))
+    api = parse_api_details(api_details).withColumn("source", F.lit("api"))
+    return html.union(api.select(*html.columns))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.activity import CLASS_LENGTH, TELECOM_PREFIX, activity_class
 from skillmill.functions.evaluation import bind
 from skillmill.functions.names import short_name
-from skillmill.functions.text import leading_parts
+from skillmill.functions.text import leading_parts, words
 from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.operators.mentions import Ties, count_mentions, merge_counts, rank_skills, top_skills
 from skillmill.plans.dictionary.tree import read_dictionary
@@ -27,10 +29,11 @@ from skillmill.sinks.ranking_json import (
     write_ranking_json,
 )
 from skillmill.sinks.warehouse import Warehouse
+from skillmill.sources.captures import WHOLE_COUNTRY
 from skillmill.sources.tables import read_table
 
-WHOLE_COUNTRY = 113
 SEARCH_RANKINGS_FOLDER = "rankings_by_search"
+SENIORITY_LEVELS = ("junior", "middle", "senior", "lead")
 
 
 def rank_stored_skills(
@@ -94,6 +97,24 @@ def top_skills_by_telecom_subcode(
     return named.select("code", "rank", "activity_name", "skill", "mentions")
 
 
+def top_skills_by_seniority(
+    spark: SparkSession,
+    data_dir: str,
+    prefix: str = TELECOM_PREFIX,
+    levels: Sequence[str] = SENIORITY_LEVELS,
+    top: int = 10,
+) -> DataFrame:
+    """The trade's most wanted skills for each level of seniority that a title can name.
+
+    A vacancy counts under every level that is a word of its title, or else under 'unstated'.
+    """
+    wanted = F.lit([level.lower() for level in levels]).cast("array<string>")
+    named = F.array_intersect(words(F.lower("position")), wanted)
+    vacancies = trade_vacancies(spark, data_dir, prefix, "position", "key_skills")
+    levelled = vacancies.withColumn("level", F.explode_outer(named)).fillna({"level": "unstated"})
+    return top_skills(count_mentions(levelled, ["level"]), top, ["level"])
+
+
 def ranking_json_by_search(
     spark: SparkSession,
     data_dir: str,

@@ -11,6 +11,9 @@ OK = 200
 GONE = 404
 BLOCKED = (403, 429)
 
+# The area that a search covers when it names none.
+WHOLE_COUNTRY = 113
+
 # Of two captures of the same thing, the one greater in these columns is the later.
 CAPTURE_ORDER = ("fetched_at", "capture_id")
 

@@ -12,6 +12,7 @@ SELECT *,
     END AS reason
 FROM (
     SELECT capture_id, timezone('UTC', fetched_at) AS fetched_at, url, status, document,
+        document ->> '$.employer.id' AS employer_id,
         document ->> '$.employer.name' AS company_name,
         document ->> '$.name' AS position,
         document ->> '$.description' AS job_description,

@@ -180,6 +180,8 @@ class _Draws(random.Random):
         odd = [{"employer": "x"}, {"employer": {}}, {"name": None}, {"name": ""}, {"description": None}]
         odd += [{"key_skills": value} for value in (None, {}, [{}], ["Go"], [{"name": "Go"}, None])]
         body = detail_body(self.hot(WRITTEN_NAMES), self.skills(), **described)
+        name = body["employer"]["name"] or ""
+        body["employer"]["id"] = ["1", 1, "2", "03", "", None][len(name) % 11 % 6]
         return {"url": self.url(), "body": self.body(body | self.sometimes(odd, {}))}
 
     def html_search(self):

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from skillmill.errors import BrokenArchiveError
 from skillmill.sources import archives
 from skillmill.sources.zipped_json import archive_entries, array_objects
-from tests.support.builders import zipped
-from tests.support.tables import assert_rows
+from tests.support.builders import archive, zipped
+from tests.support.tables import assert_rows, rows_of, write_tables
 
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text()
 VALUES = st.recursive(SCALARS, lambda v: st.lists(v) | st.dictionaries(st.text(), v), max_leaves=8)
@@ -83,3 +83,16 @@ def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path):
     assert entries.select(F.spark_partition_id()).distinct().count() > 4
     verdicts = archives.archive_verdicts(entries, "archive")
     assert_rows(verdicts.select("state", "members", "records"), [("ok", 40, 4_000)])
+
+
+def test_large_archives_in_a_table_give_the_same_records_as_small_ones(spark, tmp_path):
+    many = [[{"inn": number}] for number in range(30)]
+    contents = [zipped(*many), zipped(*many, "[{"), zipped([{"inn": "007"}]), None]
+    rows = [archive(number, content) for number, content in enumerate(contents)]
+    data = write_tables(tmp_path, registry_archives=rows)
+    downloads = archives.read_downloads(spark, data.dir, "registry_archives")
+    in_place = archives.settle(archives.scan_archives(downloads))
+    dealt_out = archives.settle(archives.scan_archives(downloads, large_bytes=1_000))
+    assert in_place.records.count() == 31
+    assert_rows(dealt_out.records, rows_of(in_place.records))
+    assert_rows(dealt_out.broken.select("archive_id", "state"), [(1, "bad_member"), (3, "missing")])

@@ -1,7 +1,10 @@
 """Name matching beyond the exact rule, and the search for similar employers."""
 
-from skillmill.plans.employers import matching, profiles
+from collections import Counter
+
+from skillmill.plans.employers import evidence, matching, profiles
 from skillmill.plans.employers.resolution import resolve_employers_to_companies
+from skillmill.plans.skills.reliability import telecom_skills_by_match_rule
 from tests.support import plain
 from tests.support.builders import archive, company, dump_record, stored, zipped
 from tests.support.tables import assert_rows, rows_of, write_tables
@@ -13,9 +16,18 @@ def name_key(name):
     return " ".join(word for word in words if word not in ("ооо", "ао", "пао", "оао", "зао"))
 
 
-def test_normalized_match(spark, tables):
+def telecom_keys(tables):
     telecom = [row for row in plain.dump(tables) if plain.is_telecom(row["okved"])]
-    keys = {name_key(row["name"] or "") for row in telecom} - {""}
+    return {name_key(row["name"] or "") for row in telecom} - {""}
+
+
+def labels(verdicts):
+    keys = ("pair_id", "company_name", "registry_name", "same_company")
+    return [dict(zip(keys, (number, *verdict))) for number, verdict in enumerate(verdicts)]
+
+
+def test_normalized_match(spark, tables):
+    keys = telecom_keys(tables)
     by_name = plain.grouped(plain.stored_vacancies(tables), lambda row: row["company_name"])
     expected = [
         (name, key, len(rows), int(key in keys), int(rows[0]["telecom"]))
@@ -26,6 +38,39 @@ def test_normalized_match(spark, tables):
     assert_rows(matching.normalized_name_match(spark, tables.dir), expected)
 
 
+def test_ranking_under_both_name_rules(spark, tables):
+    keys, normalized, exact = telecom_keys(tables), Counter(), Counter()
+    for row in plain.stored_vacancies(tables):
+        if name_key((row["company_name"] or "").partition(",")[0]) in keys:
+            normalized.update(plain.pieces(row["key_skills"]))
+        if row["telecom"]:
+            exact.update(plain.pieces(row["key_skills"]))
+
+    def rank(skill):
+        return 1 + sum(mentions > normalized[skill] for mentions in normalized.values())
+
+    expected = [(s, normalized[s], exact[s], rank(s)) for s in normalized + exact]
+    assert_rows(telecom_skills_by_match_rule(spark, tables.dir), expected)
+
+
+def test_each_rule_is_measured_against_the_verdicts(spark, tmp_path):
+    same = ["ПАО НУРКТЕЛ", "ЗАО НУРКТЕЛ", "«Нурктел», филиал", "Nurktel", "НУРКТЕЛЛ", None]
+    verdicts = [(written, 'ООО "НУРКТЕЛ"', True) for written in same]
+    verdicts += [("КАКАО МИР", 'АО "КАКАО МИР"', True), ("КАКАО МИР", 'АО "КАКМИР"', False)]
+    verdicts += [("НУРК", 'АО "МУРК"', False), ("ООО", "АО", False), ("НУРК", 'АО "НУРК"', None)]
+    data = write_tables(tmp_path, name_match_labels=labels(verdicts))
+    assert_rows(
+        evidence.match_rule_accuracy(spark, data.dir),
+        [
+            ("exact", 10, 2, 1 / 2, 1 / 7),
+            ("anchored", 10, 2, 1.0, 2 / 7),
+            ("fuzzy", 10, 5, 4 / 5, 4 / 7),
+            ("normalized", 10, 4, 1.0, 4 / 7),
+            ("romanized", 10, 5, 1.0, 5 / 7),
+        ],
+    )
+
+
 def test_fuzzy_match_misses_nothing(spark, tables):
     candidates = {name for name in plain.telecom_names(plain.dump(tables)) if len(name) >= 6}
     employers = {row["employer"] or "" for row in plain.stored_vacancies(tables)} - candidates
@@ -68,10 +113,7 @@ def test_resolution_weighs_every_kind_of_evidence(spark, tmp_path):
         registry_records=[dump_record(n, name, "61", str(n)) for n, name in enumerate(registry)],
         registry_archives=[archive(1, zipped([company('ООО "НОВОСВЯЗЬ"', "61", "2")]))],
         stored_vacancies=[stored(number, name, "Go") for number, name in enumerate(names)],
-        name_match_labels=[
-            {"pair_id": n, "company_name": written, "registry_name": name, "same_company": vote}
-            for n, (written, name, vote) in enumerate(verdicts)
-        ],
+        name_match_labels=labels(verdicts),
     )
     resolved = resolve_employers_to_companies(spark, data.dir)
     assert_rows(

@@ -80,6 +80,24 @@ def test_broken_archives_are_reported_or_stop_a_strict_load(spark, tmp_path, war
     assert "table telecom_companies holds 2 rows" in caplog.text
 
 
+def test_a_folder_of_zip_files_stands_in_for_an_archive_table(spark, tmp_path):
+    files = {
+        "dictionary_archives/codes.zip": zipped([{"code": "61"}], "not the dictionary"),
+        "registry_archives/full.zip": zipped([company("А", "61.1")], [company("Б", "62")]),
+        "registry_archives/cut.zip": zipped([company("В", "61.1")])[:-9],
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    folder = str(tmp_path)
+    assert_rows(editions.load_activity_codes(spark, folder).select("code"), [("61",)])
+    assert_rows(deliveries.load_telecom_companies(spark, folder).select("name"), [("А",)])
+    checked = deliveries.land_registry_archives(spark, folder)
+    assert_rows(checked.select("state", "records"), [("ok", 2), ("bad_zip", None)])
+    with pytest.raises(BrokenArchiveError, match="cut.zip"):
+        deliveries.load_telecom_companies(spark, folder, strict=True)
+
+
 def test_unpacking_keeps_every_record_and_its_data(spark, tables):
     expected = list(plain.delivered(tables))
     unpacked = deliveries.unpack_registry_archives(spark, tables.dir)

@@ -4,11 +4,11 @@ import pytest
 
 from skillmill.plans.captures import audits, changes, collector, loads, searches, vacancies
 from skillmill.plans.dictionary import tree
-from skillmill.plans.employers import matching, namesakes, profiles
+from skillmill.plans.employers import evidence, matching, namesakes, profiles
 from skillmill.plans.ranking import tables as ranking_tables
 from skillmill.plans.ranking import upkeep
 from skillmill.plans.registry import quality, records
-from skillmill.plans.skills import network, rankings, trends, wording
+from skillmill.plans.skills import network, rankings, reliability, trends, wording
 from skillmill.streaming import fetching, links, skills
 from skillmill.streaming.vacancies import stream_vacancy_lifetimes
 from tests.support.tables import assert_rows
@@ -28,12 +28,14 @@ JOBS = [
     loads.strict_api_batches,
     audits.fetch_backlog,
     audits.search_paging_gaps,
+    audits.search_yield,
     changes.vacancy_skill_changes,
     changes.upsert_vacancies,
     matching.clean_employer_names,
     matching.flag_telecom_vacancies,
     matching.find_telecom_vacancies,
     matching.unmatched_employers,
+    evidence.match_by_employer_id,
     namesakes.ambiguous_registry_names,
     namesakes.company_name_groups,
     profiles.telecom_employer_profiles,
@@ -42,6 +44,9 @@ JOBS = [
     rankings.top_ten_telecom_skills,
     rankings.top_skills_by_activity_class,
     rankings.top_skills_by_telecom_subcode,
+    rankings.top_skills_by_seniority,
+    reliability.telecom_skill_concentration,
+    reliability.telecom_ranking_stability,
     trends.telecom_skill_lift,
     trends.skill_monthly_trend,
     wording.unlisted_skill_mentions,

@@ -1,6 +1,7 @@
 """Tables, merged tables, ranking files and the shared folder."""
 
 import json
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skillmill.errors import ConfigurationError
 from skillmill.filesystem import locate, publishing
-from skillmill.runtime import shared_folder
+from skillmill.runtime import shared_folder, side_by_side
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.ranking_json import write_ranking_json
 from skillmill.sinks.warehouse import Warehouse
@@ -47,6 +48,12 @@ def test_a_session_without_the_catalog_finds_the_tables_again(spark, warehouse,
     assert all(file.exists() for file in files)
 
 
+def test_warehouses_in_different_folders_share_no_tables(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "one")).append("t", spark.range(1))
+    assert not Warehouse(spark, str(tmp_path / "other")).exists("t")
+    assert Warehouse(spark, str(tmp_path / "one")).row_count("t") == 1
+
+
 def totals_table(warehouse):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -96,3 +103,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_steps_run_at_the_same_time_in_the_callers_job_group(spark):
+    both_running = threading.Barrier(2, timeout=30)
+
+    def job_group():
+        both_running.wait()
+        return spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        assert side_by_side(spark, job_group, job_group) == ["nightly", "nightly"]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_failing_step_lets_the_others_finish(spark, warehouse):
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: warehouse.append("t", spark.range(3)))
+    assert warehouse.row_count("t") == 3
