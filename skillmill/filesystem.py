@@ -1,4 +1,4 @@
-"""Single named files on the cluster's storage, which DataFrame readers and writers cannot address."""
+"""Single named files on shared storage, which DataFrame readers and writers cannot address."""
 
 from __future__ import annotations
 
@@ -24,7 +24,8 @@ _SMALL_FILE_BYTES = 1 << 20
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme that Spark would give it, so that tasks find the same place."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(location).toString()
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -22,6 +22,7 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
+    "maxStringLen": str(2**31 - 1),
 }
 
 

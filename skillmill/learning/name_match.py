@@ -70,7 +70,7 @@ def learn_name_match(spark: SparkSession, data_dir: str, folds: int = FOLDS) ->
 
 
 def _fit(examples: DataFrame) -> list[float]:
-    """The weights of the features, then the intercept. Without both verdicts, only the base rate."""
+    """The weights of the features, then the intercept. Without both verdicts, the base rate."""
     verdicts = dict(examples.groupBy("label").agg(F.sum("count")).collect())
     if len(verdicts) < 2:
         return [0.0] * FEATURES + [math.log((verdicts.get(1, 0) + 1) / (verdicts.get(0, 0) + 1))]

@@ -65,8 +65,9 @@ def score_employers(demand: DataFrame, folds: int = FOLDS) -> DataFrame:
 def predict_telecom_employers(
     spark: SparkSession, data_dir: str, prefix: str = TELECOM_PREFIX
 ) -> DataFrame:
-    """Score how much each employer's skills look like the trade's; a high score without the flag
-    points to a company that matching by name misses.
+    """Score how much each employer's skills look like the trade's.
+
+    A high score without the flag points to a company that matching by name misses.
     """
     return score_employers(employer_skills(spark, data_dir, prefix))
 

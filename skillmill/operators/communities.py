@@ -50,7 +50,8 @@ def _best_moves(edges: DataFrame, split: DataFrame, total: float) -> DataFrame:
         F.col("neighbour").alias("node"), F.col("community").alias("option"), "volume", "weight"
     )
     staying = members.table.select("node", "community", "volume", F.lit(0))
-    ties = offers.union(staying).groupBy("node", "option", "volume").agg(F.sum("weight").alias("tie"))
+    options = offers.union(staying)
+    ties = options.groupBy("node", "option", "volume").agg(F.sum("weight").alias("tie"))
 
     strength, at_home = F.col("strength"), F.col("option") == F.col("community")
     above_chance = F.col("tie") - strength / total * F.col("volume")

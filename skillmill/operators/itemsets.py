@@ -45,23 +45,24 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted set of ``items`` held by at least ``min_baskets``, with their number.
 
-    ``baskets`` are (id, list of distinct items). Each pass extends the frequent sets of a basket by
-    one of its later items and counts the results. Unlike FP-Growth, which builds a tree of baskets
-    in the memory of one task per item, this needs nothing but aggregates that can spill.
+    ``baskets`` are (list of distinct items, how many baskets hold just that list). Each pass
+    extends the frequent sets of a list by one of its later items and counts the results. Unlike
+    FP-Growth, which builds a tree of baskets in the memory of one task per item, this needs
+    nothing but aggregates that can spill.
     """
-    basket, contents = baskets.columns
+    contents, copies = baskets.columns
     rest = F.sort_array(contents).alias("rest")
-    growing = baskets.select(basket, F.slice(contents, 1, 0).alias("items"), rest)
+    growing = baskets.select(copies, F.slice(contents, 1, 0).alias("items"), rest)
     levels = []
     while True:
         grown = growing.select("*", F.posexplode("rest").alias("place", "item")).select(
-            basket,
+            copies,
             F.concat("items", F.array("item")).alias("items"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
-        counts = grown.groupBy("items").agg(F.count("*").alias("baskets"))
+        counts = grown.groupBy("items").agg(F.sum(copies).alias("baskets"))
         frequent = Lookup(counts.where(F.col("baskets") >= min_baskets), "items")
         levels.append(frequent.table)
         if frequent.is_empty:
             return reduce(DataFrame.union, levels)
-        growing = materialize(frequent.join(grown, "left_semi").where(F.size("rest") > 0))
+        growing = materialize(frequent.join(grown.where(F.size("rest") > 0), "left_semi"))

@@ -13,29 +13,28 @@ from skillmill.operators.ordering import number_rows, top_per_group
 
 Ties = Literal["first_seen", "skill"]
 
+# More pieces than fit into one text.
+_PIECES_PER_VACANCY = 10**9
+
 
 def count_mentions(
-    vacancies: DataFrame,
-    by: Sequence[str] = (),
-    row_id: str = "row_id",
-    order: Sequence[str] | None = None,
-    outer: bool = False,
+    vacancies: DataFrame, by: Sequence[str] = (), order: str = "row_id", outer: bool = False
 ) -> DataFrame:
     """One row per group and skill: its ``mentions`` and where it was ``first_seen``.
 
-    Vacancies are ordered by ``row_id``, or by ``order``, which names ``row_id`` among columns with
-    few values. The first step groups by those and keeps only numbers, so it is a hash aggregate;
-    the comparison of whole positions, which needs a sort, sees only what is left of the data.
+    The column ``order`` is a whole number of up to 29 digits. It is joined with a mention's place
+    in its text to a single number, since the least of pairs could only be found by sorting.
 
     With ``outer``, vacancies without mentions are counted under a null skill, so no group is lost.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    position = [*(order or [row_id]), "_piece"]
-    pieces = vacancies.select("*", explode(mentions()).alias("_piece", "skill"))
-    reduced = pieces.groupBy(*by, "skill", *(c for c in position if c != row_id)).agg(
-        F.count("*").alias("mentions"), F.min(row_id).alias(row_id)
+    first_seen = F.min(F.col("_start") + F.col("_piece"))
+    return (
+        vacancies.withColumn("_start", F.col(order).cast("decimal(29)") * _PIECES_PER_VACANCY)
+        .select(*by, "_start", explode(mentions()).alias("_piece", "skill"))
+        .groupBy(*by, "skill")
+        .agg(F.count("*").alias("mentions"), first_seen.alias("first_seen"))
     )
-    return merge_counts(reduced.withColumn("first_seen", F.struct(*position)), by)
 
 
 def merge_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

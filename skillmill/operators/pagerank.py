@@ -93,11 +93,8 @@ def _with_effect(state: DataFrame, routes: DataFrame, damping: float) -> DataFra
     """
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     senders = state.select("node", "direction", every_slice).hint("shuffle_hash")
-    sent = (
-        routes.join(senders, ["node", "slice"])
-        .select("direction", F.inline("targets"))
-        .select(F.col("neighbour").alias("node"), (F.col("share") * F.col("direction")).alias("sent"))
-    )
+    messages = routes.join(senders, ["node", "slice"]).select("direction", F.inline("targets"))
+    sent = messages.select("neighbour", F.col("share") * F.col("direction")).toDF("node", "sent")
     effect = F.max("direction") - damping * F.sum("sent")
     return (
         state.unionByName(sent, allowMissingColumns=True)

@@ -43,7 +43,9 @@ class OpenVacancies:
     A closed vacancy stays stored as a marker, so that a late, older capture cannot bring it back.
     """
 
-    FIELDS = f"url string, capture_id bigint, fetched_at timestamp, {VACANCY_FIELDS}, closed boolean"
+    FIELDS = (
+        f"url string, capture_id bigint, fetched_at timestamp, {VACANCY_FIELDS}, closed boolean"
+    )
 
     def __init__(self, warehouse: Warehouse):
         self._table = MergeTable(

@@ -21,7 +21,9 @@ SEARCH_FIELDS = "pages int, items array<struct<url: string>>"
 # Where the site's search page keeps its first results, and the embedded state with the others.
 RESULT_ANCHORS = Pick(css_class="serp-item__title", tag="a", attribute="href", every=True)
 EMBEDDED_STATE = Pick(tag="template", element_id="HH-Lux-InitialState")
-STATE_FIELDS = "vacancySearchResult struct<vacancies: array<struct<links: struct<desktop: string>>>>"
+STATE_FIELDS = (
+    "vacancySearchResult struct<vacancies: array<struct<links: struct<desktop: string>>>>"
+)
 
 
 def parse_api_searches(captures: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def latest_result_pages(captures: DataFrame) -> DataFrame:
 
 
 def api_links(searches: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns with the ``item_no`` and query-free ``url`` of each item that has one."""
+    """The ``keep`` columns with the ``item_no`` and query-free ``url`` of each linked item."""
     items = searches.select(*keep, F.posexplode("urls").alias("item_no", "url"))
     return items.where(F.col("url").isNotNull()).withColumn("url", strip_query("url"))
 

@@ -22,7 +22,7 @@ from skillmill.runtime import materialize
 
 
 def employer_skills(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
-    """For every employer and skill: the employer's ``telecom`` flag and its ``vacancies`` with it."""
+    """Each employer, with its ``telecom`` flag, and its number of ``vacancies`` per skill."""
     vacancies = read_vacancies(spark, data_dir, "key_skills").where("company_name IS NOT NULL")
     flagged = flag_employers(with_employer(vacancies), trade_companies(spark, data_dir, prefix))
     asked = flagged.select("employer", "telecom", F.explode(skill_set()).alias("skill"))

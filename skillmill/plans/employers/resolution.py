@@ -24,7 +24,7 @@ ANY_FORM = "any"
 
 
 def name_bearers(versions: DataFrame) -> DataFrame:
-    """Each name that a company has had, as ``registered`` and ``form``, and when it was ``seen``."""
+    """Each name a company has had, as ``registered`` and ``form``, and when it was ``seen``."""
     named = versions.where(F.col("name").isNotNull())
     dated = named.select("inn", "name", "okved", F.struct(*VERSION_ORDER).alias("seen"))
     keys = {"registered": comparable_name("name"), "form": legal_form("name")}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,18 +81,21 @@ def telecom_skill_ranking(
     if not stages.rank:
         return spark.createDataFrame([], "skill string, mentions bigint, rank int")
 
-    order = ["is_new", "sequence", "item_no"]
-    ranking = rank_skills(count_mentions(matching_vacancies(warehouse), [], "sequence", order))
+    ranking = rank_skills(count_mentions(matching_vacancies(warehouse), order="place"))
     write_ranking_json(ranking, warehouse.path(RANKING_FILE))
     return ranking
 
 
 def matching_vacancies(warehouse: Warehouse) -> DataFrame:
-    """The stored vacancies of the stored companies; imported rows order before searched ones."""
+    """The stored vacancies of the stored companies, each with its ``place`` in the table's order.
+
+    Imported rows come first, by row id. Searched ones (``is_new``) follow by run, then by item.
+    """
+    beyond_row_ids = F.lit(Decimal(2**64))
+    searched = (beyond_row_ids + F.col("run_id")) * 2**31 + F.col("item_no")
     vacancies = warehouse.read(VACANCY_TABLE).select(
         F.col("run_id").isNotNull().alias("is_new"),
-        F.coalesce("run_id", "row_id").alias("sequence"),
-        "item_no",
+        F.coalesce(searched, "row_id").alias("place"),
         "company_name",
         "key_skills",
     )

@@ -48,19 +48,27 @@ class SkillTotals:
         self._table = MergeTable(warehouse, "skill_totals", self.FIELDS, self._add_up)
 
     def add(self, appended: DataFrame) -> bool:
-        """Count newly appended vacancies; returns False if this append was counted before.
+        """Count newly appended vacancies; returns False if they are none or were counted before.
 
         An append is recognized by a fingerprint of its row ids, stored in the same commit as its
         counts.
         """
-        fingerprint = appended.agg(F.count("*"), F.bit_xor(F.xxhash64("row_id"))).first()
+        fingerprint = F.max("row_id"), F.count("*"), F.bit_xor(F.xxhash64("row_id"))
+        last_row_id, rows, digest = appended.agg(*fingerprint).first()
+        if not rows:
+            return False
         mentioned = with_employer(appended.where("company_name IS NOT NULL")).select(
             "employer",
             F.explode(mentions()).alias("skill"),
             F.lit(1).alias("mentions"),
             F.col("row_id").alias("first_row_id"),
         )
-        return self._table.merge(mentioned, label="{}_{}".format(*fingerprint))
+        return self._table.merge(mentioned, label=f"{last_row_id}_{rows}_{digest}")
+
+    def uncounted(self, vacancies: DataFrame) -> DataFrame:
+        """The rows after the last one counted; the files before it go unread."""
+        last_row_ids = [int(label.partition("_")[0]) for label in self._table.labels()]
+        return vacancies.where(F.col("row_id") > max(last_row_ids)) if last_row_ids else vacancies
 
     def compact(self) -> None:
         """Rewrite the totals so that reading them is a plain scan."""
@@ -80,9 +88,13 @@ class SkillTotals:
 def incremental_skill_counts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, appends: int = 3
 ) -> DataFrame:
-    """Build the skill totals per employer from the stored vacancies, one append at a time."""
+    """Build the skill totals per employer from the stored vacancies, one append at a time.
+
+    Run again on the same warehouse, after a stop or once the table has grown, it goes on from the
+    last row that it has counted.
+    """
     totals = SkillTotals(warehouse or Warehouse.scratch(spark))
-    vacancies = read_vacancies(spark, data_dir, "key_skills")
+    vacancies = totals.uncounted(read_vacancies(spark, data_dir, "key_skills"))
     for appended in ascending_batches(vacancies, "row_id", appends):
         totals.add(appended)
     totals.compact()

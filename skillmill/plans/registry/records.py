@@ -92,5 +92,5 @@ def read_activity_class(warehouse: Warehouse, wanted: str) -> DataFrame:
 
 
 def _class_folder(code_class: Column) -> Column:
-    """Malformed classes share one partition: any text may occur, and an empty one cannot be kept."""
+    """Malformed classes share one partition: any text may occur, even an empty one."""
     return F.when(code_class.rlike("^[0-9]{2}$"), code_class).otherwise("other")

@@ -16,7 +16,7 @@ from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.operators.pagerank import weighted_pagerank
 from skillmill.plans.employers.matching import trade_vacancies
 from skillmill.plans.skills.wording import skill_demand
-from skillmill.runtime import materialize, materialize_counted, materialize_measured
+from skillmill.runtime import materialize, materialize_measured
 from skillmill.sources.tables import read_table
 
 
@@ -71,8 +71,9 @@ def frequent_skill_sets(
 ) -> DataFrame:
     """Every set of two or more skills that enough of the trade's vacancies have in full."""
     matching = trade_vacancies(spark, data_dir, prefix, "key_skills")
-    baskets, total = materialize_counted(matching.select("row_id", skill_set().alias("skills")))
-    needed = max(min_vacancies, math.ceil(total * min_percent / 100))
+    baskets = matching.groupBy(F.sort_array(skill_set()).alias("skills")).count()
+    baskets, seen = materialize_measured(baskets, total=F.sum("count"))
+    needed = max(min_vacancies, math.ceil((seen["total"] or 0) * min_percent / 100))
     sets = frequent_sets(baskets, needed).where(F.size("items") > 1)
     return sets.select(
         skills_to_text("items").alias("skills"),

@@ -60,13 +60,13 @@ class MergeTable:
             return self._spark.createDataFrame([], self._fields).limit(0)
         return self._spark.read.schema(self._fields).parquet(*folders)
 
-    def has(self, label: str | int) -> bool:
-        """Whether the batch with this label has been merged."""
-        return any(commit.label == str(label) for commit in self._commits())
+    def labels(self) -> set[str]:
+        """The labels of the batches that have been merged."""
+        return {commit.label for commit in self._commits() if commit.label}
 
     def merge(self, changes: DataFrame, label: str | int | None = None) -> bool:
         """Merge a batch. If its ``label`` has been merged before, do nothing and return False."""
-        if label is not None and self.has(label):
+        if label is not None and str(label) in self.labels():
             return False
         if len(self._live()) > self._max_pending:
             self.compact()

@@ -27,7 +27,7 @@ class Warehouse:
     session without a metastore forgets its tables when it ends. The next one finds their folders
     and attaches them as external tables; dropping such a table retires its folder and keeps it.
 
-    Unless ``database`` is given, its name follows from the folder, so two warehouses never share it.
+    Unless ``database`` is given, its name follows from the folder, so no two warehouses share it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):

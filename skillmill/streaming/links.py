@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skillmill.functions.dates import SECONDS_PER_DAY, seconds_between, utc_day
-from skillmill.operators.joins import lookup_join
+from skillmill.operators.joins import Lookup
 from skillmill.operators.ordering import Running, with_running
 from skillmill.plans.captures.searches import api_links, usable_api_searches
-from skillmill.runtime import materialize
+from skillmill.runtime import materialize, side_by_side
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.captures import CAPTURE_ORDER, is_ok
@@ -52,7 +52,8 @@ def next_fetch(links: DataFrame, fetches: DataFrame, within_seconds: int) -> Dat
         fetches.withColumn("is_fetch", F.lit(True)), allowMissingColumns=True
     )
     upcoming = Running(F.min, F.when(F.col("is_fetch"), F.struct(*CAPTURE_ORDER)), later=True)
-    swept = with_running(time_line, ["url"], ["fetched_at", "is_fetch", "capture_id"], fetch=upcoming)
+    order = ["fetched_at", "is_fetch", "capture_id"]
+    swept = with_running(time_line, ["url"], order, fetch=upcoming)
     in_time = seconds_between("fetched_at", "fetch.fetched_at") <= within_seconds
     fetch = F.when(in_time, F.col("fetch")).alias("fetch")
     return swept.where(~F.col("is_fetch")).select(*links.columns, fetch)
@@ -100,23 +101,33 @@ class LinkFetches(StreamingJob):
         )
 
     def _pair_up(self, arrivals: DataFrame, batch_id: int) -> None:
+        """A stored link keeps its best fetch so far, so it has to meet only the new fetches."""
         arrivals = materialize(arrivals.distinct())
-        links = arrivals.where(F.col("item_no").isNotNull())
+        links = new_links = arrivals.where(F.col("item_no").isNotNull())
         fetches = new_fetches = arrivals.where(F.col("item_no").isNull()).drop("item_no")
         if batch_id > 0:
             waiting = _near(self._links.versions().drop("fetch"), new_fetches, days=(-1, 0))
-            links = materialize(links.unionByName(waiting))
-            fetches = new_fetches.unionByName(_near(self._fetches.versions(), links, days=(0, 1)))
-        self._links.merge(next_fetch(links, fetches, SECONDS_PER_DAY), batch_id)
-        self._fetches.merge(new_fetches, batch_id)
+            links = links.unionByName(waiting)
+            fetches = fetches.unionByName(_near(self._fetches.versions(), new_links, days=(0, 1)))
+        side_by_side(
+            self.spark,
+            lambda: self._links.merge(next_fetch(links, fetches, SECONDS_PER_DAY), batch_id),
+            lambda: self._fetches.merge(new_fetches, batch_id),
+        )
 
 
 def _near(stored: DataFrame, touched: DataFrame, days: tuple[int, int]) -> DataFrame:
-    """The stored rows with the url of a touched row, on the given days relative to its day."""
+    """The stored rows with the url of a touched row, on the given days relative to its day.
+
+    The earliest of those days bounds the scan, so the files of long-settled days go unread.
+    """
     around = F.array(*(F.date_add(utc_day("fetched_at"), offset) for offset in days))
     places = touched.select("url", F.explode(around).alias("day")).distinct()
-    dated = stored.withColumn("day", utc_day("fetched_at"))
-    return lookup_join(dated, places, ["url", "day"], "left_semi").drop("day")
+    places = Lookup(places, ["url", "day"])
+    first_day = places.table.agg(F.min(F.unix_date("day"))).first()[0] or 0
+    since = F.timestamp_seconds(F.lit(first_day * SECONDS_PER_DAY))
+    dated = stored.where(F.col("fetched_at") >= since).withColumn("day", utc_day("fetched_at"))
+    return places.join(dated, "left_semi").drop("day")
 
 
 def stream_new_links(

@@ -30,7 +30,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True)
+        chosen = metafunc.config.getoption("tables").split(",")
+        metafunc.parametrize("tables", chosen, indirect=True)
 
 
 @pytest.fixture(scope="session")

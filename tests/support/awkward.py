@@ -1,4 +1,4 @@
-"""Small tables full of odd rows and hot keys. All content, and all damage, is made up for the tests.
+"""Small tables full of odd rows and hot keys. All content and damage is made up for the tests.
 
 Values are drawn from small pools and times from a coarse grid, so that ties, repeats and exact
 boundaries are common. The first value of each key pool takes a third of the rows.
@@ -14,18 +14,23 @@ from tests.support.builders import activity, archive, at, detail_body, zipped
 NBSP = "\N{NO-BREAK SPACE}"
 LONG_NAME = "ОБЪЕДИНЁННАЯ ДИРЕКЦИЯ МЕЖДУГОРОДНЫХ И МЕСТНЫХ ЛИНИЙ СВЯЗИ СЕВЕРА"
 
-SHORT_NAMES = ["НУРКТЕЛ", "Нурктел", "НУРКТЕК", "ЁЛКИ-ЛАЙН", "КАКМИР", "", "ЗИКС", "A😀BCDEF", LONG_NAME]
+SHORT_NAMES = ["НУРКТЕЛ", "Нурктел", "НУРКТЕК", "ЁЛКИ-ЛАЙН", "КАКМИР", "", "ЗИКС"]
+SHORT_NAMES += ["A😀BCDEF", LONG_NAME]
 SHORT_NAMES += [f"ФИРМА-{number}" for number in range(40)]
 WRITTEN_NAMES = [
     *("ПАО НУРКТЕЛ", "НУРКТЕЛ, филиал", "ооо нурктел", "НУРКТЕЛЛ", "УРКТЕЛЬ", "Nurktel", None, ""),
-    *("ООО ", "КАКАО МИР", "ЗАО ИКС", f"ООО{NBSP}НУРКТЕЛ", 'ООО "НУРКТЕЛ"', "ООО  НУРКТЕЛ", "ABCDEF"),
+    *("ООО ", "КАКАО МИР", "ЗАО ИКС", f"ООО{NBSP}НУРКТЕЛ", 'ООО "НУРКТЕЛ"'),
+    *("ООО  НУРКТЕЛ", "ABCDEF"),
     *("Елки Лаи\N{COMBINING BREVE}н ООО", ", ООО", LONG_NAME[1:] + "Х", "ФИРМА-1", "АО ФИРМА-2"),
     *(f"ООО ФИРМА-{number}" for number in range(3, 60, 4)),
 ]
-CODES = ["61.10", "61", "61.10.1", "61.20", "61.99", "62.01", "46.61", " 61.1", "6", "", "01.1", "Яя"]
+CODES = ["61.10", "61", "61.10.1", "61.20", "61.99", "62.01", "46.61"]
+CODES += [" 61.1", "6", "", "01.1", "Яя"]
 SKILLS = ["Go", "go", "Go ", "C", "C++", "C#", "SQL", "a,b", "", ".NET", "++", "Учёт  труда", "😀"]
-SKILLS += ['say "hi"', "back\\E\\", "tab\t\x1f", "ＳＱＬ", f"Учёт{NBSP}труда", "x, y", "\N{REPLACEMENT CHARACTER}"]
-POSITIONS = ["Middle Developer", "developer (MIDDLE)", "middle developers", "middle_developer", "", None]
+SKILLS += ['say "hi"', "back\\E\\", "tab\t\x1f", "ＳＱＬ", f"Учёт{NBSP}труда", "x, y"]
+SKILLS += ["\N{REPLACEMENT CHARACTER}"]
+POSITIONS = ["Middle Developer", "developer (MIDDLE)", "middle developers", "middle_developer"]
+POSITIONS += ["", None]
 STATUSES = [200] * 14 + [404, 404, 403, 403, 429, 500, None]
 NOT_JSON_OBJECTS = [None, "", " ", "null", "[]", '[{"items":[]}]', "<html>", '{"a":1} x', "{'a':1}"]
 
@@ -136,7 +141,9 @@ class _Draws(random.Random):
         named = self.choice(["", " ", "x", "+"]).join(self.choices(SKILLS, k=3))
         return {
             "row_id": row_id,
-            "fetched_at": at(days=-self.choice([30, 46]) * self.randrange(8), seconds=self.choice([0, -1])),
+            "fetched_at": at(
+                days=-self.choice([30, 46]) * self.randrange(8), seconds=self.choice([0, -1])
+            ),
             "source": self.choice(["api", "html"]),
             "search_text": self.hot(["go", "Go", "../a b", "поиск", "", f"rare {row_id % 50}"]),
             "area": self.choice([113, None, 1]),
@@ -152,7 +159,8 @@ class _Draws(random.Random):
 
     def captures(self, count, content):
         def capture(capture_id):
-            time = at(days=self.randrange(4), minutes=30 * self.randrange(4), microseconds=self.randrange(2))
+            days, half_hours = self.randrange(4), self.randrange(4)
+            time = at(days=days, minutes=30 * half_hours, microseconds=self.randrange(2))
             shared = {"capture_id": capture_id, "fetched_at": time, "status": self.choice(STATUSES)}
             return shared | {"search_text": "go"} | content()
 
@@ -177,7 +185,8 @@ class _Draws(random.Random):
         pay = self.choice([None, 0, -5, "100", 100, 250.5, 900, 1000])
         salary = self.choice([None, *({"from": pay, "currency": c} for c in ("RUR", "RUR", "USD"))])
         described = {"description": self.choice(DESCRIPTIONS), "salary": salary}
-        odd = [{"employer": "x"}, {"employer": {}}, {"name": None}, {"name": ""}, {"description": None}]
+        odd = [{"employer": "x"}, {"employer": {}}]
+        odd += [{"name": None}, {"name": ""}, {"description": None}]
         odd += [{"key_skills": value} for value in (None, {}, [{}], ["Go"], [{"name": "Go"}, None])]
         body = detail_body(self.hot(WRITTEN_NAMES), self.skills(), **described)
         name = body["employer"]["name"] or ""
@@ -203,10 +212,13 @@ class _Draws(random.Random):
         return {"url": "https://jobs.example/search", "html": self.sometimes([None, ""], page)}
 
     def html_page(self):
-        tag = self.choice(['<span class="x bloko-tag__section_text">{}</span>', "<li class=bloko-tag__section_text>{}"])
+        closed = '<span class="x bloko-tag__section_text">{}</span>'
+        tag = self.choice([closed, "<li class=bloko-tag__section_text>{}"])
         tags = "".join(tag.format(escape(skill)) for skill in self.skills())
         parts = [
-            self.choice(['<H1 CLASS="vacancy-title">Developer</H1>', "<p class=vacancy-title><b>Lead"]),
+            self.choice(
+                ['<H1 CLASS="vacancy-title">Developer</H1>', "<p class=vacancy-title><b>Lead"]
+            ),
             f'<div class="vacancy-company-details"><img alt=">">{self.hot(WRITTEN_NAMES)}</div>',
             f"<div class='a vacancy-description'>{self.choice(DESCRIPTIONS)}</div>",
             f'<ul class="bloko-tag-list">{tags}</ul>',

@@ -49,7 +49,8 @@ def archive(archive_id, content, fetched_at=START):
 
 def stored(row_id, company_name, key_skills, **other):
     fixed = {"fetched_at": START, "source": "api", "search_text": "developer"}
-    return fixed | {"row_id": row_id, "company_name": company_name, "key_skills": key_skills} | other
+    given = {"row_id": row_id, "company_name": company_name, "key_skills": key_skills}
+    return fixed | given | other
 
 
 def detail_body(company_name="Нурк", skills=("Go",), **other):

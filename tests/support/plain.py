@@ -1,4 +1,4 @@
-"""Brute-force versions of what SQL cannot state: zips, web pages and Unicode. No Spark, no tricks."""
+"""Brute-force versions, without Spark, of what SQL cannot state: zips, web pages and Unicode."""
 
 import io
 import json
@@ -218,10 +218,12 @@ def vacancy_page(capture):
 def search_page_links(capture):
     """(origin, url) for each link of a captured search page."""
     page = page_tree(capture["html"] if capture["status"] == 200 else "")
-    anchors = [e.attributes.get("href") for e in page.with_class("serp-item__title") if e.tag == "a"]
+    titles = page.with_class("serp-item__title")
+    anchors = [e.attributes.get("href") for e in titles if e.tag == "a"]
     templates = [e for e in page.descendants() if e.attributes.get("id") == "HH-Lux-InitialState"]
     state = json_or_none(templates[0].text()) if templates else None
-    listed = [dig(v, "links", "desktop") for v in dig(state, "vacancySearchResult", "vacancies") or []]
+    results = dig(state, "vacancySearchResult", "vacancies") or []
+    listed = [dig(result, "links", "desktop") for result in results]
     links = [("anchor", url.partition("?")[0]) for url in anchors if url is not None]
     return links + [("state", url) for url in listed if url is not None]
 

@@ -29,7 +29,8 @@ def test_records_survive_any_read_size(records, escaped, read_size):
 
 @pytest.mark.parametrize(
     "content",
-    [b"", b"{}", b"[", b"[{}", b"[{},]", b"[{} {}]", b"[null]", b"[{}] x", b'[{"a": NaN}]', b"[\xff]"],
+    [b"", b"{}", b"[", b"[{}", b"[{},]", b"[{} {}]", b"[null]", b"[{}] x"]
+    + [b'[{"a": NaN}]', b"[\xff]"],
 )
 def test_anything_but_an_array_of_objects_is_refused(content):
     with pytest.raises(ValueError):

@@ -160,7 +160,11 @@ def test_strict_batches_store_whole_pages_or_fail(spark, tmp_path, warehouse):
 
 
 def test_only_a_newer_capture_reopens_a_vacancy(spark, tmp_path, warehouse):
-    arrivals = [detail(1, "a", at(days=2), 404), detail(2, "a", at(days=1)), detail(3, "a", at(days=3))]
+    arrivals = [
+        detail(1, "a", at(days=2), 404),
+        detail(2, "a", at(days=1)),
+        detail(3, "a", at(days=3)),
+    ]
     data = write_tables(tmp_path, api_vacancy_details=arrivals)
     captures = read_table(spark, data.dir, "api_vacancy_details")
     for capture_id, still_open in [(1, []), (2, []), (3, [(3,)]), (1, [(3,)])]:

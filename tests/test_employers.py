@@ -87,8 +87,9 @@ def test_fuzzy_match_misses_nothing(spark, tables):
 def test_similar_employers_come_close_to_the_true_best(spark, tables):
     named = [row for row in plain.stored_vacancies(tables) if row["employer"] is not None]
     by_employer = plain.grouped(named, lambda row: row["employer"])
-    sets = {name: set().union(*(row["skills"] for row in rows)) for name, rows in by_employer.items()}
-    found = plain.grouped(rows_of(profiles.similar_employers(spark, tables.dir)), lambda r: r["employer"])
+    sets = {name: {s for row in rows for s in row["skills"]} for name, rows in by_employer.items()}
+    pairs = rows_of(profiles.similar_employers(spark, tables.dir))
+    found = plain.grouped(pairs, lambda row: row["employer"])
     telecom = {row["employer"] for row in named if row["telecom"]}
     assert set(found) <= telecom
     attainable = 0
@@ -103,7 +104,8 @@ def test_similar_employers_come_close_to_the_true_best(spark, tables):
 
 
 def test_resolution_weighs_every_kind_of_evidence(spark, tmp_path):
-    registry = ['ООО "НУРКТЕЛ"', 'АО "НУРКТЕЛ"', 'ООО "СТАРОСВЯЗЬ"', "ЗАО «ЁЛКА ЦЕНТР»", 'ООО "ВОЛТАРИЯ"']
+    registry = ['ООО "НУРКТЕЛ"', 'АО "НУРКТЕЛ"', 'ООО "СТАРОСВЯЗЬ"', "ЗАО «ЁЛКА ЦЕНТР»"]
+    registry += ['ООО "ВОЛТАРИЯ"']
     names = ["ООО Нурктел", "НУРКТЕЛ, АО", "Нурктел", "Старосвязь", "Elka Tsentr, филиал"]
     names += ["Волтрия", "Волтарий", "Zingo", "Неизвестная", "ООО ", None]
     verdicts = [("Zingo", registry[4], vote) for vote in (True, True, False)]
@@ -150,7 +152,8 @@ def test_resolution_agrees_with_verdicts_that_it_never_saw(spark, large_tables,
         registry_archives=large_tables.rows("registry_archives"),
         stored_vacancies=[stored(row["pair_id"], row["company_name"], "") for row in matches],
     )
-    chosen = {r["company_name"]: r["inn"] for r in rows_of(resolve_employers_to_companies(spark, data.dir))}
+    resolved = rows_of(resolve_employers_to_companies(spark, data.dir))
+    chosen = {row["company_name"]: row["inn"] for row in resolved}
     histories = plain.company_versions(data)
     agreeing = [
         name_key(row["registry_name"])

@@ -76,7 +76,8 @@ def test_regex_literal_matches_only_itself(spark):
 def test_only_complete_valid_objects_parse(spark):
     invalid = [None, "", "null", "1", '[{"a": "x"}]', '{"a": "x"', '{"a": "x"}}', '{"a": "x"} {}']
     invalid += ['{"a": "x"},{}', "{'a': 'x'}", '{"a": "x", "z": NaN}', '{"a": "x",}', '{"a": "\n"}']
-    invalid += ['{"a": "x", "n": {"z": 01}}', '{"a": "x", "n": {"z": tru}}', '{"a":"x"}],"closed":true}']
+    invalid += ['{"a": "x", "n": {"z": 01}}', '{"a": "x", "n": {"z": tru}}']
+    invalid += ['{"a":"x"}],"closed":true}']
     cases = dict.fromkeys(invalid, False) | {"{}": True, ' {"a": "x"}\n': True, '{"n": 1}': True}
     assert_maps(spark, lambda t: parse_object(t, "a string, n struct<z: int>").isNotNull(), cases)
 
@@ -137,7 +138,8 @@ def test_only_real_elements_with_the_whole_token_are_picked(spark):
 
 def test_a_pick_inside_another_sees_only_its_descendants(spark):
     picks = {"box": Pick("box"), "tags": Pick("tag", every=True, inside="box")}
-    page = "<i class=tag>0</i><p class='box tag'><i class=tag>1<b class=tag>2</b></i><p class=box><i class=tag>3"
+    page = "<i class=tag>0</i><p class='box tag'><i class=tag>1<b class=tag>2</b></i>"
+    page += "<p class=box><i class=tag>3"
     assert_maps(spark, lambda html: pick_elements(html, **picks)["tags"], {page: ["12", "2"]})
 
 

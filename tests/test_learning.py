@@ -36,7 +36,8 @@ def test_every_name_pair_is_scored(spark, tables):
     scored = by("pair_id", learn_name_match(spark, tables.dir))
     verdicts = {row["pair_id"]: row["same_company"] for row in tables.rows("name_match_labels")}
     assert {pair: row["same_company"] for pair, row in scored.items()} == verdicts
-    assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in scored.values())
+    assert all(0 <= row["score"] <= 1 for row in scored.values())
+    assert all(row["predicted"] == (row["score"] >= 0.5) for row in scored.values())
 
 
 def test_name_match_accuracy(spark, large_tables):
@@ -48,7 +49,8 @@ def test_name_match_accuracy(spark, large_tables):
 def test_a_pair_is_scored_without_its_own_verdicts(spark, tmp_path):
     def score_with(verdict):
         pairs = [("Нурк", 'АО "НУРК"', verdict)] * 30
-        pairs += [(f"Имя {n}", f'АО "ИМЯ {n}{"" if n % 2 else " ДРУГОЕ"}"', n % 2 == 1) for n in range(40)]
+        for n in range(40):
+            pairs.append((f"Имя {n}", f'АО "ИМЯ {n}{"" if n % 2 else " ДРУГОЕ"}"', n % 2 == 1))
         keys = ("pair_id", "company_name", "registry_name", "same_company")
         labels = [dict(zip(keys, (number, *pair))) for number, pair in enumerate(pairs)]
         data = write_tables(tmp_path / str(verdict), name_match_labels=labels)
@@ -96,7 +98,8 @@ def test_suggestions_depend_on_the_texts_alone(spark, tables):
     assert {key: row["listed"] for key, row in found.items()} == {
         row["row_id"]: len(row["skills"]) for row in others
     }
-    for rows in plain.grouped(others, lambda r: (r["position"] or "", r["job_description"] or "")).values():
+    by_texts = plain.grouped(others, lambda r: (r["position"] or "", r["job_description"] or ""))
+    for rows in by_texts.values():
         (suggested,) = {tuple(found[row["row_id"]]["suggested"]) for row in rows}
         assert len(suggested) == len(set(suggested) & set(known)) == min(5, len(known))
 
@@ -111,7 +114,8 @@ def test_suggestions_beat_the_most_wanted_skills(spark, large_tables):
 def test_equal_skill_sets_share_a_role(spark, tables):
     found = by("row_id", cluster_vacancy_roles(spark, tables.dir))
     rows = [row for row in plain.stored_vacancies(tables) if row["skills"]]
-    assert {key: r["skills"] for key, r in found.items()} == {r["row_id"]: len(r["skills"]) for r in rows}
+    sizes = {row["row_id"]: len(row["skills"]) for row in rows}
+    assert {key: row["skills"] for key, row in found.items()} == sizes
     for alike in plain.grouped(rows, lambda row: frozenset(row["skills"])).values():
         (cluster,) = {found[row["row_id"]]["cluster"] for row in alike}
         assert 0 <= cluster < 16
@@ -130,7 +134,8 @@ def test_roles_explain_the_skills(spark, large_tables):
 
 def monthly_shares(tables):
     shares = Counter()
-    months = plain.grouped(plain.stored_vacancies(tables), lambda r: r["fetched_at"].date().replace(day=1))
+    vacancies = plain.stored_vacancies(tables)
+    months = plain.grouped(vacancies, lambda row: row["fetched_at"].date().replace(day=1))
     for month, rows in months.items():
         for skill, count in Counter(skill for row in rows for skill in row["skills"]).items():
             shares[skill, month] = count / len(rows)
@@ -164,8 +169,12 @@ def test_synonyms_need_both_wording_and_usage(spark, tmp_path):
     rows = [stored(number, "x", skills) for number, skills in enumerate(lists * 5)]
     found = learn_skill_synonyms(spark, write_tables(tmp_path, stored_vacancies=rows).dir)
     assert_rows(
-        found.where("skill != canonical_skill").select("skill", "canonical_skill", "merged_mentions", "rank"),
-        [("Apache Kafka", "Kafka", 20, 3), ("Кафка", "Kafka", 20, 3), ("Machine Learning", "ML", 15, 4)],
+        found.where("skill != canonical_skill").drop("context_similarity", "mentions"),
+        [
+            ("Apache Kafka", "Kafka", 20, 3),
+            ("Кафка", "Kafka", 20, 3),
+            ("Machine Learning", "ML", 15, 4),
+        ],
     )
 
 
@@ -173,4 +182,5 @@ def test_merging_synonyms_loses_no_mention(spark, tables):
     found = rows_of(learn_skill_synonyms(spark, tables.dir))
     counts = plain.ranking(row["key_skills"] for row in tables.rows("stored_vacancies"))
     worded = [n for skill, n in counts if any(c.isalnum() or c in "+#" for c in skill)]
-    assert sum({row["canonical_skill"]: row["merged_mentions"] for row in found}.values()) == sum(worded)
+    merged = {row["canonical_skill"]: row["merged_mentions"] for row in found}
+    assert sum(merged.values()) == sum(worded)

@@ -97,7 +97,8 @@ def test_texts_are_joined_in_order_across_parts(spark):
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, cluster_like):
     edges = [(n, n + 1) for n in range(300)] + [(1_000, n) for n in range(1_000, 1_200)]
     edges += [(2_000, 2_001), (2_001, 2_002), (2_002, 2_000), (3_000, 3_000)]
-    found = rows_of(connected_components(spark.createDataFrame(edges, "a int, b int").repartition(8)))
+    graph = spark.createDataFrame(edges, "a int, b int").repartition(8)
+    found = rows_of(connected_components(graph))
     groups = plain.grouped(found, lambda row: row["component"]).values()
     assert sorted(sorted(row["node"] for row in group) for group in groups) == [
         list(range(301)),
@@ -108,7 +109,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, cluster_like):
 
 
 def test_ancestors_have_no_depth_limit(spark):
-    ring = spark.range(130).select(F.col("id").alias("node"), ((F.col("id") + 1) % 130).alias("parent"))
+    ring = spark.range(130).select("id", (F.col("id") + 1) % 130).toDF("node", "parent")
     expected = [(a, b, (b - a) % 130) for a, b in product(range(130), repeat=2)]
     assert_rows(ancestor_lines(ring), expected)
 

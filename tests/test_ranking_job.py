@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skillmill.errors import MissingStageError, NoLinksError
 from skillmill.filesystem import locate
 from skillmill.plans.ranking.job import Stages, resume_skill_ranking, telecom_skill_ranking
-from skillmill.plans.ranking.upkeep import SkillTotals
+from skillmill.plans.ranking.upkeep import SkillTotals, incremental_skill_counts
 from skillmill.plans.skills import rankings
 from skillmill.sinks.ranking_json import RANKING_FILE
 from skillmill.sinks.warehouse import Warehouse
@@ -78,6 +78,20 @@ def test_a_stage_that_fails_while_writing_leaves_nothing(spark, tmp_path, wareho
     assert_rows(ranking, [("Go", 2, 1), ("SQL", 1, 2)])
 
 
+def test_ties_follow_the_table_order_at_the_ends_of_the_id_range(spark, tmp_path, warehouse):
+    least, greatest = -(2**63), 2**63 - 1
+    data = write_tables(
+        tmp_path,
+        registry_archives=[archive(1, zipped([company('ООО "Нурк"', "61")]))],
+        stored_vacancies=[stored(least, "Нурк", "f, e"), stored(greatest, "Нурк", "d")],
+        api_search_pages=[search(1, "cb", run_id=least), search(2, "a", run_id=greatest)],
+        api_vacancy_details=[detail(n, url, skills=[url]) for n, url in enumerate("abc")],
+    )
+    resume_skill_ranking(spark, data.dir, warehouse)
+    expected = plain.ranking_text(dict.fromkeys("fedcba", 1))
+    assert local(warehouse, RANKING_FILE).read_text() == expected
+
+
 def test_job_stops_before_ranking_when_a_stage_cannot_run(spark, tmp_path, warehouse):
     data = write_tables(tmp_path)
     with pytest.raises(MissingStageError):
@@ -124,7 +138,8 @@ def test_rankings_by_search(spark, tables, warehouse):
 
 def test_an_append_delivered_again_is_not_counted_again(spark, tmp_path, warehouse):
     rows = [stored(9, "Нурк", "Go, Go"), stored(4, "АО Нурк", "Go"), stored(5, None, "Go")]
-    vacancies = read_table(spark, write_tables(tmp_path, stored_vacancies=rows).dir, "stored_vacancies")
+    data = write_tables(tmp_path, stored_vacancies=rows)
+    vacancies = read_table(spark, data.dir, "stored_vacancies")
     first, second = vacancies.where("row_id = 9"), vacancies.where("row_id < 9")
     assert SkillTotals(warehouse).add(first)
     after_restart = SkillTotals(warehouse)
@@ -132,3 +147,11 @@ def test_an_append_delivered_again_is_not_counted_again(spark, tmp_path, warehou
     after_restart.compact()
     assert not after_restart.add(first)
     assert_rows(after_restart.read(), [("Нурк", "Go", 3, 4)])
+
+
+def test_totals_go_on_from_the_last_counted_row_as_the_table_grows(spark, tmp_path, warehouse):
+    for row_ids, mentions in [(range(-9, -2), 7), (range(5), 12), ([], 12)]:
+        rows = [stored(row_id, "Нурк", "Go") for row_id in row_ids]
+        data = write_tables(tmp_path, stored_vacancies=rows)
+        totals = incremental_skill_counts(spark, data.dir, warehouse)
+        assert_rows(totals, [("Нурк", "Go", mentions, -9)])

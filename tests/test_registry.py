@@ -130,7 +130,8 @@ def test_landing_writes_each_download_once_and_judges_it(spark, tables, warehous
 
 def test_one_activity_class_is_read_from_its_own_partition(spark, tmp_path, warehouse):
     codes = ["61.1", "62", "01", "", " 61"]
-    data = write_tables(tmp_path, registry_records=[dump_record(n, "x", c) for n, c in enumerate(codes)])
+    rows = [dump_record(number, "x", code) for number, code in enumerate(codes)]
+    data = write_tables(tmp_path, registry_records=rows)
     for _ in range(2):
         records.flatten_registry(spark, data.dir, warehouse)
     for code in codes:
@@ -180,7 +181,8 @@ def test_late_and_repeated_archives_change_nothing(spark, tmp_path, warehouse):
     archives = read_table(spark, data.dir, "registry_archives")
     table = versions.CompanyTable(warehouse)
     for archive_id in (1, 2, 1):
-        table.merge(versions.delivered_versions(archives.where(f"archive_id = {archive_id}")).records)
+        delivery = archives.where(f"archive_id = {archive_id}")
+        table.merge(versions.delivered_versions(delivery).records)
     assert_rows(table.read().select("name", "okved", "archive_id"), [("new", None, 1)])
     assert_rows(table.without_inn().select("name"), [("nameless",)])
 
@@ -205,7 +207,8 @@ def test_membership_changes(spark, tables):
             (True, True): old.get("name") != new["name"] and "renamed",
         }.get((plain.is_telecom(old.get("okved")), plain.is_telecom(new["okved"])))
         if change:
-            expected.append((inn, change, old.get("name"), new["name"], old.get("okved"), new["okved"]))
+            names, codes = (old.get("name"), new["name"]), (old.get("okved"), new["okved"])
+            expected.append((inn, change, *names, *codes))
     assert_rows(versions.telecom_membership_changes(spark, tables.dir), expected)
 
 

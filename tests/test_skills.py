@@ -54,7 +54,12 @@ def test_skills_by_the_registry_of_their_time(spark, tables):
 
 
 def test_a_delivery_is_in_force_from_the_instant_it_was_fetched(spark, tmp_path):
-    times = {"before": at(microseconds=-1), "leaving": at(), "away": at(hours=1), "back": at(days=1)}
+    times = {
+        "before": at(microseconds=-1),
+        "leaving": at(),
+        "away": at(hours=1),
+        "back": at(days=1),
+    }
     data = write_tables(
         tmp_path,
         registry_records=[dump_record(1, 'АО "Нурк"', "61")],

@@ -50,7 +50,8 @@ def test_queue_holds_each_link_once_with_a_search_that_listed_it(spark, tables):
     listings = {(r["url"], r["capture_id"], r["fetched_at"]) for r in tables.stated("listed_links")}
     queue = rows_of(stream_new_links(spark, tables.dir))
     assert sorted(row["url"] for row in queue) == sorted({listing[0] for listing in listings})
-    assert {(r["url"], r["capture_id"], r["listed_at"].replace(tzinfo=None)) for r in queue} <= listings
+    for row in queue:
+        assert (row["url"], row["capture_id"], row["listed_at"].replace(tzinfo=None)) in listings
 
 
 def test_a_running_job_picks_up_new_files_and_never_changes_queued_links(warehouse, tmp_path):
@@ -71,7 +72,8 @@ def test_a_running_job_picks_up_new_files_and_never_changes_queued_links(warehou
 def test_a_late_capture_joins_two_episodes(warehouse, tmp_path):
     def episodes_after(*minutes):
         blocked = [detail(minute, "a", at(minutes=minute), 429) for minute in minutes]
-        return BlockEpisodes(warehouse).catch_up(write_tables(tmp_path, api_vacancy_details=blocked).dir)
+        data = write_tables(tmp_path, api_vacancy_details=blocked)
+        return BlockEpisodes(warehouse).catch_up(data.dir)
 
     assert episodes_after(10, 70, 101).count() == 3
     expected = [("api", at(minutes=10), at(minutes=70), 3), ("api", *[at(minutes=101)] * 2, 1)]
@@ -110,7 +112,8 @@ def test_a_batch_cut_off_half_way_is_not_stored_twice(warehouse, tmp_path, monke
     with stop_after_first(monkeypatch, Warehouse, "put_batch"):
         VacancyCaptures(warehouse).catch_up(data.dir)
     assert_rows(VacancyCaptures(warehouse).catch_up(data.dir).select("capture_id"), [(1,)])
-    assert_rows(warehouse.read("capture_rejects").select("capture_id", "reason"), [(2, "bad_status")])
+    rejects = warehouse.read("capture_rejects")
+    assert_rows(rejects.select("capture_id", "reason"), [(2, "bad_status")])
 
 
 def test_a_company_that_left_is_not_brought_back_by_a_late_archive(warehouse, tmp_path):
