@@ -65,7 +65,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if "warehouse" in values:
         values["warehouse"] = Warehouse(spark, arguments.warehouse, arguments.database)
     if arguments.command == "drop_tables":
-        drop_tables(values["warehouse"], arguments.companies, arguments.vacancies)
+        drop_tables(values["warehouse"], **{flag: values[flag] for flag in _options(drop_tables)})
         return
     job = jobs()[arguments.command]
     options = {name: _value(values, name, default) for name, default in _options(job).items()}

@@ -19,6 +19,7 @@ MAIN_ACTIVITY = "СвОКВЭДОсн"
 ADDITIONAL_ACTIVITIES = "СвОКВЭДДоп"
 CODE = "КодОКВЭД"
 
+MAIN_CODE_KEYS = (ACTIVITIES, MAIN_ACTIVITY, CODE)
 MAIN_CODE_TYPE = f"struct<`{ACTIVITIES}`: struct<`{MAIN_ACTIVITY}`: struct<`{CODE}`: string>>>"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -27,10 +28,11 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     happens to hold as stars, which flattens hubs and settles most short chains at once.
     """
     edges = edges.select("a", "b")
+    as_stars = partial(_rewrite_as_stars, limit=edges_in_memory)
     merges = []
     for seed in count():
         hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in "ab"))
-        stars = materialize(hashed.mapInArrow(_stars_of(edges_in_memory), edges.schema))
+        stars = materialize(hashed.mapInArrow(as_stars, edges.schema))
         choices = stars.select(F.explode(F.array("a", "b")).alias("node"), "b")
         chosen = F.min_by("b", F.struct(F.xxhash64(F.lit(seed), "b"), "b")).alias("component")
         merge = Lookup(choices.groupBy("node").agg(chosen), "node")
@@ -49,18 +51,16 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     return labels
 
 
-def _stars_of(edges_in_memory: int):
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= edges_in_memory:
-                yield _as_stars(pa.Table.from_batches(held))
-                held = []
-        if held:
+def _rewrite_as_stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Rewrite a task's edges in lots of about ``limit``, so that its memory stays bounded."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
             yield _as_stars(pa.Table.from_batches(held))
-
-    return rewrite
+            held = []
+    if held:
+        yield _as_stars(pa.Table.from_batches(held))
 
 
 def _as_stars(edges: pa.Table) -> pa.RecordBatch:
@@ -72,6 +72,7 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     numbers[by_hash] = numbered.indices.to_numpy()
     a, b = np.split(numbers, 2)
 
+    # Hang the greater root of each edge under the lesser, then point every node at its root.
     root = np.arange(len(numbered.dictionary))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

@@ -54,16 +54,7 @@ def weighted_pagerank(
             )
             if (sums["worst"] or 0.0) <= tolerance * (1 - damping):
                 break
-            step = sums["error"] / sums["along"]
-            error_left = max(step * sums["effect"] / sums["along"] - 1, 0.0)
-            residual = F.col("residual") - step * F.col("effect")
-            state = state.withColumns(
-                {
-                    "score": F.col("score") + step * F.col("direction"),
-                    "residual": residual,
-                    "direction": residual + error_left * F.col("direction"),
-                }
-            )
+            state = _advance(state, sums)
     finally:
         routes.unpersist()
 
@@ -73,6 +64,23 @@ def weighted_pagerank(
     return scored.withColumn("score", F.col("score") / (sums["total"] or 1.0))
 
 
+def _advance(state: DataFrame, sums: dict[str, float]) -> DataFrame:
+    """Take the best step along ``direction``, and turn that to the next conjugate direction.
+
+    The share of the error that the step leaves follows from ``sums``, which spares a second pass.
+    """
+    step = sums["error"] / sums["along"]
+    error_left = max(step * sums["effect"] / sums["along"] - 1, 0.0)
+    residual = F.col("residual") - step * F.col("effect")
+    return state.withColumns(
+        {
+            "score": F.col("score") + step * F.col("direction"),
+            "residual": residual,
+            "direction": residual + error_left * F.col("direction"),
+        }
+    )
+
+
 def _routes(edges: DataFrame, degrees: Lookup) -> DataFrame:
     """For each slice of a node's edges, the ``targets`` and the share of its value each gets."""
     target = F.struct("neighbour", (F.col("weight") / F.col("strength")).alias("share"))

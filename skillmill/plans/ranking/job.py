@@ -25,7 +25,6 @@ from skillmill.plans.registry.deliveries import append_companies, land_archives
 from skillmill.runtime import side_by_side
 from skillmill.sinks.ranking_json import RANKING_FILE, write_ranking_json
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.archives import scan_archives
 from skillmill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -68,8 +67,7 @@ def telecom_skill_ranking(
             warehouse.replace(LANDED_TABLE, land_archives(spark, data_dir, warehouse))
             log.info("stage 'land' is finished")
         if stages.filter:
-            entries = scan_archives(warehouse.read(LANDED_TABLE))
-            append_companies(entries, warehouse, COMPANY_TABLE, prefix)
+            append_companies(warehouse.read(LANDED_TABLE), warehouse, COMPANY_TABLE, prefix)
             log.info("stage 'filter' is finished")
 
     def load_vacancies() -> None:

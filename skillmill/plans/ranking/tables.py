@@ -1,4 +1,4 @@
-"""The life cycle of the ranking job's company and vacancy tables."""
+"""Create, load and drop the company and vacancy tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.plans.captures.loads import VACANCY_TABLE, VACANCY_TABLE_FIELDS
 from skillmill.plans.captures.vacancies import VACANCY_COLUMNS
+from skillmill.plans.dictionary.editions import DICTIONARY_TABLE
 from skillmill.plans.employers.matching import trade_companies
+from skillmill.plans.registry.deliveries import TELECOM_TABLE
 from skillmill.plans.registry.records import COMPANY_COLUMNS
 from skillmill.runtime import side_by_side
 from skillmill.sinks.warehouse import Warehouse
@@ -26,12 +28,21 @@ def create_tables(warehouse: Warehouse) -> None:
     warehouse.create(VACANCY_TABLE, VACANCY_TABLE_FIELDS)
 
 
-def drop_tables(warehouse: Warehouse, companies: bool = False, vacancies: bool = False) -> None:
+def drop_tables(
+    warehouse: Warehouse,
+    companies: bool = False,
+    vacancies: bool = False,
+    telecom_companies: bool = False,
+    activity_codes: bool = False,
+) -> None:
     """Drop the chosen tables so that a rerun starts clean; an absent table is no error."""
-    if companies:
-        warehouse.drop(COMPANY_TABLE)
-    if vacancies:
-        warehouse.drop(VACANCY_TABLE)
+    chosen = {
+        COMPANY_TABLE: companies,
+        VACANCY_TABLE: vacancies,
+        TELECOM_TABLE: telecom_companies,
+        DICTIONARY_TABLE: activity_codes,
+    }
+    warehouse.drop(*(table for table, is_chosen in chosen.items() if is_chosen))
 
 
 def import_vacancies(stored: DataFrame, warehouse: Warehouse) -> int:

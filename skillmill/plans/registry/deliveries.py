@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillmill.functions.activity import MAIN_CODE_TYPE, TELECOM_PREFIX, main_code_of, may_hold_code
+from skillmill.functions.activity import (
+    MAIN_CODE_KEYS,
+    MAIN_CODE_TYPE,
+    TELECOM_PREFIX,
+    main_code_of,
+)
 from skillmill.plans.registry.records import COMPANY_COLUMNS
 from skillmill.sinks.reports import report_broken_archives, report_size
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.archives import (
     archive_verdicts,
-    keep_records,
     land,
     parse_records,
     read_downloads,
@@ -20,6 +24,7 @@ from skillmill.sources.archives import (
     settle,
 )
 from skillmill.sources.tables import COMPANY_FIELDS
+from skillmill.sources.zipped_json import starts_with
 
 RECORD_FIELDS = f"{COMPANY_FIELDS}, data {MAIN_CODE_TYPE}"
 POSITION_COLUMNS = ["archive_id", "member_no", "record_no"]
@@ -36,12 +41,11 @@ def company_entries(entries: DataFrame) -> DataFrame:
 
 
 def append_companies(
-    entries: DataFrame, warehouse: Warehouse, table: str, prefix: str, strict: bool = False
+    archives: DataFrame, warehouse: Warehouse, table: str, prefix: str, strict: bool = False
 ) -> None:
-    """Append the scanned records whose main code starts with ``prefix``; report broken archives."""
-    candidates = company_entries(keep_records(entries, may_hold_code(F.col("record"), prefix)))
-    wanted = keep_records(candidates, F.col("okved").startswith(prefix))
-    companies, broken = settle(wanted.drop("record", "data"), strict=strict)
+    """Append the records whose main code starts with ``prefix``; report broken archives."""
+    entries = scan_archives(archives, wanted=starts_with(("data", *MAIN_CODE_KEYS), prefix))
+    companies, broken = settle(company_entries(entries).drop("record", "data"), strict=strict)
     report_broken_archives(warehouse, BROKEN_TABLE, broken)
     warehouse.append(table, companies.select(*POSITION_COLUMNS, *COMPANY_COLUMNS))
     report_size(warehouse, table)
@@ -60,7 +64,7 @@ def load_telecom_companies(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     archives = read_downloads(spark, data_dir, "registry_archives")
-    append_companies(scan_archives(archives), warehouse, TELECOM_TABLE, prefix, strict)
+    append_companies(archives, warehouse, TELECOM_TABLE, prefix, strict)
     return warehouse.read(TELECOM_TABLE)
 
 
@@ -92,6 +96,6 @@ def land_registry_archives(
 ) -> DataFrame:
     """Land the downloads as files, then read the files to tell complete ones from broken ones."""
     landed = land_archives(spark, data_dir, warehouse or Warehouse.scratch(spark))
-    entries = scan_archive_files(landed.select("archive_id", "path"), with_records=False)
+    entries = scan_archive_files(landed.select("archive_id", "path"), wanted=lambda record: False)
     verdicts = archive_verdicts(entries).drop("detail")
     return landed.select("archive_id", "size_bytes").join(verdicts, "archive_id")

@@ -13,7 +13,7 @@ from contextlib import AbstractContextManager, nullcontext
 from typing import Any, BinaryIO, Literal, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +26,7 @@ from skillmill.operators.joins import Lookup
 from skillmill.runtime import materialize, scratch_folder, ship_with_tasks, spread, task_count
 from skillmill.sinks.files import write_files
 from skillmill.sources.tables import read_table
-from skillmill.sources.zipped_json import archive_entries, member_ranges
+from skillmill.sources.zipped_json import RecordTest, archive_entries, member_ranges
 
 ship_with_tasks(__name__)
 
@@ -78,19 +78,25 @@ def land(downloads: DataFrame, folder: str) -> DataFrame:
 
 
 def scan_archives(
-    downloads: DataFrame, members: Members = "all", large_bytes: int = LARGE_ARCHIVE_BYTES
+    downloads: DataFrame,
+    members: Members = "all",
+    wanted: RecordTest | None = None,
+    large_bytes: int = LARGE_ARCHIVE_BYTES,
 ) -> DataFrame:
     """The entries of the downloads, with their ``archive_id`` and ``fetched_at``.
 
+    ``wanted`` is a filter pushed down to the reader, which has to decode every record anyway.
+
     A zip in a table is read by the task that holds its row. One of more than ``large_bytes`` is
     landed in the scratch folder instead, from where many tasks read it.
     """
     if "path" in downloads.columns:
-        return scan_archive_files(downloads.select("archive_id", "fetched_at", "path"), members)
+        files = downloads.select("archive_id", "fetched_at", "path")
+        return scan_archive_files(files, members, wanted)
 
     def in_place(rows: DataFrame, stop: int | None = None) -> DataFrame:
         work = spread(rows).withColumns({"first": F.lit(0), "stop": F.lit(stop).cast("int")})
-        return _entries(work, "content", io.BytesIO, with_records=True)
+        return _entries(work, "content", io.BytesIO, wanted)
 
     downloads = downloads.select("archive_id", "fetched_at", "content")
     if members == "first":
@@ -99,13 +105,13 @@ def scan_archives(
     if downloads.where(is_large).count() == 0:
         return in_place(downloads)
     landed = land(downloads.where(is_large), scratch_folder(downloads.sparkSession, "archives"))
-    return in_place(downloads.where(~is_large)).unionByName(scan_archives(landed))
+    return in_place(downloads.where(~is_large)).unionByName(scan_archives(landed, members, wanted))
 
 
 def scan_archive_files(
     files: DataFrame,
     members: Members = "all",
-    with_records: bool = True,
+    wanted: RecordTest | None = None,
     range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """The entries of the zip files named in ``path``; other columns are carried along.
@@ -124,8 +130,7 @@ def scan_archive_files(
         return pa.array([runs_of(path) for path in paths.to_pylist()], pa.list_(run))
 
     work = files.select("*", F.inline(member_runs("path")))
-    dealt = work.repartition(task_count(files.sparkSession), "path", "first")
-    return _entries(dealt, "path", open_file, with_records)
+    return _entries(work.repartition(task_count(files.sparkSession)), "path", open_file, wanted)
 
 
 def parse_records(entries: DataFrame, fields: str) -> DataFrame:
@@ -134,11 +139,6 @@ def parse_records(entries: DataFrame, fields: str) -> DataFrame:
     return parsed.select(*entries.columns, "_parsed.*")
 
 
-def keep_records(entries: DataFrame, condition: Column) -> DataFrame:
-    """Filter the records among ``entries``; the verdicts all stay."""
-    return entries.where(F.col("state").isNotNull() | condition)
-
-
 def archive_verdicts(entries: DataFrame, key: str = "archive_id") -> DataFrame:
     """One row per archive: state, members, the first bad member, records and what went wrong."""
     failure = F.struct("member_no", "member_name", "state", "detail")
@@ -198,7 +198,7 @@ def _opened(opener: Callable[[Any], BinaryIO], source: Any) -> AbstractContextMa
 
 
 def _entries(
-    work: DataFrame, source: str, opener: Callable[[Any], BinaryIO], with_records: bool
+    work: DataFrame, source: str, opener: Callable[[Any], BinaryIO], wanted: RecordTest | None
 ) -> DataFrame:
     carried = work.drop(source, "first", "stop").schema
     entry_type = StructType.fromDDL(_ENTRY_FIELDS)
@@ -217,7 +217,7 @@ def _entries(
             for row in range(batch.num_rows):
                 content, first, stop = (batch[c][row].as_py() for c in (source, "first", "stop"))
                 with _opened(opener, content) as stream:
-                    for entry in archive_entries(stream, first, stop, with_records):
+                    for entry in archive_entries(stream, first, stop, wanted):
                         if entry.detail and isinstance(content, str):
                             entry = entry._replace(detail=f"{entry.detail} ({content})")
                         held.append((row, *entry))

@@ -9,7 +9,7 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 
 from skillmill.runtime import ship_with_tasks
@@ -29,7 +29,10 @@ DAMAGE = (
     ValueError,
 )
 
+RecordTest = Callable[[dict], bool]
+
 _SYMBOL = re.compile(r"[^ \t\r\n]")
+_NEXT_OBJECT = re.compile(r",[ \t\r\n]*\{")
 _LONGEST_TOKEN = 12  # an escaped surrogate pair
 
 
@@ -46,10 +49,25 @@ class Entry(NamedTuple):
     detail: str | None = None
 
 
+def starts_with(keys: Sequence[str], prefix: str) -> RecordTest:
+    """A test of whether the text or number under the nested ``keys`` starts with ``prefix``."""
+
+    def test(record: dict) -> bool:
+        value = record
+        for key in keys:
+            value = value.get(key) if isinstance(value, dict) else None
+        return isinstance(value, str) and value.startswith(prefix)
+
+    return test
+
+
 def archive_entries(
-    source: BinaryIO | None, first: int, stop: int | None, with_records: bool
+    source: BinaryIO | None, first: int, stop: int | None, wanted: RecordTest | None = None
 ) -> Iterator[Entry]:
-    """The records of members ``first`` to ``stop`` (None: the last), then exactly one verdict."""
+    """The records of members ``first`` to ``stop`` (None: the last), then exactly one verdict.
+
+    Records that are not ``wanted`` are checked and counted, but not given.
+    """
     if source is None:
         yield Entry(state="missing", detail="nothing was downloaded")
         return
@@ -67,10 +85,10 @@ def archive_entries(
     records = 0
     for member_no, member in enumerate(directory[first:stop], first):
         try:
-            for record_no, record in enumerate(_member_objects(archive, member)):
+            for record_no, (text, record) in enumerate(_member_objects(archive, member)):
                 records += 1
-                if with_records:
-                    yield Entry(member_no, member.filename, record_no, record)
+                if wanted is None or wanted(record):
+                    yield Entry(member_no, member.filename, record_no, text)
         except DAMAGE as error:
             verdict = {"state": "bad_member", "members": len(directory), "detail": str(error)}
             yield Entry(member_no, member.filename, **verdict)
@@ -93,7 +111,9 @@ def member_ranges(source: BinaryIO | None, range_bytes: int) -> list[tuple[int,
     return list(zip(starts, [*starts[1:], None]))
 
 
-def _member_objects(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[str]:
+def _member_objects(
+    archive: zipfile.ZipFile, member: zipfile.ZipInfo
+) -> Iterator[tuple[str, dict]]:
     if not 0 <= member.header_offset <= archive.start_dir:
         raise zipfile.BadZipFile("the directory points outside the archive")
     try:
@@ -105,10 +125,10 @@ def _member_objects(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterat
         raise
 
 
-def array_objects(stream: BinaryIO, read_size: int = 1 << 20) -> Iterator[str]:
-    """The text of each object in a UTF-8 JSON array, without holding the array in memory.
+def array_objects(stream: BinaryIO, read_size: int = 1 << 20) -> Iterator[tuple[str, dict]]:
+    """The text and value of each object in a UTF-8 JSON array, which is never held in memory.
 
-    Raises ValueError as soon as the stream turns out to be anything else.
+    Numbers are left as text. Raises ValueError as soon as the stream turns out to be anything else.
     """
     reader = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
     decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse_constant)
@@ -129,24 +149,24 @@ def array_objects(stream: BinaryIO, read_size: int = 1 << 20) -> Iterator[str]:
             raise ValueError(f"no JSON array of objects: met {symbol or 'the end'!r}")
         return symbol
 
-    def rest_of_object() -> str:
-        nonlocal at
-        at -= 1
-        while True:
-            try:
-                start, at = at, decoder.raw_decode(held, at)[1]
-                return held[start:at]
-            except json.JSONDecodeError as error:
-                cut_short = "Unterminated" in error.msg or len(held) - error.pos <= _LONGEST_TOKEN
-                if not (cut_short and read_more()):
-                    raise
-
     take("[")
-    if take("{", "]") == "{":
-        yield rest_of_object()
-        while take(",", "]") == ",":
+    in_object = take("{", "]") == "{"
+    while in_object:
+        start = at - 1
+        try:
+            value, at = decoder.raw_decode(held, start)
+        except json.JSONDecodeError as error:
+            at = start
+            cut_short = "Unterminated" in error.msg or len(held) - error.pos <= _LONGEST_TOKEN
+            if not (cut_short and read_more()):
+                raise
             take("{")
-            yield rest_of_object()
+            continue
+        yield held[start:at], value
+        if following := _NEXT_OBJECT.match(held, at):
+            at = following.end()
+        else:
+            in_object = take(",", "]") == "," and take("{")
     take("")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skillmill.errors import BrokenArchiveError
 from skillmill.sources import archives
-from skillmill.sources.zipped_json import archive_entries, array_objects
+from skillmill.sources.zipped_json import archive_entries, array_objects, starts_with
 from tests.support.builders import archive, zipped
 from tests.support.tables import assert_rows, rows_of, write_tables
 
@@ -24,7 +24,8 @@ VALUES = st.recursive(SCALARS, lambda v: st.lists(v) | st.dictionaries(st.text()
 @given(st.lists(st.dictionaries(st.text(), VALUES)), st.booleans(), st.integers(1, 9))
 def test_records_survive_any_read_size(records, escaped, read_size):
     text = json.dumps(records, ensure_ascii=escaped, indent=read_size % 2 or None)
-    assert list(map(json.loads, array_objects(io.BytesIO(text.encode()), read_size))) == records
+    objects = array_objects(io.BytesIO(text.encode()), read_size)
+    assert [json.loads(written) for written, _ in objects] == records
 
 
 @pytest.mark.parametrize(
@@ -51,17 +52,24 @@ def test_any_damaged_byte_ends_in_a_verdict(method):
     for place in range(len(sound)):
         for flipped in (0x01, 0x80, 0xFF):
             damaged = sound[:place] + bytes([sound[place] ^ flipped]) + sound[place + 1 :]
-            *_, verdict = archive_entries(io.BytesIO(damaged), 0, None, with_records=True)
+            *_, verdict = archive_entries(io.BytesIO(damaged), 0, None)
             assert verdict.state in ("ok", "bad_zip", "bad_member")
 
 
+def test_a_pushed_down_filter_keeps_positions_and_counts():
+    member = r'[{"a": {"b": "62"}}, {"a": {"b": 61}}, {"a": "61"}, {}, {"a": {"b": "\u00361.1"}}]'
+    source, wanted = io.BytesIO(zipped(member)), starts_with(("a", "b"), "61")
+    *records, verdict = archive_entries(source, 0, None, wanted)
+    assert ([record.record_no for record in records], verdict.records) == ([1, 4], 5)
+
+
 def test_a_failing_file_system_is_not_blamed_on_the_archive():
     class Unreachable(io.BytesIO):
         def read(self, *size):
             raise ConnectionResetError
 
     with pytest.raises(ConnectionResetError):
-        list(archive_entries(Unreachable(zipped([])), 0, None, with_records=True))
+        list(archive_entries(Unreachable(zipped([])), 0, None))
 
 
 def test_zip_files_are_read_with_a_declared_schema(spark, tmp_path):
