@@ -48,10 +48,11 @@ def additional_codes(data: Column | str) -> Column:
 def may_hold_code(json_text: Column, prefix: str) -> Column:
     """False only if no code in ``json_text`` can start with ``prefix``; spares most parsing.
 
-    A code is either written out, and then the text contains the prefix, or has Unicode escapes.
+    Either some value visibly starts with the prefix, or the text escapes ASCII characters.
     """
-    plain_start = re.match(r"[\w. ]*", prefix).group()
-    return json_text.contains(plain_start) | json_text.contains("\\u")
+    start = re.match(r"[\w. ]*", prefix, re.ASCII).group()
+    starts_a_value = json_text.contains(start) & json_text.rlike(rf'[":\s]{re.escape(start)}')
+    return starts_a_value | json_text.contains("\\u00")
 
 
 def activity_class(code: Column | str) -> Column:

@@ -27,12 +27,12 @@ def modularity_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> Data
     alone = strengths.table.withColumn("community", F.col("node"))
     first_choices = _best_moves(edges, alone, total).select("node", "community").toDF("a", "b")
     seeds = connected_components(first_choices).withColumnRenamed("component", "community")
-    split = strengths.table.join(seeds, "node")
+    split = stash(strengths.table.join(seeds, "node"))
 
     best, best_modularity = split, -math.inf
     while True:
-        split = stash(split)
-        moved, measured = materialize_measured(_best_moves(edges, split, total), fit=F.sum("fit"))
+        moves = _best_moves(edges, split, total)
+        moved, measured = materialize_measured(moves, stash, fit=F.sum("fit"))
         gain = (measured["fit"] or 0.0) - best_modularity
         if gain > 0:
             best, best_modularity = split, measured["fit"] or 0.0

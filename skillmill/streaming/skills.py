@@ -13,7 +13,7 @@ from skillmill.operators.mentions import ranking_order
 from skillmill.operators.ordering import latest_per_key, rank_counts
 from skillmill.plans.captures.vacancies import accepted, parse_api_details
 from skillmill.plans.employers.matching import employer_names, trade_companies, with_employer
-from skillmill.runtime import materialize, side_by_side
+from skillmill.runtime import side_by_side
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.ranking_json import RANKING_FILE, write_ranking_json
 from skillmill.sinks.warehouse import Warehouse
@@ -56,12 +56,12 @@ class LiveRanking(StreamingJob):
         """The totals are committed first: they need the vacancies as they were before."""
         matched = self._employers.join(self._newest(vacancies), "left", costly=True)
         counted_text = F.when(F.col("counts"), skills_to_text()).alias("key_skills")
-        incoming = materialize(matched.select("url", *CAPTURE_ORDER, counted_text))
+        incoming = Lookup(matched.select("url", *CAPTURE_ORDER, counted_text), "url")
 
         form = F.struct(*CAPTURE_ORDER, "key_skills")
-        stored = self._newest(self._vacancies.versions().join(incoming, "url", "left_semi"))
+        stored = self._newest(incoming.narrowed().join(self._vacancies.versions(), "left_semi"))
         renewed = (
-            incoming.select("url", form.alias("new"))
+            incoming.table.select("url", form.alias("new"))
             .join(stored.select("url", form.alias("old")), "url", "left")
             .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
         )
@@ -71,7 +71,7 @@ class LiveRanking(StreamingJob):
         path = self.warehouse.path(RANKING_FILE)
         side_by_side(
             self.spark,
-            lambda: self._vacancies.merge(incoming, batch_id),
+            lambda: self._vacancies.merge(incoming.table, batch_id),
             lambda: write_ranking_json(self._totals.read(), path, ranking_order("skill")),
         )
 
