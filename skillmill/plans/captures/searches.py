@@ -28,7 +28,7 @@ STATE_FIELDS = (
 
 def parse_api_searches(captures: DataFrame) -> DataFrame:
     """Replace ``body`` by ``pages``, the items' ``urls`` and, if it is unusable, a ``reason``."""
-    parsed = captures.withColumn("body", once(parse_object(if_ok("body"), SEARCH_FIELDS)))
+    parsed = spread(captures).withColumn("body", once(parse_object(if_ok("body"), SEARCH_FIELDS)))
     reason = (
         F.when(~is_ok(), "bad_status")
         .when(F.col("body").isNull(), "bad_body")

@@ -9,7 +9,7 @@ from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.functions.dates import utc_month
 from skillmill.functions.names import short_name
 from skillmill.functions.skills import mentions, skills_and_total
-from skillmill.operators.joins import keep_members
+from skillmill.operators.joins import lookup_join
 from skillmill.operators.ordering import Running, rank_counts, with_running
 from skillmill.plans.employers.matching import (
     flag_employers,
@@ -74,19 +74,28 @@ def trade_periods(versions: DataFrame, prefix: str) -> DataFrame:
 def vacancies_within(vacancies: DataFrame, periods: DataFrame) -> DataFrame:
     """The vacancies fetched within some period of their employer, each once.
 
-    Joining vacancies to periods would multiply them for a shared name. Instead both go on one time
-    line per name: a vacancy is covered if the periods begun so far reach beyond it.
+    Most are settled by a lookup: they came after the start of a period that still lasts. Joining
+    the others to periods would multiply them for a shared name. Instead both go on one time line
+    per name, where a vacancy is covered if the periods begun so far reach beyond it.
     """
     reach = F.struct(F.col("valid_to").isNull().alias("open"), F.col("valid_to").alias("until"))
     starts = periods.groupBy("employer", F.col("valid_from").alias("fetched_at"))
     starts = materialize(starts.agg(F.max(reach).alias("reach")))
-    candidates = keep_members(vacancies, starts, "employer")
-    time_line = candidates.unionByName(starts, allowMissingColumns=True)
+
+    # Within a struct the dump's null time compares as the earliest.
+    time = F.struct("fetched_at")
+    since = F.min(F.when(F.col("reach.open"), time)).alias("since")
+    lasting = starts.groupBy("employer").agg(since)
+    candidates = materialize(lookup_join(vacancies, lasting, "employer"))
+    is_settled = F.coalesce(F.col("since") <= time, F.lit(False))
+
+    time_line = candidates.where(~is_settled).unionByName(starts, allowMissingColumns=True)
     swept = with_running(
         time_line, ["employer"], ["fetched_at", "row_id"], so_far=Running(F.max, "reach")
     )
-    covered = F.col("so_far.open") | (F.col("so_far.until") > F.col("fetched_at"))
-    return swept.where(F.col("row_id").isNotNull() & covered).select(*vacancies.columns)
+    is_covered = F.col("so_far.open") | (F.col("so_far.until") > F.col("fetched_at"))
+    covered = swept.where(F.col("row_id").isNotNull() & is_covered).select(*vacancies.columns)
+    return covered.union(candidates.where(is_settled).select(*vacancies.columns))
 
 
 def telecom_skills_as_of(

@@ -25,7 +25,7 @@ from skillmill.functions.json_objects import parse_object
 from skillmill.operators.joins import Lookup
 from skillmill.runtime import materialize, scratch_folder, ship_with_tasks, spread, task_count
 from skillmill.sinks.files import write_files
-from skillmill.sources.tables import read_table
+from skillmill.sources.tables import read_table, stream_table
 from skillmill.sources.zipped_json import RecordTest, archive_entries, member_ranges
 
 ship_with_tasks(__name__)
@@ -36,6 +36,7 @@ LARGE_ARCHIVE_BYTES = 4 << 20
 RANGE_BYTES = 16 << 20
 _BATCH_CHARACTERS = 4 << 20
 _VERDICT = ["state", "members", "records", "detail"]
+_FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRY_FIELDS = (
     "member_no int, member_name string, record_no int, record string, "
     "state string, members int, records bigint, detail string"
@@ -55,15 +56,16 @@ def read_downloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     If ``data_dir`` has a folder named ``table``, its files are the zips, given by ``path`` and
     dated by when they were written. Otherwise the Parquet table holds them as ``content``.
     """
-    folder = qualify(spark, f"{data_dir}/{table}")
-    if not exists(folder):
-        return read_table(spark, data_dir, table).select("archive_id", "fetched_at", "content")
-    return _list_files(spark, folder).select(
-        F.xxhash64("_metadata.file_name").alias("archive_id"),
-        F.col("modificationTime").alias("fetched_at"),
-        "path",
-        F.col("length").alias("size_bytes"),
-    )
+    if folder := _zip_folder(spark, data_dir, table):
+        return _as_downloads(spark.read.load(folder, "binaryFile"))
+    return read_table(spark, data_dir, table).drop("file_name")
+
+
+def stream_downloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like ``read_downloads``, but as a stream that goes on with the zips that arrive later."""
+    if folder := _zip_folder(spark, data_dir, table):
+        return _as_downloads(spark.readStream.load(folder, "binaryFile", _FILE_FIELDS))
+    return stream_table(spark, data_dir, table).drop("file_name")
 
 
 def land(downloads: DataFrame, folder: str) -> DataFrame:
@@ -178,7 +180,7 @@ def settle(entries: DataFrame, key: str = "archive_id", strict: bool = False) ->
 
 def list_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path, folder or pattern, named in both ``archive`` and ``path``."""
-    return _list_files(spark, path).select(F.col("path").alias("archive"), "path")
+    return spark.read.load(path, "binaryFile").select(F.col("path").alias("archive"), "path")
 
 
 def read_zip_json(
@@ -189,8 +191,18 @@ def read_zip_json(
     return settle(parse_records(entries, fields).drop("record"), "archive", strict=True).records
 
 
-def _list_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path)
+def _zip_folder(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    folder = qualify(spark, f"{data_dir}/{table}")
+    return folder if exists(folder) else None
+
+
+def _as_downloads(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.xxhash64("_metadata.file_name").alias("archive_id"),
+        F.col("modificationTime").alias("fetched_at"),
+        "path",
+        F.col("length").alias("size_bytes"),
+    )
 
 
 def _opened(opener: Callable[[Any], BinaryIO], source: Any) -> AbstractContextManager:

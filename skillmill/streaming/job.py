@@ -37,6 +37,10 @@ class StreamingJob(ABC):
         self.warehouse = warehouse
         self.spark = warehouse.spark
 
+    def source(self, data_dir: str, table: str) -> DataFrame:
+        """One of ``inputs`` as a stream."""
+        return stream_table(self.spark, data_dir, table)
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The query, given one stream for each of ``inputs``."""
@@ -47,7 +51,7 @@ class StreamingJob(ABC):
 
     def start(self, data_dir: str, every: str | None = None) -> StreamingQuery:
         """Poll ``data_dir`` at the interval ``every``; without one, stop once it is worked off."""
-        writer = self.writer(*(stream_table(self.spark, data_dir, t) for t in self.inputs))
+        writer = self.writer(*(self.source(data_dir, table) for table in self.inputs))
         writer = writer.option("checkpointLocation", self.warehouse.path("progress", self.name))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _defaults(self.spark, STATE_SETTINGS):

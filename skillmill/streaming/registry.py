@@ -10,6 +10,7 @@ from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.plans.registry.versions import VERSION_FIELDS, current_versions, delivered_versions
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.warehouse import Warehouse
+from skillmill.sources.archives import stream_downloads
 from skillmill.streaming.job import StreamingJob
 
 QUARANTINE_TABLE = "quarantined_archives"
@@ -32,6 +33,9 @@ class TradeCompanies(StreamingJob):
         self._prefix = prefix
         self._companies = MergeTable(warehouse, self.name, VERSION_FIELDS, current_versions)
 
+    def source(self, data_dir: str, table: str) -> DataFrame:
+        return stream_downloads(self.spark, data_dir, table)
+
     def writer(self, archives: DataFrame) -> DataStreamWriter:
         return archives.writeStream.foreachBatch(self._apply)
 

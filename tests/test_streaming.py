@@ -128,3 +128,11 @@ def test_a_company_that_left_is_not_brought_back_by_a_late_archive(warehouse, tm
     assert members_after(delivery(3, None)) == 0
     assert members_after(delivery(2, "61")) == 0
     assert_rows(warehouse.read(QUARANTINE_TABLE).select("archive_id", "state"), [(9, "bad_zip")])
+
+
+def test_zip_files_are_taken_up_as_they_are_put_into_their_folder(warehouse, tmp_path):
+    folder = tmp_path / "registry_archives"
+    folder.mkdir()
+    for name, code, members in [("first.zip", "61.1", 1), ("second.zip", "62", 0)]:
+        (folder / name).write_bytes(zipped([company('АО "Нурк"', code)]))
+        assert TradeCompanies(warehouse).catch_up(str(tmp_path)).count() == members
