@@ -24,6 +24,7 @@ TARGET_QUALITY = 0.96
 
 _SIGNATURE_LENGTH = 8
 _MATRIX_COLUMNS = 4_096
+_TIE_STEP = 1e-14  # over a whole block, still less than the gap between two similarities
 
 
 def most_similar_sets(
@@ -147,27 +148,21 @@ def _signatures(sets: pa.ListArray, seed: int) -> pa.Array:
 
 
 def _best_in_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """Compare the block's wanted sets with all of it. Of an owner's rows, the first counts."""
-    block = block.take(np.unique(block["owner"].dictionary_encode().indices, return_index=True)[1])
+    """The ``k`` best partners within the block of each wanted set; ties go to the lesser owner.
+
+    Of several rows of one owner, the first counts.
+    """
+    _, first_rows = np.unique(block["owner"].dictionary_encode().indices, return_index=True)
+    block = block.take(first_rows).sort_by("owner")
     wanted = block["wanted"].to_numpy(zero_copy_only=False)
+    askers = np.flatnonzero(wanted)
     sizes = block["items"].value_lengths().to_numpy()
-    holders = np.repeat(np.arange(len(block)), sizes)
-    items = block["items"].flatten().to_numpy()
-    relevant = np.isin(items, items[wanted[holders]])
-    holders, columns = holders[relevant], np.unique(items[relevant], return_inverse=True)[1]
 
-    askers = np.flatnonzero(wanted)
-    shared = np.zeros((len(askers), len(block)))
-    stripes, columns = np.divmod(columns, _MATRIX_COLUMNS)
-    for stripe in np.unique(stripes):
-        inside = stripes == stripe
-        matrix = np.zeros((len(block), columns[inside].max() + 1), dtype=np.float32)
-        matrix[holders[inside], columns[inside]] = 1
-        shared += matrix[askers] @ matrix.T
+    shared = _shared_items(block["items"], wanted)
     shared[np.arange(len(askers)), askers] = 0
-
     similarity = shared / (sizes[askers, None] + sizes - shared)
-    partners = np.argpartition(-similarity, min(k, len(block)) - 1, axis=1)[:, :k]
+    badness = np.arange(len(block)) * _TIE_STEP - similarity
+    partners = np.argpartition(badness, min(k, len(block)) - 1, axis=1)[:, :k]
     best = np.take_along_axis(similarity, partners, axis=1)
     overlapping = best > 0
     return pa.record_batch(
@@ -177,3 +172,24 @@ def _best_in_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
             "similarity": best[overlapping],
         }
     )
+
+
+def _shared_items(sets: pa.ListArray, wanted: np.ndarray) -> np.ndarray:
+    """How many items each wanted set shares with each other set, by multiplying 0/1 matrices.
+
+    Only items that a wanted set and a second set have get a column.
+    """
+    holders = np.repeat(np.arange(len(sets)), sets.value_lengths())
+    _, items, copies = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
+    has_column = (copies > 1) & (np.bincount(items, weights=wanted[holders]) > 0)
+    kept = has_column[items]
+    holders, columns = holders[kept], (np.cumsum(has_column) - 1)[items[kept]]
+
+    shared = np.zeros((np.count_nonzero(wanted), len(sets)))
+    stripes, columns = np.divmod(columns, _MATRIX_COLUMNS)
+    for stripe in np.unique(stripes):
+        inside = stripes == stripe
+        matrix = np.zeros((len(sets), columns[inside].max() + 1), dtype=np.float32)
+        matrix[holders[inside], columns[inside]] = 1
+        shared += matrix[wanted] @ matrix.T
+    return shared
