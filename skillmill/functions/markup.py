@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Container, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 from html import unescape
 from typing import NamedTuple
@@ -123,22 +123,26 @@ class _Element:
     name: str = ""
     depth: int = 0
     parent: _Element | None = None
+    stops: dict[str, _Element] = field(default_factory=dict)
+    """Where each tag's search upward from here ended, so a deep page is not climbed again."""
 
     def after(self, tag: str) -> tuple[int, _Element]:
         """The depth down to which ``tag`` closes elements, and the innermost one after it."""
-        if tag.startswith("/"):
-            inner = self._without(*_ENDED_BY_END.get(tag[1:], ({tag[1:]}, _INLINE_SCOPES)))
-            return inner.depth, inner
-        inner = self._without({"p"}, _INLINE_SCOPES) if tag in _BLOCKS else self
+        inner = self
+        if tag in _BLOCKS:
+            inner = inner._ended_by("p", {"p"}, _INLINE_SCOPES)
         if tag in _ENDED_BY_START:
-            inner = inner._without(*_ENDED_BY_START[tag])
-        opens = tag and tag not in _VOID
+            inner = inner._ended_by(tag, *_ENDED_BY_START[tag])
+        if tag.startswith("/"):
+            inner = inner._ended_by(tag, *_ENDED_BY_END.get(tag[1:], ({tag[1:]}, _INLINE_SCOPES)))
+        opens = tag[:1].isalpha() and tag not in _VOID
         return inner.depth, _Element(tag, inner.depth + 1, inner) if opens else inner
 
-    def _without(self, names: Container[str], bounds: Container[str]) -> _Element:
+    def _ended_by(self, tag: str, names: Container[str], bounds: Container[str]) -> _Element:
         element = self
         while element.parent and element.name not in names and element.name not in bounds:
-            element = element.parent
+            element = element.stops.get(tag, element.parent)
+        self.stops[tag] = element
         return element.parent if element.name in names else self
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from skillmill.functions.skills import SKILL_CHARACTERS, SKILL_SUFFIXES
 from skillmill.functions.text import WORD_CHARACTERS, regex_literal, words
 from skillmill.operators.joins import Lookup, lookup_join
-from skillmill.runtime import materialize
+from skillmill.runtime import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Java looks behind by whole code points only if the pattern has one beyond the 16-bit range.
 _AT_WORD_START = f"(?<![{WORD_CHARACTERS}\N{DESERET CAPITAL LETTER LONG I}])"
@@ -51,21 +53,10 @@ class PhraseFinder:
     def _scan(self, text: str) -> Column:
         shared = self._automaton
 
-        def is_word(neighbour: str) -> bool:
-            return neighbour.isalpha() or neighbour.isdecimal()
-
-        def phrases_in(value: str | None) -> list[str]:
-            found = set()
-            for last, phrase in shared.value.iter(value) if value and shared.value else ():
-                first = last - len(phrase) + 1
-                before, after = value[first - 1 : first], value[last + 1 : last + 2]
-                if not (is_word(before) or is_word(after) or after in SKILL_SUFFIXES):
-                    found.add(phrase)
-            return list(found)
-
-        @F.pandas_udf("array<string>")
-        def named_phrases(texts: pd.Series) -> pd.Series:
-            return texts.map(phrases_in)
+        @F.arrow_udf("array<string>")
+        def named_phrases(texts: pa.Array) -> pa.Array:
+            found = [_phrases_in(value, shared.value) for value in texts.to_pylist()]
+            return pa.array(found, pa.list_(pa.string()))
 
         return named_phrases(text)
 
@@ -100,6 +91,20 @@ class PhraseFinder:
         return F.array_distinct(F.transform(clues, lambda clue: F.xxhash64(clue)))
 
 
+def _phrases_in(text: str | None, automaton: ahocorasick.Automaton) -> list[str]:
+    found = set()
+    for last, phrase in automaton.iter(text) if text and automaton else ():
+        first = last - len(phrase) + 1
+        before, after = text[first - 1 : first], text[last + 1 : last + 2]
+        if not (_is_word(before) or _is_word(after) or after in SKILL_SUFFIXES):
+            found.add(phrase)
+    return list(found)
+
+
+def _is_word(character: str) -> bool:
+    return character.isalpha() or character.isdecimal()
+
+
 def _word_pairs(text: str) -> Column:
     """Each two neighbouring words with what stands between them."""
     spans = F.regexp_extract_all(text, F.lit(f"(?=({_WORD}{_GAP}++{_WORD})|){_WORD}"), 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from skillmill.functions.text import leading_parts
 from skillmill.operators.hierarchy import ancestor_lines
 from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.plans.registry.records import coded_records
-from skillmill.runtime import materialize
+from skillmill.runtime import materialize, side_by_side
 from skillmill.sources.tables import read_table
 
 
@@ -38,10 +40,14 @@ def activity_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Companies that have had the same set of codes count at the same nodes. The registry is therefore
     reduced to those sets first, and only the sets are expanded along the tree.
     """
-    ancestors = Lookup(code_ancestors(read_dictionary(spark, data_dir)), "code")
     records = coded_records(read_table(spark, data_dir, "registry_records"))
     usage = records.groupBy(F.col("okved").alias("code"), "inn").agg(F.count("*").alias("records"))
-    usage = ancestors.join(materialize(usage), "left_semi")
+    ancestors, usage = side_by_side(
+        spark,
+        lambda: Lookup(code_ancestors(read_dictionary(spark, data_dir)), "code"),
+        partial(materialize, usage),
+    )
+    usage = ancestors.join(usage, "left_semi")
 
     per_code = usage.groupBy("code").agg(F.sum("records").alias("records"))
     totals = (

@@ -62,7 +62,10 @@ def telecom_employer_profiles(
 
 
 def employer_daily_skill_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skill texts of each employer's vacancies, joined in table order into one text per day."""
+    """The skill texts of each employer's vacancies, joined in table order into one text per day.
+
+    A day's text is a single value. Where that could pass 2 GB, use ``concat_parts`` instead.
+    """
     vacancies = read_vacancies(spark, data_dir, "fetched_at", "key_skills")
     usable = vacancies.where("company_name IS NOT NULL AND key_skills IS NOT NULL")
     dated = with_employer(usable).withColumn("day", utc_day("fetched_at"))

@@ -32,8 +32,10 @@ ship_with_tasks(__name__)
 
 Members = Literal["all", "first"]
 
+# The size of a zip beyond which several tasks read it, and the JSON in each run of its members.
 LARGE_ARCHIVE_BYTES = 4 << 20
 RANGE_BYTES = 16 << 20
+
 _BATCH_CHARACTERS = 4 << 20
 _VERDICT = ["state", "members", "records", "detail"]
 _FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"

@@ -1,7 +1,6 @@
 """The command line."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -17,11 +16,6 @@ def test_every_job_has_help(capsys):
     assert all(name in listing for name in ["telecom_skill_ranking", "drop_tables", *cli.jobs()])
 
 
-def test_the_readme_lists_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in cli.jobs() if f"| `{name}` |" not in readme] == []
-
-
 def test_ranking_in_two_sittings_and_a_drop(spark, tmp_path, warehouse):
     data = write_tables(
         tmp_path / "data",

@@ -8,7 +8,7 @@ from skillmill.functions import names, skills, text
 from skillmill.functions.activity import main_code
 from skillmill.functions.json_objects import parse_object
 from skillmill.functions.markup import Pick, markup_to_text, pick_elements
-from tests.support.tables import rows_of
+from tests.support.tables import assert_rows, rows_of
 
 NBSP = "\N{NO-BREAK SPACE}"
 
@@ -96,6 +96,12 @@ def test_a_value_of_the_wrong_type_spoils_nothing_else(spark):
     assert_maps(spark, fields, {given: dict(zip("012", row)) for given, row in cases.items()})
 
 
+def test_a_text_beyond_the_parsers_default_limit_is_read_whole(spark):
+    size = 21_000_000
+    document = F.concat(F.lit('{"a": "'), F.repeat(F.col("id").cast("string"), size), F.lit('"}'))
+    assert_rows(spark.range(1).select(F.length(parse_object(document, "a string")["a"])), [(size,)])
+
+
 def test_main_code(spark):
     nested = '{"СвОКВЭД": {"СвОКВЭДОсн": {"КодОКВЭД": " 61.1"}}}'
     cases = {nested: " 61.1", json.dumps(json.loads(nested)): " 61.1", nested[:-1]: None}
@@ -119,6 +125,8 @@ def test_elements_end_where_html_implies(spark):
         "<div class=x>never closed": ["never closed"],
         "<div class=x>cut <a href='": ["cut "],
         "<img class=x>a": [""],
+        "<div class=x>a<textarea>&lt;</div></textarea>b</div>c": ["a<</div>b"],
+        "<div class=x>" + "<b></i>" * 50_000 + "deep": ["deep"],
     }
     assert_maps(spark, lambda page: pick_elements(page, found=Pick("x"))["found"], cases)
 

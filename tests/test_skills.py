@@ -78,6 +78,17 @@ def test_long_lists_count_in_full(spark, tmp_path):
     assert_rows(network.skill_pairs(spark, data.dir), data.stated("skill_pairs"))
 
 
+def test_a_list_that_many_vacancies_share_counts_for_each_of_them(spark, tmp_path):
+    lists = ["a, b, c"] * 6 + ["c, b, a, a"] * 4 + ["a, b", "c, d", None]
+    data = write_tables(
+        tmp_path,
+        registry_records=[dump_record(1, 'АО "Нурк"', "61")],
+        stored_vacancies=[stored(number, "Нурк", skills) for number, skills in enumerate(lists)],
+    )
+    expected = [("a, b", 2, 11), ("a, c", 2, 10), ("b, c", 2, 10), ("a, b, c", 3, 10)]
+    assert_rows(network.frequent_skill_sets(spark, data.dir), expected)
+
+
 def test_centrality_is_near_the_fixed_point(spark, tables):
     place, weights = weight_matrix(tables)
     size, strengths = len(place), weights.sum(axis=0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skillmill.errors import ConfigurationError
 from skillmill.filesystem import locate, publishing
-from skillmill.runtime import shared_folder, side_by_side
+from skillmill.runtime import materialize, shared_folder, side_by_side, stash
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.ranking_json import write_ranking_json
 from skillmill.sinks.warehouse import Warehouse
@@ -99,6 +99,16 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in Warehouse.scratch(spark).folder
 
 
+@pytest.mark.parametrize("store", [materialize, stash])
+def test_stored_rows_outlive_their_source_and_all_that_executors_hold(spark, warehouse, store):
+    warehouse.append("t", spark.range(100))
+    counts = store(warehouse.read("t").groupBy((F.col("id") % 2).alias("key")).count())
+    warehouse.drop("t")
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert_rows(counts, [(0, 50), (1, 50)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError):
