@@ -9,6 +9,7 @@ from skillmill.operators.joins import Lookup
 from skillmill.runtime import materialize_measured, task_count
 
 EDGES_PER_SLICE = 10_000
+MIN_EDGES_PER_TASK = 100_000
 
 _STATE = ["slices", "strength", "neighbours", "score", "residual", "direction"]
 
@@ -82,13 +83,18 @@ def _advance(state: DataFrame, sums: dict[str, float]) -> DataFrame:
 
 
 def _routes(edges: DataFrame, degrees: Lookup) -> DataFrame:
-    """For each slice of a node's edges, the ``targets`` and the share of its value each gets."""
+    """For each slice of a node's edges, the ``targets`` and the share of its value each gets.
+
+    Every pass runs one task per partition, so a small graph gets no more than it can keep busy.
+    """
+    size = degrees.table.agg(F.sum("neighbours")).first()[0] or 0
+    tasks = min(task_count(edges.sparkSession), 2 + size // MIN_EDGES_PER_TASK)
     target = F.struct("neighbour", (F.col("weight") / F.col("strength")).alias("share"))
     its_slice = F.pmod(F.xxhash64("neighbour"), "slices")
     return (
         degrees.join(edges)
         .select("node", its_slice.alias("slice"), target.alias("target"))
-        .repartition(task_count(edges.sparkSession), "node", "slice")
+        .repartition(tasks, "node", "slice")
         .groupBy("node", "slice")
         .agg(F.collect_list("target").alias("targets"))
     )

@@ -67,7 +67,7 @@ def top_skills_by_group(vacancies: DataFrame, members: DataFrame, group: str, k:
     combinations = members.groupBy("employer").agg(
         F.sort_array(F.collect_set(group)).alias("groups")
     )
-    grouped = lookup_join(with_employer(vacancies), combinations, "employer")
+    grouped = lookup_join(with_employer(vacancies).drop("company_name"), combinations, "employer")
     counts = count_mentions(grouped, ["groups"]).withColumn(group, F.explode("groups"))
     return top_skills(merge_counts(counts, [group]), k, [group])
 
