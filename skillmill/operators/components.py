@@ -70,12 +70,16 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     numbered = ends.take(by_hash).dictionary_encode()
     numbers = np.empty(len(ends), dtype=np.int64)
     numbers[by_hash] = numbered.indices.to_numpy()
-    a, b = np.split(numbers, 2)
+    root = least_reachable(*np.split(numbers, 2), len(numbered.dictionary))
+    return pa.record_batch({"a": numbered.dictionary, "b": numbered.dictionary.take(root)})
+
 
+def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of ``nodes`` nodes, numbered from 0, the least one that the edges (a, b) lead to."""
     # Hang the greater root of each edge under the lesser, then point every node at its root.
-    root = np.arange(len(numbered.dictionary))
+    root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.record_batch({"a": numbered.dictionary, "b": numbered.dictionary.take(root)})
+    return root
