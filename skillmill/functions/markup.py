@@ -1,17 +1,17 @@
 """Pick elements out of captured web pages.
 
 Where an element ends depends on nesting and on the end tags that HTML lets a page leave out, which
-no built-in expression can follow. Pages are therefore scanned in Arrow batches, once for all the
-elements wanted and without building a tree.
+no built-in expression can follow. Pages therefore go through the standard library's HTML parser in
+Arrow batches, once for all the elements wanted. That parser knows no implied ends; they are here.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterable
-from dataclasses import dataclass, field
-from functools import cache
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
+from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,21 +22,6 @@ from skillmill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        (?!(?:script|style|title|textarea)[\s/>]) (/?[a-z]{_ATTRIBUTES})>       # a tag
-      | (?:title|textarea){_ATTRIBUTES}> (.*?) (?:</(?:title|textarea)\s*>|\Z)  # tagless text
-      | script.*?(?:</script\s*>|\Z) | style.*?(?:</style\s*>|\Z)               # code
-      | !--(?:-?>|.*?(?:--!?>|\Z)) | [!?/][^>]*+>?                              # a comment
-      | [a-z].*                                                                 # a cut-off tag
-    )""",
-    _FLAGS,
-)
-_TAG_NAME = re.compile(r"/?[^\s/]*", _FLAGS)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
-
 # Element categories of the HTML standard's tree construction rules.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -49,10 +34,17 @@ _TABLES = frozenset({"table", "template"})
 _ROW_GROUPS = frozenset({"tbody", "tfoot", "thead"})
 _ITEM_SCOPES = (_BLOCKS | _SCOPES) - {"address", "div", "p"}
 _INLINE_SCOPES = _BLOCKS | _SCOPES
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_FOREIGN = ("math", "svg")
+_CODE = ("script", "style")
+_TAGLESS = (*_CODE, "textarea", "title")
+
+# Some releases of the parser miss the end of a tagless element if its end tag has attributes.
+_PADDED_END = re.compile(rf"</({'|'.join(_TAGLESS)})[\s/][^<>]*>", re.ASCII | re.IGNORECASE)
 
 # Start tag -> the open elements that it ends, and the elements that it cannot reach beyond.
 _ENDED_BY_START = {
-    "a": ({"a"}, _INLINE_SCOPES),
+    "a": ({"a"}, _SCOPES),
     "li": ({"li"}, _ITEM_SCOPES),
     "option": ({"option"}, _INLINE_SCOPES),
     "tr": ({"tr"}, _TABLES),
@@ -63,7 +55,7 @@ _ENDED_BY_START = {
 }
 # End tag -> the same; any other end tag ends its own element within the nearest block.
 _ENDED_BY_END = {
-    **{name: ({name}, _SCOPES) for name in _BLOCKS | {"button"}},
+    **{name: ({name}, _SCOPES) for name in _BLOCKS | _FORMATTING | {"button"}},
     **{name: ({name}, _TABLES) for name in _SCOPES | _ROW_GROUPS | {"tr"}},
     **dict.fromkeys(_HEADINGS, (_HEADINGS, _SCOPES)),
     "li": ({"li"}, _SCOPES | {"ol", "ul"}),
@@ -99,8 +91,7 @@ def pick_elements(html: Column | str, **picks: Pick) -> Column:
 
     @F.arrow_udf(", ".join(f"`{name}` array<string>" for name in picks))
     def page_elements(pages: pa.Array) -> pa.Array:
-        scanner = _Scanner(picks)
-        return pa.array([scanner.scan(page or "") for page in pages.to_pylist()], layout)
+        return pa.array([_Page(page or "", picks).found for page in pages.to_pylist()], layout)
 
     return page_elements(html)
 
@@ -110,96 +101,88 @@ def markup_to_text(markup: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def markup_text(values: pa.Array) -> pa.Array:
-        texts = [value and _text(_split(value)[1]) for value in values.to_pylist()]
+        texts = [value and "".join(_Page(value, {}).texts) for value in values.to_pylist()]
         return pa.array(texts, pa.string())
 
     return markup_text(markup)
 
 
-@dataclass(eq=False)
-class _Element:
-    """An open element, linked to the one around it."""
+class _Page(HTMLParser):
+    """A parsed page: its ``texts`` in order, and the values ``found`` for each pick."""
 
-    name: str = ""
-    depth: int = 0
-    parent: _Element | None = None
-    stops: dict[str, _Element] = field(default_factory=dict)
-    """Where each tag's search upward from here ended, so a deep page is not climbed again."""
-
-    def after(self, tag: str) -> tuple[int, _Element]:
-        """The depth down to which ``tag`` closes elements, and the innermost one after it."""
-        inner = self
-        if tag in _BLOCKS:
-            inner = inner._ended_by("p", {"p"}, _INLINE_SCOPES)
-        if tag in _ENDED_BY_START:
-            inner = inner._ended_by(tag, *_ENDED_BY_START[tag])
-        if tag.startswith("/"):
-            inner = inner._ended_by(tag, *_ENDED_BY_END.get(tag[1:], ({tag[1:]}, _INLINE_SCOPES)))
-        opens = tag[:1].isalpha() and tag not in _VOID
-        return inner.depth, _Element(tag, inner.depth + 1, inner) if opens else inner
+    CDATA_CONTENT_ELEMENTS = _TAGLESS
 
-    def _ended_by(self, tag: str, names: Container[str], bounds: Container[str]) -> _Element:
-        element = self
-        while element.parent and element.name not in names and element.name not in bounds:
-            element = element.stops.get(tag, element.parent)
-        self.stops[tag] = element
-        return element.parent if element.name in names else self
-
-
-class _Scanner:
-    """Scans one batch. Its pages repeat the same tags in the same places, so those are cached."""
-
-    def __init__(self, picks: dict[str, Pick]):
+    def __init__(self, markup: str, picks: dict[str, Pick]):
+        super().__init__()
+        self.texts: list[str] = []
+        self.found: dict[str, list[str]] = {name: [] for name in picks}
         self._picks = picks
-        clues = (pick.css_class or pick.element_id or "" for pick in picks.values())
-        self._has_clue = re.compile("|".join(map(re.escape, ["&#", *clues]))).search
-        self._document = _Element()
-        self._meaning = cache(self._read_tag)
-        self._after = cache(_Element.after)
-
-    def scan(self, page: str) -> dict[str, list[str]]:
-        tags, texts = _split(page)
-        found = {name: [] for name in self._picks}
-        reading = []  # picked elements still open: depth, pick, place in found, place in texts
-        inner = self._document
-        for place, (tag, fitting) in enumerate(map(self._meaning, tags)):
-            depth, inner = self._after(inner, tag)
-            while reading and reading[-1][0] > depth:
-                _, name, slot, start = reading.pop()
-                found[name][slot] = _text(texts[start : 2 * place + 1])
-            for name, pick, value in fitting:
-                around = (outer for level, outer, _, _ in reading if level <= depth)
-                if (pick.every or not found[name]) and (not pick.inside or pick.inside in around):
-                    if not pick.attribute and inner.depth > depth:
-                        reading.append((inner.depth, name, len(found[name]), 2 * place + 1))
-                    found[name].append(value)
-        for _, name, slot, start in reading:
-            found[name][slot] = _text(texts[start:])
-        return found
-
-    def _read_tag(self, written: str | None) -> tuple[str, list[tuple[str, Pick, str]]]:
-        """The tag's name, and the picks that fit it with the attribute that each takes."""
-        tag = _TAG_NAME.match(written or "").group().lower()
-        if not tag or tag.startswith("/") or not self._has_clue(written):
-            return tag, []
-        attributes = {
-            name.lower(): unescape(double or single or bare)
-            for name, double, single, bare in reversed(_ATTRIBUTE.findall(written, len(tag)))
-        }
-        return tag, [
-            (name, pick, attributes.get(pick.attribute, ""))
-            for name, pick in self._picks.items()
-            if pick.fits(tag, attributes)
-        ]
-
-
-def _split(markup: str) -> tuple[list[str | None], list[str | None]]:
-    """The tags, None for other markup, and the texts; those from ``2 * n + 1`` follow tag n."""
-    texts = _MARKUP.split(markup)
-    tags = texts[1::3]
-    del texts[1::3]
-    return tags, texts
-
-
-def _text(pieces: Iterable[str | None]) -> str:
-    return "".join([unescape(piece) if "&" in piece else piece for piece in pieces if piece])
+        # Each open element's tag and readings: the pick, its place in found and the first text.
+        self._open: list[tuple[str, list[tuple[str, int, int]]] | None] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._reading = dict.fromkeys(picks, 0)
+        # The added "<" flushes the last text. Closing would also turn a cut-off tag into text.
+        self.feed(_PADDED_END.sub(r"</\1>", markup) + "<")
+        self._close_from(0)
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _BLOCKS and self._depths["p"]:
+            self._end({"p"}, _INLINE_SCOPES)
+        if tag in _ENDED_BY_START:
+            self._end(*_ENDED_BY_START[tag])
+        attributes = {name: value or "" for name, value in reversed(attrs)}
+        readings = []
+        for name, pick in self._picks.items():
+            is_due = pick.every or not self.found[name]
+            if is_due and self._reading.get(pick.inside, True) and pick.fits(tag, attributes):
+                if not pick.attribute:
+                    readings.append((name, len(self.found[name]), len(self.texts)))
+                self.found[name].append(attributes.get(pick.attribute, ""))
+        if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
+            self._open.append((tag, readings))
+            for name, _, _ in readings:
+                self._reading[name] += 1
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag in _TAGLESS or self._innermost(_FOREIGN) >= 0:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        self._end(*_ENDED_BY_END.get(tag, ([tag], _INLINE_SCOPES)))
+
+    def handle_data(self, data: str) -> None:
+        if self.cdata_elem not in _CODE:
+            self.texts.append(unescape(data) if self.cdata_elem else data)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """In HTML, ``<![...>`` is a comment; the inherited method fails on most of them."""
+        return self.parse_bogus_comment(i, report)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=-1)
+
+    def _end(self, tags: Iterable[str], bounds: Iterable[str]) -> None:
+        """End the innermost of ``tags``, unless one of ``bounds`` is open inside it."""
+        depth = self._innermost(tags)
+        if depth < 0:
+            return
+        if depth == len(self._open) - 1:
+            self._close_from(depth)
+        elif self._innermost(bounds) <= depth:
+            outlived = self._open[depth][0] in _FORMATTING and self._innermost(_BLOCKS) > depth
+            (self._close if outlived else self._close_from)(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            if self._open[-1]:
+                self._close(-1)
+            self._open.pop()
+
+    def _close(self, depth: int) -> None:
+        (tag, readings), self._open[depth] = self._open[depth], None
+        self._depths[tag].pop()
+        for name, place, first_text in readings:
+            self.found[name][place] = "".join(self.texts[first_text:])
+            self._reading[name] -= 1

@@ -63,11 +63,6 @@ def leading_parts(text: Column | str) -> Column:
     return F.when(F.length(text) > 0, F.transform(lengths, lambda n: F.left(text, n)))
 
 
-def regex_literal(text: Column | str) -> Column:
-    """A regular expression that matches exactly ``text``."""
-    return F.concat(F.lit(r"\Q"), F.replace(text, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-
-
 def fold_unicode(text: Column | str) -> Column:
     """Unicode NFKC, then lower case. Spark has no normalizer, so apply it to distinct values."""
 

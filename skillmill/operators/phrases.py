@@ -10,16 +10,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillmill.functions.skills import SKILL_CHARACTERS, SKILL_SUFFIXES
-from skillmill.functions.text import WORD_CHARACTERS, regex_literal, words
+from skillmill.functions.skills import SKILL_SUFFIXES
 from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Java looks behind by whole code points only if the pattern has one beyond the 16-bit range.
-_AT_WORD_START = f"(?<![{WORD_CHARACTERS}\N{DESERET CAPITAL LETTER LONG I}])"
-_WORD, _GAP = f"[{WORD_CHARACTERS}]++", f"[^{WORD_CHARACTERS}]"
+# Clues are runs of characters that every Unicode version counts as letters or digits, so they lose
+# no match whichever version the JVM has. Only ``_stands_alone`` decides where a word ends.
+_CLUE_CHARACTERS = "0-9A-Za-zА-яЁё"
+_WORD, _GAP = f"[{_CLUE_CHARACTERS}]++", f"[^{_CLUE_CHARACTERS}]"
 
 
 class PhraseFinder:
@@ -41,14 +41,10 @@ class PhraseFinder:
         clues = materialize(rows.select(row_id, self._clues(text).alias("clues")))
         hits = self._index.join(clues.select(row_id, F.explode("clues").alias("clue")))
         suspects = hits.groupBy(row_id).agg(F.collect_list("phrase").alias(name))
-
-        def occurs(phrase: Column) -> Column:
-            ends = F.lit(f"(?![{SKILL_CHARACTERS}])")
-            pattern = F.concat(F.lit(_AT_WORD_START), regex_literal(phrase), ends)
-            return F.contains(text, phrase) & F.regexp_like(text, pattern)
-
-        found = F.filter(F.coalesce(name, F.array()), occurs)
-        return rows.join(suspects, row_id, "left").withColumn(name, found)
+        suspected = rows.join(suspects, row_id, "left")
+        doubtful_text = F.when(F.col(name).isNotNull(), F.col(text))
+        confirm = F.arrow_udf(_confirmed, "array<string>")
+        return suspected.withColumn(name, confirm(doubtful_text, name))
 
     def _scan(self, text: str) -> Column:
         shared = self._automaton
@@ -75,7 +71,7 @@ class PhraseFinder:
         That is two of its words if it has several, else its one word, else its first character.
         """
         pairs = _word_pairs("phrase")
-        single = F.coalesce(F.get(words("phrase"), 0), F.substring("phrase", 1, 1))
+        single = F.coalesce(F.get(_words("phrase"), 0), F.substring("phrase", 1, 1))
         clues = F.when(F.size(pairs) > 0, pairs).otherwise(F.array(single))
         choices = self._vocabulary.table.select("phrase", F.explode(clues).alias("clue"))
         rated = lookup_join(choices, choices.groupBy("clue").count(), "clue")
@@ -87,24 +83,41 @@ class PhraseFinder:
         wordless = self._vocabulary.table.where(~F.col("phrase").rlike(_WORD))
         symbols = wordless.agg(F.collect_set(F.substring("phrase", 1, 1))).first()[0]
         present = F.filter(F.lit(symbols).cast("array<string>"), lambda s: F.contains(text, s))
-        clues = F.concat(words(text), _word_pairs(text), present)
+        clues = F.concat(_words(text), _word_pairs(text), present)
         return F.array_distinct(F.transform(clues, lambda clue: F.xxhash64(clue)))
 
 
 def _phrases_in(text: str | None, automaton: ahocorasick.Automaton) -> list[str]:
-    found = set()
-    for last, phrase in automaton.iter(text) if text and automaton else ():
-        first = last - len(phrase) + 1
-        before, after = text[first - 1 : first], text[last + 1 : last + 2]
-        if not (_is_word(before) or _is_word(after) or after in SKILL_SUFFIXES):
-            found.add(phrase)
-    return list(found)
+    places = automaton.iter(text) if text and automaton else ()
+    return list({p for last, p in places if _stands_alone(text, last + 1 - len(p), last + 1)})
+
+
+def _confirmed(texts: pa.Array, suspects: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), suspects.to_pylist())
+    named = [[phrase for phrase in phrases or () if _names(text, phrase)] for text, phrases in rows]
+    return pa.array(named, pa.list_(pa.string()))
+
+
+def _names(text: str, phrase: str) -> bool:
+    start = text.find(phrase)
+    while start >= 0 and not _stands_alone(text, start, start + len(phrase)):
+        start = text.find(phrase, start + 1)
+    return start >= 0
+
+
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    before, after = text[start - 1 : start], text[end : end + 1]
+    return not (_is_word(before) or _is_word(after) or after in SKILL_SUFFIXES)
 
 
 def _is_word(character: str) -> bool:
     return character.isalpha() or character.isdecimal()
 
 
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def _word_pairs(text: str) -> Column:
     """Each two neighbouring words with what stands between them."""
     spans = F.regexp_extract_all(text, F.lit(f"(?=({_WORD}{_GAP}++{_WORD})|){_WORD}"), 1)

@@ -66,13 +66,6 @@ def test_json_strings_are_escaped_like_pythons(spark):
     assert_maps(spark, text.json_string, {s: json.dumps(s, ensure_ascii=False) for s in samples})
 
 
-def test_regex_literal_matches_only_itself(spark):
-    def matches(given):
-        return F.regexp_substr(F.concat(F.lit("axb"), given), text.regex_literal(given)) == given
-
-    assert_maps(spark, matches, dict.fromkeys(["a.b", "C++", "(", "\\E[", "\\", "\\Q"], True))
-
-
 def test_only_complete_valid_objects_parse(spark):
     invalid = [None, "", "null", "1", '[{"a": "x"}]', '{"a": "x"', '{"a": "x"}}', '{"a": "x"} {}']
     invalid += ['{"a": "x"},{}', "{'a': 'x'}", '{"a": "x", "z": NaN}', '{"a": "x",}', '{"a": "\n"}']
@@ -121,6 +114,13 @@ def test_elements_end_where_html_implies(spark):
         "<div class=x>a</span></p>b</div>c": ["ab"],
         "<span><div class=x>a</span>b</div>c": ["ab"],
         "<a class=x><div>a</div></a>b": ["a"],
+        "<a class=x><p>a</a>b": ["a"],
+        "<b><div class=x>a</b>b</div>c": ["ab"],
+        "<svg><title/></svg><p class=x>a": ["a"],
+        "<svg><path class=x /><g>a</g></svg>": [""],
+        "<div class=x />a</div>b": ["a"],
+        "<script>1</script x><p class=x>a": ["a"],
+        "<p class=x>a<![odd]>b &amp": ["ab &"],
         "<h1 class=x>a</h2>b": ["a"],
         "<div class=x>never closed": ["never closed"],
         "<div class=x>cut <a href='": ["cut "],
