@@ -12,6 +12,14 @@ class ConfigurationError(SkillmillError):
 class BrokenArchiveError(SkillmillError):
     """A strict load met an archive that cannot be read to its end."""
 
+    def __init__(self, message: str, archive: int | str | None = None):
+        super().__init__(message)
+        self.archive = archive
+
+
+class LayoutError(SkillmillError, ValueError):
+    """A stored table has other columns than the job that is about to write to it needs."""
+
 
 class BadLinkError(SkillmillError):
     """A strict load met a link whose vacancy is missing or incomplete."""

@@ -21,7 +21,7 @@ from skillmill.plans.employers.matching import (
     with_employer,
 )
 from skillmill.plans.registry.records import coded_records
-from skillmill.sinks.files import write_files
+from skillmill.sinks.files import new_edition, write_files
 from skillmill.sinks.ranking_json import (
     RANKING_FILE,
     ranking_document,
@@ -123,7 +123,8 @@ def ranking_json_by_search(
 ) -> DataFrame:
     """Write one JSON ranking of the trade's skills for each search text and area.
 
-    A file is named by the area, a readable hint of the search text and that text's digest.
+    A file is named by the area, a readable hint of the search text and that text's digest. Each
+    run publishes a new folder, which the file CURRENT names, so no earlier ranking lingers in it.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     search = ["search_text", "area"]
@@ -141,6 +142,6 @@ def ranking_json_by_search(
     )
     hint = F.regexp_replace("search_text", "[^A-Za-z0-9]+", "-")
     name = F.format_string("area-%d-%.40s-%s.json", "area", hint, F.md5("search_text"))
-    folder = warehouse.path(SEARCH_RANKINGS_FOLDER)
-    written = write_files(documents, folder, name, F.col("document"), keep=documents.columns)
+    with new_edition(warehouse.path(SEARCH_RANKINGS_FOLDER)) as folder:
+        written = write_files(documents, folder, name, F.col("document"), keep=documents.columns)
     return written.select(*documents.columns)

@@ -74,11 +74,15 @@ def stash(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, for the state of a loop.
 
     A checkpoint inherits the size estimate of its plan, and in a loop that joins its own result
-    that number grows until planning stalls. A table is estimated afresh from its files.
+    that number grows until planning stalls. A table is estimated afresh from its files, and can be
+    read by column. Its folder, which is made here, is removed when the application ends.
     """
-    folder = scratch_folder(rows.sparkSession, "stash")
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stash")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(

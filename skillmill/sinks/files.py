@@ -1,16 +1,20 @@
-"""Write each row as a file of its own."""
+"""Write each row as a file of its own, and publish sets of files as a whole."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillmill.filesystem import publishing, qualify
+from skillmill.filesystem import open_file, publishing, qualify
 from skillmill.runtime import materialize
 
+CURRENT_FILE = "CURRENT"
+
 
 def write_files(
     rows: DataFrame, folder: str, name: Column, content: Column, keep: list[str]
@@ -38,3 +42,21 @@ def write_files(
             yield batch.drop_columns("_content")
 
     return materialize(planned.mapInArrow(write, planned.drop("_content").schema))
+
+
+@contextmanager
+def new_edition(folder: str) -> Iterator[str]:
+    """An empty subfolder that becomes the ``current_edition`` once the block has filled it.
+
+    Readers see the old set of files or the new one, never a mix or a file that is out of date.
+    """
+    edition = f"edition-{uuid.uuid4().hex}"
+    yield f"{folder}/{edition}"
+    with publishing(f"{folder}/{CURRENT_FILE}") as pointer:
+        pointer.write(edition.encode())
+
+
+def current_edition(folder: str) -> str:
+    """The subfolder with the files that were published last; absent if there were none."""
+    with open_file(f"{folder}/{CURRENT_FILE}") as pointer:
+        return f"{folder}/{pointer.read().decode()}"

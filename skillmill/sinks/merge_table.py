@@ -28,9 +28,10 @@ class MergeTable:
 
     ``combine`` reduces rows to one per key (the latest, a sum, ...) and must give the same result
     however they are grouped beforehand. A merge writes the combined batch into a new folder, and
-    reading combines the pending batches with the last full copy. Every ``max_pending`` merges the
-    full copy is rewritten. A folder counts only once its marker exists, so a merge that stops half
-    way leaves the table as it was. There must be one writer at a time.
+    reading combines the pending batches with the last full copy. That copy is rewritten only when
+    ``max_pending`` batches wait and are together as large as it is, so all copies ever written
+    take at most twice the room of the batches. A folder counts only once its marker exists, so a
+    merge that stops half way leaves the table as it was. There must be one writer at a time.
     """
 
     def __init__(
@@ -68,7 +69,7 @@ class MergeTable:
         """Merge a batch. If its ``label`` has been merged before, do nothing and return False."""
         if label is not None and str(label) in self.labels():
             return False
-        if len(self._live()) > self._max_pending:
+        if self._is_worth_compacting():
             self.compact()
         self._commit(self._combine(changes), "batch", "" if label is None else str(label))
         return True
@@ -88,6 +89,19 @@ class MergeTable:
             system.delete_dir(path)
             self._written_here.remove(folder)
 
+    def superseded(self) -> list[str]:
+        """The folders that no reader needs any more, for whoever expires the storage."""
+        folders = [f"{self._folder}/{c.folder}" for c in self._commits()[: -len(self._live())]]
+        return list(filter(filesystem.exists, folders))
+
+    def _is_worth_compacting(self) -> bool:
+        live = self._live()
+        if len(live) <= self._max_pending:
+            return False
+        files = (filesystem.list_folder(f"{self._folder}/{commit.folder}") for commit in live)
+        oldest, *pending = (sum(file.size for file in folder) for folder in files)
+        return sum(pending) >= oldest
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = _Commit(f"{len(self._commits()):012d}", kind, uuid.uuid4().hex, label)
         rows.to(self.versions().schema).write.parquet(f"{self._folder}/{commit.folder}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.filesystem import list_folder, locate, publishing, qualify
@@ -55,3 +55,12 @@ def write_ranking_json(
                     left -= len(chunk)
         target.write(_CLOSE.encode() if parts else b"")
     system.delete_dir(staging_path)
+
+
+def read_ranking_json(spark: SparkSession, path: str) -> DataFrame:
+    """The rows (skill, mentions) of a written ranking, parsed line by line."""
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value").startswith(" "))
+    entry = F.concat(F.lit("{"), F.rtrim("value", F.lit(",")), F.lit("}"))
+    return lines.select(F.explode(F.from_json(entry, "map<string, bigint>"))).toDF(
+        "skill", "mentions"
+    )

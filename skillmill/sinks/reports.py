@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skillmill.sinks.warehouse import Warehouse
 
@@ -29,6 +31,15 @@ def report_findings(warehouse: Warehouse, table: str, findings: DataFrame, what:
     return found
 
 
+def append_findings(warehouse: Warehouse, table: str, findings: DataFrame, what: str) -> int:
+    """Add this load's findings to those of earlier loads, under a new ``load_id``."""
+    load_id = uuid.uuid4().hex
+    found = warehouse.append(table, findings.withColumn("load_id", F.lit(load_id)))
+    if found:
+        log.warning("%d %s; table %s lists them under load %s", found, what, table, load_id)
+    return found
+
+
 def report_broken_archives(warehouse: Warehouse, table: str, broken: DataFrame) -> int:
     """Store the broken archives and name the first of them in the log as well."""
     found = report_findings(warehouse, table, broken, "archives are broken")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skillmill import filesystem
+from skillmill.errors import LayoutError
 from skillmill.runtime import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -86,20 +87,42 @@ class Warehouse:
 
         Columns are matched by name, and those that ``rows`` lack are null.
         """
-        self.create(name, rows.schema, partition_by)
-        layout = self.spark.table(self._table(name)).schema
-        if unknown := set(rows.columns) - set(layout.names):
-            raise ValueError(f"table {name} has no columns {sorted(unknown)}")
-        written = Observation()
-        counted = rows.to(layout).observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(self._table(name))
-        log.info("wrote %d rows to table %s", written.get["rows"], name)
-        return written.get["rows"]
+        written = self._insert(name, rows, partition_by)
+        log.info("wrote %d rows to table %s", written, name)
+        return written
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Make the table hold exactly ``rows``, which must not be read from it."""
+        """Make the table hold exactly ``rows``.
+
+        They are written to a new table, which takes over the name only once it is complete. A
+        write that fails leaves the table as it was, or absent.
+        """
+        draft = f"{name}_draft_{uuid.uuid4().hex}"
+        try:
+            written = self._insert(draft, rows, partition_by)
+        except BaseException:
+            self.drop(draft)
+            raise
         self.drop(name)
-        return self.append(name, rows, partition_by)
+        if (home := self._home(name)) == self.path("tables", name):
+            self.spark.sql(f"ALTER TABLE {self._table(draft)} RENAME TO {self._table(name)}")
+            if partition_by:
+                self.spark.sql(f"REPAIR TABLE {self._table(name)} SYNC PARTITIONS")
+        else:
+            system, target = filesystem.locate(home)
+            system.move(filesystem.locate(self._home(draft))[1], target)
+            self.drop(draft)
+        log.info("wrote %d rows to table %s", written, name)
+        return written
+
+    def mark(self, name: str, event: str) -> None:
+        """Note that ``event`` has happened to the table; the note goes when the table does."""
+        with filesystem.publishing(f"{self._home(name)}/_{event.upper()}"):
+            log.info("table %s: %s", name, event)
+
+    def is_marked(self, name: str, event: str) -> bool:
+        """Whether ``event`` has been noted for the table."""
+        return filesystem.exists(f"{self._home(name)}/_{event.upper()}")
 
     def put_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch as a partition of its own, so that a replay cannot double it."""
@@ -116,6 +139,16 @@ class Warehouse:
                 with filesystem.publishing(f"{home}/{_DROPPED_MARK}"):
                     log.warning("dropped external table %s; its files stay in %s", name, home)
 
+    def _insert(self, name: str, rows: DataFrame, partition_by: str | None) -> int:
+        self.create(name, rows.schema, partition_by)
+        layout = self.spark.table(self._table(name)).schema
+        if unknown := set(rows.columns) - set(layout.names):
+            raise LayoutError(f"table {name} has no columns {sorted(unknown)}")
+        written = Observation()
+        counted = rows.to(layout).observe(written, F.count("*").alias("rows"))
+        counted.write.insertInto(self._table(name))
+        return written.get["rows"]
+
     def _declare(
         self, name: str, schema: StructType, partition_by: str | None, location: str | None
     ) -> None:

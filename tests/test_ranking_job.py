@@ -11,6 +11,7 @@ from skillmill.filesystem import locate
 from skillmill.plans.ranking.job import Stages, resume_skill_ranking, telecom_skill_ranking
 from skillmill.plans.ranking.upkeep import SkillTotals, incremental_skill_counts
 from skillmill.plans.skills import rankings
+from skillmill.sinks.files import current_edition
 from skillmill.sinks.ranking_json import RANKING_FILE
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.tables import read_table
@@ -132,7 +133,8 @@ def test_rankings_by_search(spark, tables, warehouse):
         expected.append((*key, len(ranking), plain.ranking_text(ranking)))
     for _ in range(2):
         assert_rows(rankings.ranking_json_by_search(spark, tables.dir, warehouse), expected)
-    files = local(warehouse, rankings.SEARCH_RANKINGS_FOLDER).iterdir()
+    edition = current_edition(warehouse.path(rankings.SEARCH_RANKINGS_FOLDER))
+    files = Path(locate(edition)[1]).iterdir()
     assert sorted(file.read_bytes() for file in files) == sorted(r[-1].encode() for r in expected)
 
 
@@ -149,7 +151,7 @@ def test_an_append_delivered_again_is_not_counted_again(spark, tmp_path, warehou
     assert_rows(after_restart.read(), [("Нурк", "Go", 3, 4)])
 
 
-def test_totals_go_on_from_the_last_counted_row_as_the_table_grows(spark, tmp_path, warehouse):
+def test_totals_go_on_as_the_table_grows(spark, tmp_path, warehouse):
     for row_ids, mentions in [(range(-9, -2), 7), (range(5), 12), ([], 12)]:
         rows = [stored(row_id, "Нурк", "Go") for row_id in row_ids]
         data = write_tables(tmp_path, stored_vacancies=rows)

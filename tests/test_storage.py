@@ -48,6 +48,22 @@ def test_a_session_without_the_catalog_finds_the_tables_again(spark, warehouse,
     assert all(file.exists() for file in files)
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+@pytest.mark.parametrize("catalog", ["", "_forgotten"])
+def test_a_table_is_replaced_whole_or_not_at_all(spark, warehouse, partition_by, catalog):
+    rows = spark.range(2).withColumn("part", F.lit("01"))
+    failing = rows.withColumn("id", F.raise_error("disk full").cast("bigint"))
+    warehouse.replace("t", rows, partition_by)
+    later = Warehouse(spark, warehouse.folder, warehouse.database + catalog)
+    for name in ("t", "new"):
+        with pytest.raises(Exception, match="disk full"):
+            later.replace(name, failing, partition_by)
+    assert later.row_count("t") == 2 and not later.exists("new")
+    later.replace("t", later.read("t").where("id = 1"), partition_by)
+    for reader in (later, Warehouse(spark, warehouse.folder, f"{warehouse.database}_next")):
+        assert_rows(reader.read("t"), [(1, "01")])
+
+
 def test_warehouses_in_different_folders_share_no_tables(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "one")).append("t", spark.range(1))
     assert not Warehouse(spark, str(tmp_path / "other")).exists("t")
@@ -69,6 +85,16 @@ def test_merges_are_folded_and_remembered(spark, warehouse):
     assert_rows(totals_table(warehouse).read(), [(0, 6), (1, 6)])
 
 
+def test_small_merges_do_not_rewrite_a_large_table(spark, warehouse):
+    table = totals_table(warehouse)
+    for size in (50_000, 1, 1, 1):
+        table.merge(spark.range(size).withColumn("n", F.lit(1)))
+    assert table.superseded() == []
+    table.compact()
+    assert len(table.superseded()) == 4
+    assert_rows(table.read().where("n > 1"), [(0, 4)])
+
+
 def test_a_stopped_merge_leaves_the_table_as_it_was(spark, warehouse):
     table = totals_table(warehouse)
     table.merge(spark.range(1).withColumn("n", F.lit(1)))
