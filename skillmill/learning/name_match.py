@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skillmill.functions.names import comparable_name
 from skillmill.functions.text import before_first
+from skillmill.operators.joins import per_distinct
 from skillmill.runtime import materialize, side_by_side
 from skillmill.sources.tables import read_table
 
@@ -39,9 +40,12 @@ def describe_pairs(pairs: DataFrame, folds: int = FOLDS) -> DataFrame:
         ((a == "") | (b == "")).cast("double"),
     )
     fold = F.pmod(F.xxhash64(F.least(a, b), F.greatest(a, b)), folds).cast("int")
-    keys = {"a": comparable_name(before_first(written, ",")), "b": comparable_name(registered)}
+    keyed = per_distinct(
+        pairs, "company_name", "a", lambda name: comparable_name(before_first(name, ","))
+    )
     return (
-        pairs.withColumns(keys)
+        per_distinct(keyed, "registry_name", "b", comparable_name)
+        .fillna("", ["a", "b"])
         .withColumn("edits", F.levenshtein(a, b))
         .withColumns({"features": features, "fold": fold})
         .drop("company_name", "registry_name", "a", "b", "edits")

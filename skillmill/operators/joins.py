@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from skillmill.runtime import materialize, materialize_measured, task_count
+from skillmill.runtime import Store, materialize, materialize_measured, task_count
 
 SLICES_PER_TASK = 4
 MIN_SLICE_ROWS = 1_000
 _BUCKETS_PER_SLICE = 64
 _FIELD_BYTES = 24
+_FILTER_WORD_BYTES = 32
+_FILTER_BITS_PER_KEY = 3
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -81,17 +84,37 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
+def may_match(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Thin ``rows`` by a Bloom filter of the keys in ``table``; no row with a match is lost.
+
+    The filter is a table of 64-bit words, as many as the broadcast threshold has room for however
+    many keys there are. With broadcasting switched off, or keys of other types, all rows stay.
+    """
+    words = broadcast_limit(rows.sparkSession) // _FILTER_WORD_BYTES
+    if words < 1 or rows.select(*on).dtypes != table.select(*on).dtypes:
+        return rows
+    digest = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(digest, 6 * _FILTER_BITS_PER_KEY), words).alias("_word")
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    bloom = table.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).drop("_word", "_bits")
+
+
 class Lookup:
     """A table computed once and measured, so that each join to it can take the right route.
 
     It is broadcast only if its measured size is within the session's broadcast threshold. Beyond
-    that it is shuffled, with the hot keys of the other side salted.
+    that it is shuffled, with the other side thinned by a Bloom filter and its hot keys salted.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str]):
+    def __init__(self, table: DataFrame, on: str | Sequence[str], store: Store = materialize):
         self.on = [on] if isinstance(on, str) else list(on)
         sizes = {field.name: F.sum(field_bytes(field)) for field in table.schema}
-        self.table, self._column_bytes = materialize_measured(table, **sizes)
+        self.table, self._column_bytes = materialize_measured(table, store, **sizes)
 
     @property
     def is_empty(self) -> bool:
@@ -118,6 +141,8 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
+        if how in ("inner", "left_semi"):
+            rows = may_match(rows, self.table, self.on)
         return salted_join(materialize(rows) if costly else rows, self.table, self.on, how)
 
 
@@ -137,3 +162,11 @@ def mark_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
     """All rows, with ``flag`` 1 where ``key`` occurs in ``members`` and 0 elsewhere."""
     marks = members.select(key).distinct().withColumn(flag, F.lit(1))
     return lookup_join(rows, marks, key, "left").withColumn(flag, F.coalesce(flag, F.lit(0)))
+
+
+def per_distinct(
+    rows: DataFrame, column: str, name: str, costly: Callable[[str], Column]
+) -> DataFrame:
+    """Add ``name``: ``costly(column)``, worked out once for each distinct value; null for null."""
+    values = rows.select(column).distinct().withColumn(name, costly(column))
+    return lookup_join(rows, values, column, "left").select(*rows.columns, name)

@@ -9,7 +9,7 @@ from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.functions.names import employer_name, name_key, romanized, short_name
 from skillmill.functions.text import before_first
 from skillmill.operators.edit_distance import MAX_EDITS
-from skillmill.operators.joins import mark_members
+from skillmill.operators.joins import mark_members, per_distinct
 from skillmill.operators.ordering import latest_per_key
 from skillmill.plans.captures.vacancies import accepted, parse_api_details
 from skillmill.plans.employers.matching import (
@@ -30,12 +30,12 @@ def match_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     or within two edits), 'normalized' and 'romanized' (normalized, in either script).
     """
     judged = read_table(spark, data_dir, "name_match_labels").where("same_company IS NOT NULL")
-    compared = judged.withColumns(
+    keyed = per_distinct(judged, "company_name", "key", lambda n: name_key(before_first(n, ",")))
+    compared = per_distinct(keyed, "registry_name", "registry_key", name_key).withColumns(
         {
             "employer": employer_name(),
             "short": short_name("registry_name"),
-            "key": F.nullif(name_key(before_first("company_name", ",")), F.lit("")),
-            "registry_key": name_key("registry_name"),
+            "key": F.nullif("key", F.lit("")),
         }
     )
     verdicts = _verdicts()

@@ -64,12 +64,13 @@ def likeliest_bearers(bearers: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def net_verdicts(labels: DataFrame) -> DataFrame:
     """For each pair of names that people judged, the ``votes`` for a match less those against."""
-    judged = labels.where(F.col("same_company").isNotNull()).select(
+    vote = F.when(F.col("same_company"), 1).otherwise(-1)
+    judged = labels.where(F.col("same_company").isNotNull())
+    as_spelled = judged.groupBy("company_name", "registry_name").agg(F.sum(vote).alias("votes"))
+    return as_spelled.groupBy(
         comparable_name(before_first("company_name", ",")).alias("written"),
         comparable_name("registry_name").alias("registered"),
-        F.when(F.col("same_company"), 1).otherwise(-1).alias("vote"),
-    )
-    return judged.groupBy("written", "registered").agg(F.sum("vote").alias("votes"))
+    ).agg(F.sum("votes").alias("votes"))
 
 
 def link_names(written: DataFrame, registered: DataFrame, verdicts: DataFrame) -> DataFrame:
