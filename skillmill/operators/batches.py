@@ -27,6 +27,17 @@ def ascending_batches(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
     return [rows.where(bounds) for bounds in [value <= cuts[0], *inner, value > cuts[-1]]]
 
 
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``stored``.
+
+    Only stored keys within the range of the new ones are read, so a batch of fresh ids costs what
+    it holds and not what the table does.
+    """
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    in_range = stored.select(key).where(F.col(key).between(least, greatest)).distinct()
+    return rows.join(in_range, key, "left_anti")
+
+
 def concat_parts(
     rows: DataFrame, keys: Sequence[str], row_id: str, text: str, separator: str
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from skillmill.plans.captures.vacancies import VACANCY_COLUMNS, accepted, parse_
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.captures import CAPTURE_ORDER, GONE, OK, without_copies
-from skillmill.sources.tables import VACANCY_FIELDS, read_table
+from skillmill.sources.intake import take_in
+from skillmill.sources.tables import VACANCY_FIELDS, read_table, table_path
 
 
 def vacancy_skill_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +75,17 @@ class OpenVacancies:
 def upsert_vacancies(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 2
 ) -> DataFrame:
-    """Merge the captured details into the table of open vacancies, batch by batch."""
-    vacancies = OpenVacancies(warehouse or Warehouse.scratch(spark))
-    captures = read_table(spark, data_dir, "api_vacancy_details")
-    for batch in ascending_batches(captures, "capture_id", batches):
-        vacancies.merge(batch)
-    vacancies.compact()
+    """Merge the captured details into the table of open vacancies, batch by batch.
+
+    Run again on the same warehouse, it reads and writes only what new input files hold.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    vacancies = OpenVacancies(warehouse)
+
+    def merge(captures: DataFrame) -> None:
+        for batch in ascending_batches(captures, "capture_id", batches):
+            vacancies.merge(batch)
+
+    details = data_dir, "api_vacancy_details"
+    take_in(warehouse, "open_vacancies", table_path(*details), read_table(spark, *details), merge)
     return vacancies.read()

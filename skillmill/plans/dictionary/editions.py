@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from skillmill.operators.ordering import latest_per_key
 from skillmill.sinks.reports import report_broken_archives, report_size
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.archives import (
-    Unpacked,
-    parse_records,
-    read_downloads,
-    scan_archives,
-    settle,
-)
+from skillmill.sources.archives import Unpacked, parse_records, read_downloads, unpack_archives
 from skillmill.sources.tables import DICTIONARY_FIELDS, read_table
 
 DICTIONARY_TABLE = "okved"
@@ -24,8 +18,9 @@ ENTRY_COLUMNS = ["parent_code", "section", "name", "comment"]
 
 def unpack_editions(archives: DataFrame) -> Unpacked:
     """The dictionary entries of each archive. Only its first member is the dictionary."""
-    entries = scan_archives(archives, "first")
-    return settle(parse_records(entries, DICTIONARY_FIELDS).drop("record"))
+    return unpack_archives(
+        archives, lambda entries: parse_records(entries, DICTIONARY_FIELDS).drop("record"), "first"
+    )
 
 
 def load_activity_codes(

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.skills import mentions
-from skillmill.operators.batches import ascending_batches
+from skillmill.operators.batches import ascending_batches, unseen_rows
 from skillmill.plans.captures.vacancies import VACANCY_COLUMNS
-from skillmill.plans.employers.matching import read_vacancies, with_employer
+from skillmill.plans.employers.matching import with_employer
+from skillmill.runtime import materialize_counted
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.tables import read_table
+from skillmill.sources.intake import take_in
+from skillmill.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -40,35 +42,31 @@ def dedupe_stored_vacancies(
 
 
 class SkillTotals:
-    """Mentions per employer and skill, from which any ranking follows without the vacancies."""
+    """Mentions per employer and skill, from which any ranking follows without the vacancies.
 
-    FIELDS = "employer string, skill string, mentions bigint, first_row_id bigint"
+    The ids of the counted vacancies are rows of the same table, so that they enter it in the same
+    commit as their counts. Vacancies may thus come late, in any order and any number of times.
+    """
+
+    FIELDS = "employer string, skill string, row_id bigint, mentions bigint, first_row_id bigint"
 
     def __init__(self, warehouse: Warehouse):
         self._table = MergeTable(warehouse, "skill_totals", self.FIELDS, self._add_up)
 
     def add(self, appended: DataFrame) -> bool:
-        """Count newly appended vacancies; returns False if they are none or were counted before.
-
-        An append is recognized by a fingerprint of its row ids, stored in the same commit as its
-        counts.
-        """
-        fingerprint = F.max("row_id"), F.count("*"), F.bit_xor(F.xxhash64("row_id"))
-        last_row_id, rows, digest = appended.agg(*fingerprint).first()
-        if not rows:
-            return False
-        mentioned = with_employer(appended.where("company_name IS NOT NULL")).select(
+        """Count the vacancies that were not counted before; returns False if there are none."""
+        named = appended.where("company_name IS NOT NULL")
+        narrow = named.select("row_id", "company_name", "key_skills")
+        uncounted = unseen_rows(narrow, self._table.versions(), "row_id")
+        new, count = materialize_counted(uncounted.dropDuplicates(["row_id"]))
+        mentioned = with_employer(new).select(
             "employer",
             F.explode(mentions()).alias("skill"),
             F.lit(1).alias("mentions"),
             F.col("row_id").alias("first_row_id"),
         )
-        return self._table.merge(mentioned, label=f"{last_row_id}_{rows}_{digest}")
-
-    def uncounted(self, vacancies: DataFrame) -> DataFrame:
-        """The rows after the last one counted; the files before it go unread."""
-        last_row_ids = [int(label.partition("_")[0]) for label in self._table.labels()]
-        return vacancies.where(F.col("row_id") > max(last_row_ids)) if last_row_ids else vacancies
+        changes = mentioned.unionByName(new.select("row_id"), allowMissingColumns=True)
+        return count > 0 and self._table.merge(changes)
 
     def compact(self) -> None:
         """Rewrite the totals so that reading them is a plain scan."""
@@ -76,11 +74,11 @@ class SkillTotals:
 
     def read(self) -> DataFrame:
         """The totals over all appends so far."""
-        return self._table.read()
+        return self._table.read().where("row_id IS NULL").drop("row_id")
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("employer", "skill").agg(
+        return rows.groupBy("employer", "skill", "row_id").agg(
             F.sum("mentions").alias("mentions"), F.min("first_row_id").alias("first_row_id")
         )
 
@@ -90,12 +88,16 @@ def incremental_skill_counts(
 ) -> DataFrame:
     """Build the skill totals per employer from the stored vacancies, one append at a time.
 
-    Run again on the same warehouse, after a stop or once the table has grown, it goes on from the
-    last row that it has counted.
+    Run again on the same warehouse, after a stop or once the table has grown, it reads only the
+    files that it has not finished, whatever ids their rows have.
     """
-    totals = SkillTotals(warehouse or Warehouse.scratch(spark))
-    vacancies = totals.uncounted(read_vacancies(spark, data_dir, "key_skills"))
-    for appended in ascending_batches(vacancies, "row_id", appends):
-        totals.add(appended)
-    totals.compact()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    totals = SkillTotals(warehouse)
+
+    def count(vacancies: DataFrame) -> None:
+        for appended in ascending_batches(vacancies, "row_id", appends):
+            totals.add(appended)
+
+    stored = data_dir, "stored_vacancies"
+    take_in(warehouse, "skill_totals", table_path(*stored), read_table(spark, *stored), count)
     return totals.read()

@@ -20,8 +20,7 @@ from skillmill.sources.archives import (
     parse_records,
     read_downloads,
     scan_archive_files,
-    scan_archives,
-    settle,
+    unpack_archives,
 )
 from skillmill.sources.tables import COMPANY_FIELDS
 from skillmill.sources.zipped_json import starts_with
@@ -40,12 +39,17 @@ def company_entries(entries: DataFrame) -> DataFrame:
     return parse_records(entries, RECORD_FIELDS).withColumn("okved", main_code_of(F.col("data")))
 
 
+def company_columns(entries: DataFrame) -> DataFrame:
+    """Scanned entries with the five company columns in place of the record."""
+    return company_entries(entries).drop("record", "data")
+
+
 def append_companies(
     archives: DataFrame, warehouse: Warehouse, table: str, prefix: str, strict: bool = False
 ) -> None:
     """Append the records whose main code starts with ``prefix``; report broken archives."""
-    entries = scan_archives(archives, wanted=starts_with(("data", *MAIN_CODE_KEYS), prefix))
-    companies, broken = settle(company_entries(entries).drop("record", "data"), strict=strict)
+    in_trade = starts_with(("data", *MAIN_CODE_KEYS), prefix)
+    companies, broken = unpack_archives(archives, company_columns, wanted=in_trade, strict=strict)
     report_broken_archives(warehouse, BROKEN_TABLE, broken)
     warehouse.append(table, companies.select(*POSITION_COLUMNS, *COMPANY_COLUMNS))
     report_size(warehouse, table)
@@ -77,8 +81,9 @@ def unpack_registry_archives(
     object_text = F.from_json("record", "data string")["data"]
     other_text = F.nullif(F.to_json(F.from_json("record", "data variant")["data"]), F.lit("null"))
     data_text = F.when(F.col("data").isNotNull(), object_text).otherwise(other_text)
-    entries = company_entries(scan_archives(archives)).withColumn("data", data_text)
-    records, broken = settle(entries.drop("record"))
+    records, broken = unpack_archives(
+        archives, lambda found: company_entries(found).withColumn("data", data_text).drop("record")
+    )
     report_broken_archives(warehouse, BROKEN_TABLE, broken)
     columns = [*POSITION_COLUMNS, "member_name", *COMPANY_COLUMNS, "data"]
     warehouse.replace(UNPACKED_TABLE, records.select(*columns))

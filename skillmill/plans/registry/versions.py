@@ -9,13 +9,14 @@ from skillmill.functions.activity import TELECOM_PREFIX
 from skillmill.functions.text import is_blank
 from skillmill.operators.batches import ascending_batches
 from skillmill.operators.ordering import Running, latest_per_key, with_running
-from skillmill.plans.registry.deliveries import company_entries
+from skillmill.plans.registry.deliveries import company_columns
 from skillmill.plans.registry.records import COMPANY_COLUMNS, with_main_code
 from skillmill.runtime import side_by_side
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.archives import Unpacked, read_downloads, scan_archives, settle
-from skillmill.sources.tables import COMPANY_FIELDS, read_table
+from skillmill.sources.archives import Unpacked, downloads_path, read_downloads, unpack_archives
+from skillmill.sources.intake import take_in
+from skillmill.sources.tables import COMPANY_FIELDS, read_table, table_path
 
 # Dump versions have only a record_no, so the nulls before it put them ahead of all deliveries.
 VERSION_ORDER = ["fetched_at", "archive_id", "member_no", "record_no"]
@@ -39,7 +40,7 @@ def dump_versions(records: DataFrame) -> DataFrame:
 
 def delivered_versions(archives: DataFrame) -> Unpacked:
     """The records of the sound archives as versions, and the broken archives."""
-    records, broken = settle(company_entries(scan_archives(archives)).drop("record", "data"))
+    records, broken = unpack_archives(archives, company_columns)
     versions = records.withColumn("record_no", F.col("record_no").cast("bigint"))
     return Unpacked(versions.select(*COMPANY_COLUMNS, *VERSION_ORDER), broken)
 
@@ -96,13 +97,24 @@ class CompanyTable:
 def upsert_registry(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 2
 ) -> DataFrame:
-    """Build the company table from the dump and merge the deliveries into it, batch by batch."""
-    companies = CompanyTable(warehouse or Warehouse.scratch(spark))
-    companies.merge(dump_versions(read_table(spark, data_dir, "registry_records")))
-    archives = read_downloads(spark, data_dir, "registry_archives")
-    for batch in ascending_batches(archives, "archive_id", batches):
-        companies.merge(delivered_versions(batch).records)
-    companies.compact()
+    """Build the company table from the dump and merge the deliveries into it, batch by batch.
+
+    Run again on the same warehouse, it reads and writes only what new input files hold.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    companies = CompanyTable(warehouse)
+
+    def merge_dump(records: DataFrame) -> None:
+        companies.merge(dump_versions(records))
+
+    def merge_deliveries(archives: DataFrame) -> None:
+        for batch in ascending_batches(archives, "archive_id", batches):
+            companies.merge(delivered_versions(batch).records)
+
+    dump = data_dir, "registry_records"
+    take_in(warehouse, "companies", table_path(*dump), read_table(spark, *dump), merge_dump)
+    zips = spark, data_dir, "registry_archives"
+    take_in(warehouse, "companies", downloads_path(*zips), read_downloads(*zips), merge_deliveries)
     return companies.read()
 
 

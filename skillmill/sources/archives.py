@@ -19,14 +19,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skillmill.errors import BrokenArchiveError
-from skillmill.filesystem import exists, open_file, qualify
+from skillmill.filesystem import exists, locate, open_file, publishing, qualify
 from skillmill.functions.evaluation import once
 from skillmill.functions.json_objects import parse_object
 from skillmill.operators.joins import Lookup
-from skillmill.runtime import materialize, scratch_folder, ship_with_tasks, spread, task_count
+from skillmill.runtime import (
+    materialize,
+    materialize_measured,
+    scratch_folder,
+    ship_with_tasks,
+    spread,
+    task_count,
+)
 from skillmill.sinks.files import write_files
-from skillmill.sources.tables import read_table, stream_table
-from skillmill.sources.zipped_json import RecordTest, archive_entries, member_ranges
+from skillmill.sources.tables import read_table, stream_table, table_path
+from skillmill.sources.zipped_json import Entry, RecordTest, archive_entries, member_ranges
 
 ship_with_tasks(__name__)
 
@@ -37,6 +44,7 @@ LARGE_ARCHIVE_BYTES = 4 << 20
 RANGE_BYTES = 16 << 20
 
 _BATCH_CHARACTERS = 4 << 20
+_LANDED = "landed"
 _VERDICT = ["state", "members", "records", "detail"]
 _FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRY_FIELDS = (
@@ -52,6 +60,29 @@ class Unpacked(NamedTuple):
     broken: DataFrame
 
 
+class _Landing(NamedTuple):
+    """A new scratch folder for the zips that have more than ``large_bytes``."""
+
+    folder: str
+    large_bytes: int
+
+    def put(self, archive_id: int, content: bytes) -> Entry:
+        """Write a zip; the entry that stands for it has its path as the detail."""
+        path = f"{self.folder}/{archive_id}.zip"
+        with publishing(path) as stream:
+            stream.write(content)
+        return Entry(*[None] * len(Entry._fields))._replace(state=_LANDED, detail=path)
+
+    def clear(self) -> None:
+        system, path = locate(self.folder)
+        system.delete_dir(path)
+
+
+def downloads_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where the files lie that ``read_downloads`` reads."""
+    return _zip_folder(spark, data_dir, table) or table_path(data_dir, table)
+
+
 def read_downloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The downloads of an archive table: archive_id, fetched_at and the zip.
 
@@ -81,35 +112,41 @@ def land(downloads: DataFrame, folder: str) -> DataFrame:
     return write_files(downloads, folder, name, F.col("content"), downloads.drop("content").columns)
 
 
-def scan_archives(
+def unpack_archives(
     downloads: DataFrame,
+    shape: Callable[[DataFrame], DataFrame] = lambda entries: entries,
     members: Members = "all",
     wanted: RecordTest | None = None,
+    strict: bool = False,
     large_bytes: int = LARGE_ARCHIVE_BYTES,
-) -> DataFrame:
-    """The entries of the downloads, with their ``archive_id`` and ``fetched_at``.
+) -> Unpacked:
+    """The records of the sound downloads, with ``archive_id`` and ``fetched_at``, and the rest.
 
     ``wanted`` is a filter pushed down to the reader, which has to decode every record anyway.
+    ``shape`` turns the ``record`` text of the entries into the columns to store. With ``strict``,
+    a broken archive raises BrokenArchiveError.
 
-    A zip in a table is read by the task that holds its row. One of more than ``large_bytes`` is
-    landed in the scratch folder instead, from where many tasks read it.
+    A table of zips is scanned once. A zip is read by the task that holds its row, unless it has
+    more than ``large_bytes``: then that task lands it in the scratch folder, for many to read.
     """
     if "path" in downloads.columns:
         files = downloads.select("archive_id", "fetched_at", "path")
-        return scan_archive_files(files, members, wanted)
-
-    def in_place(rows: DataFrame, stop: int | None = None) -> DataFrame:
-        work = spread(rows).withColumns({"first": F.lit(0), "stop": F.lit(stop).cast("int")})
-        return _entries(work, "content", io.BytesIO, wanted)
-
-    downloads = downloads.select("archive_id", "fetched_at", "content")
-    if members == "first":
-        return in_place(downloads, stop=1)
-    is_large = F.zeroifnull(F.octet_length("content")) > large_bytes
-    if downloads.where(is_large).count() == 0:
-        return in_place(downloads)
-    landed = land(downloads.where(is_large), scratch_folder(downloads.sparkSession, "archives"))
-    return in_place(downloads.where(~is_large)).unionByName(scan_archives(landed, members, wanted))
+        return settle(materialize(shape(scan_archive_files(files, members, wanted))), strict=strict)
+
+    spark = downloads.sparkSession
+    landing = _Landing(qualify(spark, scratch_folder(spark, "archives")), large_bytes)
+    run = {"first": F.lit(0), "stop": F.lit(1 if members == "first" else None).cast("int")}
+    work = spread(downloads.select("archive_id", "fetched_at", "content")).withColumns(run)
+    is_landed = F.col("state").eqNullSafe(_LANDED)
+    entries, seen = materialize_measured(
+        shape(_entries(work, "content", io.BytesIO, wanted, landing)), landed=F.count_if(is_landed)
+    )
+    if seen["landed"]:
+        files = entries.where(is_landed).selectExpr("archive_id", "fetched_at", "detail AS path")
+        from_files = materialize(shape(scan_archive_files(files, members, wanted)))
+        entries = entries.where(~is_landed).unionByName(from_files)
+        landing.clear()
+    return settle(entries, strict=strict)
 
 
 def scan_archive_files(
@@ -168,14 +205,14 @@ def archive_verdicts(entries: DataFrame, key: str = "archive_id") -> DataFrame:
 def settle(entries: DataFrame, key: str = "archive_id", strict: bool = False) -> Unpacked:
     """Withdraw the records of broken archives or, if ``strict``, stop at the first such archive.
 
-    ``entries`` are stored on the way, so filter them and drop unneeded columns beforehand.
+    ``entries`` are read twice, so they should be stored.
     """
-    entries = materialize(entries)
     verdicts = archive_verdicts(entries, key).where(F.col("state") != "ok")
     broken = Lookup(verdicts.select(key, "state", "bad_member", "detail"), key)
     if strict and (first := broken.table.orderBy(key).first()):
         member = f", member {first.bad_member}" if first.bad_member else ""
-        raise BrokenArchiveError(f"archive {first[key]}{member} is broken: {first.detail}")
+        message = f"archive {first[key]}{member} is broken: {first.detail}"
+        raise BrokenArchiveError(message, first[key])
     records = entries.where(F.col("state").isNull()).drop(*_VERDICT)
     return Unpacked(broken.join(records, "left_anti"), broken.table)
 
@@ -190,7 +227,8 @@ def read_zip_json(
 ) -> DataFrame:
     """The records of the zip files at ``path``; raises BrokenArchiveError if any is damaged."""
     entries = scan_archive_files(list_archive_files(spark, path), members)
-    return settle(parse_records(entries, fields).drop("record"), "archive", strict=True).records
+    stored = materialize(parse_records(entries, fields).drop("record"))
+    return settle(stored, "archive", strict=True).records
 
 
 def _zip_folder(spark: SparkSession, data_dir: str, table: str) -> str | None:
@@ -212,7 +250,11 @@ def _opened(opener: Callable[[Any], BinaryIO], source: Any) -> AbstractContextMa
 
 
 def _entries(
-    work: DataFrame, source: str, opener: Callable[[Any], BinaryIO], wanted: RecordTest | None
+    work: DataFrame,
+    source: str,
+    opener: Callable[[Any], BinaryIO],
+    wanted: RecordTest | None,
+    landing: _Landing | None = None,
 ) -> DataFrame:
     carried = work.drop(source, "first", "stop").schema
     entry_type = StructType.fromDDL(_ENTRY_FIELDS)
@@ -230,6 +272,9 @@ def _entries(
             held, size = [], 0
             for row in range(batch.num_rows):
                 content, first, stop = (batch[c][row].as_py() for c in (source, "first", "stop"))
+                if landing and len(content or b"") > landing.large_bytes:
+                    held.append((row, *landing.put(batch["archive_id"][row].as_py(), content)))
+                    continue
                 with _opened(opener, content) as stream:
                     for entry in archive_entries(stream, first, stop, wanted):
                         if entry.detail and isinstance(content, str):

@@ -73,6 +73,8 @@ def table_sets(tmp_path_factory):
             rows = awkward_tables(seed=int(name.partition("-")[2] or 0))
             opened[name] = write_tables(tmp_path_factory.mktemp("awkward"), **rows)
         elif name not in opened:
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
             opened[name] = Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
         return opened[name]
 

@@ -1,5 +1,6 @@
 """Write and read sets of input tables without Spark, and compare results."""
 
+import os
 from collections import Counter
 from datetime import UTC, datetime
 from functools import cached_property
@@ -55,6 +56,15 @@ def write_tables(folder, **rows_by_table):
     return Tables(folder)
 
 
+def make_unreadable(tables, *names):
+    """Blank the present files of tables, keeping size and time: a job that opens one will fail."""
+    for name in names:
+        for file in Path(f"{tables.dir}/{name}.parquet").iterdir():
+            before = file.stat()
+            file.write_bytes(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

@@ -100,8 +100,24 @@ def test_large_archives_in_a_table_give_the_same_records_as_small_ones(spark, tm
     rows = [archive(number, content) for number, content in enumerate(contents)]
     data = write_tables(tmp_path, registry_archives=rows)
     downloads = archives.read_downloads(spark, data.dir, "registry_archives")
-    in_place = archives.settle(archives.scan_archives(downloads))
-    dealt_out = archives.settle(archives.scan_archives(downloads, large_bytes=1_000))
+    in_place = archives.unpack_archives(downloads)
+    dealt_out = archives.unpack_archives(downloads, large_bytes=1_000)
     assert in_place.records.count() == 31
     assert_rows(dealt_out.records, rows_of(in_place.records))
     assert_rows(dealt_out.broken.select("archive_id", "state"), [(1, "bad_member"), (3, "missing")])
+
+
+def test_a_table_of_archives_is_scanned_once(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = [archive(1, zipped(*[[{"inn": 1}]] * 30)), archive(2, zipped([{"inn": 2}]))]
+    data = write_tables(tmp_path, registry_archives=rows)
+    downloads = archives.read_downloads(spark, data.dir, "registry_archives")
+    watched = downloads.mapInArrow(counting, downloads.schema)
+    assert archives.unpack_archives(watched, large_bytes=1_000).records.count() == 31
+    assert scanned.value == 2
