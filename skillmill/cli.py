@@ -91,13 +91,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _is_job(name: str, function: Callable) -> bool:
-    required = [p for p in inspect.signature(function).parameters if p not in _options(function)]
+    parameters = inspect.signature(function).parameters.values()
+    required = [p.name for p in parameters if p.default is p.empty]
     return not name.startswith(("_", "read_")) and required == ["spark", "data_dir"]
 
 
 def _options(function: Callable) -> dict[str, Any]:
+    """Keyword-only parameters are for callers in Python, not for the command line."""
     parameters = inspect.signature(function).parameters.values()
-    return {p.name: p.default for p in parameters if p.default is not p.empty}
+    offered = (p for p in parameters if p.kind is not p.KEYWORD_ONLY)
+    return {p.name: p.default for p in offered if p.default is not p.empty}
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:

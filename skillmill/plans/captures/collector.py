@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,12 +26,23 @@ from skillmill.plans.captures.searches import (
 from skillmill.runtime import materialize, side_by_side
 from skillmill.sinks.reports import report_findings
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.tables import read_table
+from skillmill.sources.captures import ALL_SEARCHES, Search
+from skillmill.sources.tables import VACANCY_FIELDS, read_table
 
 log = logging.getLogger(__name__)
 
 HTML_TABLE = "vacancies_pars"
 API_TABLE = "vacancies_api"
+SOURCE_TABLES = {"api": API_TABLE, "html": HTML_TABLE}
+
+# A vacancy comes from a link of a search, or from a saved file.
+TABLE_FIELDS = {
+    table: f"{link}, url string, {VACANCY_FIELDS}, file_name string"
+    for table, link in [
+        (API_TABLE, "run_id bigint, page int, item_no int"),
+        (HTML_TABLE, "search_capture_id bigint, link_no int"),
+    ]
+}
 
 # Vacancies wanted per search, and how many more links the API route may try to make up for rejects.
 VACANCIES_PER_RUN = 100
@@ -39,6 +51,13 @@ HEADROOM = 1.4
 RUN_FIELDS = "table_name string, run_id bigint, vacancies bigint, fell_short boolean"
 
 
+class Collected(NamedTuple):
+    """What one route did: a summary of each run, and the vacancies that it appended."""
+
+    runs: DataFrame
+    vacancies: DataFrame
+
+
 def first_accepted(judged: DataFrame, limit: int) -> DataFrame:
     """Mark the accepted links of a search page beyond the first ``limit`` as 'over_limit'."""
     page = Window.partitionBy("search_capture_id").orderBy("link_no")
@@ -102,31 +121,25 @@ def _run_progress(links: DataFrame, limit: int, tried: int) -> DataFrame:
 
 
 def collect_from_pages(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse, limit: int
-) -> DataFrame:
-    """Run the web route, in which each captured search page is a run; returns the run summary."""
-    searches = read_table(spark, data_dir, "html_search_pages")
-    listed, pages = side_by_side(
-        spark,
-        lambda: materialize(parse_html_searches(searches)),
-        lambda: read_latest_pages(spark, data_dir),
-    )
+    spark: SparkSession, data_dir: str, warehouse: Warehouse, limit: int, search: Search
+) -> Collected:
+    """Run the web route, in which each captured search page is a run."""
+    searches = search.select(read_table(spark, data_dir, "html_search_pages"))
     run = F.col("capture_id").alias("search_capture_id")
-    judged = first_accepted(pages.judge(html_links(listed).select(run, "link_no", "url")), limit)
+    links = html_links(materialize(parse_html_searches(searches))).select(run, "link_no", "url")
+    pages = read_latest_pages(data_dir, links)
+    judged = first_accepted(pages.judge(links), limit)
     return _store_runs(searches.select(run), judged, pages, warehouse, HTML_TABLE, limit)
 
 
 def collect_from_api(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse, limit: int
-) -> DataFrame:
-    """Run the API route, in which a run pages through one search; returns the run summary."""
-    searches = read_table(spark, data_dir, "api_search_pages")
-    listed, details = side_by_side(
-        spark,
-        lambda: materialize(latest_result_pages(searches)),
-        lambda: read_latest_details(spark, data_dir),
-    )
-    judged = paged_candidates(details.judge(api_links(listed, "run_id", "page")), limit)
+    spark: SparkSession, data_dir: str, warehouse: Warehouse, limit: int, search: Search
+) -> Collected:
+    """Run the API route, in which a run pages through one search."""
+    searches = search.select(read_table(spark, data_dir, "api_search_pages"))
+    links = api_links(materialize(latest_result_pages(searches)), "run_id", "page")
+    details = read_latest_details(data_dir, links)
+    judged = paged_candidates(details.judge(links), limit)
     return _store_runs(searches.select("run_id"), judged, details, warehouse, API_TABLE, limit)
 
 
@@ -137,7 +150,7 @@ def _store_runs(
     warehouse: Warehouse,
     table: str,
     limit: int,
-) -> DataFrame:
+) -> Collected:
     """The append comes last and is one commit, so a route that stops adds no rows to ``table``."""
     (run,) = runs.columns
     judged = materialize(judged)
@@ -155,8 +168,10 @@ def _store_runs(
         lambda: report_skipped(warehouse, table, judged),
         lambda: report_findings(warehouse, f"{table}_short_runs", short, shortfall),
     )
-    warehouse.append(table, captures.vacancies(judged))
-    return summary
+    vacancies = captures.vacancies(judged)
+    warehouse.create(table, TABLE_FIELDS[table])
+    warehouse.append(table, vacancies)
+    return Collected(summary, vacancies)
 
 
 def collect_vacancies_html(
@@ -164,11 +179,12 @@ def collect_vacancies_html(
     data_dir: str,
     warehouse: Warehouse | None = None,
     limit: int = VACANCIES_PER_RUN,
+    search: Search = ALL_SEARCHES,
 ) -> DataFrame:
     """Append the first ``limit`` vacancies of each captured search page to table vacancies_pars."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    collect_from_pages(spark, data_dir, warehouse, limit)
-    return warehouse.read(HTML_TABLE)
+    collect_from_pages(spark, data_dir, warehouse, limit, search)
+    return warehouse.read(HTML_TABLE).drop("file_name")
 
 
 def collect_vacancies_api(
@@ -176,11 +192,12 @@ def collect_vacancies_api(
     data_dir: str,
     warehouse: Warehouse | None = None,
     limit: int = VACANCIES_PER_RUN,
+    search: Search = ALL_SEARCHES,
 ) -> DataFrame:
     """Append up to ``limit`` vacancies with skills from each API search to table vacancies_api."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    collect_from_api(spark, data_dir, warehouse, limit)
-    return warehouse.read(API_TABLE)
+    collect_from_api(spark, data_dir, warehouse, limit, search)
+    return warehouse.read(API_TABLE).drop("file_name")
 
 
 _ROUTES = {
@@ -196,6 +213,7 @@ def collect_vacancies_by_mode(
     warehouse: Warehouse | None = None,
     mode: str = "both",
     limit: int = VACANCIES_PER_RUN,
+    search: Search = ALL_SEARCHES,
 ) -> DataFrame:
     """Collect by 'html', 'api' or 'both' and say how each run did; 'drop' removes both tables.
 
@@ -203,8 +221,9 @@ def collect_vacancies_by_mode(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     if mode in _ROUTES:
-        routes = (partial(collect, spark, data_dir, warehouse, limit) for collect in _ROUTES[mode])
-        return reduce(DataFrame.unionByName, side_by_side(spark, *routes))
+        arguments = spark, data_dir, warehouse, limit, search
+        routes = side_by_side(spark, *(partial(collect, *arguments) for collect in _ROUTES[mode]))
+        return reduce(DataFrame.unionByName, (route.runs for route in routes))
     if mode == "drop":
         warehouse.drop(HTML_TABLE, API_TABLE)
     else:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillmill.functions.skills import skills_to_text
-from skillmill.operators.joins import Lookup
+from skillmill.operators.joins import Lookup, may_match
 from skillmill.operators.ordering import latest_per_key
-from skillmill.plans.captures.vacancies import VACANCY_COLUMNS, parse_api_details, parse_html_pages
-from skillmill.sinks.reports import report_findings
+from skillmill.plans.captures.vacancies import (
+    VACANCY_COLUMNS,
+    parse_api_details,
+    parse_spread_pages,
+)
+from skillmill.runtime import spread, stash
+from skillmill.sinks.reports import append_findings
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.captures import CAPTURE_ORDER
 from skillmill.sources.tables import read_table
@@ -18,8 +23,8 @@ from skillmill.sources.tables import read_table
 class LatestCaptures:
     """What the latest capture of each address gave, whatever its status.
 
-    Links are first judged against the verdicts alone. The vacancy texts, which are most of the
-    bytes, are joined last and only to the links that are kept.
+    Links are first judged against the verdicts alone, which are stored by column. The vacancy
+    texts, which are most of the bytes, are read last and joined only to the links that are kept.
     """
 
     def __init__(self, parsed: DataFrame):
@@ -27,7 +32,7 @@ class LatestCaptures:
         stored_form = parsed.withColumn("key_skills", skills_to_text())
         captures = stored_form.select("url", *CAPTURE_ORDER, verdict, *VACANCY_COLUMNS)
         latest = latest_per_key(captures, ["url"], CAPTURE_ORDER).drop(*CAPTURE_ORDER)
-        self._latest = Lookup(latest, "url")
+        self._latest = Lookup(latest, "url", stash)
 
     def judge(self, links: DataFrame) -> DataFrame:
         """Add ``reason``: why the link gives no vacancy, or null if it gives one."""
@@ -41,17 +46,19 @@ class LatestCaptures:
         return self._latest.join(kept).select(*kept.columns, *VACANCY_COLUMNS)
 
 
-def read_latest_details(spark: SparkSession, data_dir: str) -> LatestCaptures:
-    """The latest API detail of each address."""
-    return LatestCaptures(parse_api_details(read_table(spark, data_dir, "api_vacancy_details")))
+def read_latest_details(data_dir: str, links: DataFrame) -> LatestCaptures:
+    """The latest API detail of each ``url`` in ``links``; next to no other detail is parsed."""
+    captures = read_table(links.sparkSession, data_dir, "api_vacancy_details")
+    return LatestCaptures(parse_api_details(may_match(captures, links, ["url"])))
 
 
-def read_latest_pages(spark: SparkSession, data_dir: str) -> LatestCaptures:
-    """The latest vacancy web page of each address."""
-    return LatestCaptures(parse_html_pages(read_table(spark, data_dir, "html_vacancy_pages")))
+def read_latest_pages(data_dir: str, links: DataFrame) -> LatestCaptures:
+    """The latest vacancy page of each ``url`` in ``links``; next to no other page is parsed."""
+    captures = spread(read_table(links.sparkSession, data_dir, "html_vacancy_pages"))
+    return LatestCaptures(parse_spread_pages(may_match(captures, links, ["url"])))
 
 
 def report_skipped(warehouse: Warehouse, table: str, judged: DataFrame) -> None:
-    """Record, beside ``table``, the judged links that gave it no vacancy."""
+    """Add the judged links that gave ``table`` no vacancy to the record beside it."""
     skipped = judged.where(F.col("reason").isNotNull())
-    report_findings(warehouse, f"{table}_skipped", skipped, "links were skipped")
+    append_findings(warehouse, f"{table}_skipped", skipped, "links were skipped")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from skillmill.errors import BadLinkError, NoLinksError
 from skillmill.plans.captures.following import read_latest_details, report_skipped
 from skillmill.plans.captures.searches import api_links, latest_result_pages, usable_api_searches
-from skillmill.runtime import materialize, materialize_counted, side_by_side
+from skillmill.runtime import materialize, materialize_counted
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.captures import without_copies
+from skillmill.sources.captures import ALL_SEARCHES, Search, without_copies
 from skillmill.sources.tables import VACANCY_FIELDS, read_table
 
 STRICT_TABLE = "vacancies_strict"
@@ -21,7 +21,10 @@ VACANCY_TABLE_FIELDS = f"run_id bigint, item_no int, url string, {VACANCY_FIELDS
 
 
 def load_first_page_vacancies(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    search: Search = ALL_SEARCHES,
 ) -> DataFrame:
     """Append every vacancy with skills on the first result page of a search to table vacancies.
 
@@ -29,14 +32,12 @@ def load_first_page_vacancies(
     load that stops adds no rows.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    first_pages = read_table(spark, data_dir, "api_search_pages").where(F.col("page") == 0)
-    (links, listed), details = side_by_side(
-        spark,
-        lambda: materialize_counted(api_links(latest_result_pages(first_pages), "run_id")),
-        lambda: read_latest_details(spark, data_dir),
-    )
+    searches = search.select(read_table(spark, data_dir, "api_search_pages"))
+    first_pages = latest_result_pages(searches.where(F.col("page") == 0))
+    links, listed = materialize_counted(api_links(first_pages, "run_id"))
     if not listed:
         raise NoLinksError(f"no search captured in {data_dir} lists a link on its first page")
+    details = read_latest_details(data_dir, links)
     judged = materialize(details.judge(links))
     report_skipped(warehouse, VACANCY_TABLE, judged)
     warehouse.create(VACANCY_TABLE, VACANCY_TABLE_FIELDS)
@@ -54,11 +55,8 @@ def strict_api_batches(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     searches = usable_api_searches(read_table(spark, data_dir, "api_search_pages"))
-    batches, details = side_by_side(
-        spark,
-        lambda: materialize(without_copies(searches.select("capture_id", "urls"))),
-        lambda: read_latest_details(spark, data_dir),
-    )
+    batches = materialize(without_copies(searches.select("capture_id", "urls")))
+    details = read_latest_details(data_dir, api_links(batches))
 
     links = materialize(
         details.judge(api_links(batches, "capture_id"))

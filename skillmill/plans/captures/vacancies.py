@@ -55,7 +55,12 @@ def parse_api_details(captures: DataFrame) -> DataFrame:
 
 def parse_html_pages(captures: DataFrame) -> DataFrame:
     """Replace ``html`` by the vacancy columns and ``reason``. An empty skill list is accepted."""
-    parsed = spread(captures).select(
+    return parse_spread_pages(spread(captures))
+
+
+def parse_spread_pages(captures: DataFrame) -> DataFrame:
+    """``parse_html_pages`` for captures that every core already has a share of."""
+    parsed = captures.select(
         *(column for column in captures.columns if column != "html"),
         is_blank("html").alias("blank"),
         once(pick_elements(if_ok("html"), **PAGE_ELEMENTS)).alias("page"),

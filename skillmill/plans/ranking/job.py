@@ -1,15 +1,15 @@
 """The whole job: from registry archives and API captures to a JSON ranking of skills.
 
 Its four stages hand over through the warehouse, and each stores its result in one commit. After a
-stop, run the job again with the finished stages switched off.
+stop, run the job again with the finished stages switched off, or resume it.
 """
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +21,14 @@ from skillmill.operators.mentions import count_mentions, rank_skills
 from skillmill.plans.captures.loads import VACANCY_TABLE, load_first_page_vacancies
 from skillmill.plans.employers.matching import vacancies_of
 from skillmill.plans.ranking.tables import COMPANY_TABLE, create_tables, import_vacancies
-from skillmill.plans.registry.deliveries import append_companies, land_archives
+from skillmill.plans.registry.deliveries import LANDING_FOLDER, append_companies
 from skillmill.runtime import side_by_side
 from skillmill.sinks.ranking_json import RANKING_FILE, write_ranking_json
 from skillmill.sinks.warehouse import Warehouse
+from skillmill.sources.archives import land, read_downloads
+from skillmill.sources.captures import ALL_SEARCHES, Search
 from skillmill.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 LANDED_TABLE = "landed_archives"
 
 
@@ -45,35 +45,63 @@ class Stages:
 ALL_STAGES = Stages()
 
 
+class _Load(NamedTuple):
+    """A step that appends to ``table`` the rows that meet the condition ``its_rows``."""
+
+    name: str
+    table: str
+    its_rows: str
+
+    def finish(self, warehouse: Warehouse) -> None:
+        warehouse.mark(self.table, self.name)
+
+    def is_finished(self, warehouse: Warehouse) -> bool:
+        """Its rows come in one commit, so any of them proves it; the mark covers having none."""
+        if not warehouse.exists(self.table):
+            return False
+        rows = warehouse.read(self.table).where(self.its_rows)
+        return warehouse.is_marked(self.table, self.name) or not rows.isEmpty()
+
+
+_COMPANIES = _Load("filtered", COMPANY_TABLE, "true")
+_IMPORT = _Load("imported", VACANCY_TABLE, "row_id IS NOT NULL")
+_SEARCHES = _Load("searched", VACANCY_TABLE, "run_id IS NOT NULL")
+
+
 def telecom_skill_ranking(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     prefix: str = TELECOM_PREFIX,
     stages: Stages = ALL_STAGES,
+    search: Search = ALL_SEARCHES,
+    strict: bool = False,
+    *,
+    downloads: DataFrame | None = None,
 ) -> DataFrame:
     """Land the registry, load the trade's companies and the vacancies, and rank their skills.
 
     The registry stages and the vacancy stage run side by side. If one fails, nothing is ranked and
-    the previous ranking file stays as it was.
+    the previous ranking file stays as it was. With ``strict`` a broken archive is such a failure,
+    and no company is added. Switching off a stage whose result is needed and was never stored is
+    an error. A caller may give other ``downloads`` than the registry's in ``data_dir``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    if stages.filter and not stages.land and not warehouse.exists(LANDED_TABLE):
-        raise MissingStageError("no archives have been landed; switch the landing stage on")
+    _require_stored_results(warehouse, stages)
     create_tables(warehouse)
 
     def load_companies() -> None:
         if stages.land:
-            warehouse.replace(LANDED_TABLE, land_archives(spark, data_dir, warehouse))
-            log.info("stage 'land' is finished")
+            zips = downloads or read_downloads(spark, data_dir, "registry_archives")
+            warehouse.replace(LANDED_TABLE, land(zips, warehouse.path(LANDING_FOLDER)))
         if stages.filter:
-            append_companies(warehouse.read(LANDED_TABLE), warehouse, COMPANY_TABLE, prefix)
-            log.info("stage 'filter' is finished")
+            append_companies(warehouse.read(LANDED_TABLE), warehouse, COMPANY_TABLE, prefix, strict)
+            _COMPANIES.finish(warehouse)
 
     def load_vacancies() -> None:
         if stages.vacancies:
-            load_first_page_vacancies(spark, data_dir, warehouse)
-            log.info("stage 'vacancies' is finished")
+            load_first_page_vacancies(spark, data_dir, warehouse, search)
+            _SEARCHES.finish(warehouse)
 
     side_by_side(spark, load_companies, load_vacancies)
     if not stages.rank:
@@ -84,6 +112,24 @@ def telecom_skill_ranking(
     return ranking
 
 
+def unfinished_stages(warehouse: Warehouse) -> Stages:
+    """The loading stages that have never stored their result, and the ranking."""
+    no_companies = not _COMPANIES.is_finished(warehouse)
+    return Stages(
+        land=no_companies and not warehouse.exists(LANDED_TABLE),
+        filter=no_companies,
+        vacancies=not _SEARCHES.is_finished(warehouse),
+    )
+
+
+def _require_stored_results(warehouse: Warehouse, stages: Stages) -> None:
+    if stages.filter and not stages.land and not warehouse.exists(LANDED_TABLE):
+        raise MissingStageError("no archives have been landed; switch the landing stage on")
+    for runs, loads in [(stages.filter, [_COMPANIES]), (stages.vacancies, [_IMPORT, _SEARCHES])]:
+        if stages.rank and not runs and not any(load.is_finished(warehouse) for load in loads):
+            raise MissingStageError(f"no {loads[0].table} have been loaded; switch their stage on")
+
+
 def matching_vacancies(warehouse: Warehouse) -> DataFrame:
     """The stored vacancies of the stored companies, each with its ``place`` in the table's order.
 
@@ -109,13 +155,16 @@ def resume_skill_ranking(
     """Run the job on top of the stored vacancies in two sittings, and show what the new ones add.
 
     The first sitting stops once the companies are stored. The second reuses them without reading
-    the registry, loads the vacancies and writes the ranking.
+    the registry, loads the vacancies and writes the ranking. Called again on the same warehouse,
+    after a stop at any point or after it has finished, it repeats no load that was completed.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    import_vacancies(read_table(spark, data_dir, "stored_vacancies"), warehouse)
+    if not _IMPORT.is_finished(warehouse):
+        import_vacancies(read_table(spark, data_dir, "stored_vacancies"), warehouse)
+        _IMPORT.finish(warehouse)
     sitting = partial(telecom_skill_ranking, spark, data_dir, warehouse, prefix)
-    sitting(Stages(vacancies=False, rank=False))
-    ranking = sitting(Stages(land=False, filter=False))
+    sitting(replace(unfinished_stages(warehouse), vacancies=False, rank=False))
+    ranking = sitting(unfinished_stages(warehouse))
     added = (
         matching_vacancies(warehouse)
         .where("is_new")

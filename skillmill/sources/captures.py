@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Literal
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,27 @@ WHOLE_COUNTRY = 113
 CAPTURE_ORDER = ("fetched_at", "capture_id")
 
 
+@dataclass(frozen=True)
+class Search:
+    """Which searches a job works on; a part that is left out selects all."""
+
+    search_text: str | None = None
+    area: int | None = None
+
+    def select(self, captures: DataFrame) -> DataFrame:
+        """The captures of these searches; one without an area covers the whole country."""
+        if self.search_text is not None:
+            captures = captures.where(F.col("search_text") == self.search_text)
+        if self.area is not None:
+            area = int(self.area)
+            unstated = F.col("area").isNull() & F.lit(area == WHOLE_COUNTRY)
+            captures = captures.where((F.col("area") == area) | unstated)
+        return captures
+
+
+ALL_SEARCHES = Search()
+
+
 def is_ok() -> Column:
     """Whether a capture's status says success; false, not null, if there was no answer."""
     return F.col("status").eqNullSafe(OK)
@@ -39,14 +63,20 @@ def read_saved_responses(
     """A folder of saved API bodies or web pages in the shape of the capture tables.
 
     A file's address is ``base_url`` followed by its name without the extension, and its time is
-    when it was written. Saved files have no status, so they count as successful responses.
+    when it was written. Saved files have no status, so they count as successful responses. Every
+    file gives a row with its ``file_name``; an empty one, which Spark does not read, has no time.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-    stem = F.regexp_replace("_metadata.file_name", r"\.[^.]*$", "")
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("capture_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.concat(F.lit(base_url), stem).alias("url"),
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
+    place = F.regexp_replace("path", "^[^/]*/+", "/").alias("path")
+    empty = spark.createDataFrame(listed).select(place).subtract(files.select(place))
+    read = files.select(place, "modificationTime", "content")
+    name = F.substring_index("path", "/", -1)
+    return read.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("path").alias("capture_id"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.concat(F.lit(base_url), F.regexp_replace(name, r"\.[^.]*$", "")).alias("url"),
         F.lit(OK).alias("status"),
-        F.make_valid_utf8("value").alias(content),
+        F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit("")).alias(content),
+        name.alias("file_name"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skillmill.functions.dates import seconds_between
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.captures import BLOCKED, GONE, OK
-from skillmill.streaming.job import StreamingJob, first_arrivals
+from skillmill.streaming.job import StreamingJob
 from skillmill.streaming.updates import UpdatedTable
 
 EPISODE_GAP_SECONDS = 30 * 60
@@ -24,7 +24,7 @@ def distinct_responses(sources: Iterable[tuple[str, DataFrame]]) -> DataFrame:
         stream.select(F.lit(source).alias("source"), "capture_id", "fetched_at", "status")
         for source, stream in sources
     ]
-    return first_arrivals(reduce(DataFrame.union, labelled), ["source", "capture_id"])
+    return reduce(DataFrame.union, labelled).dropDuplicates(["source", "capture_id"])
 
 
 class FetchHealth(StreamingJob):

@@ -67,7 +67,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row to arrive for each key, however far apart its repeats come.
 
     Spark shuffles all rows of a key to the task that holds its state. Thinning each Arrow batch
-    first keeps a hot key from flooding that task.
+    first keeps a hot key from flooding that task. Keys that cannot be hot need ``dropDuplicates``
+    alone.
     """
     keys = list(keys)
 

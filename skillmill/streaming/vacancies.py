@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skillmill.errors import LayoutError
 from skillmill.functions.skills import skills_to_text
 from skillmill.operators.joins import lookup_join
-from skillmill.plans.captures.collector import API_TABLE, HTML_TABLE
+from skillmill.plans.captures.collector import SOURCE_TABLES
 from skillmill.plans.captures.vacancies import (
     REJECT_TABLE,
     VACANCY_COLUMNS,
@@ -20,26 +21,27 @@ from skillmill.plans.captures.vacancies import (
 )
 from skillmill.runtime import materialize, side_by_side
 from skillmill.sinks.warehouse import Warehouse
-from skillmill.sources.captures import GONE, OK
-from skillmill.streaming.job import StreamingJob, first_arrivals
+from skillmill.sources.captures import GONE, OK, without_copies
+from skillmill.streaming.job import StreamingJob
 from skillmill.streaming.updates import UpdatedTable
 
-SOURCE_TABLES = {"api": API_TABLE, "html": HTML_TABLE}
-
 
 class VacancyCaptures(StreamingJob):
     """Each source's vacancies in its own table and the rejects in a third, every capture once.
 
-    The tables are keyed by capture rather than by search run, so give this job another warehouse
-    than the batch collector.
+    The tables are keyed by capture rather than by search run, so the job refuses to start on a
+    warehouse in which batch loads have made them.
     """
 
     name = "vacancy_captures"
     inputs = ("api_vacancy_details", "html_vacancy_pages")
 
     def writer(self, details: DataFrame, pages: DataFrame) -> DataStreamWriter:
+        for table in filter(self.warehouse.exists, [*SOURCE_TABLES.values(), REJECT_TABLE]):
+            if "batch_id" not in self.warehouse.read(table).columns:
+                raise LayoutError(f"a batch load made table {table}; stream to another warehouse")
         parsed = parse_both_sources(details, pages).withColumn("key_skills", skills_to_text())
-        new = first_arrivals(parsed.drop("fetched_at"), ["source", "capture_id"])
+        new = parsed.drop("fetched_at").dropDuplicates(["source", "capture_id"])
         return new.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
@@ -81,7 +83,7 @@ class VacancyLifetimes(StreamingJob):
         telling = details.where(F.col("status").isin(OK, GONE)).drop("body")
         gone_at = F.when(F.col("status") == GONE, F.col("fetched_at")).alias("gone_at")
         states = (
-            first_arrivals(telling, ["capture_id"])
+            without_copies(telling)
             .groupBy("url", gone_at)
             .agg(
                 F.count("*").alias("sightings"),

@@ -5,9 +5,22 @@ import json
 import pytest
 
 from skillmill import cli
-from tests.support.builders import archive, company, detail, search, zipped
+from skillmill.errors import BrokenArchiveError
+from tests.support.builders import archive, company, detail, dump_record, search, zipped
 from tests.support.tables import assert_rows, write_tables
 
+# A vacancy page made up for the tests.
+PAGE = (
+    "<p class=vacancy-company-details>Нурк<p class=vacancy-title>Dev<p class=vacancy-description>"
+    "a\r\nb<p class=bloko-tag-list><i class=bloko-tag__section_text>CSS</i>"
+)
+
+
+@pytest.fixture
+def run(spark, warehouse):
+    place = ["--warehouse", warehouse.folder, "--database", warehouse.database]
+    return lambda *words: cli.run(spark, cli.parse_arguments([*map(str, words), *place]))
+
 
 def test_every_job_has_help(capsys):
     with pytest.raises(SystemExit):
@@ -16,7 +29,7 @@ def test_every_job_has_help(capsys):
     assert all(name in listing for name in ["telecom_skill_ranking", "drop_tables", *cli.jobs()])
 
 
-def test_ranking_in_two_sittings_and_a_drop(spark, tmp_path, warehouse):
+def test_ranking_in_two_sittings_and_a_drop(spark, tmp_path, warehouse, run):
     data = write_tables(
         tmp_path / "data",
         registry_archives=[archive(1, zipped([company('ООО "Нурк"', "62.01")]))],
@@ -24,10 +37,6 @@ def test_ranking_in_two_sittings_and_a_drop(spark, tmp_path, warehouse):
         api_vacancy_details=[detail(1, "a")],
     )
 
-    def run(*words):
-        place = ["--warehouse", warehouse.folder, "--database", warehouse.database]
-        cli.run(spark, cli.parse_arguments([*words, *place]))
-
     run("telecom_skill_ranking", data.dir, "--prefix", "62", "--no-vacancies", "--no-rank")
     output = str(tmp_path / "result")
     run("telecom_skill_ranking", data.dir, "--no-land", "--no-filter", "--output", output)
@@ -35,3 +44,57 @@ def test_ranking_in_two_sittings_and_a_drop(spark, tmp_path, warehouse):
     assert json.loads((tmp_path / "warehouse" / "skill_ranking.json").read_text()) == {"Go": 1}
     run("drop_tables", "--vacancies")
     assert warehouse.exists("companies") and not warehouse.exists("vacancies")
+
+
+def test_a_strict_job_stops_at_a_broken_archive(tmp_path, run):
+    data = write_tables(tmp_path / "data", registry_archives=[archive(7, b"no zip")])
+    with pytest.raises(BrokenArchiveError, match="archive 7"):
+        run("telecom_skill_ranking", data.dir, "--strict", "--no-vacancies", "--no-rank")
+
+
+def test_ranking_for_one_search(spark, tmp_path, warehouse, run):
+    anchor = {"html": "<a class=serp-item__title href=a>", "url": "search"}
+    data = write_tables(
+        tmp_path / "data",
+        registry_records=[dump_record(1, 'АО "Нурк"', "61")],
+        api_search_pages=[
+            search(1, ["b"], run_id=2) | {"area": 113},
+            search(2, ["a"], run_id=1),
+            search(3, ["c"], run_id=3) | {"area": 1},
+            search(4, ["c"], run_id=4) | {"search_text": "Developer"},
+        ],
+        api_vacancy_details=[detail(n, url, skills=[url, "Go"]) for n, url in enumerate("abc")],
+        html_search_pages=[search(1, []) | anchor, search(2, []) | anchor | {"area": 2}],
+        html_vacancy_pages=[detail(1, "a") | {"html": PAGE}],
+    )
+    chosen = ["--search-text", "developer", "--area", 113, "--output", tmp_path / "result"]
+    run("rank_collected_skills", data.dir, *chosen)
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "result")),
+        [("api", "Go", 2, 1), ("api", "a", 1, 2), ("api", "b", 1, 3), ("html", "CSS", 1, 1)],
+    )
+    assert warehouse.row_count("vacancies_api") == 2
+    assert json.loads((tmp_path / "warehouse/html_skill_ranking.json").read_text()) == {"CSS": 1}
+
+
+def test_every_saved_file_is_accounted_for(spark, tmp_path, run):
+    folder = tmp_path / "saved 100%"
+    folder.mkdir()
+    body = detail(1, "")["body"].replace(", ", ",\n")
+    files = {"1.json": body, "a copy.json": body, "2.json": "", "3.html": PAGE, "4 %41.html": ""}
+    for name, text in (files | {"5.html": "<p>", "notes.txt": "x"}).items():
+        (folder / name).write_bytes(text.encode())
+    run("load_saved_responses", folder, "--output", tmp_path / "result")
+    vacancy, nothing = ("loaded", "Нурк", "Developer", "<p>Work</p>", "Go"), [None] * 4
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "result")),
+        [
+            ("1.json", "api", *vacancy),
+            ("a copy.json", "api", *vacancy),
+            ("2.json", "api", "bad_body", *nothing),
+            ("3.html", "html", "loaded", "Нурк", "Dev", "a\r\nb", "CSS"),
+            ("4 %41.html", "html", "bad_body", *nothing),
+            ("5.html", "html", "no_company", *nothing),
+            ("notes.txt", None, "unknown_type", *nothing),
+        ],
+    )
