@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from collections import defaultdict
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.evaluation import once
-from skillmill.functions.skills import skill_set
-from skillmill.plans.skills.wording import skill_demand
-from skillmill.runtime import materialize
+from skillmill.functions.skills import SEPARATOR, skill_set, skills_and_total, skills_to_text
+from skillmill.operators.joins import Lookup, lookup_join
+from skillmill.runtime import materialize, stash, task_count
 from skillmill.sources.tables import read_table
 
-DIMENSIONS = 4_096
+SEEDING_SETS = 1_024
+TOLERANCE = 1e-3
 
 
 def cluster_vacancy_roles(
@@ -21,20 +23,101 @@ def cluster_vacancy_roles(
 ) -> DataFrame:
     """Put every vacancy with skills into one of at most ``roles`` clusters, by k-means.
 
-    A vacancy is a vector with 1 for each of its skills. Centres are dense and go to every task, so
-    the vectors span the ``DIMENSIONS`` most wanted skills; a rarer skill is next to 0 in every
-    centre and would add the same to each distance.
+    A vacancy is a vector with 1 for each of its skills, however rare. Centres are a table with a
+    row per skill, and each pass joins it to the distinct skill sets. Passes end once the cost has
+    all but stopped falling. Only the starting centres come from a sample.
     """
     stored = read_table(spark, data_dir, "stored_vacancies")
-    common = skill_demand(stored).orderBy(F.desc("vacancies"), "skill").take(DIMENSIONS)
-    if not common:
-        return spark.createDataFrame([], "row_id bigint, skills int, cluster int")
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.skill for row in common], inputCol="listed", outputCol="features"
-    )
-    lists = stored.select("row_id", once(skill_set()).alias("listed")).where(F.size("listed") > 0)
-    vectors = materialize(
-        encoder.transform(lists).select("row_id", F.size("listed").alias("skills"), "features")
+    lists = stored.select("row_id", once(F.sort_array(skill_set())).alias("listed"))
+    vacancies = lists.where(F.size("listed") > 0).select(
+        "row_id", F.size("listed").alias("skills"), skills_to_text("listed").alias("key_skills")
     )
-    model = KMeans(k=roles, seed=seed, maxIter=10, predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).drop("features")
+    sets = vacancies.groupBy("key_skills").agg(F.count("*").alias("weight"))
+    sets = materialize(sets.repartition(task_count(spark), "key_skills"))
+
+    centres, explained = _Centres(_seeded(sets, roles, seed), roles), 0.0
+    while (centres := _Centres(centres.nearest(sets), roles)).explained > explained:
+        explained = centres.explained * (1 + TOLERANCE)
+    clustered = lookup_join(vacancies, centres.nearest(sets).drop("weight"), "key_skills")
+    return clustered.select("row_id", "skills", "cluster")
+
+
+class _Centres:
+    """For each skill, how many vacancies of each cluster have it. Counts add up in any order."""
+
+    def __init__(self, assigned: DataFrame, roles: int):
+        members = assigned.withColumn("skill", F.explode(skills_and_total()))
+        names = [f"in_{role}" for role in range(roles)]
+        counts = (F.expr(f"sum(if(cluster = {n}, weight, 0)) AS in_{n}") for n in range(roles))
+        self._counts = Lookup(members.groupBy("skill").agg(*counts), "skill", stash)
+        totals = self._counts.table.selectExpr(
+            *(f"sum(if(skill IS NULL, {name}, 0))" for name in names),
+            *(f"sum(if(skill IS NULL, 0, pow({name}, 2)))" for name in names),
+        ).first()
+        self._clusters = {
+            role: (size, squares / size**2)
+            for role, (size, squares) in enumerate(zip(totals[:roles], totals[roles:]))
+            if size
+        }
+
+    @property
+    def explained(self) -> float:
+        """By how much the cost lies below the number of listings."""
+        return sum(size * squared_length for size, squared_length in self._clusters.values())
+
+    def nearest(self, sets: DataFrame) -> DataFrame:
+        """Add the ``cluster`` whose centre is nearest; ties go to the lower number."""
+        choices = [
+            f"named_struct('distance', {squared_length!r}D - 2 * sum(nvl(in_{role}, 0)) / {size}, "
+            f"'role', {role})"
+            for role, (size, squared_length) in (self._clusters or {0: (1, 0.0)}).items()
+        ]
+        named = sets.withColumn("digest", F.sha1("key_skills"))
+        members = named.select("digest", "weight", F.explode(skill_set()).alias("skill"))
+        return (
+            self._counts.join(members, "left")
+            .groupBy("digest", "weight")
+            .agg(
+                skills_to_text(F.sort_array(F.collect_list("skill"))).alias("key_skills"),
+                F.expr(f"array_min(array({', '.join(choices)})).role AS cluster"),
+            )
+            .drop("digest")
+        )
+
+
+def _seeded(sets: DataFrame, roles: int, seed: int) -> DataFrame:
+    """A sample of ``sets``, drawn by weight and clustered in memory."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key_skills"), 11) + 1) / 2.0**53
+    sample = sets.orderBy(-F.log(uniform) / F.col("weight"), "key_skills").take(SEEDING_SETS)
+    holders = defaultdict(list)
+    for number, row in enumerate(sample):
+        for skill in row.key_skills.split(SEPARATOR):
+            holders[skill].append(number)
+    shared = np.zeros((len(sample), len(sample)))
+    for numbers in holders.values():
+        shared[np.ix_(numbers, numbers)] += 1
+    weights = np.array([row.weight for row in sample], float)
+    clusters = _cluster_sample(shared, weights, roles, seed).tolist() if sample else []
+    rows = [(*row, cluster) for row, cluster in zip(sample, clusters)]
+    return sets.sparkSession.createDataFrame(rows, "key_skills string, weight bigint, cluster int")
+
+
+def _cluster_sample(shared: np.ndarray, weights: np.ndarray, roles: int, seed: int) -> np.ndarray:
+    """Greedy k-means++ and then k-means, given how many skills each two sets share."""
+    random, sizes = np.random.default_rng(seed), np.diag(shared)
+    distances = sizes[:, None] + sizes - 2 * shared
+    seeds = [np.argmin(distances @ weights)]
+    while len(seeds) < roles and (left := distances[seeds].min(axis=0)).any():
+        tried = random.choice(len(weights), 16, p=left * weights / (left @ weights))
+        seeds.append(tried[np.argmin(np.minimum(distances[tried], left) @ weights)])
+
+    clusters, cost = distances[seeds].argmin(axis=0), np.inf
+    while True:
+        shares = (np.unique(clusters)[:, None] == clusters) * weights
+        shares /= shares.sum(axis=1, keepdims=True)
+        products = shares @ shared
+        to_centres = (products * shares).sum(axis=1, keepdims=True) - 2 * products
+        before, cost = cost, to_centres.min(axis=0) @ weights
+        if cost >= before:
+            return clusters
+        clusters = to_centres.argmin(axis=0)

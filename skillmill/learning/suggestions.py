@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,34 +13,30 @@ from skillmill.functions.skills import SKILL_CHARACTERS, skill_set, skills_and_t
 from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.operators.ordering import top_per_group
 from skillmill.plans.skills.wording import known_skill_finder, skill_demand
-from skillmill.runtime import materialize, materialize_measured, spread, task_count
+from skillmill.runtime import materialize, spread, task_count
 from skillmill.sources.tables import read_table
 
 TRAINING_ENDS = date(2023, 10, 1)
 
-# A skill is a cue if it is listed this often and makes up this share of all listings.
-MIN_CUE_VACANCIES = 2
-MIN_CUE_SHARE = 1e-5
-
 PRIOR_VACANCIES = 3
-MIN_CONFIDENCE = 0.1
+MIN_GAIN = 0.1
 
 
 class SkillSuggester:
     """Rules "a vacancy with this cue lists that skill", combined as independent evidence.
 
-    Cues are the words of the title and the known skills that the description names. The rest of a
-    description says little and would multiply the training work.
+    Cues are all words of the title, all words of the description, and the skills that it names. A
+    rule's strength is the share of vacancies, of those that would otherwise not list the skill,
+    that the cue makes list it. So a word that is everywhere says nothing, and a rare one can.
     """
 
     def __init__(self, training: DataFrame, suggestions: int = 5):
         self._suggestions = suggestions
-        demand, seen = materialize_measured(skill_demand(training), listings=F.sum("vacancies"))
+        demand = materialize(skill_demand(training))
         most_wanted = demand.orderBy(F.desc("vacancies"), "skill").take(suggestions)
         self._fallback = [row.skill for row in most_wanted]
-        telling = max(MIN_CUE_VACANCIES, MIN_CUE_SHARE * (seen["listings"] or 0))
-        self._finder = known_skill_finder(demand, math.ceil(telling))
-        self._rules = Lookup(self._learn_rules(training), "cue")
+        self._finder = known_skill_finder(demand, min_vacancies=1)
+        self._rules = Lookup(self._learn_rules(training, demand), "cue")
 
     def suggest(self, vacancies: DataFrame) -> DataFrame:
         """(row_id, listed, suggested); the most wanted skills fill up where cues are lacking.
@@ -63,16 +58,17 @@ class SkillSuggester:
         )
 
     def _cues(self, vacancies: DataFrame, beside: Column) -> DataFrame:
-        title = F.lower(F.coalesce("position", F.lit("")))
-        terms = F.array_distinct(F.regexp_extract_all(title, F.lit(f"[{SKILL_CHARACTERS}]+"), 0))
-        cues = F.concat(
-            F.transform(terms, lambda term: F.xxhash64(F.lit("title"), term)),
-            F.transform("named", lambda skill: F.xxhash64(skill)),
-        )
+        def words_of(column: str) -> Column:
+            text = F.lower(F.coalesce(column, F.lit("")))
+            words = F.array_distinct(F.regexp_extract_all(text, F.lit(f"[{SKILL_CHARACTERS}]+"), 0))
+            return F.transform(words, lambda word: F.xxhash64(F.lit(column), word))
+
+        named = F.transform("named", lambda skill: F.xxhash64(skill))
+        cues = F.concat(words_of("position"), words_of("job_description"), named)
         searched = self._finder.find(vacancies, "row_id", "job_description", "named")
         return searched.withColumn("cues", once(cues)).select("row_id", "cues", beside)
 
-    def _learn_rules(self, training: DataFrame) -> DataFrame:
+    def _learn_rules(self, training: DataFrame, demand: DataFrame) -> DataFrame:
         """Evidence is kept in whole thousandths, so equal texts get equal sums in any order."""
         together = materialize(
             self._cues(training, once(skills_and_total()).alias("skills"))
@@ -82,11 +78,14 @@ class SkillSuggester:
             .count()
         )
         totals = together.where("skill IS NULL").select("cue", F.col("count").alias("total"))
-        confidence = F.col("count") / (F.col("total") + PRIOR_VACANCIES)
+        usual = demand.select("skill", (demand.vacancies / max(training.count(), 1)).alias("usual"))
+        surplus = F.col("count") - F.col("total") * F.col("usual")
+        gain = F.try_divide(surplus, (F.col("total") + PRIOR_VACANCIES) * (1 - F.col("usual")))
+        counted = lookup_join(together.where("skill IS NOT NULL"), totals, "cue")
         return (
-            lookup_join(together.where("skill IS NOT NULL"), totals, "cue")
-            .where(confidence >= MIN_CONFIDENCE)
-            .select("cue", "skill", F.ceil(-1000 * F.log1p(-confidence)).alias("evidence"))
+            lookup_join(counted.where(F.col("count") >= MIN_GAIN * F.col("total")), usual, "skill")
+            .where(gain >= MIN_GAIN)
+            .select("cue", "skill", F.ceil(-1000 * F.log1p(-gain)).alias("evidence"))
         )
 
 

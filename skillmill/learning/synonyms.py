@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.names import romanized
@@ -16,42 +16,89 @@ from skillmill.plans.skills.wording import keyed_spellings, merge_spellings
 from skillmill.runtime import materialize
 from skillmill.sources.tables import read_table
 
-MIN_MENTIONS = 5
-MIN_CONTEXT_SIMILARITY = 0.5
+MIN_SCORE = 0.5
+MIN_SHARED_TRIGRAMS = 0.6
 
+_TRIGRAM_SEEDS = 8
+# How many times over the share of its vacancies that also list the other counts against a pair.
+_TOGETHER_PENALTY = 2
 
-def related_wordings(skills: DataFrame) -> DataFrame:
-    """Pairs (variant, base) of skill keys whose wording suggests that they may be one skill.
 
-    The base is the variant without its first or its last word, its initials, or its romanization.
+def shortened_wordings(skills: DataFrame) -> DataFrame:
+    """Pairs (variant, base) of skill keys in which the base is a known short form of the variant.
+
+    That is the variant without its first or its last word, its initials (JS), its ends with the
+    number of letters between (K8s), or its romanization. A base to which one rule shortens several
+    variants, as SQL is for MS SQL and Oracle SQL, names a family and is proposed for none of them.
     Words keep their '+' and '#', so C, C++ and C# are never proposed for each other.
     """
-    cleaned = F.regexp_replace(fold_unicode("skill"), rf"[^{SKILL_CHARACTERS}\s]", "")
-    worded = skills.where(~F.col("skill").contains(",")).select(
-        F.col("skill_key").alias("variant"), F.split(F.trim(cleaned), r"\s+").alias("words")
+
+    def words_of(text: Column | str) -> Column:
+        cleaned = F.regexp_replace(fold_unicode(text), rf"[^{SKILL_CHARACTERS}\s]", "")
+        return F.split(F.trim(cleaned), r"\s+")
+
+    worded = skills.select(
+        F.col("skill_key").alias("variant"),
+        words_of("skill").alias("words"),
+        words_of(F.regexp_replace("skill", r"(?<=\p{Ll})(?=\p{Lu})", " ")).alias("parts"),
     )
-    size = F.size("words")
+    size, length = F.size("words"), F.length("variant")
+    initials = F.array_join(F.transform("parts", lambda part: F.substring(part, 1, 1)), "")
+    ends = F.concat(F.substring("variant", 1, 1), length - 2, F.substring("variant", -1, 1))
     bases = F.array(
         F.array_join(F.slice("words", 1, size - 1), ""),
         F.array_join(F.slice("words", 2, size - 1), ""),
-        F.when(size > 1, F.array_join(F.transform("words", lambda w: F.substring(w, 1, 1)), "")),
+        F.when(F.size("parts") > 1, initials),
+        F.when(length > 4, ends),
         romanized("variant"),
     )
-    proposed = worded.select("variant", F.explode(F.array_distinct(bases)).alias("base"))
+    proposed = worded.select("variant", F.posexplode(bases).alias("rule", "base"))
     known = skills.select(F.col("skill_key").alias("base"))
-    return keep_members(proposed.where("variant != base"), known, "base")
+    claims = keep_members(proposed.where("variant != base"), known, "base").groupBy("rule", "base")
+    claims = claims.agg(F.min("variant").alias("variant"), F.count("*").alias("variants"))
+    return claims.where("variants = 1").select("variant", "base")
 
 
-def context_similarity(pairs: DataFrame, spellings: DataFrame, graph: DataFrame) -> DataFrame:
-    """Add to each pair how alike the skills are that stand beside its two sides, from 0 to 1.
+def similar_wordings(skills: DataFrame) -> DataFrame:
+    """Pairs (variant, base) of skill keys that share most of their trigrams.
 
-    The measure is the Bhattacharyya coefficient of the two distributions of neighbours.
+    They must agree in their digits, their signs and their number of words.
+    Keys meet by MinHash, and each is paired only with the most mentioned key of its bucket.
+    """
+    length = F.length("skill_key")
+    starts = F.sequence(F.lit(1), length - 2)
+    trigrams = F.transform(starts, lambda start: F.substring("skill_key", start, 3))
+    n_words = F.size(F.split(F.trim("skill"), r"\s+"))
+    signs = F.concat_ws(" ", n_words, F.regexp_replace("skill_key", r"\p{L}+", ""))
+    word = F.struct("skill_key", F.array_distinct(trigrams).alias("grams"), signs.alias("signs"))
+    least = F.transform(
+        F.sequence(F.lit(1), F.lit(_TRIGRAM_SEEDS)),
+        lambda seed: F.array_min(F.transform("word.grams", lambda gram: F.xxhash64(seed, gram))),
+    )
+    worded = skills.where(length > 3).select(word.alias("word"), "mentions")
+    bucketed = worded.withColumn("bucket", F.explode(least))
+    head = F.max_by("word", F.struct("mentions", "word.skill_key")).alias("head")
+    shared = F.size(F.array_intersect("word.grams", "head.grams"))
+    either = F.size(F.array_union("word.grams", "head.grams"))
+    return (
+        lookup_join(bucketed, bucketed.groupBy("bucket").agg(head), "bucket")
+        .where("word.skill_key != head.skill_key AND word.signs = head.signs")
+        .where(shared >= MIN_SHARED_TRIGRAMS * either)
+        .selectExpr("word.skill_key AS variant", "head.skill_key AS base")
+    )
+
+
+def usage_evidence(pairs: DataFrame, spellings: DataFrame, graph: DataFrame) -> DataFrame:
+    """Add to each pair how alike the skills are beside its two sides, and how often they meet.
+
+    ``similarity`` is the Bhattacharyya coefficient of the two distributions of neighbours, from 0
+    to 1, and ``together`` the number of vacancies that list both.
     """
     sides = pairs.select(F.explode(F.array("variant", "base")).alias("skill_key"))
-    involved = keep_members(spellings, sides, "skill_key")
+    involved = keep_members(spellings, sides, "skill_key").select("skill", "skill_key")
+    involved = Lookup(involved.toDF("node", "skill_key"), "node")
     contexts = materialize(
-        Lookup(involved.select(F.col("skill").alias("node"), "skill_key"), "node")
-        .join(graph, costly=True)
+        involved.join(graph, costly=True)
         .groupBy("skill_key", "neighbour")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -59,34 +106,44 @@ def context_similarity(pairs: DataFrame, spellings: DataFrame, graph: DataFrame)
     shares = lookup_join(contexts, totals, "skill_key").select(
         "skill_key", "neighbour", F.col("weight") / F.col("total")
     )
+    meetings = (
+        involved.join(contexts.toDF("variant", "node", "weight"))
+        .groupBy("variant", F.col("skill_key").alias("base"))
+        .agg(F.sum("weight").alias("together"))
+    )
     return (
         lookup_join(shares.toDF("variant", "neighbour", "p"), pairs, "variant")
         .join(shares.toDF("base", "neighbour", "q"), ["base", "neighbour"])
         .groupBy("variant", "base")
         .agg(F.sum(F.sqrt(F.col("p") * F.col("q"))).alias("similarity"))
+        .join(meetings, ["variant", "base"], "left")
+        .fillna({"together": 0})
     )
 
 
 def learn_skill_synonyms(
-    spark: SparkSession,
-    data_dir: str,
-    min_mentions: int = MIN_MENTIONS,
-    min_similarity: float = MIN_CONTEXT_SIMILARITY,
+    spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """Merge skills that mean the same, such as a tool and its longer name, and rank the result.
 
     Wording proposes a synonym and usage must confirm it: both have to stand beside much the same
-    skills. Usage alone would merge a whole technology stack. There is one row per skill, spellings
-    merged, with the ``canonical_skill`` it counts for and that group's mentions and rank.
+    skills, and seldom beside each other. Every skill is considered, but few mentions lower the
+    score. There is one row per skill, spellings merged, with the ``canonical_skill`` it counts for
+    and that group's mentions and rank.
     """
     stored = read_table(spark, data_dir, "stored_vacancies")
     spellings = keyed_spellings(stored)
     skills = materialize(merge_spellings(spellings))
-    proposed = materialize(related_wordings(skills.where(F.col("mentions") >= min_mentions)))
-    graph = both_ways(cooccurrences(stored))
-    compared = context_similarity(proposed, spellings, graph)
-    confirmed = compared.where(F.col("similarity") >= min_similarity)
-    links = materialize(latest_per_key(confirmed, ["variant"], ["similarity", "base"]))
+    proposed = materialize(shortened_wordings(skills).union(similar_wordings(skills)).distinct())
+    compared = usage_evidence(proposed, spellings, both_ways(cooccurrences(stored)))
+    for side in ("variant", "base"):
+        counts = skills.select("skill_key", "mentions").toDF(side, f"{side}_mentions")
+        compared = compared.join(counts, side)
+    fewer = F.least("variant_mentions", "base_mentions")
+    apart = fewer - _TOGETHER_PENALTY * F.col("together")
+    scored = compared.withColumn("score", F.bround(F.col("similarity") * apart / (fewer + 1), 9))
+    confirmed = scored.where(F.col("score") >= min_score)
+    links = materialize(latest_per_key(confirmed, ["variant"], ["score", "base"]))
 
     groups = connected_components(links.select("variant", "base").toDF("a", "b"))
     grouped = materialize(

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillmill.functions.evaluation import once
 from skillmill.operators.joins import Lookup
-from skillmill.runtime import materialize, task_count
+from skillmill.runtime import stash, task_count
 
 ITEMS_PER_STRIP = 64
 
@@ -45,24 +45,44 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted set of ``items`` held by at least ``min_baskets``, with their number.
 
-    ``baskets`` are (list of distinct items, how many baskets hold just that list). Each pass
-    extends the frequent sets of a list by one of its later items and counts the results. Unlike
-    FP-Growth, which builds a tree of baskets in the memory of one task per item, this needs
-    nothing but aggregates that can spill.
+    ``baskets`` are (list of distinct items, how many baskets hold just that list). Rare items
+    leave the lists first. Each pass then extends the frequent sets of a list by one of its later
+    items and counts the results. Unlike FP-Growth, which builds a tree of baskets in the memory of
+    one task per item, this needs nothing but aggregates that can spill.
     """
-    contents, copies = baskets.columns
-    rest = F.sort_array(contents).alias("rest")
-    growing = baskets.select(copies, F.slice(contents, 1, 0).alias("items"), rest)
-    levels = []
+    singles, lists = without_rare_items(baskets, min_baskets)
+    levels = [singles.select(F.array("item").alias("items"), "baskets")]
+    growing = _extended(lists.withColumn("items", F.slice("rest", 1, 0)))
     while True:
-        grown = growing.select("*", F.posexplode("rest").alias("place", "item")).select(
-            copies,
-            F.concat("items", F.array("item")).alias("items"),
-            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-        )
-        counts = grown.groupBy("items").agg(F.sum(copies).alias("baskets"))
-        frequent = Lookup(counts.where(F.col("baskets") >= min_baskets), "items")
-        levels.append(frequent.table)
+        grown = stash(_extended(growing).groupBy("items", "rest").agg(_added_up()))
+        frequent = Lookup(_at_least(grown, "items", min_baskets), "items")
         if frequent.is_empty:
             return reduce(DataFrame.union, levels)
-        growing = materialize(frequent.join(grown.where(F.size("rest") > 0), "left_semi"))
+        levels.append(frequent.table)
+        growing = frequent.join(grown.where(F.size("rest") > 0), "left_semi")
+
+
+def without_rare_items(baskets: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent items, and the distinct sorted lists (``rest``) of them in the baskets."""
+    lists = stash(baskets.toDF("list", "baskets").withColumn("id", F.monotonically_increasing_id()))
+    members = lists.select("id", "baskets", F.explode("list").alias("item"))
+    frequent = Lookup(_at_least(members, "item", min_baskets), "item")
+    rest = F.sort_array(F.collect_list("item")).alias("rest")
+    thinned = frequent.join(members, "left_semi").groupBy("id", "baskets").agg(rest)
+    return frequent.table, thinned.groupBy("rest").agg(_added_up())
+
+
+def _extended(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("rest").alias("place", "item")).select(
+        "baskets",
+        F.concat("items", F.array("item")).alias("items"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+    )
+
+
+def _at_least(rows: DataFrame, key: str, min_baskets: int) -> DataFrame:
+    return rows.groupBy(key).agg(_added_up()).where(F.col("baskets") >= min_baskets)
+
+
+def _added_up() -> Column:
+    return F.sum("baskets").alias("baskets")

@@ -2,194 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skillmill.operators.joins import keep_members, lookup_join
+from skillmill.operators.joins import Lookup, lookup_join
 from skillmill.operators.ordering import top_per_group
-from skillmill.runtime import materialize, materialize_counted, ship_with_tasks, task_count
-
-ship_with_tasks(__name__)
+from skillmill.runtime import stash, task_count
 
-BLOCK_SETS = 2_048
-LARGE_SET = 50_000
-ORDERINGS_PER_PASS = (8, 16, 32, 64, 128)
-AUDITED_SETS = 64
-TARGET_QUALITY = 0.96
+HASHES = 96
+BAND_WIDTHS = (1, 2, 3, 6)
+BANDS_PER_WIDTH = 32
+BUCKET_SETS = 16
+SHORTLIST_FACTOR = 8
 
-_SIGNATURE_LENGTH = 8
-_MATRIX_COLUMNS = 4_096
-_TIE_STEP = 1e-14  # over a whole block, still less than the gap between two similarities
 
-
-def most_similar_sets(
-    memberships: DataFrame, k: int, block_sets: int = BLOCK_SETS, large_set: int = LARGE_SET
-) -> DataFrame:
+def most_similar_sets(memberships: DataFrame, k: int, bucket_sets: int = BUCKET_SETS) -> DataFrame:
     """Up to ``k`` rows (owner, other, similarity) per wanted owner; similarities are exact.
 
     ``memberships`` are distinct rows (owner, wanted, item). Comparing all sets that share an item
-    would be quadratic, because some items are in most sets. Instead the sets are sorted by MinHash
-    signatures, which puts similar ones close together, and compared within blocks of that order.
-
-    Orderings are added until, for a few audited owners whose true best partners are computed, the
-    similarities found reach ``TARGET_QUALITY`` of the best. The exact join then does whatever the
-    blocks could not: owners with too few partners, sets too large for a row, or, should the target
-    never be reached, all of them.
+    would be quadratic, because some items are in most sets. Instead, sets meet where bands of their
+    MinHash signatures agree, and those whose signatures agree most are compared item by item. No
+    set is ever held in one row, so sets of any size take part, and the work per set is bounded by
+    its size times a constant.
     """
-    memberships = materialize(memberships.withColumn("item", F.xxhash64("item")))
-    sizes = materialize(memberships.groupBy("owner", "wanted").agg(F.count("*").alias("size")))
-    wanted = sizes.where("wanted").select("owner")
-    too_large = sizes.where(F.col("size") > large_set).select("owner")
-    sets, population = materialize_counted(
-        lookup_join(memberships, too_large, "owner", "left_anti")
-        .groupBy("owner", "wanted")
-        .agg(F.collect_list("item").alias("items"))
+    memberships = stash(memberships.withColumn("item", F.xxhash64("item")))
+    least = ", ".join(f"min(xxhash64({seed}, item))" for seed in range(HASHES))
+    sets = stash(
+        memberships.groupBy("owner", "wanted")
+        .agg(F.count("*").alias("size"), F.expr(f"array({least})").alias("signature"))
+        .withColumn("signature", F.transform("signature", lambda value: F.hash(value)))
+        .repartition(task_count(memberships.sparkSession), "owner")
     )
+    met = _band_mates(sets, bucket_sets).union(_smallest_sharers(memberships, sets, k))
+    shortlist = stash(_shortlist(met.distinct(), sets, SHORTLIST_FACTOR * k))
 
-    audited = sets.where("wanted").orderBy(F.xxhash64("owner"), "owner").limit(AUDITED_SETS)
-    audited = materialize(audited)
-    attainable = _total(_best(_audit_pairs(sets, audited.toArrow(), k), k))
-    found, used = None, 0
-    for orderings in ORDERINGS_PER_PASS:
-        seeds = range(used, used := used + orderings)
-        pairs = _block_pairs(sets, population, seeds, k, block_sets)
-        found = materialize(_best(pairs if found is None else found.union(pairs), k))
-        if _total(found.join(audited, "owner", "left_semi")) >= TARGET_QUALITY * attainable:
-            served = found.groupBy("owner").count().where(F.col("count") == k)
-            wanted = wanted.join(served, "owner", "left_anti")
-            break
-
-    rest, unserved = materialize_counted(wanted)
-    return _best(found.union(_exact_pairs(memberships, sizes, rest)), k) if unserved else found
-
-
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    order = [F.desc("similarity"), "other"]
-    return top_per_group(pairs.distinct(), ["owner"], order, k).drop("rank")
-
-
-def _total(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("similarity")).first()[0] or 0.0
-
-
-def _exact_pairs(memberships: DataFrame, sizes: DataFrame, owners: DataFrame) -> DataFrame:
-    """The similarity of each of ``owners`` to every set with which it shares an item."""
-    own = lookup_join(memberships, keep_members(sizes.drop("wanted"), owners, "owner"), "owner")
+    items = memberships.select("owner", "item")
     shared = (
-        lookup_join(memberships.select(F.col("owner").alias("other"), "item"), own, "item")
-        .where("owner != other")
-        .groupBy("owner", "size", "other")
-        .agg(F.count("*").alias("shared"))
-        .join(sizes.select("owner", "size").toDF("other", "other_size"), "other")
-    )
-    either = F.col("size") + F.col("other_size") - F.col("shared")
-    return shared.select("owner", "other", (F.col("shared") / either).alias("similarity"))
-
-
-def _audit_pairs(sets: DataFrame, audited: pa.Table, k: int) -> DataFrame:
-    """The best partners of the few ``audited`` sets in every block, and so among all sets."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset in range(0, len(batch), BLOCK_SETS):
-                block = [*audited.cast(batch.schema).to_batches(), batch.slice(offset, BLOCK_SETS)]
-                yield _best_in_block(pa.concat_batches(block), k)
-
-    return sets.withColumn("wanted", F.lit(False)).mapInArrow(compare, _pair_fields(sets))
-
-
-def _pair_fields(sets: DataFrame) -> str:
-    owner = dict(sets.dtypes)["owner"]
-    return f"owner {owner}, other {owner}, similarity double"
-
-
-def _block_pairs(sets: DataFrame, population: int, seeds: range, k: int, size: int) -> DataFrame:
-    """The best partners that each wanted set has in its block, for one ordering per seed."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for seed in seeds:
-                marked = batch.append_column("seed", pa.repeat(seed, len(batch)))
-                yield marked.append_column("signature", _signatures(batch["items"], seed))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, starts, lengths = np.unique(batch["seed"], return_index=True, return_counts=True)
-            for start, length in zip(starts, lengths):
-                ordering = batch.slice(start, length)
-                for offset in range(0, length, size):
-                    yield _best_in_block(ordering.slice(offset, size), k)
-
-    signed = StructType([*sets.schema]).add("seed", "long").add("signature", "binary")
-    tasks = max(1, min(task_count(sets.sparkSession), population * len(seeds) // size))
-    return (
-        sets.mapInArrow(sign, signed)
-        .repartitionByRange(tasks, "seed", "signature", "owner")
-        .sortWithinPartitions("seed", "signature", "owner")
-        .drop("signature")
-        .mapInArrow(compare, _pair_fields(sets))
+        lookup_join(items, shortlist, "owner")
+        .join(items.toDF("other", "item"), ["other", "item"])
+        .groupBy("owner", "other", "sizes")
+        .count()
     )
+    similarity = (shared["count"] / (shared.sizes - shared["count"])).alias("similarity")
+    compared = shared.select("owner", "other", similarity)
+    return top_per_group(compared, ["owner"], [F.desc("similarity"), "other"], k).drop("rank")
 
 
-def _signatures(sets: pa.ListArray, seed: int) -> pa.Array:
-    """Several MinHash values per set, end to end. Items are hashes, so an odd factor permutes."""
-    items = sets.flatten().to_numpy().view(np.uint64)
-    starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-    factors = np.random.default_rng(seed).integers(1 << 63, size=_SIGNATURE_LENGTH, dtype=np.uint64)
-    least = np.stack([np.minimum.reduceat(items * (factor | 1), starts) for factor in factors], 1)
-    signature = pa.binary(4 * _SIGNATURE_LENGTH)
-    packed = pa.Array.from_buffers(signature, len(sets), [None, pa.py_buffer(least.astype("u4"))])
-    return packed.cast(pa.binary())
+def _band_mates(sets: DataFrame, bucket_sets: int) -> DataFrame:
+    """Pairs (owner, other) that agree in a band: narrow ones find faint likeness, wide ones close.
 
-
-def _best_in_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """The ``k`` best partners within the block of each wanted set; ties go to the lesser owner.
-
-    Of several rows of one owner, the first counts.
+    A bucket with more than ``bucket_sets`` sets is dealt into parts, anew for every band.
     """
-    _, first_rows = np.unique(block["owner"].dictionary_encode().indices, return_index=True)
-    block = block.take(first_rows).sort_by("owner")
-    wanted = block["wanted"].to_numpy(zero_copy_only=False)
-    askers = np.flatnonzero(wanted)
-    sizes = block["items"].value_lengths().to_numpy()
-
-    shared = _shared_items(block["items"], wanted)
-    shared[np.arange(len(askers)), askers] = 0
-    similarity = shared / (sizes[askers, None] + sizes - shared)
-    badness = np.arange(len(block)) * _TIE_STEP - similarity
-    partners = np.argpartition(badness, min(k, len(block)) - 1, axis=1)[:, :k]
-    best = np.take_along_axis(similarity, partners, axis=1)
-    overlapping = best > 0
-    return pa.record_batch(
-        {
-            "owner": block["owner"].take(askers[np.nonzero(overlapping)[0]]),
-            "other": block["owner"].take(partners[overlapping]),
-            "similarity": best[overlapping],
-        }
+    bands = ", ".join(
+        f"xxhash64({width}, {start}, slice(signature, {start}, {width}))"
+        for width in BAND_WIDTHS
+        for start in range(1, HASHES + 1, width)[:BANDS_PER_WIDTH]
     )
+    banded = sets.select("owner", "wanted", F.expr(f"explode(array({bands}))").alias("bucket"))
+    parts = F.ceil(F.count("*") / bucket_sets).alias("parts")
+    is_useful = (F.bool_or("wanted") & (F.count("*") > 1)).alias("useful")
+    buckets = banded.groupBy("bucket").agg(parts, is_useful).where("useful").drop("useful")
+    part = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "owner"), "parts")).alias("part")
+    dealt = lookup_join(banded, buckets, "bucket").select("owner", "wanted", part)
+    others = dealt.select(dealt.owner.alias("other"), "part")
+    return dealt.where("wanted").join(others, "part").select("owner", "other")
 
 
-def _shared_items(sets: pa.ListArray, wanted: np.ndarray) -> np.ndarray:
-    """How many items each wanted set shares with each other set, by multiplying 0/1 matrices.
+def _smallest_sharers(memberships: DataFrame, sets: DataFrame, k: int) -> DataFrame:
+    """Each wanted owner with the smallest sets that have one of its items.
 
-    Only items that a wanted set and a second set have get a column.
+    These are the best partners among those that share too little for any band to agree.
     """
-    holders = np.repeat(np.arange(len(sets)), sets.value_lengths())
-    _, items, copies = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
-    has_column = (copies > 1) & (np.bincount(items, weights=wanted[holders]) > 0)
-    kept = has_column[items]
-    holders, columns = holders[kept], (np.cumsum(has_column) - 1)[items[kept]]
-
-    shared = np.zeros((np.count_nonzero(wanted), len(sets)))
-    stripes, columns = np.divmod(columns, _MATRIX_COLUMNS)
-    for stripe in np.unique(stripes):
-        inside = stripes == stripe
-        matrix = np.zeros((len(sets), columns[inside].max() + 1), dtype=np.float32)
-        matrix[holders[inside], columns[inside]] = 1
-        shared += matrix[wanted] @ matrix.T
-    return shared
+    sized = lookup_join(memberships, sets.select("owner", "size"), "owner")
+    smallest = top_per_group(sized, ["item"], ["size", "owner"], k + 1)
+    holders = smallest.select("item", smallest.owner.alias("other"))
+    return lookup_join(memberships.where("wanted"), holders, "item").select("owner", "other")
+
+
+def _shortlist(pairs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
+    """For each owner the pairs whose signatures agree most, with the sum of their ``sizes``."""
+    signatures = Lookup(sets.drop("wanted"), "owner")
+    own = signatures.join(pairs.where("owner != other"), costly=True)
+    own = own.toDF("asker", "owner", "own_size", "own_signature")
+    estimated = signatures.join(own, costly=True).select(
+        F.col("asker").alias("owner"),
+        F.col("owner").alias("other"),
+        (F.col("own_size") + F.col("size")).alias("sizes"),
+        F.size(F.array_intersect("own_signature", "signature")).alias("agreeing"),
+    )
+    best = top_per_group(estimated, ["owner"], [F.desc("agreeing"), "sizes", "other"], length)
+    return best.select("owner", "other", "sizes")

@@ -111,6 +111,25 @@ def test_suggestions_beat_the_most_wanted_skills(spark, large_tables):
     assert hits >= 3 * sum(len(row["skills"] & set(dict(known.most_common(5)))) for row in others)
 
 
+def test_a_rare_plain_word_of_the_description_is_a_cue(spark, tmp_path):
+    early = {"fetched_at": datetime(2023, 1, 1, tzinfo=UTC)}
+    rows = [stored(n, "x", "A, B, C, D, E", job_description="we work", **early) for n in range(900)]
+    rows.append(stored(-1, "x", "Fortran", job_description="we work on glaciers", **early))
+    rows.append(stored(-2, "x", None, job_description="Glaciers! We work."))
+    found = predict_missing_skills(spark, write_tables(tmp_path, stored_vacancies=rows).dir)
+    assert_rows(found, [(-2, 0, ["Fortran", "A", "B", "C", "D"])])
+
+
+def test_roles_made_of_rare_skills_stay_apart(spark, tmp_path):
+    common = ", ".join(f"common {n}" for n in range(4200))
+    lists = [common] * 9 + [f"{r}1, {r}2, {r}3, {r} {n}" for r in "ab" for n in range(4)]
+    rows = [stored(number, "x", skills) for number, skills in enumerate(lists)]
+    data = write_tables(tmp_path, stored_vacancies=rows)
+    found = by("row_id", cluster_vacancy_roles(spark, data.dir, roles=3))
+    groups = plain.grouped(sorted(found), lambda row_id: found[row_id]["cluster"]).values()
+    assert sorted(groups) == [[*range(9)], [*range(9, 13)], [*range(13, 17)]]
+
+
 def test_equal_skill_sets_share_a_role(spark, tables):
     found = by("row_id", cluster_vacancy_roles(spark, tables.dir))
     rows = [row for row in plain.stored_vacancies(tables) if row["skills"]]
@@ -178,6 +197,19 @@ def test_synonyms_need_both_wording_and_usage(spark, tmp_path):
     )
 
 
+def test_short_forms_merge_and_relatives_stay_apart(spark, tmp_path):
+    backend = ["PostgreSQL", "Kubernetes", "JavaScript", "SQL", "MS SQL", "Oracle SQL"] * 6
+    backend += ["Postgres", "K8s", "JS"] * 2
+    lists = [f"{skill}, Linux, Git" for skill in backend]
+    lists += ["React, CSS, HTML", "React Native, CSS, HTML", "React, React Native, CSS, HTML"] * 6
+    rows = [stored(number, "x", skills) for number, skills in enumerate(lists)]
+    found = learn_skill_synonyms(spark, write_tables(tmp_path, stored_vacancies=rows).dir)
+    assert_rows(
+        found.where("skill != canonical_skill").select("skill", "canonical_skill"),
+        [("Postgres", "PostgreSQL"), ("K8s", "Kubernetes"), ("JS", "JavaScript")],
+    )
+
+
 def test_merging_synonyms_loses_no_mention(spark, tables):
     found = rows_of(learn_skill_synonyms(spark, tables.dir))
     counts = plain.ranking(row["key_skills"] for row in tables.rows("stored_vacancies"))

@@ -11,7 +11,7 @@ from skillmill.operators.batches import ascending_batches, concat_parts, concat_
 from skillmill.operators.components import connected_components
 from skillmill.operators.edit_distance import within_two_edits
 from skillmill.operators.hierarchy import ancestor_lines
-from skillmill.operators.joins import HotKeys, Lookup
+from skillmill.operators.joins import HotKeys, Lookup, may_match
 from skillmill.operators.ordering import Running, number_rows, with_running
 from skillmill.operators.pagerank import weighted_pagerank
 from skillmill.operators.phrases import PhraseFinder
@@ -146,9 +146,11 @@ def test_phrases_are_found_only_at_word_boundaries(spark, cluster_like, threshol
         "a b c .NET": [".NET", "a b", "a b c", "b c"],
         "a  b, яC, C٣, \N{MATHEMATICAL SCRIPT CAPITAL A}C": [],
         "😀C_": ["C"],
+        "\U0001e030C C\ua7c0 αβγ": [],
+        "(αβ)": ["αβ"],
         None: [],
     }
-    phrases = ["C", "C++", "++", ".NET", "a b", "b c", "a b c", ""]
+    phrases = ["C", "C++", "++", ".NET", "a b", "b c", "a b c", "αβ", ""]
     finder = PhraseFinder(spark.createDataFrame(zip(phrases), "skill string"))
     texts = spark.createDataFrame(enumerate(cases), "id int, text string")
     found = finder.find(texts, "id", "text", "named")
@@ -165,14 +167,14 @@ def test_pagerank_of_a_star_whose_hub_is_sliced(spark):
     assert np.allclose(scores, [hub, *[(1 - hub) / 50] * 50], rtol=0.001, atol=0)
 
 
-def test_similar_sets_with_blocks_far_smaller_than_the_data(spark):
+def test_similar_sets_with_buckets_far_smaller_than_the_data(spark):
     draw = random.Random(5)
     sets = {n: {"hot", *(f"{n % 9}/{draw.randrange(40)}" for _ in range(12))} for n in range(900)}
     sets |= {900: {"hot", *map(str, range(99))}, 901: {"7"}, 902: {"alone"}}
     wanted = {*range(0, 900, 7), 900, 901, 902}
     rows = [(owner, owner in wanted, item) for owner, items in sets.items() for item in items]
     memberships = spark.createDataFrame(rows, "owner int, wanted boolean, item string")
-    found = rows_of(most_similar_sets(memberships, 5, block_sets=32, large_set=50))
+    found = rows_of(most_similar_sets(memberships, 5, bucket_sets=16))
 
     def similarity(a, b):
         return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
@@ -181,3 +183,31 @@ def test_similar_sets_with_blocks_far_smaller_than_the_data(spark):
     assert all(row["similarity"] == similarity(row["owner"], row["other"]) for row in found)
     assert sum(row["similarity"] for row in found) >= 0.9 * best
     assert {(900, 901), (901, 900)} & {(row["owner"], row["other"]) for row in found}
+
+
+def test_similar_sets_among_thousands_with_a_huge_best_partner(spark):
+    random = np.random.default_rng(0)
+    held = np.zeros((5000, 1201), np.float32)
+    held[:, -1] = 1
+    for owner, row in enumerate(held):
+        row[owner % 20 * 60 + np.minimum(random.geometric(0.08, random.integers(3, 15)), 59)] = 1
+    wanted = np.arange(0, len(held), 49)
+    rows = [(int(owner), owner % 49 == 0, int(item)) for owner, item in np.argwhere(held).tolist()]
+    huge = spark.range(10_000, 70_000).selectExpr("explode(array(-1, -2)) AS owner", "id AS item")
+    huge = huge.where("owner = -2 OR item >= 25000").selectExpr("owner", "owner = -1", "item")
+    memberships = spark.createDataFrame(rows, "owner int, wanted boolean, item bigint").union(huge)
+    found = rows_of(most_similar_sets(memberships, 5))
+
+    shared = held[wanted] @ held.T
+    exact = shared / (held[wanted].sum(axis=1, keepdims=True) + held.sum(axis=1) - shared)
+    best = np.sort(exact, axis=1)[:, -6:-1].sum()
+    assert sum(row["similarity"] for row in found if row["owner"] >= 0) >= 0.9 * best
+    assert {"owner": -1, "other": -2, "similarity": 0.75} in found
+
+
+def test_a_bloom_filter_keeps_every_match_and_little_else(spark, cluster_like):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    rows = spark.range(20_000)
+    thinned = may_match(rows, rows.where("id % 20 = 0"), ["id"])
+    assert thinned.where("id % 20 = 0").count() == 1000
+    assert thinned.count() < 1500
