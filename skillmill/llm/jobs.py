@@ -83,7 +83,7 @@ def document_token_counts(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality; a quarter of the labels is held out to audit the scores."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    score = quality_classifier(docs, data_dir).score("text")
+    score = quality_classifier(spark, data_dir).score("text")
     scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (scored.score >= THRESHOLD).cast("int"))
 
@@ -139,9 +139,9 @@ def pack_by_tokens(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return pack_sequences(counts.withColumn("n_tokens", counts.n_tokens + 1))
 
 
-def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
-    """The classifier that ``docs`` and those labels in ``data_dir`` that are not held out give."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+def quality_classifier(spark: SparkSession, data_dir: str) -> CompressionClassifier:
+    """The classifier that the documents and those of their labels that are not held out give."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return train_classifier(docs, labels.where(~_held_out()))
 
 

@@ -33,7 +33,7 @@ class CompressionClassifier:
     """Dictionaries of good and of bad text, and the logistic curve that calibrates their verdict.
 
     The curve takes two shares of a text's size: the bytes that the good dictionary saves over the
-    bad one, and the bytes that the better of them needs. The second tells a text that repeats
+    bad one, and the bytes that the worse of them needs. The second tells a text that repeats
     itself, which both compress to nothing, from one too short to differ.
     """
 
@@ -41,6 +41,11 @@ class CompressionClassifier:
     bad: bytes
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether there was no example to learn from."""
+        return not (self.good or self.bad)
+
     def score(self, text: Column | str) -> Column:
         """How likely a whole text is to be good, from 0 to 1; 0 for a null or empty one.
 
@@ -127,7 +132,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 def _evidence(sizes: np.ndarray) -> np.ndarray:
     plain, as_good, as_bad = sizes.T
     total = plain + _NEUTRAL_BYTES
-    needed = np.minimum(as_good, as_bad) + _NEUTRAL_BYTES / 2
+    needed = np.maximum(as_good, as_bad) + _NEUTRAL_BYTES / 2
     return np.column_stack([np.ones(len(sizes)), (as_bad - as_good) / total, needed / total - 0.5])
 
 
