@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skillmill.functions.evaluation import bind
 from skillmill.llm.arrays import byte_view, cut_bytes, lots, mix, run_starts
 from skillmill.llm.frames import over_texts
 from skillmill.runtime import ship_with_tasks
@@ -47,11 +48,17 @@ def weighted_fingerprint(text: Column | str, samples: int = SAMPLES) -> Column:
 
 def likeness(a: Column | str, b: Column | str) -> Column:
     """The share of samples in which two fingerprints agree; null if either is null."""
-    starts = F.sequence(F.lit(1), F.length(a), F.lit(SAMPLE_BYTES))
-    agree = F.transform(
-        starts, lambda at: F.substring(a, at, SAMPLE_BYTES) == F.substring(b, at, SAMPLE_BYTES)
-    )
-    return F.aggregate(agree, F.lit(0), lambda n, same: n + same.cast("int")) / F.size(starts)
+
+    def share(pair: Column) -> Column:
+        def agree(at: Column) -> Column:
+            return pair["a"].substr(at, size) == pair["b"].substr(at, size)
+
+        starts = F.sequence(F.lit(1), F.length(pair["a"]), size)
+        agreeing = F.aggregate(starts, F.lit(0), lambda n, at: n + agree(at).cast("int"))
+        return agreeing / F.size(starts)
+
+    size = F.lit(SAMPLE_BYTES)
+    return bind(F.named_struct(F.lit("a"), a, F.lit("b"), b), share)
 
 
 def _sample_texts(texts: pa.Array, samples: int) -> np.ndarray:
