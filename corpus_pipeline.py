@@ -20,9 +20,11 @@ from skillmill.llm.tables import read_corpus_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the compression classifier rejects, which includes null and empty texts.
 
-    Whole texts are judged and nothing else, so repeated rows stay or go together.
+    Whole texts are judged and nothing else, so repeated rows stay or go together. If no document
+    in ``sf_dir`` has a label to learn from, nothing can be rejected and all rows stay.
     """
-    return docs.where(quality_classifier(docs, sf_dir).score("text") >= THRESHOLD)
+    classifier = quality_classifier(spark, sf_dir)
+    return docs if classifier.is_blank else docs.where(classifier.score("text") >= THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
