@@ -9,8 +9,9 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +26,24 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """The jobs by name: public functions, readers aside, that need only spark and data_dir."""
+    """The jobs on vacancies and companies, by name."""
     found = {}
     for package in (plans, streaming, learning):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            found |= {name: function for name, function in functions if _is_job(name, function)}
+            found |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    """Parse a command line."""
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions, readers aside, that need only spark and data_dir."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in functions if _is_job(name, function)}
+
+
+def parse_arguments(
+    argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None
+) -> argparse.Namespace:
+    """Parse a command line, for the ``offered`` jobs or else for ``jobs`` and their tables."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--database", help="catalog database of the warehouse's tables")
     shared.add_argument(
@@ -44,18 +52,20 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="skillmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
 
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.partition("\n\n")[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[shared], help=summary, description=about)
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         for option, default in _options(job).items():
             _add_option(command, option, default)
 
-    drop = commands.add_parser("drop_tables", parents=[shared], help=drop_tables.__doc__)
-    for option, default in {"warehouse": None, **_options(drop_tables)}.items():
-        _add_option(drop, option, default)
+    if not offered:
+        drop = commands.add_parser("drop_tables", parents=[shared], help=drop_tables.__doc__)
+        for option, default in {"warehouse": None, **_options(drop_tables)}.items():
+            _add_option(drop, option, default)
     return parser.parse_args(argv)
 
 
@@ -67,7 +77,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.command == "drop_tables":
         drop_tables(values["warehouse"], **{flag: values[flag] for flag in _options(drop_tables)})
         return
-    job = jobs()[arguments.command]
+    job = arguments.job
     options = {name: _value(values, name, default) for name, default in _options(job).items()}
     result = job(spark, arguments.data_dir, **options)
     if arguments.output:
@@ -76,9 +86,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run one command; returns the exit status."""
-    arguments = parse_arguments(argv)
+    arguments = parse_arguments(argv, offered)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skillmill").setLevel(logging.INFO)
     with build_session(dict(setting.split("=", 1) for setting in arguments.conf)) as spark:
