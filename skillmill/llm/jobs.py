@@ -139,9 +139,9 @@ def pack_by_tokens(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return pack_sequences(counts.withColumn("n_tokens", counts.n_tokens + 1))
 
 
-def quality_classifier(spark: SparkSession, data_dir: str) -> CompressionClassifier:
-    """The classifier that the documents and those of their labels that are not held out give."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+def quality_classifier(spark: SparkSession, folder: str) -> CompressionClassifier:
+    """The classifier that the documents in ``folder`` give, with the labels not held out."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     return train_classifier(docs, labels.where(~_held_out()))
 
 
