@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ from skillmill.llm.arrays import (
 )
 from skillmill.llm.frames import (
     LAST_ID,
-    document_key,
+    compact_key,
+    compressed,
+    decompress,
     finish_phase,
     text_bytes,
     unused_name,
@@ -52,8 +55,7 @@ CELLS_PER_SHARD = 16
 _LOT_BYTES = 8 << 20
 _HASH_BLOCK = 1 << 16
 _SEGMENT_WINDOWS = 64
-_SPAN = "id bigint, variant int, start int, size int"
-_PLACE = f"{_SPAN}, anchor bigint"
+_SPAN = "id bigint, variant bigint, start int, size int"
 _SPAN_COLUMNS = ["id", "variant", "start", "size"]
 
 
@@ -108,7 +110,7 @@ def _with_runs(
     """``docs`` with the maximal runs of bytes to remove as column ``name``."""
     if min_bytes < 16:
         raise ValueError("min_bytes must be 16 or more")
-    key = document_key(id_col, text_col)
+    key = compact_key(docs, id_col, text_col)
     texts = docs.select(key.alias("key"), text_bytes(text_col).alias("text"))
     spans = _repeated_spans(texts.select("key.*", "text"), min_bytes, cell_bytes)
     gathered = spans.groupBy("id", "variant").agg(
@@ -129,20 +131,23 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, cell_bytes: int) -> DataFr
     n_windows = texts.agg(F.sum(windows)).first()[0] or 0
     layout = _Layout.for_corpus(n_windows, min_bytes, cell_bytes)
 
-    anchors = texts.mapInArrow(layout.send_anchors, parcel_schema(f"{_PLACE}, recurs boolean"))
-    places = finish_phase(anchors.groupBy("shard").applyInArrow(_recurring_places, _PLACE))
+    anchors = texts.mapInArrow(
+        layout.send_anchors, parcel_schema(f"{_SPAN}, anchor bigint, recurs boolean")
+    )
+    places = anchors.groupBy("shard").applyInArrow(_recurring_places, f"{_SPAN}, anchor bigint")
+    cell = (places.anchor % layout.cells).alias("cell")
+    places = finish_phase(places.select(*_SPAN_COLUMNS, cell))
 
     # At most half of the cells can hold twice their share.
-    loads = places.groupBy(F.col("anchor") % layout.cells).agg(F.sum("size").alias("bytes"))
+    loads = places.groupBy("cell").agg(F.sum("size").alias("bytes"))
     crowded = loads.where(F.col("bytes") > 2 * cell_bytes).collect()
-    layout = replace(layout, crowded=tuple(cell for cell, _ in crowded))
+    layout = replace(layout, crowded=tuple(row.cell for row in crowded))
 
     wanted = places.groupBy("id", "variant").agg(
-        F.collect_set(F.struct("start", "size", "anchor")).alias("places")
-    )
-    segments = texts.join(wanted, ["id", "variant"]).mapInArrow(
-        layout.send_segments, parcel_schema(f"{_PLACE}, bytes binary")
+        F.collect_set(F.struct("start", "size")).alias("places")
     )
+    placed = texts.withColumn("text", compressed("text")).join(wanted, ["id", "variant"])
+    segments = placed.mapInArrow(layout.send_segments, parcel_schema(f"{_SPAN}, bytes binary"))
     return segments.groupBy("shard").applyInArrow(lambda shard: layout.search(shard), _SPAN)
 
 
@@ -175,8 +180,8 @@ class _Layout:
                 _, first, copies = np.unique(anchor, return_index=True, return_counts=True)
                 recurs, settled = np.ones((2, len(anchor)), bool)
                 recurs[first], settled[first] = copies > 1, False
-                places = _places(docs, rows, start, size, anchor)
-                yield self._deal(places.append_column("recurs", pa.array(recurs)), settled)
+                places = _records(docs, rows, start, size, anchor=anchor, recurs=recurs)
+                yield self._deal(places, anchor, settled)
 
     def send_segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Address the bytes at the ``places`` of each text to a shard.
@@ -185,14 +190,14 @@ class _Layout:
         its bytes, to any shard.
         """
         for docs in batches:
-            data, offsets = byte_view(docs["text"])
+            data, offsets = byte_view(decompress(docs["text"]))
             for rows, start, size, anchor in self._uncrowded(docs["places"], data, offsets):
-                segments = _gather(data, offsets[rows] + start, size)
-                places = _places(docs, rows, start, size, anchor)
-                _, kind, first_id = _first_holders(segments, places["id"].to_numpy())
-                settled = places["id"].to_numpy() > first_id[kind]
-                sent = _gather(data, offsets[rows] + start, np.where(settled, 0, size))
-                yield self._deal(places.append_column("bytes", sent), settled)
+                ids = docs["id"].to_numpy()[rows]
+                distinct, kind, first_id = _first_holders(_gather(data, start, size), ids)
+                settled = ids > first_id[kind]
+                sent = distinct.take(pa.array(kind, mask=settled))
+                records = _records(docs, rows, start - offsets[rows], size, bytes=sent)
+                yield self._deal(records, anchor, settled)
 
     def search(self, parcels: pa.Table) -> pa.Table:
         """The spans of a shard's segments whose windows an earlier document holds."""
@@ -203,56 +208,56 @@ class _Layout:
         settled = (ids > first_id[kind]) | (sizes[kind] == 0)
         found = [records.select(_SPAN_COLUMNS).filter(settled)]
 
-        anchor = np.empty(len(distinct), np.int64)
-        anchor[kind] = records["anchor"].to_numpy()
         firsts = np.flatnonzero(~settled)
         firsts = firsts[np.argsort(kind[firsts])]
         holders = offsets_of(np.bincount(kind[firsts], minlength=len(distinct)))
-        for rivals in _rival_groups(anchor, sizes, self.cell_bytes):
+        for rivals in _rival_groups(distinct, self.window, self.cell_bytes):
             at, skip, size = _later_runs(distinct.take(rivals), first_id[rivals], self.window)
             copies = np.diff(holders)[rivals[at]]
-            owners = records.select(_SPAN_COLUMNS).take(firsts[ranges(holders[rivals[at]], copies)])
-            start = owners["start"].to_numpy() + np.repeat(skip, copies).astype(np.int32)
-            size = np.repeat(size, copies).astype(np.int32)
-            found.append(pa.record_batch([*owners.columns[:2], start, size], _SPAN_COLUMNS))
+            rows = firsts[ranges(holders[rivals[at]], copies)]
+            start = records["start"].to_numpy()[rows] + np.repeat(skip, copies)
+            found.append(_records(records, rows, start, np.repeat(size, copies)))
         return pa.Table.from_batches(found)
 
-    def _deal(self, records: pa.RecordBatch, settled: np.ndarray) -> pa.RecordBatch:
+    def _deal(
+        self, records: pa.RecordBatch, anchor: np.ndarray, settled: np.ndarray
+    ) -> pa.RecordBatch:
         """Parcels for the shards of the anchors; ``settled`` records are spread by their place."""
         shards = math.ceil(self.cells / CELLS_PER_SHARD)
         anywhere = mix(records["id"].to_numpy().view(np.uint64)).view(np.int64)
         anywhere += records["start"].to_numpy()
-        cells = np.where(settled, anywhere, records["anchor"].to_numpy()) % self.cells
+        cells = np.where(settled, anywhere, anchor) % self.cells
         return pack(records, cells % shards)
 
     def _uncrowded(
         self, places: pa.Array, data: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Lots of (row, start, size, anchor), with the segments of crowded cells taken apart.
+        """Lots of (row, start in data, size, anchor); segments of crowded cells are taken apart.
 
         Each of their windows becomes a segment whose anchor is its own hash. That spreads the many
         different surroundings of a common phrase, and equal windows still meet.
         """
         rows = places.value_parent_indices().to_numpy()
-        start, size, anchor = (field.to_numpy() for field in places.flatten().flatten())
+        start, size = (field.to_numpy() for field in places.flatten().flatten())
+        start = start + offsets[rows]
+        anchor = _anchors_at(data, start, self.window, self.window // 2)
         crowded = np.isin(anchor % self.cells, self.crowded)
         parts = np.where(crowded, size - self.window + 1, 1)
         size = np.where(crowded, self.window, size)
         for lot in lots(offsets_of(parts * size), _LOT_BYTES):
             source = np.repeat(np.arange(lot.start, lot.stop), parts[lot])
             starts, anchors, apart = ranges(start[lot], parts[lot]), anchor[source], crowded[source]
-            windows = _gather(data, (offsets[rows[source]] + starts)[apart], size[source][apart])
-            hashes = _substring_hashes(byte_view(windows)[0], self.window, step=self.window)
-            anchors[apart] = _as_anchors(hashes)
+            anchors[apart] = _anchors_at(data, starts[apart], self.window, self.window)
             yield rows[source], starts, size[source], anchors
 
 
-def _places(
-    docs: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, size: np.ndarray, anchor: np.ndarray
+def _records(
+    docs: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, size: np.ndarray, **more: object
 ) -> pa.RecordBatch:
-    keys = docs.select(["id", "variant"]).take(rows).columns
-    columns = [*keys, start.astype(np.int32), size.astype(np.int32), anchor]
-    return pa.record_batch(columns, [*_SPAN_COLUMNS, "anchor"])
+    """Spans in the given ``rows`` of ``docs``, with ``more`` columns."""
+    keys = {name: docs[name].take(rows) for name in ("id", "variant")}
+    span = {"start": start.astype(np.int32), "size": size.astype(np.int32)}
+    return pa.record_batch(keys | span | more)
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -262,17 +267,27 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return cut_bytes(b"".join(parts), offsets)
 
 
-def _substring_hashes(data: np.ndarray, size: int, step: int = 1) -> np.ndarray:
-    """A hash of the ``size`` bytes, eight or more, at every ``step``-th position that has them."""
+def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes, eight or more, at every position that has so many."""
     words, count = eight_byte_words(data), max(len(data) - size + 1, 0)
-    hashes = np.zeros(math.ceil(count / step), np.uint64)
+    hashes = np.zeros(count, np.uint64)
     for skip in [*range(0, size - 8, 8), size - 8]:
         hashes ^= hashes >> 29
-        hashes += words[skip : skip + count : step]
+        hashes += words[skip : skip + count]
         hashes *= 0x9E3779B97F4A7C15
     return hashes
 
 
+def _anchors_at(data: np.ndarray, starts: np.ndarray, window: int, size: int) -> np.ndarray:
+    """For the window at each of ``starts``, the anchor among its substrings of ``size`` bytes."""
+    least = np.empty(len(starts), np.uint64)
+    for lot in lots(np.arange(len(starts) + 1) * window, _HASH_BLOCK):
+        windows = sliding_window_view(data, window)[starts[lot]]
+        choices = sliding_window_view(_substring_hashes(windows.ravel(), size), window - size + 1)
+        least[lot] = choices[::window].min(axis=1)
+    return _as_anchors(least)
+
+
 def _as_anchors(hashes: np.ndarray) -> np.ndarray:
     return (mix(hashes) >> 1).astype(np.int64)
 
@@ -321,9 +336,12 @@ def _first_holders(segments: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.nd
     return encoded.dictionary, kind, first_id
 
 
-def _rival_groups(anchor: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[np.ndarray]:
-    """The distinct segments that share their anchor, in runs of whole anchors of ``limit`` bytes."""
+def _rival_groups(segments: pa.Array, window: int, limit: int) -> Iterator[np.ndarray]:
+    """The segments that share their anchor, in runs of whole anchors of about ``limit`` bytes."""
+    data, offsets = byte_view(segments)
+    sizes, anchor = np.diff(offsets), np.zeros(len(segments), np.int64)
     sent = np.flatnonzero(sizes)
+    anchor[sent] = _anchors_at(data, offsets[sent], window, window // 2)
     order = sent[np.argsort(anchor[sent])]
     rivals = np.diff(run_starts(anchor[order]), append=len(order))
     order = order[np.repeat(rivals > 1, rivals)]
