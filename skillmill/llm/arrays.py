@@ -12,11 +12,6 @@ from skillmill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Whether a byte can be the last of a white space character in UTF-8; none lies beyond U+3000.
-_MAY_END_SPACE = np.isin(
-    np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-)
-
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``texts`` end to end, and the offsets that bound each text in them."""
@@ -72,16 +67,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Cut ``texts`` before spaces that follow a word, so that repeated words are handled once.
+def distinct_chunks(
+    texts: pa.Array, may_cut: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut ``texts`` between bytes a and b if ``may_cut[a, b]``, to handle repeated words once.
 
     Returns the distinct chunks, the texts spelled as indices into them, and the offsets that bound
     each text in those indices.
     """
     data, offsets = byte_view(texts)
-    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~_MAY_END_SPACE[data[spaces - 1]]]] = True
+    is_cut[1:-1] = may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = cut_bytes(data, cuts).dictionary_encode()

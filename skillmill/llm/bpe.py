@@ -84,7 +84,7 @@ class ByteBpe:
         return F.arrow_udf(decode_lists, "binary")(ids)
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        chunks, spelling, text_bounds = distinct_chunks(texts)
+        chunks, spelling, text_bounds = distinct_chunks(texts, _word_ends())
         words, chunk_bounds = _split(chunks)
         words = words.dictionary_encode()
         chunk_ids = _joined(self._replay(words.dictionary).take(words.indices), chunk_bounds)
@@ -172,6 +172,17 @@ class _PairIndex:
             self._postings[rank].append(positions[slice(*bounds)])
 
 
+def _word_ends() -> np.ndarray:
+    """The pairs of bytes between which ``SPLIT_PATTERN`` ends a word, whatever surrounds them.
+
+    That is before a space, unless the first byte may end white space, which lies below U+3001.
+    """
+    ends = np.zeros((256, 256), bool)
+    ends[:, ord(" ")] = True
+    ends[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+    return ends
+
+
 def _split(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all ``chunks``, and the offsets that bound each chunk in them."""
     find_words = regex.compile(SPLIT_PATTERN).findall

@@ -1,13 +1,15 @@
 """Count the tokens of a unigram tokenizer without ever listing them.
 
 An Aho-Corasick automaton finds every vocabulary piece in a text, and the Viterbi recursion carries
-the number of pieces along with the best score, so no path is traced back.
+the number of pieces along with the best score, so no path is traced back. Texts are first cut where
+every path must cut, so that a word which comes again is not worked out again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -43,6 +45,16 @@ def count_tokens(text: Column | str, model_path: str) -> Column:
     return over_texts(text, lambda lots: map(_Counter(model).count_texts, lots), "bigint")
 
 
+def _forced_cuts(pieces: Collection[str], has_bytes: bool) -> np.ndarray:
+    """The pairs of bytes that no piece spans, nor a character, nor a run of unknown characters."""
+    forced = np.ones((256, 256), bool)
+    forced[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        forced[pair] = False
+    known = np.array([has_bytes or byte < 0x80 and chr(byte) in pieces for byte in range(256)])
+    return forced & (known[:, None] | known)
+
+
 class _Counter:
     """A task's automaton, and the counts of the short chunks that it has met."""
 
@@ -57,7 +69,7 @@ class _Counter:
         self._normalize = pieces.normalize
         self._has_bytes = any(map(pieces.is_byte, range(len(pieces))))
         self._unknown_score = min(scores.values(), default=0) - UNKNOWN_PENALTY
-        self._spans_words = any(" " in piece.lstrip(" ") for piece in scores)
+        self._may_cut = _forced_cuts(scores, self._has_bytes)
         self._remembered: dict[bytes, int] = {}
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
@@ -67,9 +79,7 @@ class _Counter:
     def count_texts(self, texts: pa.Array) -> pa.Array:
         normal = (self._normalize(text.decode(errors="replace")) for text in texts.to_pylist())
         texts = pa.array([text.replace(SPACE_MARK, " ") for text in normal], pa.large_binary())
-        if self._spans_words:
-            return pa.array(self._count_chunks(texts.to_pylist()))
-        chunks, spelling, bounds = distinct_chunks(texts)
+        chunks, spelling, bounds = distinct_chunks(texts, self._may_cut)
         counts = self._count_chunks(chunks.to_pylist())
         return pa.array(np.diff(offsets_of(counts[spelling])[bounds]))
 
