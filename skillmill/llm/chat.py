@@ -59,7 +59,7 @@ def format_conversations(
 
     Null roles and texts count as empty. Rows without a turn number come last, ties go by role and
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
-    No text is cut, however long. Other columns are ignored.
+    No text is cut, however long. An empty table gives no pages. Other columns are ignored.
     """
     if page_turns < _CONTEXT_TURNS:
         raise ValueError(f"a page must hold at least {_CONTEXT_TURNS} turns")
@@ -117,9 +117,9 @@ def _render_page(rows: list[dict], template: Template, trained_roles: Collection
 
 def _text_span(template: Template, messages: list[Message], turn: int, output: str) -> Span | None:
     """Where a turn's text is in ``output``: between what surrounds a probe put in its place."""
-    probe = ""
+    probe = "\ue000\ue001"
     while probe in output:
-        probe += "" * len(probe)
+        probe += "\ue001" * len(probe)
     probed = [*messages[:turn], (messages[turn][0], probe), *messages[turn + 1 :]]
     head, found, tail = template(probed).partition(probe)
     start, end = len(head), len(output) - len(tail)

@@ -55,7 +55,7 @@ class Curves:
         return cls(directions / spread, random.uniform(-_SHIFT, _SHIFT, centre.shape) - centre)
 
     def keys(self, points: np.ndarray) -> np.ndarray:
-        """For each point, its key on each curve. Grid cells widen outwards, so no point is outside."""
+        """Each point's key on each curve. Grid cells widen outwards, so no point is outside."""
         keys = []
         for projection, shift in zip(self.projections, self.shifts):
             unit = 0.5 + 0.5 * np.tanh(0.85 * (points @ projection + shift))

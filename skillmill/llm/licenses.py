@@ -47,7 +47,8 @@ def scan_licenses(
     the index of its ``notice``, its ``label``, its ``first_word`` and ``last_word`` counted from 0
     and its ``score``: the share of the notice's words that are there, weighted by their rarity.
     Matches are listed by first word and then by notice, and they may overlap. Null and empty texts
-    have no words and no matches. Each row is scanned on its own; columns of these names are replaced.
+    have no words and no matches. Each row is scanned on its own and returned once, repeated or not,
+    so an empty table stays empty. Columns of these two names are replaced; the others stay.
     """
     index = _Index(notices, min_score)
     match = pa.struct(

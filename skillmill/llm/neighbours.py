@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillmill.llm.arrays import ranges
@@ -56,7 +56,7 @@ def nearest_neighbours(
     id. The curves are fitted on ``sample_vectors`` rows and the window on ``sample_queries``; every
     row is indexed. Rows with a null id, and vectors that are null, empty, zero or hold a null or
     non-finite component, take no part. Of rows that share an id the least vector counts. Shorter
-    vectors are padded with zeros. Other columns are ignored.
+    vectors are padded with zeros. An empty table gives no rows. Other columns are ignored.
     """
     vectors, seen = materialize_measured(
         _usable(vectors, id_col, vector_col),
@@ -92,7 +92,7 @@ def measured_recall(
     vector_col: str = "embedding",
     sample_queries: int = 4 * SAMPLE_QUERIES,
 ) -> float:
-    """The share of the true neighbours of a sample of ``queries`` that is in ``found``; 1 if none."""
+    """The share of the true neighbours of sampled ``queries`` that ``found`` has; 1 if none."""
     queries = _usable(queries, id_col, vector_col)
     probes = bounded_sample(queries, "id", queries.count(), sample_queries).toArrow()
     truth = stash(_brute_force(probes, _usable(vectors, id_col, vector_col), k))
@@ -145,7 +145,7 @@ def _places(vectors: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def _least_reach(places: DataFrame, truth: DataFrame, k: int, recall: float, largest: int) -> int:
-    """How many places to each side queries must look to see ``recall`` of the pairs in ``truth``."""
+    """How many places to each side queries must look to see ``recall`` of the true pairs."""
     pairs = truth.select("query_id", "id").toPandas()
     if pairs.empty:
         return k + 1
@@ -163,7 +163,7 @@ def _least_reach(places: DataFrame, truth: DataFrame, k: int, recall: float, lar
     reach = k + 1
     while share_seen(reach) < min(recall, 1):
         reach = math.ceil(1.1 * reach)
-    log.info("windows of %d places each way give a sampled recall of %.3f", reach, share_seen(reach))
+    log.info("windows reach %d places each way; sampled recall %.3f", reach, share_seen(reach))
     return reach
 
 
@@ -174,7 +174,7 @@ def _window_members(places: DataFrame, reach: int, block: int) -> DataFrame:
     that no query sees is left out.
     """
 
-    def block_of(shift: int):
+    def block_of(shift: int) -> Column:
         return F.expr(f"greatest(place + {shift}, 0) div {block}")
 
     visits = places.where("asks").select(

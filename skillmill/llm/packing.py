@@ -51,7 +51,8 @@ def pack_sequences(
     Returns a row per piece: the id, ``first_token`` and ``n_tokens`` within the document, and the
     ``sequence_id``, ``capacity``, ``filled`` tokens and ``position`` within the sequence. A null,
     zero or negative count gives no piece. Rows with a null or repeated id are packed like any
-    other. Ties go to the smaller id and the shorter length. Other columns are ignored.
+    other. Ties go to the smaller id and the shorter length. An empty table gives no rows. Other
+    columns are ignored.
     """
     costs = dict(sorted((sequence_costs() if costs is None else costs).items()))
     if not costs or min(costs) < 1:

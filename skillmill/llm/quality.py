@@ -91,7 +91,7 @@ def train_classifier(
     Half of each class makes its dictionary, from up to 4,000 distinct lines drawn from anywhere in
     the texts, and the other half calibrates the score on whole texts. Null ids, other labels and
     null or empty texts teach nothing. A repeated text counts once for each label that it has.
-    Without examples every text scores 0.5. Other columns are ignored.
+    Without examples, as from an empty table, every text scores 0.5. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))

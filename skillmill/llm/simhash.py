@@ -64,7 +64,7 @@ def near_duplicate_groups(
     Fingerprints link when they differ in ``radius`` bits or fewer. Null and empty texts have
     fingerprint 0 and link like any other. Repeated rows are returned as often as they came. A row
     without an id links too, but never names a component, so one of such rows alone has a null name.
-    Texts count in full however long, and other columns are ignored.
+    Texts count in full however long. An empty table gives no rows. Other columns are ignored.
     """
     fingerprint = simhash(text_col, shingle_words).alias("fingerprint")
     prints = stash(docs.select(F.col(id_col).alias("id"), fingerprint))

@@ -8,7 +8,7 @@ every path must cut, so that a word which comes again is not worked out again.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from itertools import pairwise
 from pathlib import Path
 

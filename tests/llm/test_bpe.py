@@ -26,8 +26,8 @@ def read_ranks(name):
 
 
 def library(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    codec = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: codec.encode_ordinary(text or "")
 
 
 @pytest.mark.parametrize("name", [BPE_RANKS, "byte_bpe_multi_50k.tiktoken"])

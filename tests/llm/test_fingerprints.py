@@ -28,7 +28,8 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
     ]
     samples = 4096
     rate = likeness(*(weighted_fingerprint(side, samples) for side in "ab"))
-    for a, b, found in spark.createDataFrame(pairs, "a string, b string").select("*", rate).collect():
+    compared = spark.createDataFrame(pairs, "a string, b string").select("*", rate)
+    for a, b, found in compared.collect():
         exact = generalised_jaccard(a, b)
         assert found == pytest.approx(exact, abs=4 * np.sqrt(exact * (1 - exact) / samples))
 

@@ -44,7 +44,8 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
 
 
 def test_odd_rows(spark):
-    rows = [(0, [1, 0]), (0, [1, 0]), (5, [2, 9]), (3, [2, -1]), (3, [4, 4]), (8, [-1]), (9, [0, 0, 7])]
+    rows = [(0, [1, 0]), (0, [1, 0]), (5, [2, 9]), (3, [2, -1]), (3, [4, 4])]
+    rows += [(8, [-1]), (9, [0, 0, 7])]
     left_out = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     vectors = embeddings(spark, [*rows, (None, [9, 9]), *enumerate(left_out, 20)])
     vectors = with_clashing_columns(vectors)

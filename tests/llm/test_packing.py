@@ -23,7 +23,8 @@ def sequences(placed):
     for pieces in found:
         ends = list(accumulate(piece["n_tokens"] for piece in pieces))
         assert [piece["position"] for piece in pieces] == [0, *ends[:-1]]
-        assert all(ends[-1] == p["filled"] <= p["capacity"] == pieces[0]["capacity"] for p in pieces)
+        ((filled, capacity),) = {(piece["filled"], piece["capacity"]) for piece in pieces}
+        assert ends[-1] == filled <= capacity
     return found
 
 

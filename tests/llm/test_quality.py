@@ -36,7 +36,7 @@ def test_odd_rows_and_repeats_teach_nothing(spark, model):
 
 
 def test_whole_texts_are_scored(spark, model):
-    texts = [prose(30_000, 1), prose(300, 1) + junk(30_000, 1), None, "", prose(90, 2), prose(90, 2)]
+    texts = [prose(30_000, 1), prose(300, 1) + junk(30_000, 1), None, "", *[prose(90, 2)] * 2]
     long_good, good_start, null, empty, once, again = applied(spark, model.score("text"), texts)
     assert long_good > 0.7 > 0.3 > good_start
     assert null == empty == 0

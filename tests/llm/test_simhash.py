@@ -48,7 +48,7 @@ def brute_force(rows):
 def test_odd_rows(spark):
     long = prose(3000)
     rows = [*odd_rows(), (50, long), (40, f"{long} more"), (None, "all alone")]
-    expected = [(n, (value + 2**63) % 2**64 - 2**63, least) for n, value, least in brute_force(rows)]
+    expected = [(n, (bits + 2**63) % 2**64 - 2**63, least) for n, bits, least in brute_force(rows)]
     assert expected[-3][2] == 40 and expected[-1][2] is None
     assert_rows(near_duplicate_groups(with_clashing_columns(documents(spark, rows))), expected)
 
