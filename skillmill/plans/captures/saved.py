@@ -21,7 +21,7 @@ REJECTED_FILES_TABLE = "rejected_files"
 
 
 def parse_saved_responses(files: DataFrame) -> DataFrame:
-    """Each file's ``source`` by its extension, and its vacancy or the ``reason`` for having none."""
+    """Each file's ``source`` by its extension, and its vacancy or the ``reason`` for none."""
     is_json, is_html = (files.file_name.endswith(extension) for extension in (".json", ".html"))
     api = parse_api_details(files.where(is_json)).withColumn("source", F.lit("api"))
     pages = files.where(is_html).withColumnRenamed("body", "html")

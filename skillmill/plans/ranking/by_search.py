@@ -46,7 +46,7 @@ def rank_collected_skills(
         place = F.col(run).cast("decimal(19)") * VACANCIES_PER_RUN + in_run
         placed = collected.select(place.alias("place"), "company_name", "key_skills")
         ranking = rank_skills(count_mentions(vacancies_of(placed, companies), order="place"))
-        write_ranking_json(ranking, warehouse.path(f"{source}_{RANKING_FILE}"))
+        write_ranking_json(ranking, warehouse.path(f"{source}_{RANKING_FILE}"), order=())
         return ranking.select(F.lit(source).alias("source"), "*")
 
     api, html = side_by_side(

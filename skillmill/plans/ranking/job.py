@@ -108,7 +108,7 @@ def telecom_skill_ranking(
         return spark.createDataFrame([], "skill string, mentions bigint, rank int")
 
     ranking = rank_skills(count_mentions(matching_vacancies(warehouse), order="place"))
-    write_ranking_json(ranking, warehouse.path(RANKING_FILE))
+    write_ranking_json(ranking, warehouse.path(RANKING_FILE), order=())
     return ranking
 
 

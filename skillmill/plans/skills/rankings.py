@@ -47,7 +47,7 @@ def rank_stored_skills(
     warehouse = warehouse or Warehouse.scratch(spark)
     counts = count_mentions(trade_vacancies(spark, data_dir, prefix, "key_skills"))
     ranking = rank_skills(counts, ties)
-    write_ranking_json(ranking, warehouse.path(RANKING_FILE))
+    write_ranking_json(ranking, warehouse.path(RANKING_FILE), order=())
     return ranking
 
 

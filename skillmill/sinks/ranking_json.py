@@ -36,11 +36,13 @@ def write_ranking_json(
     """Replace the file at ``path`` with the ranking, however many skills it has.
 
     Spark sorts and renders the entries in parallel. The finished parts are then copied end to end
-    through a fixed buffer, so the ranking is never held in memory.
+    through a fixed buffer, so the ranking is never held in memory. Give no ``order`` for a ranking
+    that is stored in order, as that of ``rank_skills`` is.
     """
     spark = ranking.sparkSession
     staging = qualify(spark, scratch_folder(spark, "ranking"))
-    ranking.orderBy(*order).select(ranking_entry()).write.text(staging, lineSep=_BETWEEN)
+    in_order = ranking.orderBy(*order) if order else ranking
+    in_order.select(ranking_entry()).write.text(staging, lineSep=_BETWEEN)
 
     system, staging_path = locate(staging)
     parts = [p for p in list_folder(staging) if p.base_name.startswith("part-") and p.size]

@@ -25,7 +25,7 @@ def report_size(warehouse: Warehouse, table: str) -> int | None:
 
 def report_findings(warehouse: Warehouse, table: str, findings: DataFrame, what: str) -> int:
     """Store this load's findings in place of the last one's, and warn if there are any."""
-    found = warehouse.replace(table, findings)
+    found = (warehouse.replace if warehouse.exists(table) else warehouse.append)(table, findings)
     if found:
         log.warning("%d %s; table %s lists them", found, what, table)
     return found

@@ -42,7 +42,8 @@ REGISTRY = [
     dump_record(9, 'АО "ПУСТО"', "", "9"),
     record(10, NURK, {"СвОКВЭД": 1}, ""),
 ]
-TREE = {"J": None, "61": "J", "61.1": "61", "61.10.1": "61.1", "61.2": "61", "62.01": "62", "64": "K"}
+TREE = {"J": None, "61": "J", "61.1": "61", "61.10.1": "61.1", "61.2": "61"}
+TREE |= {"62.01": "62", "64": "K"}
 DICTIONARY = [
     {"code": code, "parent_code": TREE[code], "section": "J", "name": f"#{code}"}
     for code in [*TREE, "61"]
