@@ -17,7 +17,10 @@ ship_with_tasks(__name__)
 LOT_BYTES = 16 << 20
 LAST_ID = 2**63 - 1
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PHASE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def text_bytes(text: Column | str) -> Column:
@@ -97,11 +100,16 @@ def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFra
 
 
 def finish_phase(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` in the shared folder and free the shuffle files behind them at once."""
+    """Store ``rows`` in the shared folder and free the shuffle files behind them at once.
+
+    Meanwhile Python gets its rows in small batches, of which both sides hold several copies.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: settings.get(key) for key in _PHASE_SETTINGS}
+    for key, value in _PHASE_SETTINGS.items():
+        settings.set(key, value)
     try:
         return stash(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            settings.set(key, value)

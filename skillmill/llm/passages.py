@@ -49,10 +49,10 @@ from skillmill.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 MIN_BYTES = 50
-CELL_BYTES = 2 << 20
+CELL_BYTES = 1 << 20
 CELLS_PER_SHARD = 16
 
-_LOT_BYTES = 8 << 20
+_LOT_BYTES = 5 << 20
 _HASH_BLOCK = 1 << 16
 _SEGMENT_WINDOWS = 64
 _SPAN = "id bigint, variant bigint, start int, size int"
