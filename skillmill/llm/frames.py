@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,22 +44,6 @@ def over_texts(
     return F.arrow_udf(in_lots, returns)(text_bytes(text))
 
 
-def compressed(text: Column | str) -> Column:
-    """A text as a zstandard frame, which takes half the room in a shuffle; null counts as empty."""
-
-    def frames(lots_of_texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for texts in lots_of_texts:
-            yield pa.array(map(compress, texts.to_pylist()), pa.binary())
-
-    return over_texts(text, frames, "binary")
-
-
-def decompress(frames: pa.Array) -> pa.Array:
-    """The UTF-8 bytes of ``compressed`` texts."""
-    return pa.array(map(zstandard.ZstdDecompressor().decompress, frames.to_pylist()), pa.binary())
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores before it as it takes to clash with no column."""
     taken = {column.lower() for column in rows.columns}
@@ -86,13 +69,6 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(number.alias("id"), F.xxhash64(text_bytes(text_col)).alias("variant"))
 
 
-def compact_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
-    """``document_key``, with variants that compress to nothing if the ids are all different."""
-    key = document_key(id_col, text_col)
-    repeated_ids = docs.groupBy(key["id"].alias("id")).count().where("count > 1")
-    return key.withField("variant", F.lit(0).cast("bigint")) if repeated_ids.isEmpty() else key
-
-
 def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
     """The ``size`` of ``n_rows`` rows whose distinct keys hash lowest, however they are split."""
     draw = F.shiftrightunsigned(F.xxhash64(key), 1) / 2.0**63

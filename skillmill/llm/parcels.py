@@ -15,7 +15,7 @@ ship_with_tasks(__name__)
 
 def parcel_schema(fields: str) -> str:
     """The schema of the parcels of records with these ``fields``."""
-    columns = ["shard bigint"]
+    columns = ["shard int"]
     for name, kind in map(str.split, fields.split(", ")):
         packed = "struct<sizes: array<int>, zstd: binary>" if kind == "binary" else f"array<{kind}>"
         columns.append(f"{name} {packed}")
@@ -27,7 +27,7 @@ def pack(records: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(shards, kind="stable")
     shards = shards[order]
     bounds = np.append(run_starts(shards), len(shards)).astype(np.int32)
-    parcels = {"shard": shards[bounds[:-1]]}
+    parcels = {"shard": shards[bounds[:-1]].astype(np.int32)}
     for name, column in zip(records.column_names, records.take(order).columns):
         if pa.types.is_large_binary(column.type):
             data, offsets = byte_view(column)

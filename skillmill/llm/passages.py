@@ -5,15 +5,16 @@ of half that size, so equal windows have equal anchors and neighbouring windows
 windows with one anchor is a *segment*. Sharding by anchor brings all copies of a window together
 wherever their documents lie, which makes the result exact; hashes decide only what meets what.
 
-1. Anchors alone are shuffled, to find the segments whose anchor occurs again.
-2. The bytes of those segments go to their shards, where suffix arrays find the equal windows.
+1. Anchors alone are shuffled, to find the *excerpts*: the parts of texts whose anchors occur again.
+2. The segments of the excerpts go to their shards. There, copies of a segment count as one, and
+   suffix arrays over the different segments of each anchor find the equal windows.
 3. The spans found go back to their documents and are cut out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -32,19 +33,10 @@ from skillmill.llm.arrays import (
     ranges,
     run_starts,
 )
-from skillmill.llm.frames import (
-    LAST_ID,
-    compact_key,
-    compressed,
-    decompress,
-    finish_phase,
-    text_bytes,
-    unused_name,
-    with_fields,
-)
+from skillmill.llm.frames import LAST_ID, document_key, finish_phase, text_bytes, unused_name
 from skillmill.llm.parcels import pack, parcel_schema, unpack
 from skillmill.llm.suffix_array import permuted_common_prefixes, suffix_array
-from skillmill.runtime import ship_with_tasks
+from skillmill.runtime import ship_with_tasks, spread, task_count
 
 ship_with_tasks(__name__)
 
@@ -56,7 +48,8 @@ _LOT_BYTES = 5 << 20
 _HASH_BLOCK = 1 << 16
 _SEGMENT_WINDOWS = 64
 _SPAN = "id bigint, variant bigint, start int, size int"
-_SPAN_COLUMNS = ["id", "variant", "start", "size"]
+_KEY = ["id", "variant"]
+_SPAN_COLUMNS = [*_KEY, "start", "size"]
 
 
 def remove_repeated_passages(
@@ -110,23 +103,25 @@ def _with_runs(
     """``docs`` with the maximal runs of bytes to remove as column ``name``."""
     if min_bytes < 16:
         raise ValueError("min_bytes must be 16 or more")
-    key = compact_key(docs, id_col, text_col)
-    texts = docs.select(key.alias("key"), text_bytes(text_col).alias("text"))
-    spans = _repeated_spans(texts.select("key.*", "text"), min_bytes, cell_bytes)
-    gathered = spans.groupBy("id", "variant").agg(
-        F.collect_list(F.struct("start", "size")).alias("spans")
-    )
+    key = document_key(id_col, text_col)
+    ids_differ = docs.groupBy(key["id"].alias("id")).count().where("count > 1").isEmpty()
+    if ids_differ:
+        # Then no variant is needed, and a constant one takes no room in a shuffle.
+        key = key.withField("variant", F.lit(0).cast("bigint"))
+    fields = (key[name].alias(name) for name in _KEY)
+    texts = docs.select(*fields, text_bytes(text_col).alias("text"))
+    if not ids_differ:
+        texts = finish_phase(texts.dropDuplicates(_KEY))
+
+    runs = _repeated_runs(texts, min_bytes, cell_bytes)
     key_name, found = unused_name(docs, "key"), unused_name(docs, "found")
-    runs = gathered.select(
-        F.struct("id", "variant").alias(key_name),
-        F.arrow_udf(_merge_spans, "array<struct<start: int, end: int>>")("spans").alias(found),
-    )
-    marked = docs.withColumn(key_name, key).join(finish_phase(runs), key_name, "left")
+    runs = runs.select(F.struct(*_KEY).alias(key_name), runs.runs.alias(found))
+    marked = docs.withColumn(key_name, key).join(runs, key_name, "left")
     return marked.withColumn(name, F.coalesce(found, F.array())).drop(key_name, found)
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, cell_bytes: int) -> DataFrame:
-    """Overlapping spans that together cover all that is to go from (id, variant, text)."""
+def _repeated_runs(texts: DataFrame, min_bytes: int, cell_bytes: int) -> DataFrame:
+    """The ``runs`` that are to go from those of the rows (id, variant, text) that lose any."""
     windows = F.greatest(F.length("text") - min_bytes + 1, F.lit(0))
     n_windows = texts.agg(F.sum(windows)).first()[0] or 0
     layout = _Layout.for_corpus(n_windows, min_bytes, cell_bytes)
@@ -134,21 +129,34 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, cell_bytes: int) -> DataFr
     anchors = texts.mapInArrow(
         layout.send_anchors, parcel_schema(f"{_SPAN}, anchor bigint, recurs boolean")
     )
-    places = anchors.groupBy("shard").applyInArrow(_recurring_places, f"{_SPAN}, anchor bigint")
-    cell = (places.anchor % layout.cells).alias("cell")
-    places = finish_phase(places.select(*_SPAN_COLUMNS, cell))
+    recurring = _runs_by_shard(anchors, layout.shards, _recurring_spans)
+
+    def excerpt(run: Column) -> Column:
+        part = F.substring("text", run["start"] + 1, run["end"] - run["start"])
+        return F.struct(run["start"].alias("offset"), part.alias("text"))
+
+    excerpts = texts.join(recurring, _KEY).select(*_KEY, F.inline(F.transform("runs", excerpt)))
+    excerpts = spread(finish_phase(excerpts))
 
     # At most half of the cells can hold twice their share.
-    loads = places.groupBy("cell").agg(F.sum("size").alias("bytes"))
-    crowded = loads.where(F.col("bytes") > 2 * cell_bytes).collect()
+    loads = excerpts.mapInArrow(layout.weigh_cells, "cell bigint, bytes bigint")
+    loads = loads.groupBy("cell").agg(F.sum("bytes").alias("bytes"))
+    crowded = loads.where(loads.bytes > 2 * cell_bytes).collect()
     layout = replace(layout, crowded=tuple(row.cell for row in crowded))
 
-    wanted = places.groupBy("id", "variant").agg(
-        F.collect_set(F.struct("start", "size")).alias("places")
-    )
-    placed = texts.withColumn("text", compressed("text")).join(wanted, ["id", "variant"])
-    segments = placed.mapInArrow(layout.send_segments, parcel_schema(f"{_SPAN}, bytes binary"))
-    return segments.groupBy("shard").applyInArrow(lambda shard: layout.search(shard), _SPAN)
+    segments = excerpts.mapInArrow(layout.send_segments, parcel_schema(f"{_SPAN}, bytes binary"))
+    return _runs_by_shard(segments, layout.shards, layout.search)
+
+
+def _runs_by_shard(
+    parcels: DataFrame, shards: int, find: Callable[[pa.RecordBatch], pa.Table]
+) -> DataFrame:
+    """Let ``find`` turn each shard's records into spans, and merge those into each text's runs."""
+    dealt = parcels.repartitionById(min(shards, task_count(parcels.sparkSession)), "shard")
+    spans = dealt.groupBy("shard").applyInArrow(lambda shard: find(unpack(shard)), _SPAN)
+    gathered = spans.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    merged = F.arrow_udf(_merge_spans, "array<struct<start: int, end: int>>")("spans")
+    return finish_phase(gathered.select(*_KEY, merged.alias("runs")))
 
 
 @dataclass(frozen=True)
@@ -167,41 +175,55 @@ class _Layout:
         segment_bytes = n_windows * (1 + (window - 1) / windows_per_segment)
         return cls(window, max(1, math.ceil(segment_bytes / cell_bytes)), cell_bytes)
 
+    @property
+    def shards(self) -> int:
+        """How many shards the cells form."""
+        return math.ceil(self.cells / CELLS_PER_SHARD)
+
     def send_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Address the place of every segment, without its bytes, to a shard.
 
         An anchor goes to its own shard once per lot. Its other places in the lot are known to
         recur and may go anywhere, so a passage that is everywhere burdens no single shard.
         """
-        for batch in batches:
-            for lot in lots(byte_view(batch["text"])[1], _LOT_BYTES):
-                docs = batch[lot]
-                rows, start, size, anchor = _segments(*byte_view(docs["text"]), self.window)
-                _, first, copies = np.unique(anchor, return_index=True, return_counts=True)
-                recurs, settled = np.ones((2, len(anchor)), bool)
-                recurs[first], settled[first] = copies > 1, False
-                places = _records(docs, rows, start, size, anchor=anchor, recurs=recurs)
-                yield self._deal(places, anchor, settled)
+        for docs in _in_lots(batches):
+            rows, start, size, anchor = _segments(*byte_view(docs["text"]), self.window)
+            _, first, copies = np.unique(anchor, return_index=True, return_counts=True)
+            recurs, settled = np.ones((2, len(anchor)), bool)
+            recurs[first], settled[first] = copies > 1, False
+            places = _records(docs, rows, start, size, anchor=anchor, recurs=recurs)
+            yield self._deal(places, anchor, settled)
+
+    def weigh_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bytes that each lot of excerpts has for each cell, copies of a segment aside."""
+        for excerpts in _in_lots(batches):
+            data, offsets = byte_view(excerpts["text"])
+            for _, start, size, anchor in self._segment_lots(data, offsets):
+                kind = _gather(data, start, size).dictionary_encode().indices
+                _, first = np.unique(kind, return_index=True)
+                cell, which = np.unique(anchor[first] % self.cells, return_inverse=True)
+                loads = np.bincount(which, size[first]).astype(np.int64)
+                yield pa.record_batch({"cell": cell, "bytes": loads})
 
     def send_segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Address the bytes at the ``places`` of each text to a shard.
+        """Address the segments of excerpts, with their bytes, to a shard.
 
         A segment that an earlier document of the same lot has too is settled. It travels without
         its bytes, to any shard.
         """
-        for docs in batches:
-            data, offsets = byte_view(decompress(docs["text"]))
-            for rows, start, size, anchor in self._uncrowded(docs["places"], data, offsets):
-                ids = docs["id"].to_numpy()[rows]
+        for excerpts in _in_lots(batches):
+            data, offsets = byte_view(excerpts["text"])
+            shift = excerpts["offset"].to_numpy() - offsets[:-1]
+            for rows, start, size, anchor in self._segment_lots(data, offsets):
+                ids = excerpts["id"].to_numpy()[rows]
                 distinct, kind, first_id = _first_holders(_gather(data, start, size), ids)
                 settled = ids > first_id[kind]
                 sent = distinct.take(pa.array(kind, mask=settled))
-                records = _records(docs, rows, start - offsets[rows], size, bytes=sent)
+                records = _records(excerpts, rows, start + shift[rows], size, bytes=sent)
                 yield self._deal(records, anchor, settled)
 
-    def search(self, parcels: pa.Table) -> pa.Table:
+    def search(self, records: pa.RecordBatch) -> pa.Table:
         """The spans of a shard's segments whose windows an earlier document holds."""
-        records = unpack(parcels)
         ids = records["id"].to_numpy()
         distinct, kind, first_id = _first_holders(records["bytes"], ids)
         sizes = np.diff(byte_view(distinct)[1])
@@ -223,24 +245,19 @@ class _Layout:
         self, records: pa.RecordBatch, anchor: np.ndarray, settled: np.ndarray
     ) -> pa.RecordBatch:
         """Parcels for the shards of the anchors; ``settled`` records are spread by their place."""
-        shards = math.ceil(self.cells / CELLS_PER_SHARD)
         anywhere = mix(records["id"].to_numpy().view(np.uint64)).view(np.int64)
         anywhere += records["start"].to_numpy()
         cells = np.where(settled, anywhere, anchor) % self.cells
-        return pack(records, cells % shards)
+        return pack(records, cells % self.shards)
 
-    def _uncrowded(
-        self, places: pa.Array, data: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
+    def _segment_lots(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Lots of (row, start in data, size, anchor); segments of crowded cells are taken apart.
 
         Each of their windows becomes a segment whose anchor is its own hash. That spreads the many
         different surroundings of a common phrase, and equal windows still meet.
         """
-        rows = places.value_parent_indices().to_numpy()
-        start, size = (field.to_numpy() for field in places.flatten().flatten())
-        start = start + offsets[rows]
-        anchor = _anchors_at(data, start, self.window, self.window // 2)
+        rows, start, size, anchor = _segments(data, offsets, self.window)
+        start += offsets[rows]
         crowded = np.isin(anchor % self.cells, self.crowded)
         parts = np.where(crowded, size - self.window + 1, 1)
         size = np.where(crowded, self.window, size)
@@ -251,6 +268,10 @@ class _Layout:
             yield rows[source], starts, size[source], anchors
 
 
+def _in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (rows[lot] for rows in batches for lot in lots(byte_view(rows["text"])[1], _LOT_BYTES))
+
+
 def _records(
     docs: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, size: np.ndarray, **more: object
 ) -> pa.RecordBatch:
@@ -319,12 +340,11 @@ def _segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nd
     return rows[inside], (start - offsets[rows])[inside], size[inside], anchor[inside]
 
 
-def _recurring_places(parcels: pa.Table) -> pa.Table:
+def _recurring_spans(places: pa.RecordBatch) -> pa.Table:
     """The places in a shard whose anchor occurs more than once in the corpus."""
-    places = unpack(parcels)
     _, kind, copies = np.unique(places["anchor"], return_inverse=True, return_counts=True)
     recurs = (copies[kind] > 1) | np.asarray(places["recurs"])
-    return pa.Table.from_batches([places.drop_columns("recurs").filter(recurs)])
+    return pa.Table.from_batches([places.select(_SPAN_COLUMNS).filter(recurs)])
 
 
 def _first_holders(segments: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
