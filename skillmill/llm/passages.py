@@ -47,6 +47,7 @@ CELLS_PER_SHARD = 16
 _LOT_BYTES = 5 << 20
 _HASH_BLOCK = 1 << 16
 _SEGMENT_WINDOWS = 64
+_DRAWS_PER_CELL = 64
 _SPAN = "id bigint, variant bigint, start int, size int"
 _KEY = ["id", "variant"]
 _SPAN_COLUMNS = [*_KEY, "start", "size"]
@@ -195,15 +196,16 @@ class _Layout:
             yield self._deal(places, anchor, settled)
 
     def weigh_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes that each lot of excerpts has for each cell, copies of a segment aside."""
+        """Rows whose bytes add up to an estimate of each cell's load, copies within a lot aside."""
+        one_in = max(1, self.cell_bytes // (_DRAWS_PER_CELL * self.window))
         for excerpts in _in_lots(batches):
             data, offsets = byte_view(excerpts["text"])
             for _, start, size, anchor in self._segment_lots(data, offsets):
                 kind = _gather(data, start, size).dictionary_encode().indices
                 _, first = np.unique(kind, return_index=True)
-                cell, which = np.unique(anchor[first] % self.cells, return_inverse=True)
-                loads = np.bincount(which, size[first]).astype(np.int64)
-                yield pa.record_batch({"cell": cell, "bytes": loads})
+                drawn = first[mix(start[first].astype(np.uint64) + 1) % one_in == 0]
+                loads = {"cell": anchor[drawn] % self.cells, "bytes": size[drawn] * one_in}
+                yield pa.record_batch(loads)
 
     def send_segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Address the segments of excerpts, with their bytes, to a shard.
