@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -38,6 +39,8 @@ ship_with_tasks(__name__)
 # The pattern that cuts a text into the words within which the 50k byte vocabularies merge.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+REPLAY_BYTES = 8 << 20
+
 _NONE = -1
 _AT_ONCE = 1 << 19
 
@@ -72,24 +75,25 @@ class ByteBpe:
         Where a merge could apply at overlapping places, the leftmost wins. Bytes that are not UTF-8
         are encoded like punctuation. A row's ids depend on its text alone, whatever its length.
         """
-        return over_texts(text, lambda texts: map(self._encode_texts, texts), "array<int>")
+        return over_texts(text, partial(map, self.encode_batch), "array<int>", REPLAY_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ``ids`` stand for. Nulls give none, and an unknown id fails the job."""
+        return F.arrow_udf(self.decode_batch, "binary")(ids)
 
-        def decode_lists(lists: pa.Array) -> pa.Array:
-            parts = [self._decode_ids(lists[lot]) for lot in lots(_bounds(lists), _AT_ONCE)]
-            return pa.chunked_array(parts, pa.large_binary()).combine_chunks().cast(pa.binary())
-
-        return F.arrow_udf(decode_lists, "binary")(ids)
-
-    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """``encode`` within a task: one replay for all of ``texts``, given as bytes."""
         chunks, spelling, text_bounds = distinct_chunks(texts, _word_ends())
         words, chunk_bounds = _split(chunks)
         words = words.dictionary_encode()
         chunk_ids = _joined(self._replay(words.dictionary).take(words.indices), chunk_bounds)
         return _joined(chunk_ids.take(spelling), text_bounds)
 
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """``decode`` within a task."""
+        parts = [self._decode_ids(lists[lot]) for lot in lots(_bounds(lists), _AT_ONCE)]
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks().cast(pa.binary())
+
     def _decode_ids(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
         tokens = self._tokens.take(ids)

@@ -13,7 +13,7 @@ from skillmill.llm.neighbours import nearest_neighbours
 from skillmill.llm.packing import pack_sequences
 from skillmill.llm.passages import bytes_in, remove_repeated_passages
 from skillmill.llm.quality import THRESHOLD, CompressionClassifier, train_classifier
-from skillmill.llm.reports import ids_sha256
+from skillmill.llm.reports import round_trip_digests
 from skillmill.llm.simhash import near_duplicate_groups
 from skillmill.llm.tables import read_corpus_table, tokenizer_file
 from skillmill.llm.token_counts import count_tokens
@@ -68,7 +68,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
     """The training sequence and position of every piece of every document."""
     return pack_by_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizers)
 
@@ -110,12 +112,8 @@ def encoding_report(spark: SparkSession, data_dir: str, tokenizers: str | None =
     """Encode each document by byte-level BPE and decode it again; digests show both results."""
     bpe = ByteBpe.from_rank_file(tokenizer_file(BPE_RANKS, tokenizers))
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digests = round_trip_digests(bpe, "text").alias("digests")
+    return docs.select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

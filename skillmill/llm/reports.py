@@ -7,19 +7,24 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from skillmill.llm.bpe import REPLAY_BYTES, ByteBpe
 from skillmill.llm.chat import format_conversations
 from skillmill.llm.chat_template import read_back, unescape
 from skillmill.llm.fingerprints import likeness, weighted_fingerprint
-from skillmill.llm.frames import document_key, finish_phase, text_bytes
+from skillmill.llm.frames import document_key, finish_phase, over_texts, text_bytes
 from skillmill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_ROUND_TRIP = pa.struct(
+    {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+)
 _CONVERSATION_DIGEST = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -33,14 +38,20 @@ _CONVERSATION_DIGEST = pa.schema(
 )
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The SHA-256 in hex of token ids as little-endian unsigned 32-bit integers."""
+def round_trip_digests(bpe: ByteBpe, text: Column | str) -> Column:
+    """Encode a text and decode its ids again: a struct (n_tokens, ids_sha256, decoded_sha256).
+
+    Ids are digested as little-endian unsigned 32-bit integers, and never leave their task.
+    """
 
-    def digests(lists: pa.Array) -> pa.Array:
-        rows = lists.to_numpy(zero_copy_only=False)
-        return pa.array([hashlib.sha256(row.astype("<u4")).hexdigest() for row in rows], pa.string())
+    def digests(lots: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for encoded in map(bpe.encode_batch, lots):
+            lists = (ids.astype("<u4") for ids in encoded.to_numpy(zero_copy_only=False))
+            both = zip(lists, bpe.decode_batch(encoded).to_pylist())
+            rows = [(len(ids), _sha256(ids), _sha256(decoded)) for ids, decoded in both]
+            yield pa.array(rows, _ROUND_TRIP)
 
-    return F.arrow_udf(digests, "string")(ids)
+    return over_texts(text, digests, from_arrow_type(_ROUND_TRIP), REPLAY_BYTES)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -82,6 +93,10 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     )
 
 
+def _sha256(data: bytes | np.ndarray) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def _digest_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pages = chain.from_iterable(batch.to_pylist() for batch in batches)
     digests = (_digest(*conversation) for conversation in groupby(pages, itemgetter("conv_id")))
