@@ -9,7 +9,7 @@ from skillmill.functions.names import romanized
 from skillmill.functions.skills import SKILL_CHARACTERS
 from skillmill.functions.text import fold_unicode
 from skillmill.operators.components import connected_components
-from skillmill.operators.joins import Lookup, keep_members, lookup_join
+from skillmill.operators.joins import Lookup, keep_members, lookup_join, mark_members
 from skillmill.operators.ordering import latest_per_key, rank_counts
 from skillmill.plans.skills.network import both_ways, cooccurrences
 from skillmill.plans.skills.wording import keyed_spellings, merge_spellings
@@ -20,6 +20,10 @@ MIN_SCORE = 0.5
 MIN_SHARED_TRIGRAMS = 0.6
 
 _TRIGRAM_SEEDS = 8
+# The share of mentions that one of several longer forms needs for the short form to stand for it.
+_LEADING_SHARE = 0.9
+# A word that lengthens this many known skills, as "Toolkit" or "Apache" may, adds no meaning.
+_FILLER_USES = 3
 # How many times over the share of its vacancies that also list the other counts against a pair.
 _TOGETHER_PENALTY = 2
 
@@ -30,7 +34,8 @@ def shortened_wordings(skills: DataFrame) -> DataFrame:
     That is the variant without its first or its last word, its initials (JS), its ends with the
     number of letters between (K8s), or its romanization. A base to which one rule shortens several
     variants, as SQL is for MS SQL and Oracle SQL, names a family and is proposed for none of them.
-    Words keep their '+' and '#', so C, C++ and C# are never proposed for each other.
+    Words keep their '+' and '#', so C, C++ and C# are never proposed for each other. ``is_padded``
+    says that the dropped word is a filler.
     """
 
     def words_of(text: Column | str) -> Column:
@@ -39,6 +44,7 @@ def shortened_wordings(skills: DataFrame) -> DataFrame:
 
     worded = skills.select(
         F.col("skill_key").alias("variant"),
+        "mentions",
         words_of("skill").alias("words"),
         words_of(F.regexp_replace("skill", r"(?<=\p{Ll})(?=\p{Lu})", " ")).alias("parts"),
     )
@@ -52,11 +58,22 @@ def shortened_wordings(skills: DataFrame) -> DataFrame:
         F.when(length > 4, ends),
         romanized("variant"),
     )
-    proposed = worded.select("variant", F.posexplode(bases).alias("rule", "base"))
+    proposed = worded.select("*", F.posexplode(bases).alias("rule", "base"))
+    dropped = F.get(F.array(F.get("words", size - 1), F.get("words", 0)), "rule")
     known = skills.select(F.col("skill_key").alias("base"))
-    claims = keep_members(proposed.where("variant != base"), known, "base").groupBy("rule", "base")
-    claims = claims.agg(F.min("variant").alias("variant"), F.count("*").alias("variants"))
-    return claims.where("variants = 1").select("variant", "base")
+    leading = materialize(
+        keep_members(proposed.where("variant != base"), known, "base")
+        .groupBy("rule", "base")
+        .agg(
+            F.max(F.struct("mentions", "variant", dropped.alias("word"))).alias("leader"),
+            F.sum("mentions").alias("total"),
+        )
+        .where(F.col("leader.mentions") >= _LEADING_SHARE * F.col("total"))
+        .select("leader.variant", "base", "leader.word")
+    )
+    fillers = leading.groupBy("word").count().where(F.col("count") >= _FILLER_USES)
+    marked = mark_members(leading, fillers, "word", "is_padded")
+    return marked.select("variant", "base", "is_padded")
 
 
 def similar_wordings(skills: DataFrame) -> DataFrame:
@@ -84,7 +101,7 @@ def similar_wordings(skills: DataFrame) -> DataFrame:
         lookup_join(bucketed, bucketed.groupBy("bucket").agg(head), "bucket")
         .where("word.skill_key != head.skill_key AND word.signs = head.signs")
         .where(shared >= MIN_SHARED_TRIGRAMS * either)
-        .selectExpr("word.skill_key AS variant", "head.skill_key AS base")
+        .selectExpr("word.skill_key AS variant", "head.skill_key AS base", "0 AS is_padded")
     )
 
 
@@ -114,7 +131,7 @@ def usage_evidence(pairs: DataFrame, spellings: DataFrame, graph: DataFrame) ->
     return (
         lookup_join(shares.toDF("variant", "neighbour", "p"), pairs, "variant")
         .join(shares.toDF("base", "neighbour", "q"), ["base", "neighbour"])
-        .groupBy("variant", "base")
+        .groupBy(*pairs.columns)
         .agg(F.sum(F.sqrt(F.col("p") * F.col("q"))).alias("similarity"))
         .join(meetings, ["variant", "base"], "left")
         .fillna({"together": 0})
@@ -127,20 +144,25 @@ def learn_skill_synonyms(
     """Merge skills that mean the same, such as a tool and its longer name, and rank the result.
 
     Wording proposes a synonym and usage must confirm it: both have to stand beside much the same
-    skills, and seldom beside each other. Every skill is considered, but few mentions lower the
-    score. There is one row per skill, spellings merged, with the ``canonical_skill`` it counts for
-    and that group's mentions and rank.
+    skills and, unless a filler word is all that parts them, seldom beside each other. Every skill
+    is considered, but few mentions lower the score. There is one row per skill, spellings merged,
+    with the ``canonical_skill`` it counts for and that group's mentions and rank.
     """
     stored = read_table(spark, data_dir, "stored_vacancies")
     spellings = keyed_spellings(stored)
     skills = materialize(merge_spellings(spellings))
-    proposed = materialize(shortened_wordings(skills).union(similar_wordings(skills)).distinct())
+    proposed = materialize(
+        shortened_wordings(skills)
+        .union(similar_wordings(skills))
+        .groupBy("variant", "base")
+        .agg(F.max("is_padded").alias("is_padded"))
+    )
     compared = usage_evidence(proposed, spellings, both_ways(cooccurrences(stored)))
     for side in ("variant", "base"):
         counts = skills.select("skill_key", "mentions").toDF(side, f"{side}_mentions")
         compared = compared.join(counts, side)
     fewer = F.least("variant_mentions", "base_mentions")
-    apart = fewer - _TOGETHER_PENALTY * F.col("together")
+    apart = fewer - _TOGETHER_PENALTY * F.col("together") * (1 - F.col("is_padded"))
     scored = compared.withColumn("score", F.bround(F.col("similarity") * apart / (fewer + 1), 9))
     confirmed = scored.where(F.col("score") >= min_score)
     links = materialize(latest_per_key(confirmed, ["variant"], ["score", "base"]))

@@ -210,6 +210,13 @@ def test_short_forms_merge_and_relatives_stay_apart(spark, tmp_path):
     )
 
 
+def test_tools_merge_with_their_longer_names(spark, large_tables):
+    found = rows_of(learn_skill_synonyms(spark, large_tables.dir))
+    longer = {row["skill"] for row in found if row["skill"].endswith(" Toolkit")}
+    merged = {r["skill"]: r["canonical_skill"] for r in found if r["skill"] != r["canonical_skill"]}
+    assert longer and merged == {skill: skill.removesuffix(" Toolkit") for skill in longer}
+
+
 def test_merging_synonyms_loses_no_mention(spark, tables):
     found = rows_of(learn_skill_synonyms(spark, tables.dir))
     counts = plain.ranking(row["key_skills"] for row in tables.rows("stored_vacancies"))
