@@ -67,8 +67,8 @@ def remove_repeated_passages(
 
     Matches are judged on the input and never cross documents. Null and empty texts give no bytes
     and no runs. Repeats within a text, or between rows with one id, are kept, and a row without an
-    id comes after all others. Every row is returned once, whatever its length. ``cell_bytes`` is
-    the usual size of one suffix array; it changes memory use and never the result.
+    id comes after all others. Every row is returned once, whatever its length, so an empty table
+    stays empty. ``cell_bytes``, the usual size of one suffix array, never changes the result.
     """
     marked = _with_runs(docs, "removed", id_col, text_col, min_bytes, cell_bytes)
     kept = F.arrow_udf(_kept_bytes, "binary")(text_bytes(text_col), "removed")
