@@ -96,13 +96,16 @@ def drop_near_duplicates(
     That is the row with the least id; a missing id counts as the greatest. Of repeated rows one
     stays, and so does one of all the null and empty texts.
     """
-    key, name = document_key(id_col, text_col), unused_name(docs, "key")
+    key = document_key(id_col, text_col)
     keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     groups = near_duplicate_groups(keyed, shingle_words, radius, "key")
-    chosen = groups.where("key = component_id").select(F.col("key").alias(name)).distinct()
-    content = F.xxhash64(F.to_json(F.struct("*").dropFields(f"`{text_col}`")))
-    single = top_per_group(docs.withColumn(name, key), [name], [content], 1, unused_name(docs, "n"))
-    return single.join(chosen, name, "left_semi").drop(name, unused_name(docs, "n"))
+    parts = {unused_name(docs, part): key[part] for part in ("id", "variant")}
+    chosen = groups.where("key = component_id").select("key.*").toDF(*parts).distinct()
+
+    others, rank = F.struct("*").dropFields(f"`{text_col}`"), unused_name(docs, "n")
+    single = top_per_group(docs.withColumns(parts), [*parts], [F.to_json(others)], 1, rank)
+    # An inner join reuses the window's partitions, so the texts are shuffled once.
+    return single.join(chosen, [*parts]).drop(*parts, rank)
 
 
 def spanning_links(

@@ -11,6 +11,7 @@ import xxhash
 
 from skillmill.llm.jobs import simhash_components
 from skillmill.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
+from skillmill.runtime import stash
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support.tables import assert_rows
 
@@ -85,6 +86,12 @@ def test_one_row_of_each_group_stays(spark, cluster_like):
     )
 
 
+def test_texts_are_shuffled_once(spark, cluster_like, capsys):
+    drop_near_duplicates(stash(documents(spark, [(1, "a"), (2, "a")]))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_empty_table(spark):
     assert_rows(near_duplicate_groups(documents(spark, [])), [])
 
