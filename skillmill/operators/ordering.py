@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -88,6 +89,17 @@ def with_running(
     window. The rows of hot keys are cut into ordered slices; each slice runs on its own and takes
     over what the slices before it (or after it) amount to.
     """
+    return reduce(DataFrame.unionByName, running_parts(materialize(rows), keys, order, **measures))
+
+
+def running_parts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+) -> list[DataFrame]:
+    """``with_running`` in parts: the rows of hot keys, if there are any, and then all others.
+
+    The last part stays partitioned by the keys, so grouping it further takes no shuffle. ``rows``
+    are read more than once.
+    """
 
     def within(*group: str) -> dict[str, Column]:
         return {
@@ -95,10 +107,9 @@ def with_running(
             for name, m in measures.items()
         }
 
-    rows = materialize(rows)
     hot = HotKeys(rows, keys)
     if not hot:
-        return rows.withColumns(within(*keys))
+        return [rows.withColumns(within(*keys))]
 
     marked = hot.with_slices(rows)
     sliced = _ordered_slices(marked.where("_slices IS NOT NULL").drop("_slices"), [*keys, *order])
@@ -118,7 +129,7 @@ def with_running(
     ]
     busy = lookup_join(sliced.select("*", share), carried, "_share")
     calm = marked.where("_slices IS NULL").drop("_slices").withColumns(within(*keys))
-    return busy.select(*rows.columns, *completed).unionByName(calm)
+    return [busy.select(*rows.columns, *completed), calm]
 
 
 def _other_rows(group: Sequence[str], order: Sequence[str], later: bool) -> WindowSpec:
