@@ -3,7 +3,8 @@
 Every vector gets a key on each curve, and Spark sorts the keys into ranges. A query is compared
 with the vectors in a window around its own place on each curve, and what the windows find is merged
 and ranked by exact score. The width of the window is the least with which a sample of the queries
-reaches the recall asked for, against brute force.
+reaches the recall asked for, against brute force. Curves are searched a few at a time, so the disks
+never hold a copy of the vectors for every curve.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ RECALL = 0.95
 SAMPLE_VECTORS = 2048
 SAMPLE_QUERIES = 256
 BLOCK_VECTORS = 4096
+WAVE_COMPONENTS = 12_000_000
 
+_LEAST_WAVE = 3
 _GROUP_QUERIES = 4096
 _SCORES_AT_ONCE = 1 << 18
 _FOUND = "query_id bigint, id bigint, score double"
@@ -48,6 +51,7 @@ def nearest_neighbours(
     sample_vectors: int = SAMPLE_VECTORS,
     sample_queries: int = SAMPLE_QUERIES,
     block_vectors: int = BLOCK_VECTORS,
+    wave_components: int = WAVE_COMPONENTS,
 ) -> DataFrame:
     """For each of ``queries`` the ``k`` nearest ``vectors`` found, or all if there are fewer.
 
@@ -57,6 +61,9 @@ def nearest_neighbours(
     row is indexed. Rows with a null id, and vectors that are null, empty, zero or hold a null or
     non-finite component, take no part. Of rows that share an id the least vector counts. Shorter
     vectors are padded with zeros. An empty table gives no rows. Other columns are ignored.
+
+    A wave searches three curves, or as many as ship ``wave_components`` numbers together. Its size
+    does not change the result.
     """
     vectors, seen = materialize_measured(
         _usable(vectors, id_col, vector_col),
@@ -66,8 +73,9 @@ def nearest_neighbours(
         square=F.max(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))),
     )
     queries, n_queries = materialize_counted(_usable(queries, id_col, vector_col), stash)
+    best = _merged(vectors.sparkSession.createDataFrame([], _FOUND).limit(0), k, id_col)
     if not seen["rows"] or not n_queries:
-        return _merged(vectors.sparkSession.createDataFrame([], _FOUND), k, id_col)
+        return best
 
     width, longest = seen["width"], math.sqrt(seen["square"])
     sample = bounded_sample(vectors, "id", seen["rows"], sample_vectors).toArrow()
@@ -77,10 +85,15 @@ def nearest_neighbours(
 
     probes = bounded_sample(queries, "id", n_queries, sample_queries).toArrow()
     reach = _least_reach(places, _brute_force(probes, vectors, k), k, recall, block_vectors)
-    members = _window_members(places, reach, min(2 * reach, block_vectors))
     both = vectors.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
-    groups = members.join(both, ["id", "asks"]).groupBy("curve", "block", "party")
-    return _merged(groups.applyInArrow(lambda rows: _search_group(rows, k), _FOUND), k, id_col)
+    wave = max(_LEAST_WAVE, wave_components // (seen["rows"] * width))
+    for first in range(0, curves, wave):
+        on_curves = places.where(F.col("curve").between(first, first + wave - 1))
+        members = _window_members(on_curves, reach, min(2 * reach, block_vectors))
+        groups = members.join(both, ["id", "asks"]).groupBy("curve", "block", "party")
+        found = groups.applyInArrow(lambda rows: _search_group(rows, k), _FOUND)
+        best = finish_phase(_merged(found.union(best.drop("rank")), k, id_col))
+    return best
 
 
 def measured_recall(
@@ -128,20 +141,31 @@ def _places(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     vectors spreads over ranges and a query sees the ones that win the tie.
     """
     order = [F.asc("curve"), F.asc("key"), F.desc("asks"), F.asc("id")]
-    ranged = vectors.union(queries).repartitionByRange(*order)
-    ranged = finish_phase(ranged.withColumn("range", F.spark_partition_id()))
-    counts = {"place": F.count_if(~F.col("asks")), "turn": F.count_if("asks")}
+    ranged = vectors.union(queries).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = ranged.select("curve", "asks", "id", F.spark_partition_id().alias("range"))
+    schema = f"{ranged.schema.toDDL()}, place bigint, turn bigint"
+    ranged = finish_phase(ranged.mapInArrow(_count_earlier, schema))
 
-    sizes = ranged.groupBy("range").agg(*counts.values()).collect()
+    sizes = ranged.groupBy("range").agg(F.count_if(~F.col("asks")), F.count_if("asks")).collect()
     before = np.zeros((max(row.range for row in sizes) + 2, 2), np.int64)
     for number, *size in sizes:
         before[number + 1] = size
-    earlier = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     running = [
-        (F.lit(carried)[F.col("range")] + count.over(earlier)).alias(name)
-        for (name, count), carried in zip(counts.items(), before.cumsum(axis=0).T)
+        (F.lit(carried)[F.col("range")] + F.col(name)).alias(name)
+        for name, carried in zip(["place", "turn"], before.cumsum(axis=0).T)
     ]
-    return finish_phase(ranged.select("curve", "asks", "id", *running))
+    return ranged.select("curve", "asks", "id", *running)
+
+
+def _count_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the numbers of vectors and of queries that come before each row of a sorted range."""
+    seen = {"place": 0, "turn": 0}
+    for batch in batches:
+        asks = np.asarray(batch["asks"])
+        for name, counts in zip(seen, [~asks, asks]):
+            batch = batch.append_column(name, pa.array(seen[name] + counts.cumsum() - counts))
+            seen[name] += counts.sum()
+        yield batch
 
 
 def _least_reach(places: DataFrame, truth: DataFrame, k: int, recall: float, largest: int) -> int:

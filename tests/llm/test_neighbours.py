@@ -73,6 +73,14 @@ def test_uneven_lengths_a_heap_of_copies_and_small_blocks(spark, cluster_like):
     found.unpersist()
 
 
+def test_waves_do_not_change_the_result(spark):
+    matrix = np.random.default_rng(1).integers(-3, 4, size=(1200, 16))
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    arguments = vectors.where("vec_id % 20 = 0"), vectors
+    at_once = rows_of(nearest_neighbours(*arguments, curves=7))
+    assert_rows(nearest_neighbours(*arguments, curves=7, wave_components=0), at_once)
+
+
 def test_recall_on_the_embeddings(spark, large_tables):
     rows = sorted(large_tables.rows("embeddings"), key=lambda row: row["vec_id"])
     matrix = np.array([row["embedding"] for row in rows])
