@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.dates import utc_month
@@ -74,14 +74,20 @@ def approx_frequent_skills(
     )
 
 
+def stated_pay() -> Column:
+    """The lower end of a parsed detail's salary if it is positive and in roubles, else null."""
+    in_roubles = (F.col("salary.currency") == ROUBLES) & (F.col("salary.from") > 0)
+    return F.when(in_roubles, F.col("salary.from"))
+
+
 def starting_pay(captures: DataFrame) -> DataFrame:
     """The ``pay`` in roubles and the ``skills`` of each vacancy whose newest form states a pay."""
-    in_roubles = (F.col("salary.currency") == ROUBLES) & (F.col("salary.from") > 0)
+    skills = F.array_distinct(F.array_remove("key_skills", ""))
     offers = accepted(parse_api_details(captures)).select(
         "url",
         *CAPTURE_ORDER,
-        F.when(in_roubles, F.col("salary.from")).alias("pay"),
-        F.when(in_roubles, F.array_distinct(F.array_remove("key_skills", ""))).alias("skills"),
+        stated_pay().alias("pay"),
+        F.when(stated_pay().isNotNull(), skills).alias("skills"),
     )
     return latest_per_key(offers, ["url"], CAPTURE_ORDER).where(F.col("pay").isNotNull())
 
