@@ -8,6 +8,7 @@ not start with the one before shows that the template rewrites history.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from skillmill.llm.chat_template import Message, instruction_template
-from skillmill.operators.ordering import Running, with_running
+from skillmill.operators.ordering import Running, running_parts
 from skillmill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,7 +49,7 @@ def format_conversations(
 
     A page has up to ``page_turns`` turns and is rendered after the two turns before it, so no task
     holds a long conversation whole. With a template that only appends and looks no further back,
-    the pages joined are the whole rendering. A row has ``conv_id``, ``page`` and:
+    the pages joined are the whole rendering. A row has ``conv_id``, ``page``, ``n_turns`` and:
 
     * ``formatted``: the text, in which spans (start, end) count code points;
     * ``turns``: the ``role``, ``span`` and ``text_span`` of each turn. The last is null if the
@@ -60,6 +61,8 @@ def format_conversations(
     Null roles and texts count as empty. Rows without a turn number come last, ties go by role and
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
     No text is cut, however long. An empty table gives no pages. Other columns are ignored.
+
+    Texts are shuffled once, unless their conversation is too long for one task to put in order.
     """
     if page_turns < _CONTEXT_TURNS:
         raise ValueError(f"a page must hold at least {_CONTEXT_TURNS} turns")
@@ -69,22 +72,28 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    rows = with_running(rows, ["conv_id"], rows.columns[1:], place=Running(F.sum, F.lit(1)))
-    rows = rows.fillna({"place": 0})
-    own_page, led_page = (F.floor((rows.place + n) / page_turns) for n in (0, _CONTEXT_TURNS))
-    paged = rows.withColumn("page", F.explode(F.sequence(own_page, led_page)))
-    message = F.struct("place", (own_page < paged.page).alias("is_context"), "role", "text")
-    pages = paged.groupBy("conv_id", "page").agg(
-        F.sort_array(F.collect_list(message)).alias("messages"), F.max(own_page).alias("last_page")
-    )
+    parts = running_parts(rows, ["conv_id"], rows.columns[1:], place=Running(F.sum, F.lit(1)))
+    pages = reduce(DataFrame.union, (_pages(part, page_turns) for part in parts))
 
     def render(lists: pa.Array) -> pa.Array:
         rendered = [_render_page(page.as_py(), template, trained_roles) for page in lists]
         return pa.array(rendered, _PAGE)
 
     rendered = F.arrow_udf(render, from_arrow_type(_PAGE))("messages").alias("rendered")
-    pages = pages.where("page = last_page").select("conv_id", "page", rendered)
-    return pages.select("conv_id", "page", "rendered.*")
+    return pages.select("*", rendered).select("conv_id", "page", "n_turns", "rendered.*")
+
+
+def _pages(rows: DataFrame, page_turns: int) -> DataFrame:
+    """Gather turns by their ``place``: each page's ``messages`` are its context and its own."""
+    place = F.zeroifnull("place").alias("place")
+    own_page, led_page = (F.floor((place + n) / page_turns) for n in (0, _CONTEXT_TURNS))
+    paged = rows.withColumn("page", F.explode(F.sequence(own_page, led_page)))
+    message = F.struct(place, (own_page < paged.page).alias("is_context"), "role", "text")
+    pages = paged.groupBy("conv_id", "page").agg(
+        F.sort_array(F.collect_list(message)).alias("messages"),
+        F.count_if(own_page == paged.page).alias("n_turns"),
+    )
+    return pages.where("n_turns > 0")
 
 
 def _render_page(rows: list[dict], template: Template, trained_roles: Collection[str]) -> tuple:

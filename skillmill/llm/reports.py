@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from skillmill.llm.bpe import REPLAY_BYTES, ByteBpe
-from skillmill.llm.chat import format_conversations
+from skillmill.llm.chat import PAGE_TURNS, format_conversations
 from skillmill.llm.chat_template import read_back, unescape
 from skillmill.llm.fingerprints import likeness, weighted_fingerprint
 from skillmill.llm.frames import document_key, finish_phase, over_texts, text_bytes
@@ -57,11 +57,15 @@ def round_trip_digests(bpe: ByteBpe, text: Column | str) -> Column:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read turns and trained text back from the output and digest them.
 
-    A digest is sequential, so the pages of a conversation stream through one task, one at a time.
+    A conversation shorter than a page is digested where it is rendered. A digest is sequential, so
+    the pages of a longer one are sent to one task and stream through it, one at a time.
     """
     pages = format_conversations(turns).drop("turns")
-    in_order = pages.repartition("conv_id").sortWithinPartitions("conv_id", "page")
-    return in_order.mapInArrow(_digest_pages, from_arrow_schema(_CONVERSATION_DIGEST))
+    is_whole = (F.col("page") == 0) & (F.col("n_turns") < PAGE_TURNS)
+    in_order = pages.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "page")
+    schema = from_arrow_schema(_CONVERSATION_DIGEST)
+    short = pages.where(is_whole).mapInArrow(_digest_pages, schema)
+    return short.union(in_order.mapInArrow(_digest_pages, schema))
 
 
 def edit_likeness(docs: DataFrame) -> DataFrame:
