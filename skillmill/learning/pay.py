@@ -6,7 +6,7 @@ import math
 from functools import partial, reduce
 from itertools import count
 
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,12 @@ from skillmill.sources.captures import CAPTURE_ORDER
 from skillmill.sources.tables import read_table
 
 FOLDS = 5
-RIDGE = 1.0
+EVIDENCE = ("position", "job_description", "key_skills")
 
-# Every term is hashed into a slot of its field, so a model's size does not grow with the data.
-SLOTS = {"position": 1 << 14, "job_description": 1 << 16, "key_skills": 1 << 15}
+# Every term is hashed into one of these slots, so a model's size does not grow with the data.
+SLOTS = 1 << 17
+
+_DEVIATIONS_BETWEEN_DECILES = 2.56
 
 
 def predict_vacancy_pay(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
@@ -32,12 +34,12 @@ def predict_vacancy_pay(spark: SparkSession, data_dir: str, folds: int = FOLDS)
     states one, and ``predicted_pay`` comes from a model that never saw the address.
     """
     details = accepted(parse_api_details(read_table(spark, data_dir, "api_vacancy_details")))
-    offers = details.select("url", *CAPTURE_ORDER, stated_pay().alias("pay"), *SLOTS)
+    offers = details.select("url", *CAPTURE_ORDER, stated_pay().alias("pay"), *EVIDENCE)
     return estimate_pay(latest_per_key(offers, ["url"], CAPTURE_ORDER), folds)
 
 
 def estimate_pay(vacancies: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Rows (url, pay, predicted_pay), by cross-fitted ridge regression on the logarithm of pay.
+    """Rows (url, pay, predicted_pay), by cross-fitted lasso regression on the logarithm of pay.
 
     The evidence is the words of ``position`` and ``job_description`` and the ``key_skills``. An
     estimate stays within the pays that its model learned from, and empty texts and unseen words
@@ -59,25 +61,23 @@ def estimate_pay(vacancies: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def _with_features(vacancies: DataFrame) -> DataFrame:
-    """Each field becomes a vector of length 1, so a long description cannot drown the title."""
-    terms = {
-        "position": _words(F.col("position")),
-        "job_description": _words(F.regexp_replace("job_description", "<[^<>]*>", " ")),
-        "key_skills": F.transform("key_skills", lambda skill: F.lower(skill)),
-    }
-    rows = vacancies.select("url", "pay", *SLOTS)
-    for field, slots in SLOTS.items():
-        rows = rows.withColumn(field, F.coalesce(terms[field], F.array()))
-        hashing = HashingTF(inputCol=field, outputCol="hashed", numFeatures=slots, binary=True)
-        scaling = Normalizer(inputCol="hashed", outputCol=f"{field}_unit")
-        rows = scaling.transform(hashing.transform(rows)).drop("hashed")
-    joining = VectorAssembler(inputCols=[f"{field}_unit" for field in SLOTS], outputCol="features")
-    # The assembler names every slot in the column's metadata, which would travel with each task.
-    return joining.transform(rows).withMetadata("features", {}).select("url", "pay", "features")
+    """Mark which terms a vacancy has; one word is a different term in each field."""
+
+    def tagged(field: str, terms: Column | str) -> Column:
+        tag = F.lit(f"{field}:")
+        return F.transform(F.coalesce(terms, F.array()), lambda term: F.concat(tag, F.lower(term)))
+
+    terms = F.concat(
+        tagged("title", _words(F.col("position"))),
+        tagged("text", _words(F.regexp_replace("job_description", "<[^<>]*>", " "))),
+        tagged("skill", "key_skills"),
+    )
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=SLOTS, binary=True)
+    return hashing.transform(vacancies.select("url", "pay", terms.alias("terms"))).drop("terms")
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}+#]+"), 0)
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}+#]+"), 0)
 
 
 def _fold_that_parts(examples: DataFrame, folds: int) -> Column:
@@ -87,11 +87,14 @@ def _fold_that_parts(examples: DataFrame, folds: int) -> Column:
 
 
 def _fit_and_predict(examples: DataFrame, held_out: DataFrame) -> DataFrame:
-    size, spread, least, most = examples.agg(
-        F.count("*"), F.stddev_pop("label"), F.min("pay"), F.max("pay")
+    deciles = F.percentile_approx("label", [0.1, 0.9])
+    size, least, most, deviation, (low, high) = examples.agg(
+        F.count("*"), F.min("pay"), F.max("pay"), F.stddev_pop("label"), deciles
     ).first()
-    # Spark weighs the penalty against the mean loss, and divides it by the spread of the label.
-    learner = LinearRegression(regParam=RIDGE * spread / size, standardization=False, tol=1e-4)
+    # Taken from the deciles, so that one mistyped pay cannot raise the penalty for all terms.
+    spread = (high - low) / _DEVIATIONS_BETWEEN_DECILES or deviation
+    # A term gets weight only if it moves with pay by more than chance would make it.
+    learner = LinearRegression(regParam=spread / math.sqrt(size), elasticNetParam=1, tol=1e-3)
     estimated = learner.fit(examples).transform(held_out)
     within = F.least(F.greatest(F.exp("prediction"), F.lit(least)), F.lit(most))
     return estimated.select("url", "pay", within.alias("predicted_pay"))
