@@ -54,10 +54,24 @@ class Curves:
         centre = projected.mean(axis=1, keepdims=True) / spread
         return cls(directions / spread, random.uniform(-_SHIFT, _SHIFT, centre.shape) - centre)
 
-    def keys(self, points: np.ndarray) -> np.ndarray:
-        """Each point's key on each curve. Grid cells widen outwards, so no point is outside."""
-        keys = []
+    def keys(self, points: np.ndarray, probes: int = 1) -> np.ndarray:
+        """Keys by point, curve and probe. Grid cells widen outwards, so no point is outside.
+
+        Probe 0 is the point itself. A curve parts neighbours most where a middle plane of its grid
+        lies between them, so the other probes are the point's mirror images in the nearest of those
+        planes (after Lv and others, "Multi-probe LSH", 2007).
+        """
+        keys, signs = [], _mirrorings(probes)
         for projection, shift in zip(self.projections, self.shifts):
-            unit = 0.5 + 0.5 * np.tanh(0.85 * (points @ projection + shift))
-            keys.append(hilbert_keys(np.minimum(unit * 2**BITS, 2**BITS - 1).T, BITS))
-        return np.column_stack(keys)
+            projected = points @ projection + shift
+            nearness = np.abs(projected).argsort(axis=1, kind="stable").argsort(axis=1)
+            unit = 0.5 + 0.5 * signs[:, nearness] * np.tanh(0.85 * projected)
+            cells = np.minimum(unit * 2**BITS, 2**BITS - 1).reshape(-1, AXES)
+            keys.append(hilbert_keys(cells.T, BITS).reshape(probes, -1).T)
+        return np.stack(keys, axis=1)
+
+
+def _mirrorings(count: int) -> np.ndarray:
+    """The likeliest sets of planes to cross: a sign for each plane, from the nearest on."""
+    crossed = np.arange(2**AXES)[:, None] >> np.arange(AXES) & 1
+    return 1 - 2 * crossed[np.argsort(crossed @ np.arange(1, AXES + 1), kind="stable")[:count]]

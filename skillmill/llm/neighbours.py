@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by inner product, along several shifted Hilbert curves.
 
 Every vector gets a key on each curve, and Spark sorts the keys into ranges. A query is compared
-with the vectors in a window around its own place on each curve, and what the windows find is merged
-and ranked by exact score. The width of the window is the least with which a sample of the queries
-reaches the recall asked for, against brute force. Curves are searched a few at a time, so the disks
-never hold a copy of the vectors for every curve.
+with the vectors in a window around its own place on each curve, and in a block at the place of each
+of its *probes* into the neighbouring cells. A probe copies only the query, where one more curve
+would copy every vector. What they find is merged and ranked by exact score. The width of windows
+and blocks is the least with which a sample of the queries reaches the recall asked for, against
+brute force. Curves are searched a few at a time, so the disks never hold a copy of the vectors for
+every curve.
 """
 
 from __future__ import annotations
@@ -20,21 +22,22 @@ from pyspark.sql import functions as F
 
 from skillmill.llm.arrays import ranges
 from skillmill.llm.frames import bounded_sample, finish_phase
-from skillmill.llm.hilbert import Curves
+from skillmill.llm.hilbert import AXES, Curves
 from skillmill.runtime import materialize_counted, materialize_measured, ship_with_tasks, stash
 
 ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
-CURVES = 32
+CURVES = 8
+PROBES = 16
 RECALL = 0.95
 SAMPLE_VECTORS = 2048
 SAMPLE_QUERIES = 256
 BLOCK_VECTORS = 4096
 WAVE_COMPONENTS = 12_000_000
 
-_LEAST_WAVE = 3
+_LEAST_WAVE = 2
 _GROUP_QUERIES = 4096
 _SCORES_AT_ONCE = 1 << 18
 _FOUND = "query_id bigint, id bigint, score double"
@@ -48,6 +51,7 @@ def nearest_neighbours(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     curves: int = CURVES,
+    probes: int = PROBES,
     sample_vectors: int = SAMPLE_VECTORS,
     sample_queries: int = SAMPLE_QUERIES,
     block_vectors: int = BLOCK_VECTORS,
@@ -62,9 +66,11 @@ def nearest_neighbours(
     non-finite component, take no part. Of rows that share an id the least vector counts. Shorter
     vectors are padded with zeros. An empty table gives no rows. Other columns are ignored.
 
-    A wave searches three curves, or as many as ship ``wave_components`` numbers together. Its size
-    does not change the result.
+    A query looks at ``probes`` places on each curve, its own included. A wave searches two curves,
+    or as many as ship ``wave_components`` numbers together. Its size does not change the result.
     """
+    if not 1 <= probes <= 2**AXES:
+        raise ValueError(f"probes must be between 1 and {2**AXES}")
     vectors, seen = materialize_measured(
         _usable(vectors, id_col, vector_col),
         stash,
@@ -80,16 +86,20 @@ def nearest_neighbours(
     width, longest = seen["width"], math.sqrt(seen["square"])
     sample = bounded_sample(vectors, "id", seen["rows"], sample_vectors).toArrow()
     fitted = Curves.fit(_lifted(_matrix(sample["vector"], width), longest), curves)
-    places = _places(_keyed(vectors, fitted, width, longest), _keyed(queries, fitted, width, None))
+    places = _places(
+        _keyed(vectors, fitted, width, longest, 1), _keyed(queries, fitted, width, None, probes)
+    )
     places = places.withColumn("place", places.place - places.curve.cast("bigint") * seen["rows"])
 
-    probes = bounded_sample(queries, "id", n_queries, sample_queries).toArrow()
-    reach = _least_reach(places, _brute_force(probes, vectors, k), k, recall, block_vectors)
-    both = vectors.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
-    wave = max(_LEAST_WAVE, wave_components // (seen["rows"] * width))
+    trials = bounded_sample(queries, "id", n_queries, sample_queries).toArrow()
+    reach = _least_reach(places, _brute_force(trials, vectors, k), k, recall, block_vectors)
+    wave = max(_LEAST_WAVE, wave_components // ((seen["rows"] + probes * n_queries) * width))
     for first in range(0, curves, wave):
         on_curves = places.where(F.col("curve").between(first, first + wave - 1))
         members = _window_members(on_curves, reach, min(2 * reach, block_vectors))
+        both = _with_bars(queries, best, k).unionByName(
+            vectors.withColumn("asks", F.lit(False)), allowMissingColumns=True
+        )
         groups = members.join(both, ["id", "asks"]).groupBy("curve", "block", "party")
         found = groups.applyInArrow(lambda rows: _search_group(rows, k), _FOUND)
         best = finish_phase(_merged(found.union(best.drop("rank")), k, id_col))
@@ -107,8 +117,8 @@ def measured_recall(
 ) -> float:
     """The share of the true neighbours of sampled ``queries`` that ``found`` has; 1 if none."""
     queries = _usable(queries, id_col, vector_col)
-    probes = bounded_sample(queries, "id", queries.count(), sample_queries).toArrow()
-    truth = stash(_brute_force(probes, _usable(vectors, id_col, vector_col), k))
+    trials = bounded_sample(queries, "id", queries.count(), sample_queries).toArrow()
+    truth = stash(_brute_force(trials, _usable(vectors, id_col, vector_col), k))
     pairs = found.select("query_id", F.col(id_col).alias("id"))
     wanted = truth.count()
     return pairs.join(F.broadcast(truth), ["query_id", "id"]).count() / wanted if wanted else 1.0
@@ -121,17 +131,24 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(sound).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _keyed(rows: DataFrame, curves: Curves, width: int, longest: float | None) -> DataFrame:
-    """A row (curve, key, asks, id) for each vector and curve. Queries have no ``longest``."""
+def _keyed(
+    rows: DataFrame, curves: Curves, width: int, longest: float | None, probes: int
+) -> DataFrame:
+    """Rows (curve, probe, key, asks, id) for each vector. Queries have no ``longest``."""
 
     def keys(vectors: pa.Array) -> pa.Array:
-        found = curves.keys(_lifted(_matrix(vectors, width), longest))
-        return pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1]).cast(
-            pa.list_(pa.int64())
-        )
-
-    on_curves = F.posexplode(F.arrow_udf(keys, "array<bigint>")("vector")).alias("curve", "key")
-    return rows.select(on_curves, F.lit(longest is None).alias("asks"), "id")
+        found = curves.keys(_lifted(_matrix(vectors, width), longest), probes)
+        lists = pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1] * probes)
+        return lists.cast(pa.list_(pa.int64()))
+
+    numbered = F.posexplode(F.arrow_udf(keys, "array<bigint>")("vector")).alias("number", "key")
+    return rows.select(numbered, "id").select(
+        F.expr(f"number div {probes}").cast("int").alias("curve"),
+        (F.col("number") % probes).alias("probe"),
+        "key",
+        F.lit(longest is None).alias("asks"),
+        "id",
+    )
 
 
 def _places(vectors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -140,9 +157,9 @@ def _places(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     A query stands before the vectors of its key, and those stand by id, so that a heap of equal
     vectors spreads over ranges and a query sees the ones that win the tie.
     """
-    order = [F.asc("curve"), F.asc("key"), F.desc("asks"), F.asc("id")]
+    order = [F.asc("curve"), F.asc("key"), F.desc("asks"), F.asc("id"), F.asc("probe")]
     ranged = vectors.union(queries).repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = ranged.select("curve", "asks", "id", F.spark_partition_id().alias("range"))
+    ranged = ranged.select("curve", "probe", "asks", "id", F.spark_partition_id().alias("range"))
     schema = f"{ranged.schema.toDDL()}, place bigint, turn bigint"
     ranged = finish_phase(ranged.mapInArrow(_count_earlier, schema))
 
@@ -154,7 +171,7 @@ def _places(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         (F.lit(carried)[F.col("range")] + F.col(name)).alias(name)
         for name, carried in zip(["place", "turn"], before.cumsum(axis=0).T)
     ]
-    return ranged.select("curve", "asks", "id", *running)
+    return ranged.select("curve", "probe", "asks", "id", *running)
 
 
 def _count_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,14 +192,20 @@ def _least_reach(places: DataFrame, truth: DataFrame, k: int, recall: float, lar
         return k + 1
     ids = places.sparkSession.createDataFrame(pa.table({"id": np.unique(pairs)}))
     known = places.join(F.broadcast(ids), "id").toArrow().to_pandas()
-    known = known.pivot(index=["asks", "id"], columns="curve", values="place")
-    asking = known.xs(True).loc[pairs["query_id"]].to_numpy()
-    sought = known.xs(False).loc[pairs["id"]].to_numpy()
+
+    def by_curve_and_probe(asks: bool, end: str) -> np.ndarray:
+        side = known[known["asks"] == asks]
+        table = side.pivot(index="id", columns=["curve", "probe"], values="place")
+        in_order = table.sort_index(axis=1).loc[pairs[end]].to_numpy()
+        return in_order.reshape(len(pairs), side["curve"].nunique(), -1)
+
+    asking, sought = by_curve_and_probe(True, "query_id"), by_curve_and_probe(False, "id")
+    is_own = np.arange(asking.shape[2]) == 0
 
     def share_seen(reach: int) -> float:
         block = min(2 * reach, largest)
-        first, last = (asking - reach) // block, (asking + reach) // block
-        return ((first <= sought // block) & (sought // block <= last)).any(axis=1).mean()
+        first, last = (asking - reach * is_own) // block, (asking + reach * is_own) // block
+        return ((first <= sought // block) & (sought // block <= last)).any(axis=(1, 2)).mean()
 
     reach = k + 1
     while share_seen(reach) < min(recall, 1):
@@ -199,7 +222,7 @@ def _window_members(places: DataFrame, reach: int, block: int) -> DataFrame:
     """
 
     def block_of(shift: int) -> Column:
-        return F.expr(f"greatest(place + {shift}, 0) div {block}")
+        return F.expr(f"greatest(place + if(probe = 0, {shift}, 0), 0) div {block}")
 
     visits = places.where("asks").select(
         "curve",
@@ -208,17 +231,25 @@ def _window_members(places: DataFrame, reach: int, block: int) -> DataFrame:
         "asks",
         "id",
     )
+    visits = visits.distinct()
     residents = places.where("NOT asks").select("curve", block_of(0).alias("block"), "asks", "id")
     parties = visits.select("curve", "block", "party").distinct()
     return visits.unionByName(residents.join(parties, ["curve", "block"]))
 
 
-def _brute_force(probes: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
+def _with_bars(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add ``bar``, below which a find is of no use: the score of the ``k``-th best so far."""
+    last = best.where(F.col("rank") == k)
+    bars = last.select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+    return queries.join(bars, "id", "left").withColumn("asks", F.lit(True))
+
+
+def _brute_force(queries: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
     """The true neighbours of a few queries, which travel with the tasks that scan ``vectors``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _nearest(probes, pa.Table.from_batches([batch]), k).to_batches()
+            yield from _nearest(queries, pa.Table.from_batches([batch]), k).to_batches()
 
     return _merged(vectors.mapInArrow(scan, _FOUND), k, "id")
 
@@ -232,11 +263,14 @@ def _merged(found: DataFrame, k: int, id_col: str) -> DataFrame:
 
 def _search_group(rows: pa.Table, k: int) -> pa.Table:
     asks = np.asarray(rows["asks"])
-    return _nearest(rows.filter(asks), rows.filter(~asks), k)
+    bars = rows["bar"].fill_null(-math.inf).to_numpy()[asks]
+    return _nearest(rows.filter(asks), rows.filter(~asks), k, bars)
 
 
-def _nearest(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    """The exact best ``k`` of ``vectors`` for each query.
+def _nearest(
+    queries: pa.Table, vectors: pa.Table, k: int, bars: np.ndarray | float = -math.inf
+) -> pa.Table:
+    """The exact best ``k`` of ``vectors`` for each query, but for those clearly below its bar.
 
     A matrix product shortlists them. Its rounding depends on where a row lies, so the shortlist is
     scored again from left to right, which gives a pair the same score in every task.
@@ -246,14 +280,15 @@ def _nearest(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     asking = _matrix(queries["vector"], held.shape[1])
     ids, query_ids = vectors["id"].to_numpy(), queries["id"].to_numpy()
     slack = 1e-9 * np.abs(asking).sum(axis=1, keepdims=True) * np.abs(held).max(initial=0)
+    bars = np.broadcast_to(bars, len(query_ids))
     columns, step = held.T.copy(), max(1, _SCORES_AT_ONCE // max(len(ids), 1))
     for start in range(0, len(query_ids) if len(ids) else 0, step):
         some = slice(start, start + step)
         others = query_ids[some, None] != ids
         rough = np.where(others, asking[some] @ columns, -np.inf)
         cut = max(len(ids) - k, 0)
-        bar = np.partition(rough, cut, axis=1)[:, cut, None] - slack[some]
-        query, vector = np.nonzero(others & (rough >= bar))
+        bar = np.maximum(np.partition(rough, cut, axis=1)[:, cut], bars[some])
+        query, vector = np.nonzero(others & (rough >= bar[:, None] - slack[some]))
         score = np.zeros(len(query))
         for query_values, vector_values in zip(asking[some].T, columns):
             score += query_values[query] * vector_values[vector]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skillmill.llm.hilbert import hilbert_keys
+from skillmill.llm.hilbert import AXES, BITS, Curves, hilbert_keys
 from skillmill.llm.jobs import embedding_neighbours
 from skillmill.llm.neighbours import measured_recall, nearest_neighbours
 from tests.llm.support import with_clashing_columns
@@ -43,6 +43,22 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_probes_start_at_the_point_and_cross_the_nearest_planes_first():
+    curves = Curves(np.eye(AXES)[None], np.zeros((1, 1, AXES)))
+    point = np.array([[0.9, -0.2, 0.8, 0.7, 0.1, -0.6, 0.5, 1.1, -1.2, 1.3]])
+    images = np.repeat(point, 3, axis=0)
+    images[1, 4], images[2, 1] = -0.1, 0.2
+    probed = curves.keys(point, probes=16).ravel()
+    assert probed[:3].tolist() == curves.keys(images).ravel().tolist()
+    assert len(set(probed >> AXES * (BITS - 1))) == 16
+
+
+@pytest.mark.parametrize("probes", [0, 2**AXES + 1])
+def test_an_impossible_number_of_probes_is_refused(spark, probes):
+    with pytest.raises(ValueError, match="probes"):
+        nearest_neighbours(embeddings(spark, []), embeddings(spark, []), probes=probes)
+
+
 def test_odd_rows(spark):
     rows = [(0, [1, 0]), (0, [1, 0]), (5, [2, 9]), (3, [2, -1]), (3, [4, 4])]
     rows += [(8, [-1]), (9, [0, 0, 7])]
