@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillmill.operators.joins import salted_join
 from skillmill.runtime import materialize_counted, ship_with_tasks, stash
 
 ship_with_tasks(__name__)
@@ -54,9 +55,7 @@ def pack_sequences(
     other. Ties go to the smaller id and the shorter length. An empty table gives no rows. Other
     columns are ignored.
     """
-    costs = dict(sorted((sequence_costs() if costs is None else costs).items()))
-    if not costs or min(costs) < 1:
-        raise ValueError("there must be sequence lengths, and they must be positive")
+    costs = _by_length(costs)
     longest = max(costs)
     counts = docs.select(F.col(id_col).alias("id"), F.col(tokens_col).cast("bigint").alias("total"))
     starts = F.when(counts.total > 0, F.sequence(F.lit(0), counts.total - 1, F.lit(longest)))
@@ -74,6 +73,58 @@ def pack_sequences(
     return packed.withColumnRenamed("id", id_col)
 
 
+def pack_token_ids(
+    docs: DataFrame,
+    pad_id: int,
+    costs: Mapping[int, float] | None = None,
+    id_col: str = "doc_id",
+    ids_col: str = "token_ids",
+    shard_pieces: int = SHARD_PIECES,
+) -> DataFrame:
+    """The sequences that ``pack_sequences`` plans, filled with the token ids of ``docs``.
+
+    Returns a row per sequence: ``sequence_id``, ``capacity``, ``filled``, the ``token_ids`` padded
+    to the capacity with ``pad_id``, and its ``pieces`` in order. Each of those has the id,
+    ``first_token``, ``n_tokens`` and ``position``, from which a trainer can mask attention between
+    documents. A null or empty list gives no piece; all else is as in ``pack_sequences``. Lists are
+    cut into pieces before they are shuffled, so no shuffled row is longer than a sequence.
+    """
+    longest = max(_by_length(costs))
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(ids_col).alias("variant")).alias("key")
+    lists = stash(docs.select(key, F.col(ids_col).alias("ids"), F.size(ids_col).alias("total")))
+    placed = stash(pack_sequences(lists, costs, "key", "total", shard_pieces))
+
+    def cut(start: Column) -> Column:
+        ids = F.slice("ids", start + 1, longest).alias("ids")
+        return F.struct(start.cast("bigint").alias("first_token"), ids)
+
+    starts = F.when(lists.total > 0, F.sequence(F.lit(0), lists.total - 1, F.lit(longest)))
+    on = ["key", "first_token"]
+    contents = lists.select("key", F.inline(F.transform(starts, cut))).dropDuplicates(on)
+    source = F.struct(F.col("key.id").alias(id_col), "first_token", "n_tokens", "position")
+    piece = F.struct("position", source.alias("source"), "ids")
+    sequences = (
+        salted_join(placed, contents, on, "inner")
+        .groupBy("sequence_id", "capacity", "filled")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    )
+    padding = F.array_repeat(F.lit(pad_id), F.col("capacity") - F.col("filled"))
+    return sequences.select(
+        "sequence_id",
+        "capacity",
+        "filled",
+        F.concat(F.flatten("pieces.ids"), padding).alias("token_ids"),
+        F.col("pieces.source").alias("pieces"),
+    )
+
+
+def _by_length(costs: Mapping[int, float] | None) -> dict[int, float]:
+    costs = dict(sorted((sequence_costs() if costs is None else costs).items()))
+    if not costs or min(costs) < 1:
+        raise ValueError("there must be sequence lengths, and they must be positive")
+    return costs
+
+
 def _pack_shard(pieces: pa.Table, costs: dict[int, float]) -> pa.Table:
     order = [("n_tokens", "descending"), ("id", "ascending"), ("first_token", "ascending")]
     pieces = pieces.sort_by(order)

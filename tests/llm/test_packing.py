@@ -6,8 +6,11 @@ from itertools import accumulate
 
 import pytest
 
-from skillmill.llm.packing import LENGTHS, pack_sequences, sequence_costs
-from tests.llm.support import with_clashing_columns
+from skillmill.llm.bpe import ByteBpe
+from skillmill.llm.jobs import BPE_RANKS
+from skillmill.llm.packing import LENGTHS, pack_sequences, pack_token_ids, sequence_costs
+from skillmill.llm.tables import tokenizer_file
+from tests.llm.support import documents, odd_texts, with_clashing_columns
 from tests.support.plain import grouped
 from tests.support.tables import assert_rows, rows_of
 
@@ -79,3 +82,44 @@ def test_shards_lose_no_token_waste_little_and_ignore_the_partitioning(spark):
     assert sum(costs[head["capacity"]] for head in heads) < tokens.total() / 8192 * costs[8192]
     again = pack_sequences(counts(spark, reversed(rows)).repartition(5), shard_pieces=1500)
     assert_rows(again, rows_of(placed))
+
+
+def token_lists(spark, rows):
+    return spark.createDataFrame(rows, "doc_id bigint, token_ids array<int>")
+
+
+def unpacked(packed, pad_id):
+    """Each piece as (doc_id, first token, ids), once it is seen that only padding follows them."""
+    for sequence in packed.collect():
+        ids = sequence.token_ids
+        assert ids[sequence.filled :] == [pad_id] * (sequence.capacity - sequence.filled)
+        ends = list(accumulate(piece.n_tokens for piece in sequence.pieces))
+        assert [*(piece.position for piece in sequence.pieces), sequence.filled] == [0, *ends]
+        for piece, end in zip(sequence.pieces, ends):
+            yield piece.doc_id, piece.first_token, tuple(ids[piece.position : end])
+
+
+def test_sequences_hold_the_ids_of_odd_rows(spark, cluster_like):
+    rows = [(1, None), (2, []), (None, [7]), (3, [1, 2]), (3, [8, 9]), (4, list(range(10, 19)))]
+    docs = with_clashing_columns(token_lists(spark, rows + [(5, [5, 6, 5])] * 30))
+    assert Counter(unpacked(pack_token_ids(docs, -1, {2: 3.0, 4: 4.0}), -1)) == {
+        (None, 0, (7,)): 1,
+        (3, 0, (1, 2)): 1,
+        (3, 0, (8, 9)): 1,
+        (4, 0, (10, 11, 12, 13)): 1,
+        (4, 4, (14, 15, 16, 17)): 1,
+        (4, 8, (18,)): 1,
+        (5, 0, (5, 6, 5)): 30,
+    }
+
+
+def test_no_token_ids_give_no_sequences(spark):
+    assert_rows(pack_token_ids(token_lists(spark, []), 0), [])
+
+
+def test_encoded_texts_can_be_put_together_from_their_sequences(spark):
+    bpe = ByteBpe.from_rank_file(tokenizer_file(BPE_RANKS))
+    docs = documents(spark, enumerate(odd_texts())).withColumn("token_ids", bpe.encode("text"))
+    pieces = grouped(sorted(unpacked(pack_token_ids(docs, 50256), 50256)), lambda piece: piece[0])
+    joined = {n: [token for *_, ids in own for token in ids] for n, own in pieces.items()}
+    assert joined == {row.doc_id: row.token_ids for row in docs.collect() if row.token_ids}
