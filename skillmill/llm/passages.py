@@ -43,6 +43,7 @@ ship_with_tasks(__name__)
 MIN_BYTES = 50
 CELL_BYTES = 1 << 20
 CELLS_PER_SHARD = 16
+CROWDING_MARKS = 1 << 22
 
 _LOT_BYTES = 5 << 20
 _HASH_BLOCK = 1 << 16
@@ -139,11 +140,11 @@ def _repeated_runs(texts: DataFrame, min_bytes: int, cell_bytes: int) -> DataFra
     excerpts = texts.join(recurring, _KEY).select(*_KEY, F.inline(F.transform("runs", excerpt)))
     excerpts = spread(finish_phase(excerpts))
 
-    # At most half of the cells can hold twice their share.
     loads = excerpts.mapInArrow(layout.weigh_cells, "cell bigint, bytes bigint")
     loads = loads.groupBy("cell").agg(F.sum("bytes").alias("bytes"))
-    crowded = loads.where(loads.bytes > 2 * cell_bytes).collect()
-    layout = replace(layout, crowded=tuple(row.cell for row in crowded))
+    # Cells share a bounded number of marks. Taking one apart needlessly costs only time.
+    marks = loads.where(loads.bytes > 2 * cell_bytes).select(loads.cell % layout.marks).distinct()
+    layout = replace(layout, crowded=marks.toArrow()[0].to_numpy().astype(np.int32))
 
     segments = excerpts.mapInArrow(layout.send_segments, parcel_schema(f"{_SPAN}, bytes binary"))
     return _runs_by_shard(segments, layout.shards, layout.search)
@@ -167,14 +168,16 @@ class _Layout:
     window: int
     cells: int
     cell_bytes: int
-    crowded: tuple[int, ...] = ()
+    marks: int
+    crowded: np.ndarray | tuple[int, ...] = ()
 
     @classmethod
     def for_corpus(cls, n_windows: int, window: int, cell_bytes: int) -> _Layout:
         """Enough cells to hold ``cell_bytes`` each even if every segment recurs."""
         windows_per_segment = (window - window // 2 + 2) / 2
         segment_bytes = n_windows * (1 + (window - 1) / windows_per_segment)
-        return cls(window, max(1, math.ceil(segment_bytes / cell_bytes)), cell_bytes)
+        cells = max(1, math.ceil(segment_bytes / cell_bytes))
+        return cls(window, cells, cell_bytes, CROWDING_MARKS)
 
     @property
     def shards(self) -> int:
@@ -260,7 +263,7 @@ class _Layout:
         """
         rows, start, size, anchor = _segments(data, offsets, self.window)
         start += offsets[rows]
-        crowded = np.isin(anchor % self.cells, self.crowded)
+        crowded = np.isin(anchor % self.cells % self.marks, self.crowded)
         parts = np.where(crowded, size - self.window + 1, 1)
         size = np.where(crowded, self.window, size)
         for lot in lots(offsets_of(parts * size), _LOT_BYTES):

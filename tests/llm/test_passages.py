@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skillmill.llm import passages
 from skillmill.llm.jobs import repeated_passage_report
 from skillmill.llm.passages import remove_repeated_passages, without_repeated_passages
 from skillmill.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -124,3 +125,10 @@ def test_report_on_the_documents(spark, table_sets):
         for n, runs, kept in brute_force(rows)
     ]
     assert_rows(repeated_passage_report(spark, tables.dir), expected)
+
+
+def test_cells_that_share_the_mark_of_a_crowded_one_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDING_MARKS", 7)
+    common = prose(8, seed=-2)
+    rows = [(n, f"{prose(6, n)} {common} {prose(6, -n)} {prose(20, n % 9)}") for n in range(3, 150)]
+    assert_exact(spark, rows, cell_bytes=1024)
