@@ -13,8 +13,8 @@ from skillmill.operators.joins import lookup_join
 from skillmill.operators.ordering import top_per_group
 from skillmill.plans.captures.following import (
     LatestCaptures,
-    read_latest_details,
-    read_latest_pages,
+    follow_to_details,
+    follow_to_pages,
     report_skipped,
 )
 from skillmill.plans.captures.searches import (
@@ -126,9 +126,10 @@ def collect_from_pages(
     """Run the web route, in which each captured search page is a run."""
     searches = search.select(read_table(spark, data_dir, "html_search_pages"))
     run = F.col("capture_id").alias("search_capture_id")
-    links = html_links(materialize(parse_html_searches(searches))).select(run, "link_no", "url")
-    pages = read_latest_pages(data_dir, links)
-    judged = first_accepted(pages.judge(links), limit)
+    links, pages = follow_to_pages(
+        spark, data_dir, lambda: html_links(materialize(parse_html_searches(searches)))
+    )
+    judged = first_accepted(pages.judge(links.select(run, "link_no", "url")), limit)
     return _store_runs(searches.select(run), judged, pages, warehouse, HTML_TABLE, limit)
 
 
@@ -137,8 +138,11 @@ def collect_from_api(
 ) -> Collected:
     """Run the API route, in which a run pages through one search."""
     searches = search.select(read_table(spark, data_dir, "api_search_pages"))
-    links = api_links(materialize(latest_result_pages(searches)), "run_id", "page")
-    details = read_latest_details(data_dir, links)
+    links, details = follow_to_details(
+        spark,
+        data_dir,
+        lambda: api_links(materialize(latest_result_pages(searches)), "run_id", "page"),
+    )
     judged = paged_candidates(details.judge(links), limit)
     return _store_runs(searches.select("run_id"), judged, details, warehouse, API_TABLE, limit)
 

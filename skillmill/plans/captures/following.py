@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.skills import skills_to_text
-from skillmill.operators.joins import Lookup, may_match
+from skillmill.operators.joins import Lookup, broadcast_limit, may_match
 from skillmill.operators.ordering import latest_per_key
 from skillmill.plans.captures.vacancies import (
     VACANCY_COLUMNS,
     parse_api_details,
     parse_spread_pages,
 )
-from skillmill.runtime import spread, stash
+from skillmill.runtime import scan_bytes, side_by_side, spread, stash
 from skillmill.sinks.reports import append_findings
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.captures import CAPTURE_ORDER
@@ -46,16 +48,37 @@ class LatestCaptures:
         return self._latest.join(kept).select(*kept.columns, *VACANCY_COLUMNS)
 
 
-def read_latest_details(data_dir: str, links: DataFrame) -> LatestCaptures:
-    """The latest API detail of each ``url`` in ``links``; next to no other detail is parsed."""
-    captures = read_table(links.sparkSession, data_dir, "api_vacancy_details")
-    return LatestCaptures(parse_api_details(may_match(captures, links, ["url"])))
+def follow_to_details(
+    spark: SparkSession, data_dir: str, list_links: Callable[[], DataFrame]
+) -> tuple[DataFrame, LatestCaptures]:
+    """The links that ``list_links`` gives, and the latest API detail of each ``url`` in them."""
+    captures = read_table(spark, data_dir, "api_vacancy_details")
+    return _follow(list_links, captures, parse_api_details)
+
+
+def follow_to_pages(
+    spark: SparkSession, data_dir: str, list_links: Callable[[], DataFrame]
+) -> tuple[DataFrame, LatestCaptures]:
+    """The links that ``list_links`` gives, and the latest vacancy page of each ``url`` in them."""
+    captures = spread(read_table(spark, data_dir, "html_vacancy_pages"))
+    return _follow(list_links, captures, parse_spread_pages)
 
 
-def read_latest_pages(data_dir: str, links: DataFrame) -> LatestCaptures:
-    """The latest vacancy page of each ``url`` in ``links``; next to no other page is parsed."""
-    captures = spread(read_table(links.sparkSession, data_dir, "html_vacancy_pages"))
-    return LatestCaptures(parse_spread_pages(may_match(captures, links, ["url"])))
+def _follow(
+    list_links: Callable[[], DataFrame],
+    captures: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, LatestCaptures]:
+    """Only captures that pass a Bloom filter of the links are parsed.
+
+    Captures no larger than that filter may be are not worth waiting for it, and are all parsed
+    while the links are listed. Either way each link finds the same capture.
+    """
+    spark = captures.sparkSession
+    if scan_bytes(captures) <= broadcast_limit(spark):
+        return tuple(side_by_side(spark, list_links, lambda: LatestCaptures(parse(captures))))
+    links = list_links()
+    return links, LatestCaptures(parse(may_match(captures, links, ["url"])))
 
 
 def report_skipped(warehouse: Warehouse, table: str, judged: DataFrame) -> None:

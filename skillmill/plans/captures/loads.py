@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillmill.errors import BadLinkError, NoLinksError
-from skillmill.plans.captures.following import read_latest_details, report_skipped
+from skillmill.plans.captures.following import follow_to_details, report_skipped
 from skillmill.plans.captures.searches import api_links, latest_result_pages, usable_api_searches
 from skillmill.runtime import materialize, materialize_counted
 from skillmill.sinks.warehouse import Warehouse
@@ -33,11 +33,15 @@ def load_first_page_vacancies(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     searches = search.select(read_table(spark, data_dir, "api_search_pages"))
-    first_pages = latest_result_pages(searches.where(F.col("page") == 0))
-    links, listed = materialize_counted(api_links(first_pages, "run_id"))
-    if not listed:
-        raise NoLinksError(f"no search captured in {data_dir} lists a link on its first page")
-    details = read_latest_details(data_dir, links)
+
+    def list_links() -> DataFrame:
+        first_pages = latest_result_pages(searches.where(F.col("page") == 0))
+        links, listed = materialize_counted(api_links(first_pages, "run_id"))
+        if not listed:
+            raise NoLinksError(f"no search captured in {data_dir} lists a link on its first page")
+        return links
+
+    links, details = follow_to_details(spark, data_dir, list_links)
     judged = materialize(details.judge(links))
     report_skipped(warehouse, VACANCY_TABLE, judged)
     warehouse.create(VACANCY_TABLE, VACANCY_TABLE_FIELDS)
@@ -56,10 +60,10 @@ def strict_api_batches(
     warehouse = warehouse or Warehouse.scratch(spark)
     searches = usable_api_searches(read_table(spark, data_dir, "api_search_pages"))
     batches = materialize(without_copies(searches.select("capture_id", "urls")))
-    details = read_latest_details(data_dir, api_links(batches))
+    listed, details = follow_to_details(spark, data_dir, lambda: api_links(batches, "capture_id"))
 
     links = materialize(
-        details.judge(api_links(batches, "capture_id"))
+        details.judge(listed)
         .withColumn("bad", F.coalesce(F.col("reason") != "empty_skills", F.lit(False)))
         .withColumn("aborted", F.bool_or("bad").over(Window.partitionBy("capture_id")))
         .withColumn("reason", F.coalesce("reason", F.when(F.col("aborted"), "batch_aborted")))

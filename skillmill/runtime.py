@@ -117,6 +117,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_width, spark.sparkContext.defaultParallelism)
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind ``scan``, from their listing; nothing is read."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of ``scan`` ahead of work that is heavy per row.
 
