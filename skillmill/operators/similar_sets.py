@@ -2,38 +2,47 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillmill.operators.joins import Lookup, lookup_join
+from skillmill.operators.joins import Lookup, lookup_join, mark_members
 from skillmill.operators.ordering import top_per_group
-from skillmill.runtime import stash, task_count
+from skillmill.runtime import ship_with_tasks, stash, task_count
+
+ship_with_tasks(__name__)
 
 HASHES = 96
-BAND_WIDTHS = (1, 2, 3, 6)
-BANDS_PER_WIDTH = 32
 BUCKET_SETS = 16
 SHORTLIST_FACTOR = 8
+TILE_ITEMS = 100_000
 
 
 def most_similar_sets(memberships: DataFrame, k: int, bucket_sets: int = BUCKET_SETS) -> DataFrame:
     """Up to ``k`` rows (owner, other, similarity) per wanted owner; similarities are exact.
 
-    ``memberships`` are distinct rows (owner, wanted, item). Comparing all sets that share an item
-    would be quadratic, because some items are in most sets. Instead, sets meet where bands of their
-    MinHash signatures agree, and those whose signatures agree most are compared item by item. No
-    set is ever held in one row, so sets of any size take part, and the work per set is bounded by
-    its size times a constant.
+    ``memberships`` are distinct rows (owner, wanted, item). An item in at most ``bucket_sets`` sets
+    is rare, and all sets that share one are candidates. Any other partner shares only common items,
+    so it can be among the best only if it is among the best by common items alone; those are found
+    in tiles. ``bucket_sets`` thus chooses where a pair meets, not whether it does.
     """
     memberships = stash(memberships.withColumn("item", F.xxhash64("item")))
-    least = ", ".join(f"min(xxhash64({seed}, item))" for seed in range(HASHES))
+    crowded = memberships.groupBy("item").count().where(F.col("count") > bucket_sets)
+    marked = mark_members(memberships, crowded, "item", "is_common")
+    common = F.sort_array(F.collect_list(F.when(F.col("is_common") == 1, F.col("item"))))
+    least = ", ".join(f"hash(min(xxhash64({seed}, item)))" for seed in range(HASHES))
+    signature = F.expr(f"array({least})").alias("signature")
     sets = stash(
-        memberships.groupBy("owner", "wanted")
-        .agg(F.count("*").alias("size"), F.expr(f"array({least})").alias("signature"))
-        .withColumn("signature", F.transform("signature", lambda value: F.hash(value)))
-        .repartition(task_count(memberships.sparkSession), "owner")
+        marked.groupBy("owner", "wanted")
+        .agg(F.count("*").alias("size"), common.alias("common"), signature)
+        .withColumn("kind", F.unhex(F.sha2(F.to_json(F.struct("size", "common")), 256)))
     )
-    met = _band_mates(sets, bucket_sets).union(_smallest_sharers(memberships, sets, k))
+    rare = marked.where("is_common = 0")
+    sharers = rare.where("wanted").join(rare.selectExpr("owner AS other", "item"), "item")
+    # One more than k, because a set may be among its own best.
+    best = _best_by_common_items(sets.where(F.size("common") > 0), k + 1)
+    met = sharers.select("owner", "other").union(best)
     shortlist = stash(_shortlist(met.distinct(), sets, SHORTLIST_FACTOR * k))
 
     items = memberships.select("owner", "item")
@@ -48,40 +57,97 @@ def most_similar_sets(memberships: DataFrame, k: int, bucket_sets: int = BUCKET_
     return top_per_group(compared, ["owner"], [F.desc("similarity"), "other"], k).drop("rank")
 
 
-def _band_mates(sets: DataFrame, bucket_sets: int) -> DataFrame:
-    """Pairs (owner, other) that agree in a band: narrow ones find faint likeness, wide ones close.
+def _best_by_common_items(sets: DataFrame, k: int) -> DataFrame:
+    """Pairs (owner, other): each wanted owner's ``k`` best if no rare item counts as shared.
 
-    A bucket with more than ``bucket_sets`` sets is dealt into parts, anew for every band.
+    Sets of one ``kind``, equal in size and common items, score alike and are compared once. Kinds
+    are dealt into parts of like size. Each is compared with its own part, and then with every other
+    part in which a set could reach the ``k``-th best found there.
     """
-    bands = ", ".join(
-        f"xxhash64({width}, {start}, slice(signature, {start}, {width}))"
-        for width in BAND_WIDTHS
-        for start in range(1, HASHES + 1, width)[:BANDS_PER_WIDTH]
+    kinds = (
+        sets.groupBy("kind", "size", "common")
+        .agg(F.min("owner").alias("other"), F.bool_or("wanted").alias("wanted"))
+        .withColumn("band", F.floor(F.log2("size")))
+    )
+    bands = kinds.groupBy("band").agg(F.ceil(F.sum(F.size("common")) / TILE_ITEMS).alias("parts"))
+    part = F.xxhash64("band", F.pmod(F.xxhash64("kind"), "parts"))
+    kinds = stash(kinds.join(F.broadcast(bands), "band").withColumn("part", part))
+    askers = kinds.where("wanted").select("kind", "size", "common", "part")
+    near = stash(_best_in_parts(askers, kinds, k))
+
+    floors = near.where(F.col("rank") == k).selectExpr("kind", "similarity AS floor")
+    parts = kinds.groupBy("part").agg(
+        F.min("size").alias("least_size"), F.max(F.size("common")).alias("most_common")
+    )
+    shared = F.least(F.size("common"), "most_common")
+    ceiling = shared / (F.col("size") + F.greatest("least_size", shared) - shared)
+    visits = (
+        askers.withColumnRenamed("part", "own_part")
+        .join(floors, "kind", "left")
+        .join(parts, (F.col("part") != F.col("own_part")) & (ceiling >= F.zeroifnull("floor")))
     )
-    banded = sets.select("owner", "wanted", F.expr(f"explode(array({bands}))").alias("bucket"))
-    parts = F.ceil(F.count("*") / bucket_sets).alias("parts")
-    is_useful = (F.bool_or("wanted") & (F.count("*") > 1)).alias("useful")
-    buckets = banded.groupBy("bucket").agg(parts, is_useful).where("useful").drop("useful")
-    part = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "owner"), "parts")).alias("part")
-    dealt = lookup_join(banded, buckets, "bucket").select("owner", "wanted", part)
-    others = dealt.select(dealt.owner.alias("other"), "part")
-    return dealt.where("wanted").join(others, "part").select("owner", "other")
+    far = _best_in_parts(visits.select(*askers.columns), kinds, k)
 
+    order = [F.desc("similarity"), "other"]
+    best = stash(top_per_group(near.union(far), ["kind"], order, k).drop("other", "rank"))
+    members = top_per_group(sets.select("kind", "owner"), ["kind"], ["owner"], k)
+    members = members.selectExpr("kind AS other_kind", "owner AS other")
+    partners = top_per_group(lookup_join(best, members, "other_kind"), ["kind"], order, k)
+    owners = sets.where("wanted").select("owner", "kind")
+    return lookup_join(owners, partners.select("kind", "other"), "kind").select("owner", "other")
 
-def _smallest_sharers(memberships: DataFrame, sets: DataFrame, k: int) -> DataFrame:
-    """Each wanted owner with the smallest sets that have one of its items.
 
-    These are the best partners among those that share too little for any band to agree.
+def _best_in_parts(askers: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
+    """Each asking kind's ``k`` best kinds in the parts that it visits, with their ``rank``.
+
+    A part's visitors are dealt into strips, and every strip meets the whole part, so either side of
+    a tile has about ``TILE_ITEMS`` items.
     """
-    sized = lookup_join(memberships, sets.select("owner", "size"), "owner")
-    smallest = top_per_group(sized, ["item"], ["size", "owner"], k + 1)
-    holders = smallest.select("item", smallest.owner.alias("other"))
-    return lookup_join(memberships.where("wanted"), holders, "item").select("owner", "other")
+    needed = F.ceil(F.sum(F.size("common")) / TILE_ITEMS).alias("strips")
+    strips = Lookup(askers.groupBy("part").agg(needed), "part")
+    every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
+    left = strips.join(askers).withColumn("strip", F.pmod(F.xxhash64("part", "kind"), "strips"))
+    others = kinds.selectExpr("part", "kind AS other_kind", "other", "size", "common")
+    right = strips.join(others).withColumn("strip", every_strip)
+    tasks, tile = task_count(kinds.sparkSession), ["part", "strip"]
+    # Both sides come from the same tables, so each is given columns of its own.
+    left, right = (
+        side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in (left, right)
+    )
+    schema = kinds.selectExpr("kind", "kind AS other_kind", "other", "0D AS similarity").schema
+    found = left.cogroup(right).applyInArrow(lambda a, b: _best_in_tile(a, b, k), schema)
+    return top_per_group(found, ["kind"], [F.desc("similarity"), "other"], k)
+
+
+def _best_in_tile(askers: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """Count what each asker shares with all others, by an index of their items; keep the best."""
+    others = others.sort_by("other")
+    sizes, lists = others["size"].to_numpy(), others["common"].combine_chunks()
+    items = lists.flatten().to_numpy()
+    by_item = np.argsort(items)
+    items, holders = items[by_item], lists.value_parent_indices().to_numpy()[by_item]
+
+    asking, chosen, similarities = [], [], []
+    for asker, (size, common) in enumerate(zip(askers["size"].to_numpy(), askers["common"])):
+        own = common.values.to_numpy()
+        runs = zip(items.searchsorted(own), items.searchsorted(own, "right"))
+        shared = np.bincount(np.concatenate([holders[start:end] for start, end in runs]))
+        met = np.flatnonzero(shared)
+        similarity = shared[met] / (size + sizes[met] - shared[met])
+        floor = np.partition(similarity, -k)[-k] if len(met) > k else 0
+        leading = np.flatnonzero(similarity >= floor)
+        best = leading[np.argsort(-similarity[leading], kind="stable")[:k]]
+        asking += [asker] * len(best)
+        chosen += met[best].tolist()
+        similarities += similarity[best].tolist()
+    found = others.select(["other_kind", "other"]).take(pa.array(chosen, pa.int64()))
+    found = found.add_column(0, "kind", askers["kind"].take(pa.array(asking, pa.int64())))
+    return found.append_column("similarity", pa.array(similarities, pa.float64()))
 
 
 def _shortlist(pairs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
     """For each owner the pairs whose signatures agree most, with the sum of their ``sizes``."""
-    signatures = Lookup(sets.drop("wanted"), "owner")
+    signatures = Lookup(sets.select("owner", "size", "signature"), "owner")
     own = signatures.join(pairs.where("owner != other"), costly=True)
     own = own.toDF("asker", "owner", "own_size", "own_signature")
     estimated = signatures.join(own, costly=True).select(

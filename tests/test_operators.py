@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skillmill.operators import similar_sets
 from skillmill.operators.batches import ascending_batches, concat_parts, concat_rows
 from skillmill.operators.components import connected_components
 from skillmill.operators.edit_distance import within_two_edits
@@ -205,6 +206,33 @@ def test_similar_sets_among_thousands_with_a_huge_best_partner(spark):
     assert {"owner": -1, "other": -2, "similarity": 0.75} in found
 
 
+def assert_true_best_five(spark, sets, wanted):
+    rows = [(owner, owner in wanted, item) for owner, items in sets.items() for item in items]
+    memberships = spark.createDataFrame(rows, "owner int, wanted boolean, item int")
+    expected = []
+    for owner in wanted:
+        own = sets[owner]
+        scored = [(-len(own & s) / len(own | s), o) for o, s in sets.items() if o != owner]
+        expected += [(owner, other, -score) for score, other in sorted(scored)[:5] if score]
+    assert_rows(most_similar_sets(memberships, 5), expected)
+
+
+def test_similar_sets_that_share_only_items_held_by_thousands(spark):
+    draw = random.Random(7)
+    sets = {n: set(draw.sample(range(24), draw.randrange(6, 14))) for n in range(8000)}
+    sets |= {n: {0, 1, 2} for n in range(8000, 10_000)}
+    assert_true_best_five(spark, sets, range(0, 10_000, 199))
+
+
+def test_similar_sets_lose_no_partner_between_tiles(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr(similar_sets, "TILE_ITEMS", 150)
+    draw = random.Random(8)
+    sets = {n: set(draw.sample(range(40), draw.randrange(1, 30))) for n in range(400)}
+    sets |= {n: {n % 3, *draw.sample(range(100, 400), n % 4)} for n in range(400, 600)}
+    sets |= {600: {0, *range(1000, 1500)}, 603: {-1}}
+    assert_true_best_five(spark, sets, range(0, 604, 3))
+
+
 def test_a_bloom_filter_keeps_every_match_and_little_else(spark, cluster_like):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     rows = spark.range(20_000)
