@@ -13,29 +13,26 @@ from skillmill.runtime import ship_with_tasks, stash, task_count
 
 ship_with_tasks(__name__)
 
-HASHES = 96
 BUCKET_SETS = 16
-SHORTLIST_FACTOR = 8
 TILE_ITEMS = 100_000
 
 
 def most_similar_sets(memberships: DataFrame, k: int, bucket_sets: int = BUCKET_SETS) -> DataFrame:
-    """Up to ``k`` rows (owner, other, similarity) per wanted owner; similarities are exact.
+    """The exact best ``k`` rows (owner, other, similarity) per wanted owner; ties go by ``other``.
 
     ``memberships`` are distinct rows (owner, wanted, item). An item in at most ``bucket_sets`` sets
     is rare, and all sets that share one are candidates. Any other partner shares only common items,
     so it can be among the best only if it is among the best by common items alone; those are found
-    in tiles. ``bucket_sets`` thus chooses where a pair meets, not whether it does.
+    in tiles. ``bucket_sets`` thus chooses where a pair meets, not whether it does. Sets that share
+    nothing are no partners.
     """
     memberships = stash(memberships.withColumn("item", F.xxhash64("item")))
     crowded = memberships.groupBy("item").count().where(F.col("count") > bucket_sets)
     marked = mark_members(memberships, crowded, "item", "is_common")
     common = F.sort_array(F.collect_list(F.when(F.col("is_common") == 1, F.col("item"))))
-    least = ", ".join(f"hash(min(xxhash64({seed}, item)))" for seed in range(HASHES))
-    signature = F.expr(f"array({least})").alias("signature")
     sets = stash(
         marked.groupBy("owner", "wanted")
-        .agg(F.count("*").alias("size"), common.alias("common"), signature)
+        .agg(F.count("*").alias("size"), common.alias("common"))
         .withColumn("kind", F.unhex(F.sha2(F.to_json(F.struct("size", "common")), 256)))
     )
     rare = marked.where("is_common = 0")
@@ -43,18 +40,32 @@ def most_similar_sets(memberships: DataFrame, k: int, bucket_sets: int = BUCKET_
     # One more than k, because a set may be among its own best.
     best = _best_by_common_items(sets.where(F.size("common") > 0), k + 1)
     met = sharers.select("owner", "other").union(best)
-    shortlist = stash(_shortlist(met.distinct(), sets, SHORTLIST_FACTOR * k))
+    compared = _similarities(met.where("owner != other").distinct(), sets, memberships)
+    return top_per_group(compared, ["owner"], [F.desc("similarity"), "other"], k).drop("rank")
+
 
+def _similarities(pairs: DataFrame, sets: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Every pair's exact ``similarity``: the smaller set's items are looked up in the larger."""
+    sizes = Lookup(sets.select("owner", "size"), "owner")
+    own = sizes.join(pairs, costly=True).toDF("asker", "owner", "own_size")
+    sized = sizes.join(own, costly=True).toDF("other", "owner", "own_size", "other_size")
+    is_smaller = F.col("own_size") <= F.col("other_size")
+    sides = sized.select(
+        "owner",
+        "other",
+        (F.col("own_size") + F.col("other_size")).alias("sizes"),
+        F.when(is_smaller, F.col("owner")).otherwise(F.col("other")).alias("smaller"),
+        F.when(is_smaller, F.col("other")).otherwise(F.col("owner")).alias("larger"),
+    )
     items = memberships.select("owner", "item")
     shared = (
-        lookup_join(items, shortlist, "owner")
-        .join(items.toDF("other", "item"), ["other", "item"])
+        lookup_join(items.toDF("smaller", "item"), sides, "smaller")
+        .join(items.toDF("larger", "item"), ["larger", "item"])
         .groupBy("owner", "other", "sizes")
         .count()
     )
     similarity = (shared["count"] / (shared.sizes - shared["count"])).alias("similarity")
-    compared = shared.select("owner", "other", similarity)
-    return top_per_group(compared, ["owner"], [F.desc("similarity"), "other"], k).drop("rank")
+    return shared.select("owner", "other", similarity)
 
 
 def _best_by_common_items(sets: DataFrame, k: int) -> DataFrame:
@@ -143,18 +154,3 @@ def _best_in_tile(askers: pa.Table, others: pa.Table, k: int) -> pa.Table:
     found = others.select(["other_kind", "other"]).take(pa.array(chosen, pa.int64()))
     found = found.add_column(0, "kind", askers["kind"].take(pa.array(asking, pa.int64())))
     return found.append_column("similarity", pa.array(similarities, pa.float64()))
-
-
-def _shortlist(pairs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
-    """For each owner the pairs whose signatures agree most, with the sum of their ``sizes``."""
-    signatures = Lookup(sets.select("owner", "size", "signature"), "owner")
-    own = signatures.join(pairs.where("owner != other"), costly=True)
-    own = own.toDF("asker", "owner", "own_size", "own_signature")
-    estimated = signatures.join(own, costly=True).select(
-        F.col("asker").alias("owner"),
-        F.col("owner").alias("other"),
-        (F.col("own_size") + F.col("size")).alias("sizes"),
-        F.size(F.array_intersect("own_signature", "signature")).alias("agreeing"),
-    )
-    best = top_per_group(estimated, ["owner"], [F.desc("agreeing"), "sizes", "other"], length)
-    return best.select("owner", "other", "sizes")

@@ -233,6 +233,12 @@ def test_similar_sets_lose_no_partner_between_tiles(spark, cluster_like, monkeyp
     assert_true_best_five(spark, sets, range(0, 604, 3))
 
 
+def test_similar_sets_among_hundreds_of_nearly_equal_candidates(spark):
+    draw = random.Random(9)
+    sets = {n: set(draw.sample(range(3000), draw.randrange(50, 70))) for n in range(1, 400)}
+    assert_true_best_five(spark, sets | {0: set(range(3000))}, range(3))
+
+
 def test_a_bloom_filter_keeps_every_match_and_little_else(spark, cluster_like):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     rows = spark.range(20_000)
