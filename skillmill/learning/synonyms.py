@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillmill.functions.names import romanized
@@ -13,13 +13,13 @@ from skillmill.operators.joins import Lookup, keep_members, lookup_join, mark_me
 from skillmill.operators.ordering import latest_per_key, rank_counts
 from skillmill.plans.skills.network import both_ways, cooccurrences
 from skillmill.plans.skills.wording import keyed_spellings, merge_spellings
-from skillmill.runtime import materialize
+from skillmill.runtime import materialize, task_count
 from skillmill.sources.tables import read_table
 
 MIN_SCORE = 0.5
 MIN_SHARED_TRIGRAMS = 0.6
+TILE_KEYS = 256
 
-_TRIGRAM_SEEDS = 8
 # The share of mentions that one of several longer forms needs for the short form to stand for it.
 _LEADING_SHARE = 0.9
 # A word that lengthens this many known skills, as "Toolkit" or "Apache" may, adds no meaning.
@@ -77,31 +77,67 @@ def shortened_wordings(skills: DataFrame) -> DataFrame:
 
 
 def similar_wordings(skills: DataFrame) -> DataFrame:
-    """Pairs (variant, base) of skill keys that share most of their trigrams.
+    """All pairs (variant, base) of skill keys that share most of their trigrams.
 
-    They must agree in their digits, their signs and their number of words.
-    Keys meet by MinHash, and each is paired only with the most mentioned key of its bucket.
+    They must agree in their digits, their signs and their number of words. The base is the more
+    mentioned key. Keys meet in the buckets of their rarest trigrams. A bucket is dealt into parts
+    of about ``TILE_KEYS`` keys and every part meets every other, so a crowded one loses no pair.
+    """
+    bucketed = materialize(_rarest_trigrams(skills))
+    buckets = bucketed.groupBy("bucket").count().where(F.col("count") > 1)
+    buckets = buckets.select("bucket", F.ceil(F.col("count") / TILE_KEYS).alias("parts"))
+    dealt = lookup_join(bucketed, buckets, "bucket")
+    tile = ["bucket", "row", "column"]
+
+    def side(name: str, own: str, every: str) -> DataFrame:
+        word = F.struct("mentions", "skill_key", "rest", _trigrams("skill_key").alias("grams"))
+        return (
+            dealt.withColumn(own, F.pmod(F.xxhash64("skill_key"), "parts"))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .repartition(task_count(skills.sparkSession), *tile)
+            .select(*tile, word.alias(name))
+        )
+
+    def is_enough(shared: Column) -> Column:
+        return shared >= MIN_SHARED_TRIGRAMS * (F.size("a.grams") + F.size("b.grams") - shared)
+
+    return (
+        side("a", "row", "column")
+        .join(side("b", "column", "row"), tile)
+        .where(F.struct("a.mentions", "a.skill_key") < F.struct("b.mentions", "b.skill_key"))
+        .where(is_enough(F.least("a.rest", "b.rest")))
+        .where(is_enough(F.size(F.array_intersect("a.grams", "b.grams"))))
+        .selectExpr("a.skill_key AS variant", "b.skill_key AS base", "0 AS is_padded")
+        .distinct()
+    )
+
+
+def _trigrams(key: str) -> Column:
+    starts = F.sequence(F.lit(1), F.length(key) - 2)
+    return F.array_distinct(F.transform(starts, lambda start: F.substring(key, start, 3)))
+
+
+def _rarest_trigrams(skills: DataFrame) -> DataFrame:
+    """Each key with a ``bucket`` for every trigram that can be the rarest it shares with a match.
+
+    ``rest`` counts the key's trigrams from that one on, in order of rarity. Two keys share no more
+    than the ``rest`` at their first common trigram, so one with too small a ``rest`` is not needed.
     """
-    length = F.length("skill_key")
-    starts = F.sequence(F.lit(1), length - 2)
-    trigrams = F.transform(starts, lambda start: F.substring("skill_key", start, 3))
     n_words = F.size(F.split(F.trim("skill"), r"\s+"))
     signs = F.concat_ws(" ", n_words, F.regexp_replace("skill_key", r"\p{L}+", ""))
-    word = F.struct("skill_key", F.array_distinct(trigrams).alias("grams"), signs.alias("signs"))
-    least = F.transform(
-        F.sequence(F.lit(1), F.lit(_TRIGRAM_SEEDS)),
-        lambda seed: F.array_min(F.transform("word.grams", lambda gram: F.xxhash64(seed, gram))),
+    grams = (
+        skills.where(F.length("skill_key") > 3)
+        .withColumn("signs", signs)
+        .withColumn("gram", F.explode(_trigrams("skill_key")))
+        .select("skill_key", "mentions", F.xxhash64("signs", "gram").alias("bucket"))
     )
-    worded = skills.where(length > 3).select(word.alias("word"), "mentions")
-    bucketed = worded.withColumn("bucket", F.explode(least))
-    head = F.max_by("word", F.struct("mentions", "word.skill_key")).alias("head")
-    shared = F.size(F.array_intersect("word.grams", "head.grams"))
-    either = F.size(F.array_union("word.grams", "head.grams"))
+    of_key = Window.partitionBy("skill_key")
+    rest = F.row_number().over(of_key.orderBy(F.desc("count"), "bucket"))
     return (
-        lookup_join(bucketed, bucketed.groupBy("bucket").agg(head), "bucket")
-        .where("word.skill_key != head.skill_key AND word.signs = head.signs")
-        .where(shared >= MIN_SHARED_TRIGRAMS * either)
-        .selectExpr("word.skill_key AS variant", "head.skill_key AS base", "0 AS is_padded")
+        lookup_join(grams, grams.groupBy("bucket").count(), "bucket")
+        .withColumns({"rest": rest, "size": F.count("*").over(of_key)})
+        .where(F.col("rest") >= MIN_SHARED_TRIGRAMS * F.col("size"))
+        .select("skill_key", "mentions", "bucket", "rest")
     )
 
 

@@ -2,15 +2,17 @@
 
 from collections import Counter
 from datetime import UTC, date, datetime
+from itertools import combinations, product
 
 import pandas as pd
 import pytest
 
+from skillmill.learning import synonyms
 from skillmill.learning.forecast import forecast_skill_demand
 from skillmill.learning.name_match import learn_name_match
 from skillmill.learning.roles import cluster_vacancy_roles
 from skillmill.learning.suggestions import predict_missing_skills
-from skillmill.learning.synonyms import learn_skill_synonyms
+from skillmill.learning.synonyms import learn_skill_synonyms, similar_wordings
 from skillmill.learning.trade_classifier import predict_telecom_employers
 from tests.support import plain
 from tests.support.builders import dump_record, stored
@@ -210,6 +212,35 @@ def test_short_forms_merge_and_relatives_stay_apart(spark, tmp_path):
     )
 
 
+def test_rare_spellings_merge_among_popular_skills_with_their_trigrams(spark, tmp_path):
+    # Skill names made up for the test, each around one trigram of the rare pair.
+    popular = [f"{lead}{'postgresql'[n : n + 3]}" for n in range(8) for lead in ("Wuzzy", "Kvix")]
+    lists = [f"{skill}, Excel" for skill in popular * 9]
+    lists += [f"{skill}, Linux, Git" for skill in ["PostgreSQL"] * 4 + ["Postgres"] * 2]
+    rows = [stored(number, "x", skills) for number, skills in enumerate(lists)]
+    found = learn_skill_synonyms(spark, write_tables(tmp_path, stored_vacancies=rows).dir)
+    assert_rows(
+        found.where("skill != canonical_skill").drop("context_similarity", "mentions", "rank"),
+        [("Postgres", "PostgreSQL", 6)],
+    )
+
+
+def test_similar_wordings_lose_no_pair_between_tiles(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr(synonyms, "TILE_KEYS", 20)
+    words = ["".join(letters) for size in range(4, 9) for letters in product("aя", repeat=size)]
+    keys = words + [f"{word}{digit}" for word in words[::9] for digit in "12"]
+    rows = sorted((number % 7, key, key) for number, key in enumerate(keys))
+    grams = {key: {key[n : n + 3] for n in range(len(key) - 2)} for _, key, _ in rows}
+    expected = [
+        (a, b, 0)
+        for a, b in combinations(grams, 2)
+        if a.strip("aя") == b.strip("aя")
+        and 5 * len(grams[a] & grams[b]) >= 3 * len(grams[a] | grams[b])
+    ]
+    skills = spark.createDataFrame(rows, "mentions bigint, skill_key string, skill string")
+    assert_rows(similar_wordings(skills), expected)
+
+
 def test_tools_merge_with_their_longer_names(spark, large_tables):
     found = rows_of(learn_skill_synonyms(spark, large_tables.dir))
     longer = {row["skill"] for row in found if row["skill"].endswith(" Toolkit")}
