@@ -7,13 +7,15 @@ not start with the one before shows that the template rewrites history.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import reduce
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_type
 
 from skillmill.llm.chat_template import Message, instruction_template
 from skillmill.operators.ordering import Running, running_parts
@@ -27,6 +29,7 @@ Span = tuple[int, int]
 PAGE_TURNS = 32
 
 _CONTEXT_TURNS = 2
+_BATCH_PAGES = 64
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _TURN = pa.struct({"role": pa.string(), "span": _SPAN, "text_span": _SPAN})
 _PAGE = pa.struct(
@@ -47,16 +50,19 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows (conv_id, turn, role, text) of each conversation, in pages from 0.
 
-    A page has up to ``page_turns`` turns and is rendered after the two turns before it, so no task
-    holds a long conversation whole. With a template that only appends and looks no further back,
-    the pages joined are the whole rendering. A row has ``conv_id``, ``page``, ``n_turns`` and:
+    A page has up to ``page_turns`` turns. The template is given every turn's true prefix, however
+    far it looks back, so a conversation must fit one task and its time grows with the square of its
+    length. Only ``instruction_template`` is known to render each turn on its own: its pages are
+    rendered apart, after the two turns before them, and no task holds a long conversation whole.
+    With a template that only appends, the pages joined are the whole rendering. A row has
+    ``conv_id``, ``page``, ``n_turns`` and:
 
     * ``formatted``: the text, in which spans (start, end) count code points;
     * ``turns``: the ``role``, ``span`` and ``text_span`` of each turn. The last is null if the
       template leaves the text out;
     * ``loss_mask``: the text spans of the ``trained_roles``;
-    * ``rewrites_history``: whether a later turn changed what was rendered before. Then each
-      ``span`` is null, and text spans are those in the final text.
+    * ``rewrites_history``: whether a turn of the page changed what was rendered before. Then each
+      ``span`` is null, and text spans are those in the text after the page's last turn.
 
     Null roles and texts count as empty. Rows without a turn number come last, ties go by role and
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
@@ -72,6 +78,8 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
+    if template is not instruction_template:
+        return _render_after_history(rows, template, trained_roles, page_turns)
     parts = running_parts(rows, ["conv_id"], rows.columns[1:], place=Running(F.sum, F.lit(1)))
     pages = reduce(DataFrame.union, (_pages(part, page_turns) for part in parts))
 
@@ -83,6 +91,31 @@ def format_conversations(
     return pages.select("*", rendered).select("conv_id", "page", "n_turns", "rendered.*")
 
 
+def _render_after_history(
+    rows: DataFrame, template: Template, trained_roles: Collection[str], page_turns: int
+) -> DataFrame:
+    """Stream each conversation through a task, with all earlier turns as every page's context."""
+    id_type = to_arrow_type(rows.schema["conv_id"].dataType)
+    keys = {"conv_id": id_type, "page": pa.int64(), "n_turns": pa.int64()}
+    schema = pa.schema([*keys.items(), *_PAGE])
+
+    def pages_of(turns: Iterator[dict]) -> Iterator[tuple]:
+        for conv_id, conversation in groupby(turns, itemgetter("conv_id")):
+            history = []
+            while own := [row | {"is_context": False} for row in islice(conversation, page_turns)]:
+                page = _render_page(history + own, template, trained_roles)
+                yield conv_id, len(history) // page_turns, len(own), *page
+                history += [row | {"is_context": True} for row in own]
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = pages_of(chain.from_iterable(batch.to_pylist() for batch in batches))
+        while some := list(islice(pages, _BATCH_PAGES)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema)
+
+    in_order = rows.repartition("conv_id").sortWithinPartitions(*rows.columns)
+    return in_order.select("conv_id", "role", "text").mapInArrow(render, from_arrow_schema(schema))
+
+
 def _pages(rows: DataFrame, page_turns: int) -> DataFrame:
     """Gather turns by their ``place``: each page's ``messages`` are its context and its own."""
     place = F.zeroifnull("place").alias("place")
@@ -111,9 +144,11 @@ def _render_page(rows: list[dict], template: Template, trained_roles: Collection
     skipped = len(lead)
     if rewrites:
         spans = [None] * len(own)
-        located = [_text_span(template, messages, turn, output) for turn in range(len(rows))]
-        text_spans = located[own.start :]
-        skipped = max((span[1] for span in located[: own.start] if span), default=0)
+        text_spans = [_text_span(template, messages, turn, output) for turn in own]
+        # The page starts after the latest earlier text that the template leaves ahead of its own.
+        first = min((span[0] for span in text_spans if span), default=len(output))
+        earlier = (_text_span(template, messages, turn, output) for turn in range(own.start)[::-1])
+        skipped = next((span[1] for span in earlier if span and span[1] <= first), 0)
 
     def on_page(span: Span | None) -> Span | None:
         return span and (max(span[0] - skipped, 0), max(span[1] - skipped, 0))
