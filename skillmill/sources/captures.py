@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Literal
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillmill.sources.folders import read_folder
+
 OK = 200
 GONE = 404
 BLOCKED = (403, 429)
@@ -64,17 +64,12 @@ def read_saved_responses(
 
     A file's address is ``base_url`` followed by its name without the extension, and its time is
     when it was written. Saved files have no status, so they count as successful responses. Every
-    file gives a row with its ``file_name``; an empty one, which Spark does not read, has no time.
+    file gives a row with its ``file_name``; an empty one has no time.
     """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    listed = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
-    place = F.regexp_replace("path", "^[^/]*/+", "/").alias("path")
-    empty = spark.createDataFrame(listed).select(place).subtract(files.select(place))
-    read = files.select(place, "modificationTime", "content")
     name = F.substring_index("path", "/", -1)
-    return read.unionByName(empty, allowMissingColumns=True).select(
+    return read_folder(spark, folder).select(
         F.xxhash64("path").alias("capture_id"),
-        F.col("modificationTime").alias("fetched_at"),
+        F.col("modified_at").alias("fetched_at"),
         F.concat(F.lit(base_url), F.regexp_replace(name, r"\.[^.]*$", "")).alias("url"),
         F.lit(OK).alias("status"),
         F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit("")).alias(content),
