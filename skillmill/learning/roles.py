@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillmill.functions.evaluation import once
 from skillmill.functions.skills import SEPARATOR, skill_set, skills_and_total, skills_to_text
 from skillmill.operators.joins import Lookup, lookup_join
-from skillmill.runtime import materialize, stash, task_count
+from skillmill.runtime import materialize, materialize_measured, ship_with_tasks, stash
 from skillmill.sources.tables import read_table
 
+ship_with_tasks(__name__)
+
 SEEDING_SETS = 1_024
 TOLERANCE = 1e-3
+BLOCK_BYTES = 16 << 20
+
+_BLOCK_FIELDS = "block bigint, skills array<string>, sets array<array<int>>, weights array<bigint>"
 
 
 def cluster_vacancy_roles(
@@ -24,8 +33,9 @@ def cluster_vacancy_roles(
     """Put every vacancy with skills into one of at most ``roles`` clusters, by k-means.
 
     A vacancy is a vector with 1 for each of its skills, however rare. Centres are a table with a
-    row per skill, and each pass joins it to the distinct skill sets. Passes end once the cost has
-    all but stopped falling. Only the starting centres come from a sample.
+    row per skill. The distinct skill sets are packed into blocks, and a pass sends a block one row
+    for each of its skills, however many of its sets list it. Passes end once the cost has all but
+    stopped falling. Only the starting centres come from a sample.
     """
     stored = read_table(spark, data_dir, "stored_vacancies")
     lists = stored.select("row_id", once(F.sort_array(skill_set())).alias("listed"))
@@ -33,20 +43,21 @@ def cluster_vacancy_roles(
         "row_id", F.size("listed").alias("skills"), skills_to_text("listed").alias("key_skills")
     )
     sets = vacancies.groupBy("key_skills").agg(F.count("*").alias("weight"))
-    sets = materialize(sets.repartition(task_count(spark), "key_skills"))
+    sets, measured = materialize_measured(sets, stash, size=F.sum(F.octet_length("key_skills")))
+    blocks = materialize(_in_blocks(sets, measured["size"] or 0))
 
-    centres, explained = _Centres(_seeded(sets, roles, seed), roles), 0.0
-    while (centres := _Centres(centres.nearest(sets), roles)).explained > explained:
+    seeded = _seeded(sets, roles, seed).withColumn("skill", F.explode(skills_and_total()))
+    centres, explained = _Centres(seeded, roles), 0.0
+    while (centres := _Centres(centres.members(blocks), roles)).explained > explained:
         explained = centres.explained * (1 + TOLERANCE)
-    clustered = lookup_join(vacancies, centres.nearest(sets).drop("weight"), "key_skills")
+    clustered = lookup_join(vacancies, centres.nearest(blocks), "key_skills")
     return clustered.select("row_id", "skills", "cluster")
 
 
 class _Centres:
     """For each skill, how many vacancies of each cluster have it. Counts add up in any order."""
 
-    def __init__(self, assigned: DataFrame, roles: int):
-        members = assigned.withColumn("skill", F.explode(skills_and_total()))
+    def __init__(self, members: DataFrame, roles: int):
         names = [f"in_{role}" for role in range(roles)]
         counts = (F.expr(f"sum(if(cluster = {n}, weight, 0)) AS in_{n}") for n in range(roles))
         self._counts = Lookup(members.groupBy("skill").agg(*counts), "skill", stash)
@@ -65,24 +76,82 @@ class _Centres:
         """By how much the cost lies below the number of listings."""
         return sum(size * squared_length for size, squared_length in self._clusters.values())
 
-    def nearest(self, sets: DataFrame) -> DataFrame:
-        """Add the ``cluster`` whose centre is nearest; ties go to the lower number."""
-        choices = [
-            f"named_struct('distance', {squared_length!r}D - 2 * sum(nvl(in_{role}, 0)) / {size}, "
-            f"'role', {role})"
-            for role, (size, squared_length) in (self._clusters or {0: (1, 0.0)}).items()
-        ]
-        named = sets.withColumn("digest", F.sha1("key_skills"))
-        members = named.select("digest", "weight", F.explode(skill_set()).alias("skill"))
-        return (
-            self._counts.join(members, "left")
-            .groupBy("digest", "weight")
-            .agg(
-                skills_to_text(F.sort_array(F.collect_list("skill"))).alias("key_skills"),
-                F.expr(f"array_min(array({', '.join(choices)})).role AS cluster"),
-            )
-            .drop("digest")
-        )
+    def nearest(self, blocks: DataFrame) -> DataFrame:
+        """Each skill set with the ``cluster`` of the nearest centre; ties go to the lower one."""
+        return self._assign(blocks, _list_sets, "key_skills string, cluster int")
+
+    def members(self, blocks: DataFrame) -> DataFrame:
+        """The ``weight`` of each skill in each ``nearest`` cluster; under null, of all its sets."""
+        return self._assign(blocks, _weigh_skills, "skill string, cluster int, weight bigint")
+
+    def _assign(self, blocks: DataFrame, report: Callable[..., pa.Table], fields: str) -> DataFrame:
+        clusters = self._clusters
+
+        def assign(block: pa.Table, counts: pa.Table) -> pa.Table:
+            sets, weights = block["sets"][0].values, block["weights"][0].values
+            counts = counts.sort_by("code")
+            return report(sets, weights, counts["skill"], _nearest(sets, counts, clusters))
+
+        # Spark underestimates what a few rows explode into, and would broadcast it.
+        skills = blocks.select("block", F.posexplode("skills").alias("code", "skill")).hint("merge")
+        counts = self._counts.join(skills, "left").withColumnRenamed("block", "for_block")
+        paired = blocks.drop("skills").groupBy("block").cogroup(counts.groupBy("for_block"))
+        return paired.applyInArrow(assign, fields)
+
+
+def _in_blocks(sets: DataFrame, size: int) -> DataFrame:
+    """A row for about every ``BLOCK_BYTES`` of ``sets``, which are given as codes.
+
+    A skill's code is its place among the distinct ``skills`` of the block.
+    """
+
+    def pack(rows: pa.Table) -> pa.Table:
+        lists = pc.split_pattern(rows["key_skills"].combine_chunks(), SEPARATOR)
+        coded = lists.flatten().dictionary_encode()
+        parts = {
+            "skills": coded.dictionary,
+            "sets": pa.ListArray.from_arrays(lists.offsets, coded.indices),
+            "weights": rows["weight"].combine_chunks(),
+        }
+        row = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
+        return pa.table({"block": rows["block"][:1], **row})
+
+    count = max(sets.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BLOCK_BYTES))
+    dealt = sets.withColumn("block", F.pmod(F.xxhash64("key_skills"), count))
+    return dealt.groupBy("block").applyInArrow(pack, _BLOCK_FIELDS)
+
+
+def _nearest(
+    sets: pa.ListArray, counts: pa.Table, clusters: dict[int, tuple[int, float]]
+) -> pa.Array:
+    """The cluster of each of a block's ``sets``; ``counts`` has the row of every code, in order."""
+    codes, owners = sets.flatten().to_numpy(), pc.list_parent_indices(sets).to_numpy()
+    nearest, least = np.zeros(len(sets), np.int32), np.full(len(sets), np.inf)
+    for role, (size, squared_length) in clusters.items():
+        shared = np.bincount(owners, counts[f"in_{role}"].fill_null(0).to_numpy()[codes])
+        distances = squared_length - 2 * shared / size
+        nearest[distances < least] = role
+        least = np.minimum(least, distances)
+    return pa.array(nearest)
+
+
+def _list_sets(
+    sets: pa.ListArray, weights: pa.Array, skills: pa.ChunkedArray, clusters: pa.Array
+) -> pa.Table:
+    lists = pa.ListArray.from_arrays(sets.offsets, skills.combine_chunks().take(sets.values))
+    texts = pc.binary_join(lists, pa.scalar(SEPARATOR, skills.type))
+    return pa.table({"key_skills": texts, "cluster": clusters})
+
+
+def _weigh_skills(
+    sets: pa.ListArray, weights: pa.Array, skills: pa.ChunkedArray, clusters: pa.Array
+) -> pa.Table:
+    totals = pa.table({"cluster": clusters, "weight": weights})
+    listings = totals.take(pc.list_parent_indices(sets)).append_column("code", sets.flatten())
+    members = pa.concat_tables([listings, totals], promote_options="default")
+    sums = members.group_by(["code", "cluster"], use_threads=False).aggregate([("weight", "sum")])
+    columns = [skills.take(sums["code"]), sums["cluster"], sums["weight_sum"]]
+    return pa.table(columns, ["skill", "cluster", "weight"])
 
 
 def _seeded(sets: DataFrame, roles: int, seed: int) -> DataFrame:

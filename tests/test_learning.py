@@ -7,13 +7,14 @@ from itertools import combinations, product
 import pandas as pd
 import pytest
 
-from skillmill.learning import synonyms
+from skillmill.learning import roles, synonyms
 from skillmill.learning.forecast import forecast_skill_demand
 from skillmill.learning.name_match import learn_name_match
 from skillmill.learning.roles import cluster_vacancy_roles
 from skillmill.learning.suggestions import predict_missing_skills
 from skillmill.learning.synonyms import learn_skill_synonyms, similar_wordings
 from skillmill.learning.trade_classifier import predict_telecom_employers
+from skillmill.operators.joins import Lookup
 from tests.support import plain
 from tests.support.builders import dump_record, stored
 from tests.support.tables import assert_rows, rows_of, write_tables
@@ -132,6 +133,34 @@ def test_roles_made_of_rare_skills_stay_apart(spark, tmp_path):
     assert sorted(groups) == [[*range(9)], [*range(9, 13)], [*range(13, 17)]]
 
 
+def test_centres_are_joined_per_block_and_not_per_listing(spark, tmp_path, monkeypatch):
+    joined, join = [], Lookup.join
+
+    def counted_join(lookup, rows, how):
+        if lookup.on == ["skill"]:
+            joined.append(rows.count())
+        return join(lookup, rows, how)
+
+    monkeypatch.setattr(Lookup, "join", counted_join)
+    lists = [[f"{r}{n}" for n in some] for r in "ab" for some in combinations(range(16), 12)]
+    rows = [stored(number, "x", ", ".join(skills)) for number, skills in enumerate(lists)]
+    data = write_tables(tmp_path, stored_vacancies=rows)
+    found = by("row_id", cluster_vacancy_roles(spark, data.dir, roles=2))
+    groups = plain.grouped(sorted(found), lambda row_id: found[row_id]["cluster"]).values()
+    assert sorted(groups) == [[*range(1820)], [*range(1820, 3640)]]
+    assert max(joined) <= 32 * spark.sparkContext.defaultParallelism
+
+
+def test_roles_do_not_depend_on_the_size_of_blocks(spark, tmp_path, monkeypatch, request):
+    lists = [", ".join(some) for some in combinations(["a,", " b", "я", "C#", "e f", "g"], 3)]
+    rows = [stored(number, "x", skills) for number, skills in enumerate(lists + lists[:5] * 3)]
+    data = write_tables(tmp_path, stored_vacancies=rows)
+    expected = rows_of(cluster_vacancy_roles(spark, data.dir, roles=3))
+    request.getfixturevalue("cluster_like")
+    monkeypatch.setattr(roles, "BLOCK_BYTES", 1)
+    assert_rows(cluster_vacancy_roles(spark, data.dir, roles=3), expected)
+
+
 def test_equal_skill_sets_share_a_role(spark, tables):
     found = by("row_id", cluster_vacancy_roles(spark, tables.dir))
     rows = [row for row in plain.stored_vacancies(tables) if row["skills"]]
