@@ -124,9 +124,13 @@ class Warehouse:
         """Whether ``event`` has been noted for the table."""
         return filesystem.exists(f"{self._home(name)}/_{event.upper()}")
 
+    def create_for_batches(self, name: str, fields: StructType) -> None:
+        """Create an empty table for ``put_batch``. An existing table keeps its rows."""
+        self.create(name, StructType([*fields]).add("batch_id", "long"), "batch_id")
+
     def put_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch as a partition of its own, so that a replay cannot double it."""
-        self.create(name, StructType([*rows.schema]).add("batch_id", "long"), "batch_id")
+        self.create_for_batches(name, rows.schema)
         target = f"{self._table(name)} PARTITION (batch_id = {int(batch_id)})"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 

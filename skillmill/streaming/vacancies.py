@@ -42,6 +42,9 @@ class VacancyCaptures(StreamingJob):
                 raise LayoutError(f"a batch load made table {table}; stream to another warehouse")
         parsed = parse_both_sources(details, pages).withColumn("key_skills", skills_to_text())
         new = parsed.drop("fetched_at").dropDuplicates(["source", "capture_id"])
+        # An empty inbox starts no batch, and the tables must be there to be read all the same.
+        for table, rows in self._by_table(new).items():
+            self.warehouse.create_for_batches(table, rows.schema)
         return new.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
@@ -52,13 +55,17 @@ class VacancyCaptures(StreamingJob):
         return api.union(html).drop("batch_id")
 
     def _store(self, captures: DataFrame, batch_id: int) -> None:
-        captures = materialize(captures)
+        batches = self._by_table(materialize(captures))
+        writes = (partial(self.warehouse.put_batch, *batch, batch_id) for batch in batches.items())
+        side_by_side(self.spark, *writes)
+
+    @staticmethod
+    def _by_table(captures: DataFrame) -> dict[str, DataFrame]:
         batches = {REJECT_TABLE: rejected(captures)}
         for source, table in SOURCE_TABLES.items():
             vacancies = accepted(captures).where(F.col("source") == source)
             batches[table] = vacancies.select("capture_id", "url", *VACANCY_COLUMNS)
-        writes = (partial(self.warehouse.put_batch, *batch, batch_id) for batch in batches.items())
-        side_by_side(self.spark, *writes)
+        return batches
 
 
 class VacancyLifetimes(StreamingJob):
