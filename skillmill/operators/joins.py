@@ -66,6 +66,11 @@ class HotKeys:
         bucketed = rows.withColumn("_bucket", self._bucket)
         return bucketed.join(F.broadcast(self._hot), "_bucket", "left").drop("_bucket")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of hot keys, and all others."""
+        marked, is_hot = self.with_slices(rows), F.col("_slices").isNotNull()
+        return marked.where(is_hot).drop("_slices"), marked.where(~is_hot).drop("_slices")
+
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which the ``rows`` of a hot key are dealt out over several tasks.

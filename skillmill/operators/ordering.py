@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skillmill.operators.joins import HotKeys, lookup_join
+from skillmill.operators.joins import HotKeys, lookup_join, salted_join
 from skillmill.runtime import materialize
 
 # Spark's generated row ids count up within a partition in their lower 33 bits.
@@ -27,6 +27,34 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
 
 
+def join_latest(
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    small: bool = False,
+) -> DataFrame:
+    """An inner join of ``rows`` to the latest of each key's ``versions``, less its ``order``.
+
+    Versions measured to be ``small`` are broadcast. Otherwise the shuffle that finds the latest
+    also serves the join, and only the versions of keys that are hot in ``rows`` move a second
+    time, to be salted. Both sides may be read more than once.
+    """
+
+    def latest(some: DataFrame) -> DataFrame:
+        return latest_per_key(some, keys, order).drop(*order)
+
+    if small:
+        return rows.join(F.broadcast(latest(versions)), list(keys))
+    hot = HotKeys(rows, keys)
+    if not hot:
+        return rows.join(latest(versions), list(keys))
+    busy_rows, calm_rows = hot.split(rows)
+    busy_versions, calm_versions = hot.split(versions)
+    busy = salted_join(busy_rows, latest(busy_versions), keys, "inner")
+    return calm_rows.join(latest(calm_versions), list(keys)).unionByName(busy)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
 ) -> DataFrame:
