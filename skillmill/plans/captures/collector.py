collect_vacancies_by_mode: bring a run's progress to its pages

Symptom: Every API link was shuffled once more only to learn how many vacancies its run had kept so far.
Evidence: On 19 MB of captures, the join of 447,519 links to their run's progress moved 12 of the 94 shuffled MB, although the answer is one number per page and the links had just been grouped by page.
Fix: The links stay on the executors' disks, partitioned by page, until the candidates are stored; progress is joined to one row per page, and only those rows move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 761 -> 878 s, shuffle 1.07 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.73 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 2663 -> 2034 s, shuffle 6.05 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 3.93 GB, longest task 67 -> 29 s, peak JVM execution memory of a task 438 -> 340 MB; with hot keys, at 1 GB of input CPU 896 -> 850 s, shuffle 1.07 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.73 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -23,7 +23,7 @@ from skillmill.plans.captures.searches import (
     latest_result_pages,
     parse_html_searches,
 )
-from skillmill.runtime import materialize, side_by_side
+from skillmill.runtime import held_in_place, materialize, side_by_side
 from skillmill.sinks.reports import report_findings
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.captures import ALL_SEARCHES, Search
@@ -69,7 +69,8 @@ def paged_candidates(judged: DataFrame, limit: int, headroom: float = HEADROOM)
     """The judged links that a run looks at as it pages through its results.
 
     A run that has kept k vacancies so far tries only the first ``limit * headroom - k`` links of a
-    page, and stops as soon as it has ``limit``.
+    page, and stops as soon as it has ``limit``. The links are shuffled once, by page; k is worked
+    out for each page and brought to them. The result is materialized.
     """
     tried = int(limit * headroom)
     in_page = Window.partitionBy("run_id", "page").orderBy("item_no")
@@ -78,16 +79,16 @@ def paged_candidates(judged: DataFrame, limit: int, headroom: float = HEADROOM)
         "links_before": F.count("*").over(earlier),
         "accepted_before": F.count_if(F.col("reason").isNull()).over(earlier),
     }
-    links = materialize(judged.withColumns(places).where(F.col("links_before") < tried))
-
     passed = F.filter("progress", lambda step: step["page"] < F.col("page"))
-    kept = F.col("kept")
-    return (
-        lookup_join(links, _run_progress(links, limit, tried), "run_id", "left")
-        .withColumn("kept", F.zeroifnull(F.array_max(passed["kept"])))
-        .where((F.col("links_before") < tried - kept) & (F.col("accepted_before") < limit - kept))
-        .select(*judged.columns)
-    )
+    kept = F.zeroifnull("kept")
+    in_reach = (F.col("links_before") < tried - kept) & (F.col("accepted_before") < limit - kept)
+
+    with held_in_place(judged.withColumns(places).where(F.col("links_before") < tried)) as links:
+        pages = links.select("run_id", "page").distinct()
+        visited = lookup_join(pages, _run_progress(links, limit, tried), "run_id", "left")
+        kept_before = visited.select("run_id", "page", F.array_max(passed["kept"]).alias("kept"))
+        candidates = links.join(kept_before, ["run_id", "page"], "left").where(in_reach)
+        return materialize(candidates.select(*judged.columns))
 
 
 def _run_progress(links: DataFrame, limit: int, tried: int) -> DataFrame:
@@ -129,7 +130,7 @@ def collect_from_pages(
     links, pages = follow_to_pages(
         spark, data_dir, lambda: html_links(materialize(parse_html_searches(searches)))
     )
-    judged = first_accepted(pages.judge(links.select(run, "link_no", "url")), limit)
+    judged = materialize(first_accepted(pages.judge(links.select(run, "link_no", "url")), limit))
     return _store_runs(searches.select(run), judged, pages, warehouse, HTML_TABLE, limit)
 
 
@@ -157,7 +158,6 @@ def _store_runs(
 ) -> Collected:
     """The append comes last and is one commit, so a route that stops adds no rows to ``table``."""
     (run,) = runs.columns
-    judged = materialize(judged)
     summary = (
         judged.select(run, F.col("reason").isNull().alias("kept"))
         .unionByName(runs, allowMissingColumns=True)

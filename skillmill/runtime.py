@@ -8,11 +8,12 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,19 @@ def stash(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def held_in_place(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors' disks for the length of a block.
+
+    Unlike a checkpoint or a stash they stay partitioned, so grouping or joining them on the same
+    keys takes no further shuffle. The share of a lost executor is computed again.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def materialize_measured(
     rows: DataFrame, store: Store = materialize, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import pytest
 
-from skillmill.plans.captures.collector import collect_vacancies_api
+from skillmill.plans.captures.collector import collect_vacancies_api, paged_candidates
 from tests.support.builders import at, detail, search
 from tests.support.tables import assert_rows, write_tables
 
@@ -16,7 +16,7 @@ class Shuffle(NamedTuple):
 
 @pytest.fixture
 def shuffles(spark, cluster_like, monkeypatch):
-    """The shuffles in the plans of everything that is written or checkpointed from now on."""
+    """The shuffles in the plans of everything that is stored from now on."""
     found = {}
 
     def walk(node):
@@ -29,8 +29,8 @@ def shuffles(spark, cluster_like, monkeypatch):
             walk(node.children().apply(place))
 
     def noting(store):
-        def noted(rows):
-            stored = store(rows)
+        def noted(rows, *options):
+            stored = store(rows, *options)
             walk(rows._jdf.queryExecution().executedPlan())
             return stored
 
@@ -38,6 +38,7 @@ def shuffles(spark, cluster_like, monkeypatch):
 
     frame = type(spark.range(0))
     monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(frame, "persist", noting(frame.persist))
     monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
     return found.values()
 
@@ -71,3 +72,15 @@ def test_a_link_gets_the_latest_of_odd_captures(spark, tmp_path, cluster_like, t
         collect_vacancies_api(spark, data.dir).select("url", "key_skills"),
         [("edited", "new")] * repeats + others,
     )
+
+
+def test_links_stay_with_their_page_while_the_run_is_followed(spark, shuffles):
+    pages = [(1, 0), (1, 1), (1, 2), (2, 7), (3, None), (None, 0), (None, 1)]
+    links = [(*page, item_no, "a", None) for page in pages for item_no in range(2)]
+    fields = "run_id bigint, page int, item_no int, url string, reason string"
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    candidates = paged_candidates(spark.createDataFrame(links, fields), limit=3)
+    assert_rows(candidates, links[:3] + links[6:])
+    assert [shuffle for shuffle in shuffles if "links_before" in shuffle.fields] == []
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    assert_rows(paged_candidates(spark.createDataFrame([], fields), limit=3), [])
