@@ -31,11 +31,11 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is not in ``stored``.
 
     Only stored keys within the range of the new ones are read, so a batch of fresh ids costs what
-    it holds and not what the table does.
+    it holds and not what the table does. If that range has no stored key, nothing is shuffled.
     """
     least, greatest = rows.agg(F.min(key), F.max(key)).first()
-    in_range = stored.select(key).where(F.col(key).between(least, greatest)).distinct()
-    return rows.join(in_range, key, "left_anti")
+    in_range = stored.select(key).where(F.col(key).between(least, greatest))
+    return rows if in_range.isEmpty() else rows.join(in_range.distinct(), key, "left_anti")
 
 
 def concat_parts(

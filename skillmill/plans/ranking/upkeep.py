@@ -11,7 +11,7 @@ from skillmill.functions.skills import mentions
 from skillmill.operators.batches import ascending_batches, unseen_rows
 from skillmill.plans.captures.vacancies import VACANCY_COLUMNS
 from skillmill.plans.employers.matching import with_employer
-from skillmill.runtime import materialize_counted
+from skillmill.runtime import materialize, materialize_counted
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.intake import take_in
@@ -58,7 +58,12 @@ class SkillTotals:
         named = appended.where("company_name IS NOT NULL")
         narrow = named.select("row_id", "company_name", "key_skills")
         uncounted = unseen_rows(narrow, self._table.versions(), "row_id")
-        new, count = materialize_counted(uncounted.dropDuplicates(["row_id"]))
+        new, count = materialize_counted(uncounted)
+        if not count:
+            return False
+        # The ids alone tell whether any is repeated; only then are whole rows shuffled for it.
+        if new.select("row_id").distinct().count() < count:
+            new = materialize(new.dropDuplicates(["row_id"]))
         mentioned = with_employer(new).select(
             "employer",
             F.explode(mentions()).alias("skill"),
@@ -66,7 +71,7 @@ class SkillTotals:
             F.col("row_id").alias("first_row_id"),
         )
         changes = mentioned.unionByName(new.select("row_id"), allowMissingColumns=True)
-        return count > 0 and self._table.merge(changes)
+        return self._table.merge(changes)
 
     def compact(self) -> None:
         """Rewrite the totals so that reading them is a plain scan."""

@@ -5,7 +5,8 @@ from typing import NamedTuple
 import pytest
 
 from skillmill.plans.captures.collector import collect_vacancies_api, paged_candidates
-from tests.support.builders import at, detail, search
+from skillmill.plans.ranking.upkeep import incremental_skill_counts
+from tests.support.builders import at, detail, search, stored
 from tests.support.tables import assert_rows, write_tables
 
 
@@ -84,3 +85,23 @@ def test_links_stay_with_their_page_while_the_run_is_followed(spark, shuffles):
     assert [shuffle for shuffle in shuffles if "links_before" in shuffle.fields] == []
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
     assert_rows(paged_candidates(spark.createDataFrame([], fields), limit=3), [])
+
+
+def test_vacancies_with_fresh_ids_are_not_shuffled_by_id(spark, tmp_path, shuffles):
+    data = write_tables(tmp_path, stored_vacancies=[stored(n, "Нурк", "Go") for n in range(4)])
+    assert_rows(incremental_skill_counts(spark, data.dir, appends=2), [("Нурк", "Go", 4, 0)])
+    assert shuffles and [shuffle for shuffle in shuffles if "(row_id" in shuffle.keys] == []
+
+
+@pytest.mark.parametrize("appends", [1, 3])
+def test_totals_of_odd_vacancies_and_a_hot_employer(spark, tmp_path, cluster_like, appends):
+    rows = [stored(n, "ООО Нурк" if n % 2 else "Нурк, филиал", "Go, SQL") for n in range(10, 40)]
+    rows += [rows[0], *[stored(1, "Икс", "Go, , Go")] * 3, stored(50, "Икс", "Go")]
+    rows += [stored(2, None, "Go"), stored(3, "Икс", None), stored(4, "", "")]
+    rivals = [stored(5, "Альфа", "C"), stored(5, "Бета", "C")]
+    data = write_tables(tmp_path, stored_vacancies=rows + rivals)
+    totals = incremental_skill_counts(spark, data.dir, appends=appends)
+    expected = [("Нурк", "Go", 30, 10), ("Нурк", "SQL", 30, 10)]
+    expected += [("Икс", "Go", 3, 1), ("Икс", "", 1, 1), ("", "", 1, 4)]
+    assert_rows(totals.where("skill != 'C'"), expected)
+    assert_rows(totals.where("skill = 'C'").drop("employer"), [("C", 1, 5)])
