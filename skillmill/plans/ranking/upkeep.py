@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillmill.functions.skills import mentions
 from skillmill.operators.batches import ascending_batches, unseen_rows
+from skillmill.operators.joins import MIN_SLICE_ROWS, HotKeys
 from skillmill.plans.captures.vacancies import VACANCY_COLUMNS
 from skillmill.plans.employers.matching import with_employer
-from skillmill.runtime import materialize, materialize_counted
+from skillmill.runtime import materialize, materialize_counted, task_count
 from skillmill.sinks.merge_table import MergeTable
 from skillmill.sinks.warehouse import Warehouse
 from skillmill.sources.intake import take_in
@@ -58,20 +59,15 @@ class SkillTotals:
         named = appended.where("company_name IS NOT NULL")
         narrow = named.select("row_id", "company_name", "key_skills")
         uncounted = unseen_rows(narrow, self._table.versions(), "row_id")
-        new, count = materialize_counted(uncounted)
+        new, count = materialize_counted(with_employer(uncounted).drop("company_name"))
         if not count:
             return False
         # The ids alone tell whether any is repeated; only then are whole rows shuffled for it.
         if new.select("row_id").distinct().count() < count:
             new = materialize(new.dropDuplicates(["row_id"]))
-        mentioned = with_employer(new).select(
-            "employer",
-            F.explode(mentions()).alias("skill"),
-            F.lit(1).alias("mentions"),
-            F.col("row_id").alias("first_row_id"),
-        )
-        changes = mentioned.unionByName(new.select("row_id"), allowMissingColumns=True)
-        return self._table.merge(changes)
+        counts = _count_skills(new, count)
+        changes = counts.unionByName(new.select("row_id"), allowMissingColumns=True)
+        return self._table.merge(changes, combined=True)
 
     def compact(self) -> None:
         """Rewrite the totals so that reading them is a plain scan."""
@@ -88,6 +84,37 @@ class SkillTotals:
         )
 
 
+def _count_skills(vacancies: DataFrame, rows: int) -> DataFrame:
+    """``mentions`` and ``first_row_id`` per employer and skill of at most ``rows`` vacancies.
+
+    Most employers repeat few skills, so counting ahead of the shuffle saves little. Their vacancies
+    are shuffled whole, which is far smaller than a row per mention, and counted in one sort; an
+    aggregate would keep the tables of both its phases in the same task. Hot employers are counted
+    where their rows lie and then spread by skill.
+    """
+
+    def mentioned(some: DataFrame) -> DataFrame:
+        return some.select("employer", F.explode(mentions()).alias("skill"), "row_id")
+
+    hot = HotKeys(vacancies, ["employer"])
+    busy, calm = hot.split(vacancies) if hot else (vacancies.limit(0), vacancies)
+    tasks = min(task_count(vacancies.sparkSession), 1 + rows // MIN_SLICE_ROWS)
+    pair = Window.partitionBy("employer", "skill").orderBy(F.asc_nulls_last("row_id"))
+    whole_pair = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    calm_counts = (
+        mentioned(calm.repartition(tasks, "employer"))
+        .withColumns({"mentions": F.count("*").over(whole_pair), "nth": F.row_number().over(pair)})
+        .where(F.col("nth") == 1)
+        .select("employer", "skill", "mentions", F.col("row_id").alias("first_row_id"))
+    )
+    busy_counts = (
+        mentioned(busy)
+        .groupBy("employer", "skill")
+        .agg(F.count("*").alias("mentions"), F.min("row_id").alias("first_row_id"))
+    )
+    return calm_counts.unionByName(busy_counts)
+
+
 def incremental_skill_counts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, appends: int = 3
 ) -> DataFrame:

@@ -65,13 +65,19 @@ class MergeTable:
         """The labels of the batches that have been merged."""
         return {commit.label for commit in self._commits() if commit.label}
 
-    def merge(self, changes: DataFrame, label: str | int | None = None) -> bool:
-        """Merge a batch. If its ``label`` has been merged before, do nothing and return False."""
+    def merge(
+        self, changes: DataFrame, label: str | int | None = None, combined: bool = False
+    ) -> bool:
+        """Merge a batch. If its ``label`` has been merged before, do nothing and return False.
+
+        A batch that is already ``combined`` to one row per key is written as it is.
+        """
         if label is not None and str(label) in self.labels():
             return False
         if self._is_worth_compacting():
             self.compact()
-        self._commit(self._combine(changes), "batch", "" if label is None else str(label))
+        batch = changes if combined else self._combine(changes)
+        self._commit(batch, "batch", "" if label is None else str(label))
         return True
 
     def compact(self) -> None:

@@ -5,7 +5,8 @@ from typing import NamedTuple
 import pytest
 
 from skillmill.plans.captures.collector import collect_vacancies_api, paged_candidates
-from skillmill.plans.ranking.upkeep import incremental_skill_counts
+from skillmill.plans.ranking.upkeep import SkillTotals, incremental_skill_counts
+from skillmill.sources.tables import read_table
 from tests.support.builders import at, detail, search, stored
 from tests.support.tables import assert_rows, write_tables
 
@@ -105,3 +106,12 @@ def test_totals_of_odd_vacancies_and_a_hot_employer(spark, tmp_path, cluster_lik
     expected += [("Икс", "Go", 3, 1), ("Икс", "", 1, 1), ("", "", 1, 4)]
     assert_rows(totals.where("skill != 'C'"), expected)
     assert_rows(totals.where("skill = 'C'").drop("employer"), [("C", 1, 5)])
+
+
+def test_an_append_is_shuffled_once_before_it_is_split(spark, tmp_path, warehouse, shuffles):
+    data = write_tables(tmp_path, stored_vacancies=[stored(n, "Нурк", "Go, C") for n in range(3)])
+    totals = SkillTotals(warehouse)
+    assert totals.add(read_table(spark, data.dir, "stored_vacancies"))
+    assert_rows(totals.read(), [("Нурк", "Go", 3, 0), ("Нурк", "C", 3, 0)])
+    (only,) = (shuffle for shuffle in shuffles if "skill" in shuffle.fields)
+    assert "key_skills" in only.fields
