@@ -32,9 +32,8 @@ def shuffles(spark, cluster_like, monkeypatch):
 
     def noting(store):
         def noted(rows, *options):
-            stored = store(rows, *options)
             walk(rows._jdf.queryExecution().executedPlan())
-            return stored
+            return store(rows, *options)
 
         return noted
 
