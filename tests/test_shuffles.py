@@ -80,7 +80,7 @@ def test_links_stay_with_their_page_while_the_run_is_followed(spark, shuffles):
     links = [(*page, item_no, "a", None) for page in pages for item_no in range(2)]
     fields = "run_id bigint, page int, item_no int, url string, reason string"
     held = set(spark.sparkContext._jsc.getPersistentRDDs())
-    candidates = paged_candidates(spark.createDataFrame(links, fields), limit=3)
+    candidates = paged_candidates(spark.createDataFrame(links, fields), limit=3).checkpoint()
     assert_rows(candidates, links[:3] + links[6:])
     assert [shuffle for shuffle in shuffles if "links_before" in shuffle.fields] == []
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
